@@ -1,0 +1,76 @@
+"""Emit the writes to the shortlisted procedures' tables as their polls arrive."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from loadlens.operators.dependent_writes import (
+    FOLD_OUTPUT,
+    NEVER,
+    WriteBaselines,
+    sought_index_writes,
+    with_times_as_numbers,
+    with_times_restored,
+)
+from loadlens.operators.usage import resolve_index_usage
+from loadlens.schemas import LONG, schema_of
+from loadlens.settings import require
+from loadlens.sources.landed import in_database
+from loadlens.storage.tracking import TrackingStore
+from loadlens.streaming.runner import start_stream
+
+_NUMBERS = T.ArrayType(LONG)
+_STATE = schema_of(last_poll=LONG, action_time=LONG, totals=_NUMBERS, waiting=T.ArrayType(_NUMBERS))
+
+
+def _poll_totals(chunks: Iterator[pd.DataFrame]) -> list[tuple[int, int, int]]:
+    """``(poll, latest action, total)`` in poll order. Spark allows no aggregation before a stateful function."""
+    indexes = set()
+    for chunk in chunks:
+        columns = ("poll_ts", "last_action_time", "user_updates", "object_id", "index_id")
+        indexes.update(zip(*(chunk[column].tolist() for column in columns)))
+    polls = {}
+    for poll, action_time, updates, *_ in indexes:
+        latest, total = polls.get(poll, (NEVER, 0))
+        polls[poll] = max(latest, action_time), total + updates
+    return [(poll, *polls[poll]) for poll in sorted(polls)]
+
+
+def _load(state: GroupState) -> WriteBaselines:
+    if not state.exists:
+        return WriteBaselines()
+    last_poll, action_time, totals, waiting = state.get
+    return WriteBaselines(last_poll, action_time, set(totals), [tuple(row) for row in waiting])
+
+
+def stream_dependent_writes(
+    store: TrackingStore, polls: DataFrame, indexes: DataFrame, *, database: str, interval_s: float, drain: bool = False
+) -> StreamingQuery:
+    """Append write deltas to ``table_usage_stats``. Polls must come whole and in order.
+
+    Each table's baselines live in Spark's state store. They never time out, because a forgotten table would report its
+    whole counter again.
+    """
+    require(database=database, interval_s=interval_s)
+
+    def apply_polls(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = _load(state)
+        rows = [(*key, *poll, delta) for poll in _poll_totals(chunks) for delta in known.deltas(*poll, interval_s)]
+        state.update((known.last_poll, known.action_time, sorted(known.totals), [list(row) for row in known.waiting]))
+        if rows:
+            yield pd.DataFrame(rows, columns=FOLD_OUTPUT.names)
+
+    writes = sought_index_writes(resolve_index_usage(in_database(polls, database), indexes), interval_s)
+    deltas = with_times_restored(
+        with_times_as_numbers(writes)
+        .groupBy("table_name")
+        .applyInPandasWithState(apply_polls, FOLD_OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
+    )
+    save = store["table_usage_stats"].append_new
+    return start_stream(deltas, store, "dependent_writes", save, interval_s=interval_s, drain=drain)
