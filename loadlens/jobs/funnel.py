@@ -93,6 +93,11 @@ def merge_new_polls(
     return epochs.label_merge_actions(store["procedure_stats"].read(), before, seen)
 
 
+def measured_stats(store: TrackingStore) -> DataFrame:
+    """The stored epochs of today's stage 1. The store also remembers procedures that have left it since."""
+    return store["procedure_stats"].read().join(store.stage(MEASURED), PROCEDURE_KEY, "left_semi")
+
+
 def register_dependent_tables(
     store: TrackingStore, shortlist: DataFrame, objects: DataFrame, dependencies: DataFrame
 ) -> DataFrame:
@@ -178,8 +183,6 @@ def run_tuning_funnel(
     ensure_tracking_tables(store)
     survivors = screen_sources(sources, (store.root / "stage_1_names").path)
     replace_stage(store, parse_candidates(survivors.select(F.col("base_name").alias("line_text")), MEASURED), MEASURED)
-    measured = store.stage(MEASURED)
-    stats = collect_procedure_stats(store, snapshots, objects, measured, database=database, peak_hours=peak_hours)
-    # The store also remembers procedures that passed an earlier screen and have begun to write since.
-    chosen = select_costliest_procedures(store, stats.join(measured, PROCEDURE_KEY, "left_semi"), objects, dependencies)
+    collect_procedure_stats(store, snapshots, objects, store.stage(MEASURED), database=database, peak_hours=peak_hours)
+    chosen = select_costliest_procedures(store, measured_stats(store), objects, dependencies)
     return finalists.shortlist_report(chosen, dependent_tables(dependencies, objects, store.stage(SHORTLISTED)))

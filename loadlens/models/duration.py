@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import or_zero
-from loadlens.models.features import feature_vector, last_day_start, time_of_day
+from loadlens.models.features import feature_vector, last_day_start, linear_score, time_of_day
 from loadlens.operators.calls import completed_calls
 from loadlens.storage.scratch import materialize
 
@@ -45,15 +45,15 @@ def predict_durations(events: DataFrame) -> DataFrame:
     work = [F.coalesce(_log(name), f"typical_{name}", F.lit(overall[f"typical_{name}"] or 0.0)) for name in WORK]
     # CPU time is in whole milliseconds, so for the shortest calls the other measures have to say more.
     no_cpu = (or_zero("cpu_ms") <= 0).cast("double")
-    features = feature_vector(*work, no_cpu, *[no_cpu * amount for amount in work], *time_of_day("event_ts"))
+    features = [*work, no_cpu, *[no_cpu * amount for amount in work], *time_of_day("event_ts")]
 
-    examples = training.join(typical, "object_id", "left").select("object_id", features, _log("duration_us").alias("label"))
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-    mean_error = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_CALLS)
-    corrections = model.transform(examples).groupBy("object_id").agg(mean_error.alias("correction"))
+    examples = training.join(typical, "object_id", "left").withColumn("label", _log("duration_us"))
+    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples.select(feature_vector(*features), "label"))
+    estimate = linear_score(model, features)
+    mean_error = F.sum(F.col("label") - estimate) / (F.count("*") + _PRIOR_CALLS)
+    per_procedure = materialize(examples.groupBy(typical.columns).agg(mean_error.alias("correction")))
 
-    log_duration = F.least(F.col("prediction") + or_zero("correction"), F.lit(_LONGEST_LOG_DURATION))
-    per_procedure = materialize(typical.join(corrections, "object_id"))
-    return model.transform(held_out.join(per_procedure, "object_id", "left").select("*", features)).select(
+    log_duration = F.least(estimate + or_zero("correction"), F.lit(_LONGEST_LOG_DURATION))
+    return held_out.join(per_procedure, "object_id", "left").select(
         "event_id", "duration_us", F.greatest(F.expm1(log_duration), F.lit(0.0)).alias("predicted_us")
     )

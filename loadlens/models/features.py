@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,12 @@ def feature_vector(*features: Column) -> Column:
     return array_to_vector(F.array(*[feature.cast("double") for feature in features])).alias("features")
 
 
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+    """A fitted model's weighted sum as a plain expression. Unlike ``transform``, it ships no model to the tasks."""
+    terms = (feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))
+
+
 def time_of_day(moment: str) -> list[Column]:
     """The hour as a point on a circle, so that 23:00 lies next to midnight."""
     angle = F.hour(moment) * (2 * math.pi / 24)

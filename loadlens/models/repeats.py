@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.distributed.timeline import highest, lowest, total
 from loadlens.functions.clock import DAY, HOUR, seconds_between, seconds_later
 from loadlens.functions.numbers import or_zero
-from loadlens.models.features import feature_vector, last_day_start, time_of_day
+from loadlens.models.features import feature_vector, last_day_start, linear_score, time_of_day
 from loadlens.operators.calls import call_timeline, fingerprinted_calls
 from loadlens.storage.scratch import materialize
 
@@ -28,10 +27,10 @@ def _calls_with_their_past(events: DataFrame, horizon_s: float) -> DataFrame:
     return call_timeline("object_id").before(calls, all_calls=total(F.lit(1)), quick_repeats=total(was_quick_repeat))
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     same_calls, all_calls = or_zero("same_calls"), or_zero("all_calls")
     known_for_s = or_zero(seconds_between("first_ts", "event_ts")).cast("double")
-    return feature_vector(
+    return [
         same_calls == 0,
         F.log1p(same_calls * DAY / (known_for_s + DAY)),
         F.log1p(or_zero(seconds_between("previous_ts", "event_ts"))),
@@ -39,7 +38,7 @@ def _features() -> Column:
         or_zero("quick_repeats") / (all_calls + 1),
         F.log1p(all_calls),
         *time_of_day("event_ts"),
-    )
+    ]
 
 
 def predict_repeats(events: DataFrame, horizon_s: float = HOUR) -> DataFrame:
@@ -51,12 +50,12 @@ def predict_repeats(events: DataFrame, horizon_s: float = HOUR) -> DataFrame:
     calls = materialize(_calls_with_their_past(events, horizon_s))
     last_day, horizon = last_day_start(calls, "event_ts"), seconds_later("event_ts", horizon_s)
     held_out = calls.where((F.col("event_ts") >= last_day) & (horizon <= calls.agg(F.max("event_ts")).scalar()))
-    examples = calls.where(horizon < last_day).select(_features(), F.col("repeated").cast("double").alias("label"))
+    features, label = _features(), F.col("repeated").cast("double").alias("label")
+    examples = calls.where(horizon < last_day).select(feature_vector(*features), label)
 
     base_rate = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     if base_rate in (0, 1):
         return held_out.select("event_id", "repeated", F.lit(base_rate).alias("repeat_probability"))
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-    return model.transform(held_out.select("event_id", "repeated", _features())).select(
-        "event_id", "repeated", vector_to_array(F.col("probability"))[1].alias("repeat_probability")
-    )
+    probability = 1 / (1 + F.exp(-linear_score(model, features)))
+    return held_out.select("event_id", "repeated", probability.alias("repeat_probability"))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadlens.storage.location import Location, OwnFolder
 
@@ -75,10 +75,10 @@ class IterationState:
         self._folder: OwnFolder | None = None
 
     def update(self, rows: DataFrame, measure: Column):
-        """Store the next state and return the aggregate ``measure`` of it, taken while it is written."""
-        observation, folder = Observation(), scratch_folder(rows.sparkSession, "state")
-        self.rows = _write_and_read(rows.observe(observation, measure.alias("measure")), folder)
+        """Store the next state and return the aggregate ``measure`` of it."""
+        folder = scratch_folder(rows.sparkSession, "state")
+        self.rows = _write_and_read(rows, folder)
         if self._folder:
             self._folder.remove()
         self._folder = folder
-        return observation.get["measure"]
+        return self.rows.agg(measure).first()[0]

@@ -13,6 +13,7 @@ from loadlens.operators.polls import poll_arrivals
 from loadlens.schemas import INPUTS
 from loadlens.sources.landed import follow_table
 from loadlens.storage.scratch import scratch_folder
+from loadlens.streaming.runner import await_streams
 
 DELIVERIES = 2
 
@@ -71,12 +72,4 @@ def run_replays(start: Callable[[], StreamingQuery | Sequence[StreamingQuery]],
     for number in range(1, max(replay.deliveries for replay in replays) + 1):
         for replay in replays:
             replay.deliver(number)
-        started = start()
-        queries = [started] if isinstance(started, StreamingQuery) else started
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                if query.isActive:
-                    query.stop()
+        await_streams(start())

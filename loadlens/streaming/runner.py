@@ -1,8 +1,8 @@
-"""Starting a stream that writes to a tracking store."""
+"""Starting streams that write to a tracking store, and waiting for them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -31,3 +31,14 @@ def start_stream(
     trigger = {"availableNow": True} if drain else {"processingTime": f"{round(interval_s * 1000)} milliseconds"}
     writer = stream.writeStream.foreachBatch(save_batch).option("checkpointLocation", store.checkpoint(name))
     return writer.trigger(**trigger).start()
+
+
+def await_streams(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until every stream has ended. If one fails, stop the others and raise its error."""
+    running = [started] if isinstance(started, StreamingQuery) else list(started)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
