@@ -33,7 +33,7 @@ def cluster_profiles(rates: DataFrame, clusters: int = 5, restarts: int = 3, see
     features = feature_vector(*coordinates.values())
     points = rates.withColumns(coordinates)
 
-    if count:
+    if any(deviation for _, deviation in scales):
         distinct_points = (
             rates.groupBy(*RATES)
             .count()
