@@ -26,7 +26,6 @@ from loadlens.settings import FINALIST, MEASURED, SHORTLISTED, PeakHours, Weight
 from loadlens.sources.folders import REQUEST_LOG_NAMES, scan_procedure_sources, scan_xml_documents
 from loadlens.sources.landed import Export, follow_table
 from loadlens.storage.tracking import TrackingStore
-from loadlens.streaming import dependent_writes as write_streams
 from loadlens.streaming import memory as memory_streams
 from loadlens.streaming import procedures as procedure_streams
 from loadlens.streaming import traces as trace_streams
@@ -254,7 +253,7 @@ def stream_dependent_writes(
 ) -> StreamingQuery:
     """Emit the writes to the shortlisted procedures' tables."""
     inputs = _follow(store, landing, "index_snapshots"), _dependent_indexes(store, export)
-    return write_streams.stream_dependent_writes(store, *inputs, database=database, interval_s=interval, drain=drain)
+    return usage_streams.stream_dependent_writes(store, *inputs, database=database, interval_s=interval, drain=drain)
 
 
 @command

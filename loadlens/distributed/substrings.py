@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+from itertools import groupby
+from os.path import commonprefix
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,31 +15,48 @@ from pyspark.sql import types as T
 from loadlens.functions.text import fingerprint
 from loadlens.schemas import STRING
 
-# Names of up to this total size are broadcast as a search automaton, which takes some forty times as much memory.
+# Names of up to this total size are sent to every task. Their search automaton takes some forty times as much memory.
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 # Beyond that size, texts and names are joined on pieces of this many characters.
 _PIECE_LENGTH = 12
 
 
+def _any_of(names: list[str]) -> str:
+    """A regular expression for any of the sorted names, nested by common prefix so that they are tried together."""
+    prefix = commonprefix(names)
+    literal = "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in prefix)
+    if names[0] == prefix:
+        return literal
+    branches = groupby((name[len(prefix) :] for name in names), key=lambda rest: rest[0])
+    return f"{literal}(?:{'|'.join(_any_of(list(rests)) for _, rests in branches)})"
+
+
 class NameFinder:
     """Looks for the distinct, non-empty values of a one-column DataFrame as literal, case-sensitive substrings."""
 
     def __init__(self, names: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         self._names = names.toDF("name").where(F.col("name") != "").distinct()
         size = self._names.agg(F.sum(F.octet_length("name"))).first()[0] or 0
-        self._search = self._broadcast_search() if size <= max_broadcast_bytes else None
+        self._few_names = sorted(row.name for row in self._names.collect()) if size <= max_broadcast_bytes else None
+
+    def containing(self, rows: DataFrame, text: str) -> DataFrame:
+        """The rows whose ``text`` column holds some name. No Python runs in the tasks."""
+        if self._few_names is None:
+            return self._find_by_join(rows, text).drop("names")
+        return rows.where(F.col(text).rlike(_any_of(self._few_names)) if self._few_names else F.lit(False))
 
     def find(self, rows: DataFrame, text: str) -> DataFrame:
-        """The rows whose ``text`` column holds some name, with the array ``names`` of all it holds."""
-        if self._search is None:
+        """The same rows with the array ``names`` of all that they hold, overlapping ones included."""
+        if self._few_names is None:
             return self._find_by_join(rows, text)
         return rows.withColumn("names", self._search(text)).where(F.size("names") > 0)
 
-    def _broadcast_search(self):
+    @cached_property
+    def _search(self):
         """One pass over each distinct text of a batch, whatever the number of names, and no shuffle."""
         automaton = ahocorasick.Automaton()
-        for (name,) in self._names.collect():
+        for name in self._few_names:
             automaton.add_word(name, name)
         automaton.make_automaton()
         shared = self._names.sparkSession.sparkContext.broadcast(automaton)

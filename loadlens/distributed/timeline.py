@@ -89,6 +89,7 @@ class Timeline:
             sliced.groupBy(*self.keys, _SLICE)
             .agg(*[summary(name).alias(name) for name in measures])
             .withColumns({**running(across), _IS_ROW: F.lit(False)})
+            .dropna("all", subset=list(measures))
         )
         return (
             sliced.unionByName(inherited, allowMissingColumns=True)

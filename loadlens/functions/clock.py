@@ -6,6 +6,8 @@ summer time. These expressions count from a fixed origin instead and give the sa
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ MINUTE, HOUR, DAY = 60, 3_600, 86_400
 MICROS_PER_SECOND = 1_000_000
 
 
-def _origin() -> Column:
-    return F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+def midnight(day: date) -> Column:
+    """The start of a day as a literal, so that comparisons with it reach the Parquet scan."""
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'")
 
 
 def _column(value: Column | str) -> Column:
@@ -37,23 +40,23 @@ def seconds_later(moment: Column | str, seconds: float) -> Column:
 
 
 def to_micros(moment: Column | str) -> Column:
-    """A time as a whole number, the form in which it passes through Python state unharmed."""
-    return micros_between(_origin(), moment)
+    """A time as a non-negative whole number, the form in which it passes through Python state unharmed."""
+    return micros_between(midnight(date.min), moment)
 
 
 def from_micros(micros: Column | str) -> Column:
     """The inverse of :func:`to_micros`."""
-    return F.timestamp_add("MICROSECOND", micros, _origin())
+    return F.timestamp_add("MICROSECOND", micros, midnight(date.min))
 
 
 def period_number(moment: Column | str, seconds: int) -> Column:
-    """Numbers successive periods of the given length, aligned to midnight."""
-    return F.call_function("div", (_column(moment) - _origin()).cast("long"), F.lit(seconds))
+    """Numbers successive periods of the given length, aligned to midnight. ``unix_timestamp`` applies no zone here."""
+    return F.floor(F.unix_timestamp(moment) / seconds)
 
 
 def period_from_number(number: Column | str, seconds: int) -> Column:
     """The start of the period that :func:`period_number` gives this number."""
-    return F.timestamp_add("SECOND", _column(number) * seconds, _origin())
+    return F.timestamp_add("SECOND", _column(number) * seconds, midnight(date(1970, 1, 1)))
 
 
 def period_start(moment: Column | str, seconds: int) -> Column:

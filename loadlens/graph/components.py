@@ -1,102 +1,54 @@
-"""Groups of objects: those that hang together at all, and those that use each other in a circle.
+"""The groups of objects that share no dependency with any other.
 
-Both spread the smallest label over the graph. A label is itself a node, so a node can also take over its label's label,
-which crosses a long chain in logarithmically many steps. That needs labels in random order, so nodes go by a hash of
-their id; XXH64 maps 64-bit integers one to one, so no two nodes collide.
+Each step merges every node into the smallest one within two edges of it and goes on with the merged graph, which is a
+fraction of the size; a table that everything uses takes all its users with it at once. See Łącki, Mirrokni and
+Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.graph.edges import graph_nodes, inner_links, links
+from loadlens.graph.edges import graph_nodes, links, reversed_links
 from loadlens.settings import TABLE
-from loadlens.storage.scratch import IterationState, materialize
-
-# Trimming goes on while one step leaves less than this share of the edges.
-_WORTHWHILE_TRIM = 0.75
+from loadlens.storage.scratch import materialize
 
 
-def _smallest_reachable(*graphs: DataFrame) -> DataFrame:
-    """For each of several graphs at once: ``graph``, ``node`` and the smallest ``label`` that the node is or reaches."""
-    hashed = [g.select(F.lit(number), F.xxhash64("source"), F.xxhash64("target")) for number, g in enumerate(graphs)]
-    arcs = materialize(reduce(DataFrame.union, hashed).toDF("graph", "node", "next"))
-    ends = arcs.select("graph", "node", F.least("node", "next")).union(arcs.select("graph", "next", "next"))
-    state = IterationState()
-    labels = ends.toDF("graph", "node", "label").groupBy("graph", "node").agg(F.min("label").alias("label"))
-    while True:
-        offers = arcs.union(labels).join(labels.withColumnRenamed("node", "next"), ["graph", "next"]).drop("next")
-        improved = (
-            offers.unionByName(labels.withColumn("previous", F.col("label")), allowMissingColumns=True)
-            .groupBy("graph", "node")
-            .agg(F.min("label").alias("label"), F.min("previous").alias("previous"))
-        )
-        changes = state.update(improved, F.count_if(F.col("label") < F.col("previous")))
-        labels = state.rows.drop("previous")
-        if changes == 0:
-            return labels
+def _smallest_nearby(graph: DataFrame) -> DataFrame:
+    """Each ``node`` with the smallest hash within two edges as its ``label``.
 
-
-def _reversed(graph: DataFrame) -> DataFrame:
-    return graph.select(F.col("target").alias("source"), F.col("source").alias("target"))
+    Hashing gives every step a fresh random order, and XXH64 maps 64-bit integers one to one, so labels never collide.
+    """
+    arcs = graph.union(reversed_links(graph)).toDF("node", "neighbour")
+    near = arcs.groupBy("node").agg(F.min(F.least(F.xxhash64("node"), F.xxhash64("neighbour"))))
+    return arcs.join(near.toDF("neighbour", "label"), "neighbour").groupBy("node").agg(F.min("label").alias("label"))
+
+
+def _merged(graph: DataFrame, labels: DataFrame) -> DataFrame:
+    return (
+        graph.join(labels.toDF("source", "a"), "source")
+        .join(labels.toDF("target", "b"), "target")
+        .where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
+        .distinct()
+    )
 
 
 def connected_components(edges: DataFrame, objects: DataFrame) -> DataFrame:
-    """Every node with its group of objects that share no dependency with any other, named by its smallest id."""
-    graph = links(edges)
-    members = (
-        graph_nodes(objects)
-        .withColumn("node", F.xxhash64("object_id"))
-        .join(_smallest_reachable(graph.union(_reversed(graph))), "node", "left")
-        .select("object_id", "object_type", F.coalesce("label", "node").alias("label"))
-    )
-    components = members.groupBy("label").agg(
+    """Every node with its component's smallest id, number of objects and number of tables."""
+    graph = materialize(links(edges))
+    members = graph_nodes(objects).withColumn("node", F.col("object_id"))
+    while not graph.isEmpty():
+        labels = materialize(_smallest_nearby(graph))
+        graph = materialize(_merged(graph, labels))
+        merged_into = F.coalesce("label", F.xxhash64("node"))
+        members = members.join(labels, "node", "left").withColumn("node", merged_into).drop("label")
+
+    members = materialize(members)
+    components = members.groupBy("node").agg(
         F.min("object_id").alias("component_id"),
         F.count("*").alias("component_size"),
         F.count_if(F.col("object_type") == TABLE).alias("table_count"),
     )
-    return members.join(materialize(components), "label").drop("label", "object_type")
-
-
-def _trimmed(graph: DataFrame) -> DataFrame:
-    """Without the edges that nothing leads to or that lead nowhere, which lie on no circle."""
-    turned = _reversed(graph)
-    entered, left = turned.select("source").distinct(), turned.select("target").distinct()
-    return graph.join(entered, "source", "left_semi").join(left, "target", "left_semi").select("source", "target")
-
-
-def strong_components(edges: DataFrame) -> DataFrame:
-    """Every object on a circle of uses, with the smallest id and the size of its group of mutual users.
-
-    A node whose smallest label is the same downstream and upstream shares a circle with that label. Members of a group
-    agree in both labels, so edges between nodes that disagree are cut, and the search repeats on what is left.
-    """
-    self_users = links(edges).where(F.col("source") == F.col("target"))
-    found = [self_users.select("source", F.xxhash64("source"))]
-    state, graph, size = IterationState(), inner_links(edges), float("inf")
-    while True:
-        size_before, size = size, state.update(_trimmed(graph), F.count("*"))
-        graph = state.rows
-        if size == 0:
-            break
-        if size < size_before * _WORTHWHILE_TRIM:
-            continue
-        both = F.struct(F.min_by("label", "graph").alias("down"), F.max_by("label", "graph").alias("up"))
-        labels = _smallest_reachable(graph, _reversed(graph)).groupBy("node").agg(both.alias("labels"))
-        agreeing = materialize(
-            graph.withColumn("node", F.xxhash64("source"))
-            .join(labels, "node")
-            .withColumn("node", F.xxhash64("target"))
-            .join(labels, ["node", "labels"], "left_semi")
-        )
-        settled = F.col("labels.down") == F.col("labels.up")
-        found.append(agreeing.where(settled).select("source", "labels.down"))
-        graph = agreeing.where(~settled).select("source", "target")
-
-    labelled = reduce(DataFrame.union, found).toDF("object_id", "label")
-    members = labelled.groupBy("object_id").agg(F.min("label").alias("label"))
-    groups = members.groupBy("label").agg(F.min("object_id").alias("cycle_id"), F.count("*").alias("cycle_size"))
-    return members.join(groups, "label").drop("label")
+    return members.join(materialize(components), "node").drop("node", "object_type")

@@ -48,6 +48,11 @@ def inner_links(edges: DataFrame) -> DataFrame:
     return links(edges.where(F.col("referenced_type") != TABLE)).where(F.col("source") != F.col("target"))
 
 
+def reversed_links(graph: DataFrame) -> DataFrame:
+    """Links turned around."""
+    return graph.select(F.col("target").alias("source"), F.col("source").alias("target"))
+
+
 def chain(first: DataFrame, second: DataFrame, value: str, combine: Callable[[Column, Column], Column]) -> DataFrame:
     """Follow each link of ``first`` by each link of ``second`` that starts where it ends, combining their values."""
     head = first.select("source", F.col("target").alias("via"), F.col(value).alias("head"))

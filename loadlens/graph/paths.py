@@ -31,42 +31,43 @@ def procedure_roots(objects: DataFrame, names: str | Sequence[str] | None = None
 
 
 def _extend(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each path with each step that starts at its last name and leads to a name that it does not hold."""
     return (
-        paths.where("leads_on")
-        .select("path", F.element_at("path", -1).alias("object_name"))
+        paths.select("path", F.element_at("path", -1).alias("object_name"))
         .join(steps, "object_name")
         .where(~F.array_contains("path", F.col("referenced_name")))
-        .select(F.array_append("path", F.col("referenced_name")).alias("path"), "referenced_id", "referenced_type", "leads_on")
+        .withColumn("path", F.array_append("path", F.col("referenced_name")))
     )
 
 
 def dependency_closure(edges: DataFrame, roots: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """One row per ``path`` of names from a root. A path never steps onto a name that it holds, so cycles end.
 
-    Paths that reach an object without edges are set aside before the next join, which keeps a table that everything
-    uses from becoming its hot key.
+    Most edges end at a table, from which nothing leads on. The walk therefore follows only the others, and one last
+    join gives each of its *stems* every final edge. A table that everything uses so never becomes a join key.
     """
     if max_depth < 1:
         raise ValueError(f"max_depth must be at least 1, not {max_depth}")
-    users = edges.select(F.col("object_name").alias("referenced_name"), F.lit(True).alias("leads_on")).distinct()
-    steps = materialize(edges.join(users, "referenced_name", "left").drop("object_id", "object_type"))
+    steps = materialize(edges.drop("object_id", "object_type"))
+    users = steps.select(F.col("object_name").alias("referenced_name")).distinct()
+    inner_steps = materialize(steps.select("object_name", "referenced_name").join(users, "referenced_name"))
 
-    frontier = roots.select(F.array("root_name").alias("path"), F.lit(True).alias("leads_on"))
-    blocks, depth = [], 0
-    while True:
+    frontier, depth = roots.select(F.array("root_name").alias("path")), 0
+    stems = [frontier]
+    while depth < max_depth - 1:
         levels = []
-        while len(levels) < _LEVELS_PER_JOB and depth < max_depth:
-            frontier, depth = _extend(frontier, steps), depth + 1
-            levels.append(frontier.withColumn("nesting_level", F.lit(depth)))
-        blocks.append(materialize(reduce(DataFrame.union, levels)))
-        frontier = blocks[-1].where((F.col("nesting_level") == depth) & F.col("leads_on"))
-        if depth == max_depth or frontier.isEmpty():
+        while len(levels) < _LEVELS_PER_JOB and depth < max_depth - 1:
+            frontier, depth = _extend(frontier, inner_steps).select("path"), depth + 1
+            levels.append(frontier)
+        stems.append(materialize(reduce(DataFrame.union, levels)))
+        frontier = stems[-1].where(F.size("path") > depth)
+        if frontier.isEmpty():
             break
-    return reduce(DataFrame.union, blocks).select(
+    return _extend(reduce(DataFrame.union, stems), steps).select(
         F.element_at("path", 1).alias("root_name"),
-        "nesting_level",
+        (F.size("path") - 1).alias("nesting_level"),
         "referenced_id",
-        F.element_at("path", -1).alias("referenced_name"),
+        "referenced_name",
         "referenced_type",
         "path",
     )

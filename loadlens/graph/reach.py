@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.graph.edges import chain, chain_size, inner_links, links, shortcut_budget
+from loadlens.graph.edges import chain, chain_size, inner_links, links, reversed_links, shortcut_budget
 from loadlens.operators.catalog import procedures_of, tables_of
 from loadlens.schemas import PROCEDURE_KEY
 from loadlens.settings import PROCEDURE, TABLE, VIEW
@@ -40,10 +40,10 @@ def _strides(inner: DataFrame, budget: int | None) -> tuple[DataFrame, int]:
 
 
 def _search_backwards(
-    edges: DataFrame, seeds: DataFrame, hops: int, keep: Callable[[DataFrame], DataFrame], budget: int | None
+    inner: DataFrame, seeds: DataFrame, hops: int, keep: Callable[[DataFrame], DataFrame], budget: int | None
 ) -> DataFrame:
-    """Breadth-first search from the ``seeds``, which are routes of ``hops`` edges, towards their users, in strides."""
-    strides, span = _strides(inner_links(edges), budget)
+    """Breadth-first search that puts ``inner`` links in front of the ``seeds``, routes of ``hops`` edges."""
+    strides, span = _strides(inner, budget)
     state, routes = IterationState(), seeds.withColumn("hops", F.lit(hops))
     while True:
         longer = chain(strides, routes.where(F.col("hops") == hops), "hops", operator.add)
@@ -58,13 +58,23 @@ def routes_to_tables(edges: DataFrame, budget: int | None = None) -> DataFrame:
 
     ``budget`` limits the rows spent on shortcuts. It changes the number of steps, never the result.
     """
-    return _search_backwards(edges, links(edges.where(F.col("referenced_type") == TABLE)), 1, _shortest, budget)
+    direct_uses = links(edges.where(F.col("referenced_type") == TABLE))
+    return _search_backwards(inner_links(edges), direct_uses, 1, _shortest, budget)
+
+
+def _standing_still(objects: DataFrame) -> DataFrame:
+    return objects.select(F.col("object_id").alias("source"), F.col("object_id").alias("target")).distinct()
 
 
 def routes_to_nearest(edges: DataFrame, goals: DataFrame, budget: int | None = None) -> DataFrame:
     """For each object that is or reaches one of the ``goals``, the nearest of them; ties go to the smallest id."""
-    seeds = goals.select(F.col("object_id").alias("source"), F.col("object_id").alias("target"))
-    return _search_backwards(edges, seeds, 0, _nearest, budget)
+    return _search_backwards(inner_links(edges), _standing_still(goals), 0, _nearest, budget)
+
+
+def reached_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``object_id`` of the ``starts`` and of all that they use, at any depth."""
+    routes = _search_backwards(reversed_links(links(edges)), _standing_still(starts), 0, _nearest, None)
+    return routes.select(F.col("source").alias("object_id"))
 
 
 def transitive_dependent_tables(edges: DataFrame, objects: DataFrame) -> DataFrame:

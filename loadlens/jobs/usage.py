@@ -6,21 +6,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from loadlens.functions.clock import midnight
 from loadlens.operators import usage
-from loadlens.operators.dependent_writes import dependent_write_deltas, dependent_write_totals
-from loadlens.operators.polls import polled_since
+from loadlens.operators.dependent_writes import dependent_write_deltas, dependent_write_totals, rows_that_still_matter
 from loadlens.settings import READ, WRITE, require
 from loadlens.sources.landed import in_database
 from loadlens.storage.scratch import materialize
-from loadlens.storage.table import Table
 from loadlens.storage.tracking import TrackingStore
 
 
-def _stored_rows(history: Table) -> DataFrame | None:
-    return None if history.is_empty() else history.read()
-
-
 def capture_table_usage(
     store: TrackingStore,
     snapshots: DataFrame,
@@ -38,7 +34,7 @@ def capture_table_usage(
     require(database=database, interval_s=interval_s)
     history = store["usage_stats"]
     totals = usage.usage_totals(usage.resolve_index_usage(in_database(snapshots, database), indexes), interval_s, actions)
-    history.append(usage.usage_deltas(totals, _stored_rows(history)))
+    history.append(usage.usage_deltas(totals, earlier=None if history.is_empty() else history.read()))
     return history.read()
 
 
@@ -58,14 +54,14 @@ def backfill_usage(
     """
     require(database=database, interval_s=interval_s)
     history = store["usage_stats"]
-    stored, in_scope = history.read(), polled_since(since)
+    stored, in_scope = history.read(), F.col("poll_ts") >= midnight(since)
     resolved = usage.resolve_index_usage(in_database(snapshots, database).where(in_scope), indexes)
     repaired = materialize(usage.usage_history(resolved, interval_s, earlier=stored.where(~in_scope)))
     outdated = stored.where(in_scope)
     differing = repaired.union(outdated).groupBy(repaired.columns).count().where("count = 1")
     days = history.partitions_of(differing)
     if days:
-        history.replace(repaired.where(repaired["poll_ts"].cast("date").isin(days)), days)
+        history.replace(repaired.where(F.col("poll_ts").cast("date").isin(days)), days)
     return usage.history_changes(outdated, repaired)
 
 
@@ -79,5 +75,6 @@ def track_dependent_writes(
     require(database=database, interval_s=interval_s)
     history = store["table_usage_stats"]
     totals = dependent_write_totals(usage.resolve_index_usage(in_database(snapshots, database), indexes), interval_s)
-    history.append(dependent_write_deltas(totals, interval_s, _stored_rows(history)))
+    earlier = None if history.is_empty() else rows_that_still_matter(history.read(), interval_s)
+    history.append(dependent_write_deltas(totals, interval_s, earlier))
     return history.read()

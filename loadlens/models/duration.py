@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import or_zero
-from loadlens.models.features import feature_vector, last_day_start, linear_score, time_of_day
+from loadlens.models.features import feature_vector, linear_score, time_of_day
 from loadlens.operators.calls import completed_calls
+from loadlens.operators.polls import last_day_start
 from loadlens.storage.scratch import materialize
 
 WORK = ["cpu_ms", "logical_reads", "row_count"]

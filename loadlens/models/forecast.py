@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.clock import HOUR, period_start
 from loadlens.functions.numbers import or_zero, sum_or_zero
-from loadlens.models.features import last_day_start
 from loadlens.operators.calls import completed_calls
+from loadlens.operators.polls import last_day_start
 from loadlens.storage.scratch import materialize
 
 # A past day counts half as much for every week of age, and a quarter as much if only one of the two days is a weekend.

@@ -46,6 +46,12 @@ def call_timeline(*keys: str) -> Timeline:
     return Timeline.by_time(keys, "event_ts", "event_id", slice_seconds=CALL_SLICE_S)
 
 
+def calls_with_predecessor(events: DataFrame) -> DataFrame:
+    """Each call with its duration and ``previous_ts``, when the same object was last called with the same text."""
+    calls = fingerprinted_calls(events, also=["duration_us"])
+    return call_timeline("object_id", "text_id").before(calls, previous_ts=highest("event_ts")).drop("text_id")
+
+
 def call_templates(events: DataFrame) -> DataFrame:
     """Calls and batches grouped by their text with the arguments masked. Each distinct text is masked only once."""
     return (
@@ -132,11 +138,7 @@ def repeats_between_writes(events: DataFrame, index_snapshots: DataFrame, uses:
 
     ``uses`` are :func:`~loadlens.operators.catalog.table_uses`. A write to any of them empties the imagined cache.
     """
-    calls = materialize(
-        call_timeline("object_id", "text_id")
-        .before(fingerprinted_calls(events, also=["duration_us"]), previous_ts=highest("event_ts"))
-        .drop("text_id")
-    )
+    calls = materialize(calls_with_predecessor(events))
     writes = materialize(
         index_snapshots.where(F.isnotnull("last_user_update"))
         .select(F.col("object_id").alias("table_id"), F.col("last_user_update").alias("event_ts"))

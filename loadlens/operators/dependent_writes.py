@@ -22,7 +22,7 @@ from loadlens.schemas import LONG, STRING, schema_of
 # Stands for a missing time inside the fold, where times are non-negative microsecond counts.
 NEVER = -1
 
-FOLD_OUTPUT = schema_of(
+_FOLD_OUTPUT = schema_of(
     table_name=STRING, poll_ts=LONG, last_action_time=LONG, total_rows_affected=LONG, delta_rows_affected=LONG
 )
 
@@ -64,48 +64,46 @@ class WriteBaselines:
         return growth
 
 
-def with_times_as_numbers(rows: DataFrame) -> DataFrame:
+def _with_times_as_numbers(rows: DataFrame) -> DataFrame:
     """Put both times in the form that the fold uses."""
     action_time = F.coalesce(to_micros("last_action_time"), F.lit(NEVER))
     return rows.withColumns({"poll_ts": to_micros("poll_ts"), "last_action_time": action_time})
 
 
-def with_times_restored(rows: DataFrame) -> DataFrame:
-    """The inverse of :func:`with_times_as_numbers`."""
+def _with_times_restored(rows: DataFrame) -> DataFrame:
+    """The inverse of :func:`_with_times_as_numbers`."""
     action_time = from_micros(F.nullif("last_action_time", F.lit(NEVER)))
     return rows.withColumns({"poll_ts": from_micros("poll_ts"), "last_action_time": action_time})
 
 
-def sought_index_writes(resolved: DataFrame, interval_s: float) -> DataFrame:
-    """The update counters of the indexes that have any and were sought within the interval."""
-    return resolved.where((F.col("user_updates") > 0) & is_recent("last_user_seek", interval_s)).select(
-        "table_name", *INDEX_KEY, "poll_ts", F.col("last_user_update").alias("last_action_time"), "user_updates"
-    )
-
-
 def dependent_write_totals(resolved: DataFrame, interval_s: float) -> DataFrame:
-    """Per table and poll, the updates and the latest update of :func:`sought_index_writes`."""
+    """Per table and poll, the updates and the latest update of the indexes that have any and were sought recently."""
     return (
-        sought_index_writes(resolved, interval_s)
+        resolved.where((F.col("user_updates") > 0) & is_recent("last_user_seek", interval_s))
+        .select("table_name", *INDEX_KEY, "poll_ts", "last_user_update", "user_updates")
         .distinct()
         .groupBy("table_name", "poll_ts")
-        .agg(F.max("last_action_time").alias("last_action_time"), F.sum("user_updates").alias("total_rows_affected"))
+        .agg(F.max("last_user_update").alias("last_action_time"), F.sum("user_updates").alias("total_rows_affected"))
     )
 
 
-def _rows_that_still_matter(history: DataFrame, interval_s: float) -> DataFrame:
-    """The rows of each table's last poll, and those no older than that poll's baseline."""
+def rows_that_still_matter(history: DataFrame, interval_s: float) -> DataFrame:
+    """All that later polls need of a history: each table's last poll, and the rows no older than its baseline."""
     action_time = F.col("last_action_time")
-    history = history.join(history.groupBy("table_name").agg(F.max("poll_ts").alias("last_poll")), "table_name")
+    rows = history.join(history.groupBy("table_name").agg(F.max("poll_ts").alias("last_poll")), "table_name")
     passed = F.when(action_time < seconds_later("last_poll", -interval_s), action_time)
-    history = history.join(history.groupBy("table_name").agg(F.max(passed).alias("since")), "table_name")
-    return history.where((F.col("poll_ts") == F.col("last_poll")) | (action_time >= F.coalesce("since", action_time)))
+    return (
+        rows.join(rows.groupBy("table_name").agg(F.max(passed).alias("since")), "table_name")
+        .where((F.col("poll_ts") == F.col("last_poll")) | (action_time >= F.coalesce("since", action_time)))
+        .select(history.columns)
+    )
 
 
 def dependent_write_deltas(totals: DataFrame, interval_s: float, earlier: DataFrame | None = None) -> DataFrame:
-    """One row per table, poll and baseline that the total exceeds. ``earlier`` is a history to continue from.
+    """One row per table, poll and baseline that the total exceeds.
 
-    Tasks stream through sorted rows and hold one :class:`WriteBaselines` at a time, never a table's polls.
+    ``earlier`` is a history to continue from, or its :func:`rows_that_still_matter`. Tasks stream through sorted rows
+    and hold one :class:`WriteBaselines` at a time, never a table's polls.
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,15 +119,15 @@ def dependent_write_deltas(totals: DataFrame, interval_s: float, earlier: DataFr
                 else:
                     baselines.remember(poll, action_time, total)
             if rows:
-                yield pa.record_batch(list(zip(*rows)), names=FOLD_OUTPUT.names)
+                yield pa.record_batch(list(zip(*rows)), names=_FOLD_OUTPUT.names)
 
     columns = ["table_name", "poll_ts", "last_action_time", "total_rows_affected"]
     steps = totals.select(*columns, F.lit(True).alias("is_new"))
     if earlier is not None:
-        steps = steps.union(_rows_that_still_matter(earlier, interval_s).select(*columns, F.lit(False)))
-    return with_times_restored(
-        with_times_as_numbers(steps)
+        steps = steps.union(earlier.select(*columns, F.lit(False)))
+    return _with_times_restored(
+        _with_times_as_numbers(steps)
         .repartition("table_name")
         .sortWithinPartitions("table_name", "is_new", "poll_ts")
-        .mapInArrow(fold, FOLD_OUTPUT)
+        .mapInArrow(fold, _FOLD_OUTPUT)
     )

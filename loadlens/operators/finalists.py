@@ -24,11 +24,9 @@ def count_table_writes(
 ) -> DataFrame:
     """The rows of ``dependent`` tables with ``total_writes`` counted afresh. A shared table counts in full for each."""
     resolved = resolve_index_usage(snapshots, watched_indexes(objects, partitions, dependent))
-    return (
-        dependent.drop("total_writes")
-        .join(table_writes(resolved, interval_s), "table_name", "left")
-        .select(*PROCEDURE_KEY, "table_name", or_zero("total_writes").alias("total_writes"))
-    )
+    tables = dependent.drop("total_writes")
+    counted = tables.join(table_writes(resolved, interval_s), "table_name", "left")
+    return counted.select(*tables.columns, or_zero("total_writes").alias("total_writes"))
 
 
 def _writes_per_procedure(dependent: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loadlens.distributed.timeline import Timeline, lowest, nearest
 from loadlens.functions.clock import HOUR, MINUTE, period_number, period_start, seconds_later
-from loadlens.operators.plan_cache import hourly_growth, plan_growth
+from loadlens.operators.plan_cache import hourly_growth, plan_growth, procedure_plans
+from loadlens.storage.scratch import materialize
 
 # The counter's name, and the word in its group's name that tells the server's value from those of single nodes.
 PAGE_LIFE_COUNTER = "Page life expectancy"
@@ -105,22 +106,23 @@ def read_correlation(readings: DataFrame, snapshots: DataFrame, server: str) ->
     A procedure reads nothing in the observed hours that it is missing from. Those zeros enter through the moments, so
     no row is made for every procedure and hour.
     """
-    load = hourly_growth(snapshots, ["physical_reads"])
-    hours = (
+    hour = period_start("poll_ts", HOUR).alias("hour_start")
+    hours = materialize(
         readings.where(F.col("server_name") == server)
-        .groupBy(period_start("poll_ts", HOUR).alias("hour_start"))
+        .groupBy(hour)
         .agg(F.min("cntr_value").alias("page_life"))
-        .join(load.select("hour_start").distinct(), "hour_start", "left_semi")
+        .join(procedure_plans(snapshots).select(hour).distinct(), "hour_start")
     )
-    moments = F.struct(F.count("*").alias("hours"), F.avg("page_life").alias("mean"), F.var_pop("page_life").alias("var"))
+    moments = [F.count("*").alias("hours"), F.avg("page_life").alias("mean"), F.var_pop("page_life").alias("var")]
 
     reads = F.when(F.isnotnull("page_life"), F.col("physical_reads"))
     present = F.try_divide(F.count(reads), F.max("gauge.hours"))
     covariance = present * F.avg(reads * (F.col("page_life") - F.col("gauge.mean")))
     variance = present * (F.var_pop(reads) + (1 - present) * F.avg(reads) ** 2)
     return (
-        load.join(hours, "hour_start", "left")
-        .withColumn("gauge", hours.agg(moments).scalar())
+        hourly_growth(snapshots, ["physical_reads"])
+        .join(hours, "hour_start", "left")
+        .withColumn("gauge", hours.agg(F.struct(*moments)).scalar())
         .groupBy("object_id")
         .agg(
             F.count_if(reads > 0).alias("active_hours"),

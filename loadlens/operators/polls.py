@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.distributed.timeline import Timeline, lowest, nearest
-from loadlens.functions.clock import seconds_between
+from loadlens.functions.clock import midnight, seconds_between
 
 
 def poll_arrivals(snapshots: DataFrame) -> DataFrame:
@@ -26,15 +26,15 @@ def late_polls(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def polled_since(day: date) -> Column:
-    """Whether a poll was taken on or after a day, in a form that reaches the Parquet scan."""
-    return F.col("poll_ts") >= F.lit(day.isoformat()).cast("timestamp_ntz")
+def last_day_start(rows: DataFrame, time: str) -> Column:
+    """The midnight that starts the last day of ``rows``."""
+    return midnight(rows.agg(F.max(time).cast("date")).first()[0] or date.max)
 
 
 def split_at_last_day(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The polls before the last polled day, and the polls of that day."""
-    last_day = snapshots.agg(F.max("poll_ts").cast("date")).first()[0] or date.max
-    return snapshots.where(~polled_since(last_day)), snapshots.where(polled_since(last_day))
+    is_earlier = F.col("poll_ts") < last_day_start(snapshots, "poll_ts")
+    return snapshots.where(is_earlier), snapshots.where(~is_earlier)
 
 
 def collector_outages(

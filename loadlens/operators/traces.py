@@ -57,7 +57,12 @@ def replayable_events(events: DataFrame) -> DataFrame:
 def filter_trace_events(events: DataFrame, finalists: NameFinder) -> DataFrame:
     """Each replayable event, once, whose object's name holds a name of :func:`finalist_finder` in any case."""
     searched = replayable_events(events).withColumn("lowered_name", F.lower("object_name"))
-    return finalists.find(searched, "lowered_name").select(REPLAY_COLUMNS).distinct()
+    return finalists.containing(searched, "lowered_name").select(REPLAY_COLUMNS).distinct()
+
+
+def session_timeline() -> Timeline:
+    """The events of each session in the order of their ids."""
+    return Timeline(["session_id"], ["event_id"], F.shiftright("event_id", _EVENT_SLICE_BITS))
 
 
 def call_pairs(events: DataFrame) -> DataFrame:
@@ -67,7 +72,6 @@ def call_pairs(events: DataFrame) -> DataFrame:
         .select("session_id", "event_id", "event_ts", "object_name", "event_class")
         .distinct()
     )
-    session = Timeline(["session_id"], ["event_id"], F.shiftright("event_id", _EVENT_SLICE_BITS))
     is_start = F.col("event_class") == CALL_STARTED
     completes_previous = (
         ~is_start
@@ -77,7 +81,8 @@ def call_pairs(events: DataFrame) -> DataFrame:
     first_event_id = F.when(completes_previous, F.col("previous.event_id")).otherwise(F.col("event_id"))
     status = F.when(F.isnull("start_ts"), "completion_only").when(F.isnull("end_ts"), "start_only").otherwise("paired")
     return (
-        session.before(halves, previous=nearest(F.struct("event_id", "event_class", "object_name")))
+        session_timeline()
+        .before(halves, previous=nearest(F.struct("event_id", "event_class", "object_name")))
         .groupBy(first_event_id.alias("first_event_id"), "session_id", "object_name")
         .agg(
             F.max(F.when(is_start, F.col("event_ts"))).alias("start_ts"),

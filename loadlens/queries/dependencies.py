@@ -6,12 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.graph import components, layers, paths, reach
+from loadlens.graph import components, coverage, cycles, layers, paths, reach
 from loadlens.graph.load_rank import load_rank
 from loadlens.graph.shared_tables import shared_table_pairs
+from loadlens.operators.calls import completions
 from loadlens.operators.candidates import screen_verdicts
-from loadlens.operators.plan_cache import total_load
+from loadlens.operators.finalists import count_table_writes
+from loadlens.operators.plan_cache import procedure_plans, total_load
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope, Workload
+from loadlens.settings import SHORTLISTED
+from loadlens.storage.scratch import materialize
 
 
 def dependency_edges(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -53,7 +57,7 @@ def indirect_writers(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SC
 
 def dependency_cycles(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The groups of objects that depend on each other in a circle."""
-    return components.strong_components(Workload(spark, folder, scope).edges())
+    return cycles.strong_components(Workload(spark, folder, scope).edges())
 
 
 def dependency_components(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -78,3 +82,18 @@ def shared_table_procedure_pairs(spark: SparkSession, folder: str, scope: Scope
     """The pairs of procedures that use largely the same tables, and could share a tuning effort or a cache."""
     work = Workload(spark, folder, scope)
     return shared_table_pairs(work.dependencies, work.objects)
+
+
+def hidden_table_writes(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The writes to tables that a stage-2 candidate uses only indirectly, which would leave its cache stale unseen."""
+    work = Workload(spark, folder, scope)
+    hidden = materialize(coverage.hidden_tables(work.edges(), work.objects, work.listed(SHORTLISTED)))
+    return count_table_writes(hidden, work.index_polls(), work.objects, work.partitions, scope.interval_s)
+
+
+def unused_objects(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The objects that no procedure seen in the plan cache or the trace depends on: not worth tuning, perhaps dead."""
+    work = Workload(spark, folder, scope)
+    cached, called = procedure_plans(work.procedure_polls()), completions(work.events(), ["object_id"])
+    running = cached.select("object_id").union(called.select("object_id"))
+    return coverage.unused_objects(work.edges(), work.objects, running)

@@ -1,7 +1,9 @@
 """The exact results of :mod:`loadlens.queries.dependencies`, in DuckDB SQL over the input tables."""
 
-from loadlens.queries.funnel_sql import SCREENED_NAMES, SOURCE_NAMES, WRITE_SCREEN_EVIDENCE
+from loadlens.queries.funnel_sql import PLAN_POLLS, SCREENED_NAMES, SOURCE_NAMES, STAGE_2, WRITE_SCREEN_EVIDENCE
 from loadlens.queries.health_sql import PROCEDURE_HOURLY_LOAD
+from loadlens.queries.traces_sql import CALLS
+from loadlens.queries.usage_sql import table_writes
 
 DEPENDENCY_EDGES = """
 SELECT DISTINCT a.object_id, a.object_name, a.object_type, referenced_id, b.object_name AS referenced_name,
@@ -93,3 +95,21 @@ SELECT a.object_id AS procedure_id, b.object_id AS other_id, count(*) AS shared_
 FROM uses a JOIN uses b USING (referenced_id) WHERE a.object_id < b.object_id
 GROUP BY a.object_id, b.object_id, a.size, b.size HAVING shared_tables >= 2 AND jaccard >= 0.5
 """
+
+HIDDEN_TABLE_WRITES = f"""
+WITH hidden AS (
+    SELECT p.schema_name, p.object_name AS procedure_name, t.object_name AS table_name, min(r.min_level) AS min_level
+    FROM ({TRANSITIVE_DEPENDENT_TABLES}) r
+    JOIN catalog_objects p ON p.object_id = procedure_id JOIN catalog_objects t ON t.object_id = table_id
+    GROUP BY ALL HAVING min(r.min_level) > 1)
+SELECT hidden.*, coalesce(writes, 0)::BIGINT AS total_writes
+FROM hidden SEMI JOIN ({STAGE_2}) USING (schema_name, procedure_name)
+LEFT JOIN ({table_writes("FROM hidden")}) USING (table_name)
+"""
+
+UNUSED_OBJECTS = f"""
+WITH running AS (SELECT object_id FROM ({PLAN_POLLS}) UNION SELECT object_id FROM ({CALLS}))
+SELECT * FROM catalog_objects
+WHERE object_type IN ('P', 'V', 'FN', 'U') AND object_id NOT IN (FROM running)
+  AND object_id NOT IN (SELECT target FROM ({_ROUTES}) WHERE source IN (FROM running))
+"""

@@ -12,7 +12,7 @@ from loadlens.schemas import PROCEDURE_KEY
 from loadlens.settings import MEASURED, SHORTLISTED
 from loadlens.storage.scratch import materialize
 from loadlens.storage.tracking import TrackingStore
-from loadlens.streaming import dependent_writes, memory, procedures, traces, usage
+from loadlens.streaming import memory, procedures, traces, usage
 from loadlens.streaming.replay import Replay, run_replays
 
 
@@ -56,7 +56,7 @@ def stream_dependent_writes(spark: SparkSession, folder: str, scope: Scope = DEF
     """The write deltas of the stage-2 candidates' tables, emitted as polls arrive in order."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
     polls = Replay.polls_in_order(work.index_snapshots, "index_snapshots")
-    job = partial(dependent_writes.stream_dependent_writes, store, polls.stream, materialize(work.dependent_indexes()))
+    job = partial(usage.stream_dependent_writes, store, polls.stream, materialize(work.dependent_indexes()))
     run_replays(lambda: job(database=scope.database, interval_s=scope.interval_s, drain=True), polls)
     return store["table_usage_stats"].read()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.jobs import traces as jobs
-from loadlens.operators import calls, sketches, traces
+from loadlens.operators import calls, sketches, traces, traffic
 from loadlens.operators.catalog import table_uses
 from loadlens.operators.co_calls import co_call_rules
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope, Workload
@@ -61,6 +61,21 @@ def procedure_co_call_rules(spark: SparkSession, folder: str, scope: Scope = DEF
     return co_call_rules(Workload(spark, folder, scope).events())
 
 
+def cache_lifetime_hit_rates(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """What a cache would save each procedure if it kept results for a minute, ten minutes, an hour or a day."""
+    return traffic.cache_hit_rates(Workload(spark, folder, scope).events())
+
+
+def session_call_loops(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The runs of three or more successive calls of one procedure in a session, as candidates for batching."""
+    return traffic.call_loops(Workload(spark, folder, scope).events())
+
+
+def observed_peak_hours(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each day's shortest range of hours with four fifths of its calls, to set the funnel's peak hours by."""
+    return traffic.busiest_hours(Workload(spark, folder, scope).events())
+
+
 def approx_call_latency_quantiles(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The estimated median and tail duration of each procedure's calls."""
     return sketches.latency_quantiles(Workload(spark, folder, scope).events())

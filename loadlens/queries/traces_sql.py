@@ -113,3 +113,36 @@ SELECT lower(text_data) AS call_text, count(*) AS approx_calls, (sum(count(*)) O
 FROM ({EVENTS}) WHERE event_class = 10 AND text_data IS NOT NULL GROUP BY call_text
 QUALIFY 1000 * approx_calls >= total_calls
 """
+
+CACHE_LIFETIME_HIT_RATES = f"""
+WITH calls AS (
+    SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY object_id, lower(text_data) ORDER BY event_ts, event_id) AS idle
+    FROM ({CALLS}) WHERE text_data IS NOT NULL)
+SELECT object_id, lifetime_s, count(*) AS calls, count(*) FILTER (idle <= to_seconds(lifetime_s)) AS hits,
+       coalesce(sum(duration_us) FILTER (idle <= to_seconds(lifetime_s)), 0)::BIGINT AS saved_us,
+       hits / count(*) AS hit_share
+FROM calls, (VALUES (60), (600), (3600), (86400)) lifetimes(lifetime_s) GROUP BY object_id, lifetime_s
+"""
+
+SESSION_CALL_LOOPS = f"""
+WITH runs AS (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY event_id)
+              - row_number() OVER (PARTITION BY session_id, object_id ORDER BY event_id) AS run
+    FROM ({CALLS}))
+SELECT min(event_id) AS first_event_id, session_id, object_id, count(*) AS calls, min(event_ts) AS start_ts,
+       max(event_ts) AS end_ts, coalesce(sum(duration_us), 0)::BIGINT AS total_duration_us
+FROM runs GROUP BY session_id, object_id, run HAVING calls >= 3
+"""
+
+OBSERVED_PEAK_HOURS = f"""
+WITH hours AS (
+    SELECT event_ts::DATE AS call_date, hour(event_ts)::INT AS hour, count(*) AS n FROM ({EVENTS})
+    WHERE event_class = 10 GROUP BY ALL),
+sums AS (
+    SELECT *, sum(n) OVER (PARTITION BY call_date ORDER BY hour) AS so_far, sum(n) OVER (PARTITION BY call_date) AS total
+    FROM hours)
+SELECT call_date, a.total::BIGINT AS calls, a.hour AS first_hour, b.hour AS last_hour,
+       (b.so_far - a.so_far + a.n)::BIGINT AS peak_calls
+FROM sums a JOIN sums b USING (call_date) WHERE 5 * peak_calls >= 4 * calls
+QUALIFY row_number() OVER (PARTITION BY call_date ORDER BY last_hour - first_hour, peak_calls DESC, first_hour) = 1
+"""

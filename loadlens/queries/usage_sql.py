@@ -92,13 +92,19 @@ FROM polls JOIN (SELECT table_name, step, unnest(baselines) AS baseline FROM wal
 WHERE baseline < total_rows_affected
 """
 
+
+def table_writes(watch_list: str) -> str:
+    """The sum of each watched table's write deltas."""
+    return f"""
+    SELECT table_name, sum(delta_rows_affected) AS writes FROM ({_history(watched_polls(watch_list))})
+    WHERE action_type = 1 GROUP BY table_name
+    """
+
+
 PROCEDURE_WRITE_EXPOSURE = f"""
-WITH writes AS (
-    SELECT table_name, sum(delta_rows_affected) AS writes FROM ({_history(watched_polls(REGISTER_DEPENDENT_TABLES))})
-    WHERE action_type = 1 GROUP BY table_name)
 SELECT schema_name, procedure_name, table_name, coalesce(writes, 0)::BIGINT AS total_writes,
        (sum(coalesce(writes, 0)) OVER (PARTITION BY schema_name, procedure_name))::BIGINT AS procedure_writes
-FROM ({REGISTER_DEPENDENT_TABLES}) LEFT JOIN writes USING (table_name)
+FROM ({REGISTER_DEPENDENT_TABLES}) LEFT JOIN ({table_writes(REGISTER_DEPENDENT_TABLES)}) USING (table_name)
 """
 
 

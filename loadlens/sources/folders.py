@@ -123,6 +123,8 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     """
     spark = pieces.sparkSession
     location = Location(spark, folder)
+    if location.last_name("*"):
+        raise FileExistsError(f"{folder} is not empty")
     drafts = location.new_folder("_drafts-")
     drafts.make_folder()
     uri, drafts_name = location.uri(), drafts.name

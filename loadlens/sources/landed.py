@@ -44,7 +44,10 @@ def scan_catalog(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def follow_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files that land in or below ``folder`` as a stream. A poll must lie in one file, to arrive whole."""
+    """Read the files that land in or below ``folder`` as a stream.
+
+    A poll arrives whole if it lies in one file or, with no limit per trigger, in a subfolder that is moved in at once.
+    """
     _check_known("table", name, INPUTS)
     reader = spark.readStream.schema(INPUTS[name]).option("recursiveFileLookup", True)
     if max_files_per_trigger:

@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -74,11 +75,15 @@ class IterationState:
     def __init__(self) -> None:
         self._folder: OwnFolder | None = None
 
-    def update(self, rows: DataFrame, measure: Column):
-        """Store the next state and return the aggregate ``measure`` of it."""
+    def store(self, rows: DataFrame) -> None:
+        """Make ``rows`` the state."""
         folder = scratch_folder(rows.sparkSession, "state")
         self.rows = _write_and_read(rows, folder)
         if self._folder:
             self._folder.remove()
         self._folder = folder
+
+    def update(self, rows: DataFrame, measure: Column) -> Any:
+        """Store the next state and return the aggregate ``measure`` of it, which tells whether to go on."""
+        self.store(rows)
         return self.rows.agg(measure).first()[0]

@@ -21,10 +21,10 @@ DELIVERIES = 2
 class Replay:
     """All rows of an input table, unchanged, as a ``stream`` that receives them in several deliveries.
 
-    Deliveries cover equal ranges of the number ``order``. Rows that agree in ``unit`` land in the same file.
+    Deliveries cover equal ranges of the number ``order``. Each lands at once, as a folder, and makes one batch.
     """
 
-    def __init__(self, rows: DataFrame, table: str, order: Column, unit: str, deliveries: int = DELIVERIES) -> None:
+    def __init__(self, rows: DataFrame, table: str, order: Column, deliveries: int = DELIVERIES) -> None:
         folder = scratch_folder(rows.sparkSession, "replay")
         self._waiting, self._landed = folder / "waiting", folder / "landed"
         span = rows.agg(F.struct(F.min(order).alias("first"), F.max(order).alias("last"))).scalar()
@@ -32,7 +32,6 @@ class Replay:
         (
             rows.withColumn("span", span)
             .select(*INPUTS[table].names, delivery.alias("delivery"))
-            .repartition(unit)
             .write.parquet(self._waiting.path, partitionBy="delivery")
         )
         self._landed.make_folder()
@@ -42,23 +41,23 @@ class Replay:
     @classmethod
     def polls_in_order(cls, snapshots: DataFrame, table: str, deliveries: int = DELIVERIES) -> Replay:
         """Whole polls in the order in which they were taken."""
-        return cls(snapshots, table, to_micros("poll_ts"), "poll_ts", deliveries)
+        return cls(snapshots, table, to_micros("poll_ts"), deliveries)
 
     @classmethod
     def polls_as_they_arrived(cls, snapshots: DataFrame, table: str, deliveries: int = DELIVERIES) -> Replay:
         """Whole polls in the order in which they landed, so some come late."""
         arrived = snapshots.join(poll_arrivals(snapshots), "poll_ts")
-        return cls(arrived, table, to_micros("arrived_ts"), "poll_ts", deliveries)
+        return cls(arrived, table, to_micros("arrived_ts"), deliveries)
 
     @classmethod
     def trace(cls, events: DataFrame, deliveries: int = DELIVERIES) -> Replay:
         """Trace events in the order in which they landed."""
-        return cls(events, "trace_events", to_micros("landed_ts"), "event_id", deliveries)
+        return cls(events, "trace_events", to_micros("landed_ts"), deliveries)
 
     @classmethod
     def request_logs(cls, documents: DataFrame, deliveries: int = DELIVERIES) -> Replay:
         """Whole request logs in no particular order."""
-        return cls(documents, "request_files", F.hash("file_name"), "file_name", deliveries)
+        return cls(documents, "request_files", F.hash("file_name"), deliveries)
 
     def deliver(self, number: int) -> None:
         """Let the files of one delivery, counted from 1, land."""

@@ -1,45 +1,53 @@
-"""Emit the reads and writes of tracked tables as their polls arrive.
+"""Emit the reads and writes of watched tables as their polls arrive.
 
-The stored history is the only state. Each batch is appended whole or not at all and raises the baselines, so a batch
-that is run again after a stop passes none of them and adds nothing.
+The stored history is the only state, and it never expires: a forgotten table would report its whole counter again. Each
+batch is appended whole or not at all and moves the baselines on, so one that is run again after a stop adds nothing.
+Unlike a stateful function, this lets Spark sum a busy table's indexes in parallel before its polls are put in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadlens.operators.dependent_writes import dependent_write_deltas, dependent_write_totals, rows_that_still_matter
 from loadlens.operators.polls import late_polls, poll_arrivals
 from loadlens.operators.usage import POLL_INTERVAL_S, highest_totals, resolve_index_usage, usage_history
 from loadlens.settings import require
 from loadlens.sources.landed import in_database
 from loadlens.storage.scratch import IterationState, materialize
+from loadlens.storage.table import Table
 from loadlens.storage.tracking import TrackingStore
 from loadlens.streaming.runner import start_stream
 
 
-class _UsageWriter:
-    """Appends batches to ``usage_stats``. Finished days are summed up once, so a batch reads only the current day."""
+class _Baselines:
+    """What a batch must know of a history. Finished days are condensed once, so a batch reads only the current day."""
 
-    def __init__(self, store: TrackingStore, indexes: DataFrame, interval_s: float) -> None:
-        self._history, self._indexes, self._interval_s = store["usage_stats"], indexes, interval_s
+    def __init__(self, history: Table, condense: Callable[[DataFrame], DataFrame]) -> None:
+        self._history, self._condense = history, condense
         self._finished_days: list[str] = []
-        self._finished_marks = IterationState()
-
-    def save(self, snapshots: DataFrame) -> None:
-        resolved = resolve_index_usage(snapshots, self._indexes)
-        self._history.append(usage_history(resolved, self._interval_s, self._marks()))
+        self._finished = IterationState()
 
-    def _marks(self) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
         if self._history.is_empty():
             return None
         *finished_days, current_day = self._history.partitions()
+        current = self._history.read([current_day])
+        if not finished_days:
+            return current
         if finished_days != self._finished_days:
-            self._finished_marks.update(highest_totals(self._history.read(finished_days)), F.count("*"))
+            self._finished.store(self._condense(self._history.read(finished_days)))
             self._finished_days = finished_days
-        current_marks = highest_totals(self._history.read([current_day]))
-        return current_marks.unionByName(self._finished_marks.rows) if finished_days else current_marks
+        return self._finished.rows.union(current.select(self._finished.rows.columns))
+
+
+def _usage_writer(store: TrackingStore, indexes: DataFrame, interval_s: float) -> Callable[[DataFrame], None]:
+    history = store["usage_stats"]
+    baselines = _Baselines(history, highest_totals)
+    return lambda polls: history.append(usage_history(resolve_index_usage(polls, indexes), interval_s, baselines.read()))
 
 
 def stream_table_usage(
@@ -51,11 +59,25 @@ def stream_table_usage(
     interval_s: float = POLL_INTERVAL_S,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Append the deltas of :func:`~loadlens.operators.usage.watched_indexes`. Polls must come whole and in order."""
-    save = _UsageWriter(store, indexes, interval_s).save
+    """Append the deltas of the watched ``indexes`` to ``usage_stats``. Polls must come whole and in order."""
+    save = _usage_writer(store, indexes, interval_s)
     return start_stream(in_database(polls, database), store, "table_usage", save, interval_s=interval_s, drain=drain)
 
 
+def stream_dependent_writes(
+    store: TrackingStore, polls: DataFrame, indexes: DataFrame, *, database: str, interval_s: float, drain: bool = False
+) -> StreamingQuery:
+    """Append the dependent tables' write deltas to ``table_usage_stats``. Polls must come whole and in order."""
+    history, polls = store["table_usage_stats"], in_database(polls, database)
+    baselines = _Baselines(history, lambda rows: rows_that_still_matter(rows, interval_s))
+
+    def save(batch: DataFrame) -> None:
+        totals = dependent_write_totals(resolve_index_usage(batch, indexes), interval_s)
+        history.append(dependent_write_deltas(totals, interval_s, baselines.read()))
+
+    return start_stream(polls, store, "dependent_writes", save, interval_s=interval_s, drain=drain)
+
+
 def stream_usage_with_late_polls(
     store: TrackingStore,
     polls: DataFrame,
@@ -72,7 +94,7 @@ def stream_usage_with_late_polls(
     so it does not depend on where batches end or whether one is run twice.
     """
     require(database=database)
-    writer, arrivals = _UsageWriter(store, indexes, interval_s), store["index_polls"]
+    save_usage, arrivals = _usage_writer(store, indexes, interval_s), store["index_polls"]
 
     def save(batch: DataFrame) -> None:
         arrived = poll_arrivals(batch)
@@ -82,7 +104,7 @@ def stream_usage_with_late_polls(
         could_overtake = arrivals.read([day for day in arrivals.partitions() if day >= first_day])
         late = materialize(late_polls(arrived.union(could_overtake).distinct()))
         store["late_index_snapshots"].append_new(batch.join(late, "poll_ts", "left_semi").distinct())
-        writer.save(in_database(batch, database).join(late, "poll_ts", "left_anti"))
+        save_usage(in_database(batch, database).join(late, "poll_ts", "left_anti"))
         arrivals.append(arrived.join(could_overtake, "poll_ts", "left_anti"))
 
     return start_stream(polls, store, "usage_with_late_polls", save, interval_s=interval_s, drain=drain)

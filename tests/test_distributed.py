@@ -66,13 +66,18 @@ def test_spread_join_equals_a_plain_join(spark):
 
 @pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "join"])
 def test_both_ways_of_finding_names_are_exact(spark, limit):
-    names = ["Get", "GetAll", "Get", "a", "%_", "a.b", "明細😀", "usp_Orders_GetByKey", "usp_Orders_GetByKeys", "x\ny", "", None]
+    names = ["Get", "GetAll", "Get", "q", "%_", "a.b", "a(\\E", "明細😀", "x\ny", "", None]
+    names += ["usp_Orders_GetByKey", "usp_Orders_GetByKeys", "usp_Orders_Put"]
     texts = ["GetAll GetAll", "get", "", None, "axb", "50%_", "😀明細😀", "exec usp_Orders_GetByKey 1", "x\ny", "get", "Get"]
-    texts += ["z" * 20_000 + "usp_Orders_GetByKeys", "usp_Orders_G rders_GetByKey"]
+    texts += ["z" * 20_000 + "usp_Orders_GetByKeys", "usp_Orders_G rders_GetByKey", "usp_Orders_Pu", "a(\\E", "q"]
     finder = NameFinder(frame(spark, "name string", [(name,) for name in names]), limit)
     found = [(n, text, sorted({name for name in names if name and name in (text or "")})) for n, text in enumerate(texts)]
-    assert_rows(finder.find(frame(spark, "n int, text string", enumerate(texts)), "text"), [r for r in found if r[2]])
+    rows = frame(spark, "n int, text string", enumerate(texts))
+    assert_rows(finder.find(rows, "text"), [row for row in found if row[2]])
+    assert_rows(finder.containing(rows, "text"), [row[:2] for row in found if row[2]])
 
 
 def test_no_names_find_nothing(spark):
-    assert_rows(NameFinder(frame(spark, "name string")).find(frame(spark, "text string", [("a",)]), "text"), [])
+    finder, rows = NameFinder(frame(spark, "name string")), frame(spark, "text string", [("a",)])
+    assert_rows(finder.find(rows, "text"), [])
+    assert_rows(finder.containing(rows, "text"), [])

@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from loadlens.graph.components import connected_components, strong_components
+from loadlens.graph.components import connected_components
+from loadlens.graph.cycles import strong_components
 from loadlens.graph.edges import dependency_edges
 from loadlens.graph.layers import dependency_layers
 from loadlens.graph.load_rank import load_rank

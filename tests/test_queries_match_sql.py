@@ -63,6 +63,9 @@ JOBS = [
     (traces.slow_call_outliers, traces_sql.SLOW_CALL_OUTLIERS),
     (traces.repeat_calls_between_writes, traces_sql.REPEAT_CALLS_BETWEEN_WRITES),
     (traces.procedure_co_call_rules, traces_sql.PROCEDURE_CO_CALL_RULES),
+    (traces.cache_lifetime_hit_rates, traces_sql.CACHE_LIFETIME_HIT_RATES),
+    (traces.session_call_loops, traces_sql.SESSION_CALL_LOOPS),
+    (traces.observed_peak_hours, traces_sql.OBSERVED_PEAK_HOURS),
     (traces.approx_heavy_calls, traces_sql.HEAVY_CALLS),
     (dependencies.dependency_edges, dependencies_sql.DEPENDENCY_EDGES),
     (dependencies.dependency_paths, dependencies_sql.DEPENDENCY_PATHS),
@@ -73,6 +76,8 @@ JOBS = [
     (dependencies.dependency_cycles, dependencies_sql.DEPENDENCY_CYCLES),
     (dependencies.dependency_layers, dependencies_sql.DEPENDENCY_LAYERS),
     (dependencies.shared_table_procedure_pairs, dependencies_sql.SHARED_TABLE_PROCEDURE_PAIRS),
+    (dependencies.hidden_table_writes, dependencies_sql.HIDDEN_TABLE_WRITES),
+    (dependencies.unused_objects, dependencies_sql.UNUSED_OBJECTS),
 ]
 
 STREAMS_AND_STEPS = [

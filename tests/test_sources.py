@@ -68,6 +68,8 @@ def test_files_are_put_together_from_their_pieces(spark, tmp_path):
     write_files(frame(spark, PIECES, [("a", 2, b"2"), ("sub/b", 0, b""), ("a", 1, b"1")]), str(tmp_path))
     assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*")) == ["a", "sub", "sub/b"]
     assert (tmp_path / "a").read_bytes() == b"12"
+    with pytest.raises(FileExistsError):
+        write_files(frame(spark, PIECES, [("a", 0, b"")]), str(tmp_path))
 
 
 def test_no_file_is_written_outside_the_folder(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from loadlens.queries import documents, streams
 from loadlens.sources.landed import follow_table
 from loadlens.storage.tracking import TrackingStore
-from loadlens.streaming import dependent_writes, memory, procedures, traces, usage
+from loadlens.streaming import memory, procedures, traces, usage
 from loadlens.streaming.runner import await_streams
 from tests.support import OFFICE_HOURS, assert_rows, at, event, frame, index_poll, page_life, plan_poll, rows_of, write_table
 
@@ -91,7 +91,7 @@ def test_tied_baselines_survive_a_restart(store, indexes):
     steps = [(11, at(second=5), 10), (22, at(second=5), 25), (33, None, 40)]
     polls = [index_poll(1, at(second=poll), total, last_user_update=action) for poll, action, total in steps]
     landing = Landing(store, "index_snapshots")
-    landing.run(dependent_writes.stream_dependent_writes, [polls[:2] * 2, polls], indexes, database="app", interval_s=10)
+    landing.run(usage.stream_dependent_writes, [polls[:2] * 2, polls], indexes, database="app", interval_s=10)
     history = rows_of(store["table_usage_stats"].read(), "total_rows_affected", "delta_rows_affected", "last_action_time")
     assert history == [(10, 10, at(second=5)), (25, 15, at(second=5)), (40, 15, None), (40, 30, None)]
 
