@@ -244,7 +244,9 @@ def stream_usage(
 ) -> StreamingQuery:
     """Emit the tracked tables' reads and writes, setting late polls aside."""
     inputs = _follow(store, landing, "index_snapshots"), _tracked_indexes(export)
-    return usage_streams.stream_usage_with_late_polls(store, *inputs, database=database, interval_s=interval, drain=drain)
+    return usage_streams.stream_usage_with_late_polls(
+        store, *inputs, database=database, interval_s=interval, drain=drain
+    )
 
 
 @command

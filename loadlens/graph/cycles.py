@@ -20,7 +20,7 @@ _WORTHWHILE_TRIM = 0.75
 
 
 def _smallest_reachable(*graphs: DataFrame) -> DataFrame:
-    """For each of several graphs at once: ``graph``, ``node`` and the smallest ``label`` that the node is or reaches."""
+    """For several graphs at once: ``graph``, ``node`` and the smallest ``label`` that the node is or reaches."""
     hashed = [g.select(F.lit(number), F.xxhash64("source"), F.xxhash64("target")) for number, g in enumerate(graphs)]
     arcs = materialize(reduce(DataFrame.union, hashed).toDF("graph", "node", "next"))
     ends = arcs.select("graph", "node", F.least("node", "next")).union(arcs.select("graph", "next", "next"))

@@ -22,7 +22,8 @@ def _add_remaining_terms(vector: DataFrame, matrix: DataFrame, tolerance: float)
     """``vector`` plus what ever more steps of ``matrix`` carry on, until that is a negligible share."""
     state, sums, moving_share = IterationState(), vector.withColumn("moving", F.col("weight")), 1.0
     while moving_share > tolerance:
-        moved = chain(sums.where(F.col("moving") > 0).withColumn("weight", F.col("moving")), matrix, "weight", operator.mul)
+        last_term = sums.where(F.col("moving") > 0).withColumn("weight", F.col("moving"))
+        moved = chain(last_term, matrix, "weight", operator.mul)
         terms = sums.withColumn("moving", F.lit(0.0)).unionByName(moved.withColumn("moving", F.col("weight")))
         summed = terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"), F.sum("moving").alias("moving"))
         moving_share = state.update(summed, or_zero(F.try_divide(F.sum("moving"), F.sum("weight"))))

@@ -1,6 +1,6 @@
 """Pairs of procedures that use largely the same tables: an exact set-similarity join with prefix filtering.
 
-With each procedure's tables in order from the rarest, two sets that share ``k`` tables must share one that has ``k - 1``
+With each procedure's tables ordered from the rarest, two sets that share ``k`` tables must share one that has ``k - 1``
 more behind it in both. Only those leading tables propose pairs, so a table that everything uses, which comes last,
 proposes none. See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
 """
@@ -34,7 +34,8 @@ def shared_table_pairs(
     large = sets.toDF("table_id", "large_id", "large_size", "large_rest")
 
     # A table can be the first shared one only if sharing it and all the rest would do, with the best partner possible.
-    small_size, small_rest, large_size, large_rest = map(F.col, ["small_size", "small_rest", "large_size", "large_rest"])
+    small_size, small_rest = F.col("small_size"), F.col("small_rest")
+    large_size, large_rest = F.col("large_size"), F.col("large_rest")
     pair = ["small_id", "small_size", "large_id", "large_size"]
     proposals = (
         spread_join(

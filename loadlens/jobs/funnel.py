@@ -64,7 +64,8 @@ def collect_procedure_stats(
 ) -> DataFrame:
     """Merge the candidates' polls into ``procedure_stats`` and return that table."""
     require(database=database, peak_hours=peak_hours)
-    store_epochs(store, epochs.collect_procedure_stats(in_database(snapshots, database), objects, candidates, peak_hours))
+    snapshots = in_database(snapshots, database)
+    store_epochs(store, epochs.collect_procedure_stats(snapshots, objects, candidates, peak_hours))
     return store["procedure_stats"].read()
 
 
@@ -88,7 +89,8 @@ def merge_new_polls(
     """As :func:`collect_procedure_stats`, and tell for each stored epoch what the merge did with it."""
     require(database=database, peak_hours=peak_hours)
     before = store["procedure_stats"].read()
-    seen = materialize(epochs.collect_procedure_stats(in_database(snapshots, database), objects, candidates, peak_hours))
+    snapshots = in_database(snapshots, database)
+    seen = materialize(epochs.collect_procedure_stats(snapshots, objects, candidates, peak_hours))
     store_epochs(store, seen)
     return epochs.label_merge_actions(store["procedure_stats"].read(), before, seen)
 

@@ -22,7 +22,9 @@ from loadlens.storage.versions import publish_folder
 REQUEST_LOG_BYTES = 16 * 1024 * 1024
 
 
-def capture_finalist_trace(store: TrackingStore, events: DataFrame, finalists: DataFrame, *, database: str) -> DataFrame:
+def capture_finalist_trace(
+    store: TrackingStore, events: DataFrame, finalists: DataFrame, *, database: str
+) -> DataFrame:
     """Add the finalists' calls and transaction events to ``finalist_trace``, each once, and return that table."""
     kept = filter_trace_events(in_database(events, database), finalist_finder(finalists))
     return append_history(store, "finalist_trace", kept)

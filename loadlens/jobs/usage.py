@@ -33,7 +33,8 @@ def capture_table_usage(
     """
     require(database=database, interval_s=interval_s)
     history = store["usage_stats"]
-    totals = usage.usage_totals(usage.resolve_index_usage(in_database(snapshots, database), indexes), interval_s, actions)
+    resolved = usage.resolve_index_usage(in_database(snapshots, database), indexes)
+    totals = usage.usage_totals(resolved, interval_s, actions)
     history.append(usage.usage_deltas(totals, earlier=None if history.is_empty() else history.read()))
     return history.read()
 

@@ -51,4 +51,5 @@ def cluster_profiles(rates: DataFrame, clusters: int = 5, restarts: int = 3, see
     means = points.groupBy("cluster_id").agg(*[F.avg(name).alias(f"mean_{name}") for name in coordinates])
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in coordinates))
     # At most one row per cluster is broadcast.
-    return points.join(F.broadcast(means), "cluster_id").select(*PROCEDURE_KEY, "cluster_id", distance.alias("distance"))
+    beside_mean = points.join(F.broadcast(means), "cluster_id")
+    return beside_mean.select(*PROCEDURE_KEY, "cluster_id", distance.alias("distance"))

@@ -31,7 +31,8 @@ def split_name_lines(lines: DataFrame, default_schema: str = DEFAULT_SCHEMA) ->
 def parse_candidates(lines: DataFrame, stage: int | None = None, default_schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Distinct, unscored candidates, all of ``stage`` or, without it, of each line's own ``stage``."""
     stage_column = F.col("stage") if stage is None else F.lit(stage).alias("stage")
-    no_weight, no_score = F.lit(None).cast(INT).alias("objective_weight"), F.lit(None).cast(SCORE).alias("objective_value")
+    no_weight = F.lit(None).cast(INT).alias("objective_weight")
+    no_score = F.lit(None).cast(SCORE).alias("objective_value")
     return split_name_lines(lines, default_schema).select(*PROCEDURE_KEY, no_weight, stage_column, no_score).distinct()
 
 
@@ -46,8 +47,8 @@ def bare_names(procedures: DataFrame) -> DataFrame:
 
 
 def screen_verdicts(sources: DataFrame) -> DataFrame:
-    """Per procedure that some file is named after: whether any of its files ``writes``, and whether any ``survives``."""
-    files = sources.select("file_name", F.col("base_name").alias("line_text"), writes_data(F.col("body")).alias("writes"))
+    """Per procedure that some file is named after: whether any of its files ``writes``, and any ``survives``."""
+    files = sources.withColumns({"line_text": F.col("base_name"), "writes": writes_data(F.col("body"))})
     survives = ~F.col("writes") & ~has_excluded_name(F.col("file_name"))
     return (
         split_name_lines(files)

@@ -28,7 +28,8 @@ def page_life_counters(counters: DataFrame) -> DataFrame:
 
 def sample_page_life(counters: DataFrame) -> DataFrame:
     """Each sample once. It keeps its counter's names, which tell two samples of one poll from two copies of one."""
-    return page_life_counters(counters).select(*SAMPLE_COLUMNS, "object_name", "counter_name", "instance_name").distinct()
+    counter_names = ["object_name", "counter_name", "instance_name"]
+    return page_life_counters(counters).select(*SAMPLE_COLUMNS, *counter_names).distinct()
 
 
 def page_life_readings(counters: DataFrame) -> DataFrame:

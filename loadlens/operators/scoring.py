@@ -130,7 +130,7 @@ def top_percent_candidates(scored: DataFrame, percent: float = SHORTLIST_PERCENT
 
 
 def daily_costliest(procedure_stats: DataFrame, percent: float = SHORTLIST_PERCENT) -> DataFrame:
-    """Each day's own selection, from the epochs last used that day, and whether a choice is new since the day before."""
+    """Each day's own selection, from the epochs last used that day, and which choices are new since the day before."""
     by_day = ["score_date"]
     dated = procedure_stats.withColumn("score_date", F.col("last_execution_date").cast("date"))
     chosen = top_percent_candidates(score_procedures(dated, by=by_day), percent, by_day)

@@ -42,7 +42,7 @@ def latency_quantiles(events: DataFrame) -> DataFrame:
 def heavy_calls(events: DataFrame, share: float = 0.001) -> DataFrame:
     """The lower-cased call texts that make up at least ``share`` of all calls.
 
-    The first pass counts calls in a fixed number of hashed counters and shuffles no text. A heavy text makes its counter
+    The first pass counts calls in a fixed number of hashed counters, shuffling no text. A heavy text makes its counter
     heavy, so the second pass counts only the texts of those counters, of which there are at most ``1 / share``.
     """
     if not 0 < share <= 1:

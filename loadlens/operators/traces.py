@@ -46,7 +46,7 @@ def finalist_finder(finalists: DataFrame) -> NameFinder:
 
 
 def replayable_events(events: DataFrame) -> DataFrame:
-    """The events of :data:`REPLAY_CLASSES` that name an object and are not the tracer's. It also applies to a stream."""
+    """The events of :data:`REPLAY_CLASSES` that name an object and are not the tracer's, in a batch or a stream."""
     return events.select(REPLAY_COLUMNS).where(
         F.col("event_class").isin(*REPLAY_CLASSES)
         & F.isnotnull("object_name")

@@ -43,7 +43,8 @@ def cache_hit_rates(events: DataFrame, lifetimes_s: Sequence[int] = CACHE_LIFETI
 
 def call_loops(events: DataFrame, min_calls: int = 3) -> DataFrame:
     """The runs in which a session calls one procedure again and again, where one set-based call might do."""
-    calls, session = completed_calls(events, ["object_id"], ["session_id", "event_ts", "duration_us"]), session_timeline()
+    calls = completed_calls(events, ["object_id"], also=["session_id", "event_ts", "duration_us"])
+    session = session_timeline()
     run_start = F.when(~F.col("previous_id").eqNullSafe(F.col("object_id")), F.col("event_id"))
     marked = materialize(session.before(calls, previous_id=nearest("object_id")))
     return (
@@ -67,7 +68,8 @@ def busiest_hours(events: DataFrame, share: float = 0.8) -> DataFrame:
     by_hour = F.array(*[F.count_if(F.col("hour") == hour) for hour in range(24)])
     hours = F.col("last_hour") - F.col("first_hour") + 1
     in_range = F.slice("by_hour", F.col("first_hour") + 1, hours)
-    best = F.min_by(F.struct("first_hour", "last_hour", "peak_calls"), F.struct(hours, -F.col("peak_calls"), "first_hour"))
+    preference = F.struct(hours, -F.col("peak_calls"), "first_hour")
+    best = F.min_by(F.struct("first_hour", "last_hour", "peak_calls"), preference)
     return (
         completed_calls(events, ["event_ts"])
         .withColumn("hour", F.hour("event_ts"))

@@ -38,7 +38,9 @@ def _read_operators(text: str) -> list[dict] | None:
         nonlocal root_name, operator_element, table_element
         qualifier, root_name = split_name(element)
         operator_element, table_element = qualifier + OPERATOR_ELEMENT, qualifier + TABLE_ELEMENT
-        parser.StartElementHandler, parser.EndElementHandler = (start, end) if root_name == PLAN_ELEMENT else (None, None)
+        parser.StartElementHandler = None
+        if root_name == PLAN_ELEMENT:
+            parser.StartElementHandler, parser.EndElementHandler = start, end
 
     def start(element: str, attributes: dict) -> None:
         if element == operator_element:

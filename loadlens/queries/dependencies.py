@@ -34,7 +34,8 @@ def detect_nested_objects(
 ) -> DataFrame:
     """The tables and views three or more levels below every procedure, or below those named in ``roots``."""
     work = Workload(spark, folder, scope)
-    return paths.deeply_nested_objects(paths.dependency_closure(work.edges(), paths.procedure_roots(work.objects, roots)))
+    closure = paths.dependency_closure(work.edges(), paths.procedure_roots(work.objects, roots))
+    return paths.deeply_nested_objects(closure)
 
 
 def transitive_dependent_tables(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

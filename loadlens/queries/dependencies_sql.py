@@ -20,7 +20,8 @@ walk AS (
     FROM catalog_objects WHERE object_type = 'P'
     UNION ALL
     SELECT list_append(path, referenced_name), e.referenced_id, e.referenced_type
-    FROM walk JOIN edges e ON object_name = path[-1] WHERE NOT list_contains(path, referenced_name) AND len(path) <= 100)
+    FROM walk JOIN edges e ON object_name = path[-1]
+    WHERE NOT list_contains(path, referenced_name) AND len(path) <= 100)
 SELECT path[1] AS root_name, (len(path) - 1)::INT AS nesting_level, referenced_id, path[-1] AS referenced_name,
        referenced_type, array_to_string(path, ' > ') AS name_path
 FROM walk WHERE len(path) > 1
@@ -39,7 +40,8 @@ walk AS (
     UNION ALL
     SELECT source, list_append(path, referenced_id) FROM walk JOIN edges ON object_id = path[-1]
     WHERE object_id <> source AND NOT list_contains(path, referenced_id))
-SELECT source, path[-1] AS target, min(len(path))::INT AS shortest, max(len(path))::INT AS longest FROM walk GROUP BY ALL
+SELECT source, path[-1] AS target, min(len(path))::INT AS shortest, max(len(path))::INT AS longest
+FROM walk GROUP BY ALL
 """
 
 TRANSITIVE_DEPENDENT_TABLES = f"""
@@ -66,7 +68,8 @@ writers AS (
     SELECT object_id FROM procedures JOIN ({SOURCE_NAMES}) USING (schema_name, procedure_name)
     SEMI JOIN ({WRITE_SCREEN_EVIDENCE}) USING (file_name)),
 readers AS (
-    SELECT object_id FROM procedures SEMI JOIN ({SCREENED_NAMES}) USING (schema_name, procedure_name) EXCEPT FROM writers)
+    SELECT object_id FROM procedures SEMI JOIN ({SCREENED_NAMES}) USING (schema_name, procedure_name)
+    EXCEPT FROM writers)
 SELECT source AS procedure_id, target AS writer_id, shortest AS hops FROM ({_ROUTES})
 WHERE source IN (FROM readers) AND target IN (FROM writers)
 QUALIFY row_number() OVER (PARTITION BY source ORDER BY shortest, target) = 1

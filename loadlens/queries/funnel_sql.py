@@ -112,7 +112,8 @@ def _rate(amount: str, per: str) -> str:
 
 def _term(cost: str) -> str:
     offset, span = f"({cost} - min({cost}) OVER rivals)", f"(max({cost}) OVER rivals - min({cost}) OVER rivals)"
-    return f"(coalesce((10000000 * {offset}::HUGEINT // nullif({span}, 0) + 5) // 10, 0)::INT * 0.000001)::DECIMAL(10, 6)"
+    millionths = f"(10000000 * {offset}::HUGEINT // nullif({span}, 0) + 5) // 10"
+    return f"(coalesce({millionths}, 0)::INT * 0.000001)::DECIMAL(10, 6)"
 
 
 def _scores(stats: str, contest: str = "1") -> str:
@@ -151,7 +152,8 @@ SELECT_COSTLIEST_PROCEDURES = f"SELECT * EXCLUDE (score_rank) FROM ({RANKED_SHOR
 
 DAILY_COSTLIEST_PROCEDURES = f"""
 SELECT contest AS score_date, schema_name, procedure_name, objective_value, score_rank,
-       lag(contest) OVER (PARTITION BY schema_name, procedure_name ORDER BY contest) IS DISTINCT FROM contest - 1 AS is_new
+       lag(contest) OVER (PARTITION BY schema_name, procedure_name ORDER BY contest)
+       IS DISTINCT FROM contest - 1 AS is_new
 FROM ({_top_tenth(COLLECT_PROCEDURE_STATS, "last_execution_date::DATE")})
 """
 
@@ -198,7 +200,8 @@ FROM ({_top_tenth(_SCREENED_EPOCHS)}) LEFT JOIN ({PROCEDURE_TABLES}) USING (sche
 
 
 def _lacks(procedures: str) -> str:
-    return f"NOT EXISTS (FROM ({procedures}) x WHERE x.schema_name = o.schema_name AND x.procedure_name = o.object_name)"
+    same_name = "x.schema_name = o.schema_name AND x.procedure_name = o.object_name"
+    return f"NOT EXISTS (FROM ({procedures}) x WHERE {same_name})"
 
 
 FUNNEL_ATTRITION = f"""

@@ -26,7 +26,8 @@ def ingest_telemetry(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SC
 def audit_catalog(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The ids and listed names that match nothing in the catalog."""
     work = Workload(spark, folder, scope)
-    return audit.audit_catalog(work.objects, work.dependencies, work.partitions, work.tracked_tables, work.candidate_lines)
+    hand_kept = work.tracked_tables, work.candidate_lines
+    return audit.audit_catalog(work.objects, work.dependencies, work.partitions, *hand_kept)
 
 
 def collector_outages(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

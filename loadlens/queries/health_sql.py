@@ -17,7 +17,8 @@ WITH distinct_rows AS (
     SELECT 'counter', poll_ts, copies, false, coalesce(cntr_value, 0) < 0
     FROM (SELECT *, count(*) AS copies FROM counter_snapshots GROUP BY ALL))
 SELECT kind, poll_ts::DATE AS poll_date, sum(copies)::BIGINT AS rows_read,
-       sum(if(is_foreign, copies, 0))::BIGINT AS foreign_rows, sum(if(is_foreign, 0, copies - 1))::BIGINT AS repeated_rows,
+       sum(if(is_foreign, copies, 0))::BIGINT AS foreign_rows,
+       sum(if(is_foreign, 0, copies - 1))::BIGINT AS repeated_rows,
        count(*) FILTER (NOT is_foreign AND is_bad) AS rejected_rows,
        count(*) FILTER (NOT is_foreign AND NOT is_bad) AS stored_rows
 FROM distinct_rows GROUP BY ALL
@@ -31,7 +32,8 @@ SELECT *, count(*) AS occurrences FROM (
     SELECT 'unknown_target', referenced_id, NULL
     FROM catalog_dependencies ANTI JOIN catalog_objects o ON o.object_id = referenced_id
     UNION ALL
-    SELECT 'unknown_partition_owner', object_id, NULL FROM catalog_partitions ANTI JOIN catalog_objects USING (object_id)
+    SELECT 'unknown_partition_owner', object_id, NULL
+    FROM catalog_partitions ANTI JOIN catalog_objects USING (object_id)
     UNION ALL
     SELECT 'unknown_table', NULL, table_name
     FROM tracked_tables ANTI JOIN catalog_objects ON object_name = table_name AND object_type = 'U'
@@ -111,7 +113,8 @@ FROM numbered WHERE cntr_value < 300 GROUP BY server_name, episode
 
 PAGE_LIFE_FALLS = f"""
 SELECT *, lag(poll_ts) OVER readings AS previous_ts, lag(cntr_value) OVER readings AS previous_value
-FROM ({_READINGS}) WINDOW readings AS (PARTITION BY server_name ORDER BY poll_ts) QUALIFY cntr_value < previous_value / 2
+FROM ({_READINGS}) WINDOW readings AS (PARTITION BY server_name ORDER BY poll_ts)
+QUALIFY cntr_value < previous_value / 2
 """
 
 MEMORY_PRESSURE_SUSPECTS = f"""
@@ -131,7 +134,8 @@ observed AS (
     WHERE server_name = 'srv-app' AND date_trunc('hour', poll_ts) IN (SELECT h.hour_start FROM hourly h) GROUP BY ALL),
 series AS (
     SELECT object_id, page_life, coalesce(physical_reads, 0) AS reads
-    FROM (SELECT DISTINCT object_id FROM hourly) LEFT JOIN observed ON true LEFT JOIN hourly USING (object_id, hour_start))
+    FROM (SELECT DISTINCT object_id FROM hourly)
+    LEFT JOIN observed ON true LEFT JOIN hourly USING (object_id, hour_start))
 SELECT object_id, count(*) FILTER (reads > 0) AS active_hours,
        if(min(reads) < max(reads) AND min(page_life) < max(page_life), corr(reads, page_life), NULL) AS correlation
 FROM series GROUP BY object_id

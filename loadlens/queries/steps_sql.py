@@ -6,7 +6,9 @@ SCREEN_READ_ONLY = f"""
 SELECT file_name, base_name FROM ({funnel_sql.SOURCES}) ANTI JOIN ({funnel_sql.WRITE_SCREEN_EVIDENCE}) USING (file_name)
 """
 
-EXCLUDE_BY_NAME = f"SELECT file_name, base_name FROM ({funnel_sql.SOURCES}) WHERE NOT contains(lower(file_name), 'usp_rpt')"
+EXCLUDE_BY_NAME = f"""
+SELECT file_name, base_name FROM ({funnel_sql.SOURCES}) WHERE NOT contains(lower(file_name), 'usp_rpt')
+"""
 
 SCREENED_NAME_LIST = f"SELECT base_name AS line_text FROM ({funnel_sql.SCREEN_READ_ONLY_PROCEDURES})"
 
@@ -20,7 +22,8 @@ FLAG_PEAK_HOURS = funnel_sql.poll_totals(funnel_sql.CANDIDATE_PLAN_POLLS)
 PROCEDURE_SNAPSHOT_TOTALS = f"SELECT * EXCLUDE (ran_on_peak) FROM ({FLAG_PEAK_HOURS})"
 
 _SEEN_BEFORE_LAST_DAY = f"""
-(FROM ({FLAG_PEAK_HOURS}) WHERE poll_ts < (SELECT max(poll_ts)::DATE FROM procedure_snapshots WHERE database_name = 'app'))
+(FROM ({FLAG_PEAK_HOURS})
+ WHERE poll_ts < (SELECT max(poll_ts)::DATE FROM procedure_snapshots WHERE database_name = 'app'))
 USING (schema_name, procedure_name, cache_creation_date)
 """
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over a replay of an export. Each returns what the job has stored once the stream is drained."""
+"""The streaming jobs, run over a replay of an export. Each returns what the job has stored in the end."""
 
 from __future__ import annotations
 

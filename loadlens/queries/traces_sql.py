@@ -40,11 +40,13 @@ FROM ({EVENTS}) WHERE transaction_id IS NOT NULL GROUP BY session_id, transactio
 # The number of open sessions is greatest at the start of the hour or when one of them opens.
 PEAK_SESSION_CONCURRENCY = f"""
 WITH spans AS (SELECT session_id, min(event_ts) AS opened, max(event_ts) AS closed FROM ({EVENTS}) GROUP BY session_id),
-stays AS (SELECT *, unnest(generate_series(date_trunc('hour', opened), closed, INTERVAL 1 HOUR)) AS hour_start FROM spans),
+stays AS (
+    SELECT *, unnest(generate_series(date_trunc('hour', opened), closed, INTERVAL 1 HOUR)) AS hour_start FROM spans),
 levels AS (
     SELECT hour_start, a.session_id, count(*) AS open_sessions FROM stays a JOIN stays b USING (hour_start)
     WHERE greatest(a.opened, hour_start) BETWEEN b.opened AND b.closed GROUP BY ALL)
-SELECT hour_start, hour(hour_start) BETWEEN 7 AND 18 AS on_peak, count(*) AS sessions, max(open_sessions) AS peak_sessions
+SELECT hour_start, hour(hour_start) BETWEEN 7 AND 18 AS on_peak, count(*) AS sessions,
+       max(open_sessions) AS peak_sessions
 FROM levels GROUP BY hour_start
 """
 
@@ -116,7 +118,8 @@ QUALIFY 1000 * approx_calls >= total_calls
 
 CACHE_LIFETIME_HIT_RATES = f"""
 WITH calls AS (
-    SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY object_id, lower(text_data) ORDER BY event_ts, event_id) AS idle
+    SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY object_id, lower(text_data) ORDER BY event_ts, event_id)
+              AS idle
     FROM ({CALLS}) WHERE text_data IS NOT NULL)
 SELECT object_id, lifetime_s, count(*) AS calls, count(*) FILTER (idle <= to_seconds(lifetime_s)) AS hits,
        coalesce(sum(duration_us) FILTER (idle <= to_seconds(lifetime_s)), 0)::BIGINT AS saved_us,
@@ -139,7 +142,8 @@ WITH hours AS (
     SELECT event_ts::DATE AS call_date, hour(event_ts)::INT AS hour, count(*) AS n FROM ({EVENTS})
     WHERE event_class = 10 GROUP BY ALL),
 sums AS (
-    SELECT *, sum(n) OVER (PARTITION BY call_date ORDER BY hour) AS so_far, sum(n) OVER (PARTITION BY call_date) AS total
+    SELECT *, sum(n) OVER (PARTITION BY call_date ORDER BY hour) AS so_far,
+           sum(n) OVER (PARTITION BY call_date) AS total
     FROM hours)
 SELECT call_date, a.total::BIGINT AS calls, a.hour AS first_hour, b.hour AS last_hour,
        (b.so_far - a.so_far + a.n)::BIGINT AS peak_calls

@@ -17,7 +17,9 @@ from loadlens.settings import READ, WRITE
 from loadlens.storage.tracking import TrackingStore
 
 
-def _capture(work: Workload, store: TrackingStore, polls: DataFrame, actions: Sequence[int] = (READ, WRITE)) -> DataFrame:
+def _capture(
+    work: Workload, store: TrackingStore, polls: DataFrame, actions: Sequence[int] = (READ, WRITE)
+) -> DataFrame:
     scope = work.scope
     return jobs.capture_table_usage(
         store, polls, work.tracked_indexes(), database=scope.database, interval_s=scope.interval_s, actions=actions
@@ -50,7 +52,8 @@ def backfill_late_polls(spark: SparkSession, folder: str, scope: Scope = DEFAULT
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
     polls = work.index_snapshots
     _capture(work, store, polls.join(late_polls(poll_arrivals(polls)), "poll_ts", "left_anti"))
-    return jobs.backfill_usage(store, polls, work.tracked_indexes(), database=scope.database, interval_s=scope.interval_s)
+    indexes = work.tracked_indexes()
+    return jobs.backfill_usage(store, polls, indexes, database=scope.database, interval_s=scope.interval_s)
 
 
 def track_dependent_writes(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

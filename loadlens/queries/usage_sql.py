@@ -79,7 +79,7 @@ walk AS (
     FROM polls
     UNION ALL
     SELECT table_name, step,
-           if(list_min(marks) < total, list_append(history, struct_pack(ts := last_action_time, total := total)), history),
+           if(list_min(marks) < total, history || [struct_pack(ts := last_action_time, total := total)], history),
            marks
     FROM (
         SELECT *, if(latest IS NULL, [0], list_distinct([h.total FOR h IN history IF h.ts = latest])) AS marks
@@ -118,11 +118,14 @@ def readings_before(cutoffs: str) -> str:
     """
 
 
-PRIOR_TABLE_READINGS = readings_before("SELECT DISTINCT (poll_ts::DATE + 1)::TIMESTAMP AS cutoff_ts FROM index_snapshots")
+_MIDNIGHTS = "SELECT DISTINCT (poll_ts::DATE + 1)::TIMESTAMP AS cutoff_ts FROM index_snapshots"
+
+PRIOR_TABLE_READINGS = readings_before(_MIDNIGHTS)
 
 TABLE_SIZES = """
 SELECT schema_name, object_name AS table_name, sum(row_count)::BIGINT AS total_rows
-FROM catalog_objects JOIN catalog_partitions USING (object_id) WHERE object_type = 'U' AND index_id IN (0, 1) GROUP BY ALL
+FROM catalog_objects JOIN catalog_partitions USING (object_id)
+WHERE object_type = 'U' AND index_id IN (0, 1) GROUP BY ALL
 """
 
 TRACKED_TABLE_ROW_COUNTS = f"SELECT * FROM ({TABLE_SIZES}) SEMI JOIN tracked_tables USING (table_name)"

@@ -56,7 +56,8 @@ class Workload(Export):
 
     def procedure_stats(self) -> DataFrame:
         """The epochs of the stage-1 candidates."""
-        return collect_procedure_stats(self.procedure_polls(), self.objects, self.listed(MEASURED), self.scope.peak_hours)
+        measured = self.listed(MEASURED)
+        return collect_procedure_stats(self.procedure_polls(), self.objects, measured, self.scope.peak_hours)
 
     def tables_of_stage(self, stage: int) -> DataFrame:
         return dependent_tables(self.dependencies, self.objects, self.listed(stage))

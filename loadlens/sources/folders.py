@@ -145,5 +145,6 @@ def write_files(pieces: DataFrame, folder: str) -> None:
         yield from ()
 
     ordered = pieces.repartition(_file_tasks(spark), "file_name").sortWithinPartitions("file_name", "position")
-    ordered.select("file_name", "content").mapInArrow(write, "file_name string").write.save(format="noop", mode="append")
+    writing = ordered.select("file_name", "content").mapInArrow(write, "file_name string")
+    writing.write.save(format="noop", mode="append")
     drafts.remove()

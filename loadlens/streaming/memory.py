@@ -37,7 +37,7 @@ def stream_page_life(
     drain: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append samples to ``ple_tracking`` and keep all procedures' ``procedure_stats`` current, side by side."""
-    procedure_polls = in_database(procedure_polls, database)
+    samples, procedure_polls = page_life_counters(counters), in_database(procedure_polls, database)
 
     def save_samples(batch: DataFrame) -> None:
         store["ple_tracking"].append_new(sample_page_life(batch))
@@ -46,7 +46,7 @@ def stream_page_life(
         store_epochs(store, collect_all_procedure_stats(batch, objects))
 
     return (
-        start_stream(page_life_counters(counters), store, "page_life", save_samples, interval_s=interval_s, drain=drain),
+        start_stream(samples, store, "page_life", save_samples, interval_s=interval_s, drain=drain),
         start_stream(procedure_polls, store, "all_procedure_stats", save_epochs, interval_s=interval_s, drain=drain),
     )
 
@@ -69,7 +69,7 @@ def _raise_alerts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
 def stream_page_life_alerts(
     store: TrackingStore, counters: DataFrame, *, interval_s: float = POLL_INTERVAL_S, drain: bool = False
 ) -> StreamingQuery:
-    """Append a row to ``page_life_alerts`` when a reading is below half of the last. Polls must come whole and in order.
+    """Append to ``page_life_alerts`` when a reading is below half of the last. Polls must come whole and in order.
 
     The state is one reading per server.
     """

@@ -34,7 +34,8 @@ def stream_procedure_stats(
     def save(batch: DataFrame) -> None:
         store_epochs(store, collect_procedure_stats(batch, objects, candidates, peak_hours))
 
-    return start_stream(in_database(polls, database), store, "procedure_stats", save, interval_s=interval_s, drain=drain)
+    polls = in_database(polls, database)
+    return start_stream(polls, store, "procedure_stats", save, interval_s=interval_s, drain=drain)
 
 
 def stream_shortlist(

@@ -44,7 +44,12 @@ def stream_finalist_trace(
 
 
 def stream_call_windows(
-    store: TrackingStore, events: DataFrame, *, database: str, interval_s: float = TRIGGER_INTERVAL_S, drain: bool = False
+    store: TrackingStore,
+    events: DataFrame,
+    *,
+    database: str,
+    interval_s: float = TRIGGER_INTERVAL_S,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Keep one row per procedure and five minutes in ``call_windows``.
 
@@ -58,7 +63,8 @@ def stream_call_windows(
         calls = materialize(batch.distinct())
         days = counted.partitions_of(calls)
         counted.append(calls.join(counted.read(days), "event_id", "left_anti"))
-        touched = counted.read(days).select("*", window).join(calls.select(window).distinct(), "window_start", "left_semi")
+        windows = calls.select(window).distinct()
+        touched = counted.read(days).select("*", window).join(windows, "window_start", "left_semi")
         store["call_windows"].upsert(call_windows(touched))
 
     calls = completions(in_database(events, database), ["object_id"]).select(counted.layout.schema.names)
@@ -66,7 +72,12 @@ def stream_call_windows(
 
 
 def stream_request_repetition(
-    store: TrackingStore, logs: DataFrame, names: DataFrame, *, interval_s: float = TRIGGER_INTERVAL_S, drain: bool = False
+    store: TrackingStore,
+    logs: DataFrame,
+    names: DataFrame,
+    *,
+    interval_s: float = TRIGGER_INTERVAL_S,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Keep ``request_counts`` current for the distinct ``names``, and list unusable logs in ``malformed_files``.
 
@@ -85,7 +96,8 @@ def stream_request_repetition(
         store["malformed_files"].append_new(parsed.where(F.isnotnull("xml_error")).drop("parsed"))
         matches = materialize(match_requests(requests_of(parsed), finder))
         totals.append_new(matches.groupBy("file_name", "procedure_name").agg(F.count("*").alias("requests")))
-        identities.append_new(matches.select("procedure_name", fingerprint("request_text").alias("identity")).distinct())
+        identity = fingerprint("request_text").alias("identity")
+        identities.append_new(matches.select("procedure_name", identity).distinct())
         publish_counts()
 
     if not counts.exists():

@@ -47,7 +47,11 @@ class _Baselines:
 def _usage_writer(store: TrackingStore, indexes: DataFrame, interval_s: float) -> Callable[[DataFrame], None]:
     history = store["usage_stats"]
     baselines = _Baselines(history, highest_totals)
-    return lambda polls: history.append(usage_history(resolve_index_usage(polls, indexes), interval_s, baselines.read()))
+
+    def save(batch: DataFrame) -> None:
+        history.append(usage_history(resolve_index_usage(batch, indexes), interval_s, baselines.read()))
+
+    return save
 
 
 def stream_table_usage(
@@ -90,7 +94,7 @@ def stream_usage_with_late_polls(
     """As :func:`stream_table_usage` for polls in order of arrival.
 
     A poll that a newer one overtook would disturb deltas that are out already. Its rows go to ``late_index_snapshots``
-    instead, for :func:`~loadlens.jobs.usage.backfill_usage`. Lateness is judged by the arrival times in ``index_polls``,
+    instead, for :func:`~loadlens.jobs.usage.backfill_usage`. Lateness is judged by the arrivals in ``index_polls``,
     so it does not depend on where batches end or whether one is run twice.
     """
     require(database=database)

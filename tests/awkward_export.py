@@ -52,7 +52,8 @@ def _objects() -> list[tuple]:
 def _dependencies(rng: random.Random) -> list[tuple]:
     edges = [(user, table) for user in (*PROCEDURES, *VIEWS) for table in rng.choices([51] * 4 + [*TABLES], k=3)]
     edges += [(rng.randint(1, 50), rng.randint(1, 50)) for _ in range(45)]
-    return _with_copies(rng, [*edges, (1, None), (2, 2), (41, 42), (42, 41), (UNKNOWN_ID, 51), (3, UNKNOWN_ID), (51, 52)])
+    edges += [(1, None), (2, 2), (41, 42), (42, 41), (UNKNOWN_ID, 51), (3, UNKNOWN_ID), (51, 52)]
+    return _with_copies(rng, edges)
 
 
 def _procedure_snapshots(rng: random.Random) -> list[dict]:

@@ -68,10 +68,11 @@ def test_spread_join_equals_a_plain_join(spark):
 def test_both_ways_of_finding_names_are_exact(spark, limit):
     names = ["Get", "GetAll", "Get", "q", "%_", "a.b", "a(\\E", "明細😀", "x\ny", "", None]
     names += ["usp_Orders_GetByKey", "usp_Orders_GetByKeys", "usp_Orders_Put"]
-    texts = ["GetAll GetAll", "get", "", None, "axb", "50%_", "😀明細😀", "exec usp_Orders_GetByKey 1", "x\ny", "get", "Get"]
+    texts = ["GetAll GetAll", "get", "", None, "axb", "50%_", "😀明細😀", "x\ny", "get", "Get"]
+    texts += ["exec usp_Orders_GetByKey 1"]
     texts += ["z" * 20_000 + "usp_Orders_GetByKeys", "usp_Orders_G rders_GetByKey", "usp_Orders_Pu", "a(\\E", "q"]
     finder = NameFinder(frame(spark, "name string", [(name,) for name in names]), limit)
-    found = [(n, text, sorted({name for name in names if name and name in (text or "")})) for n, text in enumerate(texts)]
+    found = [(n, text, sorted({x for x in names if x and x in (text or "")})) for n, text in enumerate(texts)]
     rows = frame(spark, "n int, text string", enumerate(texts))
     assert_rows(finder.find(rows, "text"), [row for row in found if row[2]])
     assert_rows(finder.containing(rows, "text"), [row[:2] for row in found if row[2]])

@@ -52,7 +52,7 @@ def test_two_plans_make_one_epoch_and_other_schemas_stay_out(spark, objects):
 
 
 def test_merging_poll_by_poll_in_any_order_equals_one_batch(spark, store, objects):
-    polls = [plan_poll(1, 1, at(20), at(8), 9), plan_poll(1, 2, at(day=1), at(23), 1), plan_poll(1, 1, at(18), at(8), 5)]
+    polls = [plan_poll(1, 1, at(20), at(8), 9), plan_poll(1, 2, at(24), at(23), 1), plan_poll(1, 1, at(18), at(8), 5)]
     for poll in [*polls, polls[0]]:
         jobs.store_epochs(store, collect(spark, objects, poll))
     assert_rows(store["procedure_stats"].read(), rows_of(collect(spark, objects, *polls)))
@@ -89,7 +89,7 @@ def test_huge_counters_do_not_overflow_and_equal_costs_score_zero(spark):
     assert rows_of(scored, "reads_per_call", "objective_value") == [(1, 0), (2**62, 1)]
 
 
-@pytest.mark.parametrize(("count", "percent", "chosen"), [(0, 10, 0), (1, 10, 1), (10, 10, 1), (11, 10, 2), (100, 7, 7)])
+@pytest.mark.parametrize("count, percent, chosen", [(0, 10, 0), (1, 10, 1), (10, 10, 1), (11, 10, 2), (100, 7, 7)])
 def test_the_count_is_rounded_up_and_ties_go_by_name(spark, count, percent, chosen):
     names = [("dbo", f"p{n:03}") for n in range(count)]
     scored = frame(spark, NAMES, names[::-1]).withColumn("objective_value", F.lit(Decimal(1)))
@@ -107,7 +107,8 @@ def test_the_pareto_front_equals_comparing_all_pairs(spark, several_partitions,
     }[shape]
     rows = [("dbo", str(n), *point) for n, point in enumerate(points)]
     front = [row for row in rows if not any(q != row[2:] and all(map(int.__ge__, q, row[2:])) for q in points)]
-    assert_rows(pareto_front(frame(spark, f"{NAMES}, cpu_per_call long, reads_per_call long, wait_cost long", rows)), front)
+    rates = frame(spark, f"{NAMES}, cpu_per_call long, reads_per_call long, wait_cost long", rows)
+    assert_rows(pareto_front(rates), front)
 
 
 def test_stage_two_is_cleared_when_nothing_is_scored_but_its_tables_stay_watched(spark, store, objects):
@@ -120,7 +121,8 @@ def test_stage_two_is_cleared_when_nothing_is_scored_but_its_tables_stay_watched
 
 
 def test_a_costly_procedure_on_busy_tables_loses_to_one_on_quiet_tables(spark):
-    scored = [("dbo", name, Decimal(value), 100) for name, value in [("busy", 3), ("quiet", 2), ("cheap", 0), ("out", 3)]]
+    values = {"busy": 3, "quiet": 2, "cheap": 0, "out": 3}
+    scored = [("dbo", name, Decimal(value), 100) for name, value in values.items()]
     scores = frame(spark, f"{NAMES}, objective_value decimal(10,6), executions long", scored)
     shortlist = frame(spark, NAMES, [("dbo", name) for name in ("busy", "quiet", "cheap", "unscored")])
     writes = [("dbo", "busy", "a", 400), ("dbo", "busy", "b", 500), ("dbo", "quiet", "c", 25)]
@@ -136,7 +138,11 @@ def test_the_cache_report_has_every_named_finalist(spark):
         frame(spark, LAYOUTS["request_counts"].schema, [("p", 4, 1), ("q", 0, 0)]),
         frame(spark, LAYOUTS["dependent_tables"].schema, [("dbo", "p", "a", 2), ("dbo", "p", "b", 3)]),
     )
-    expected = [("dbo", "p", 1, 4, 1, 0.75, 2, 5), ("ops", "p", None, 4, 1, 0.75, 0, 0), ("dbo", "q", None, 0, 0, None, 0, 0)]
+    expected = [
+        ("dbo", "p", 1, 4, 1, 0.75, 2, 5),
+        ("ops", "p", None, 4, 1, 0.75, 0, 0),
+        ("dbo", "q", None, 0, 0, None, 0, 0),
+    ]
     assert_rows(report, expected)
 
 

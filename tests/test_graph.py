@@ -77,7 +77,7 @@ def test_routes_are_the_same_with_few_or_no_shortcuts(spark, budget):
 
 def test_routes_to_the_nearest_goal(spark, graph):
     goals = {node for node in graph.nodes if node in (1, 5, 9, 14, 21, 200)}
-    options = {a: [(0, a)] if a in goals else [(h, b) for b, h in graph.reach[a].items() if b in goals] for a in graph.nodes}
+    options = {a: [(hops, b) for b, hops in (graph.reach[a] | {a: 0}).items() if b in goals] for a in graph.nodes}
     result = routes_to_nearest(graph.edges, frame(spark, "object_id long", [(goal,) for goal in goals]))
     assert_rows(result, [(node, *reversed(min(found))) for node, found in options.items() if found])
 
@@ -108,7 +108,8 @@ def test_layers(graph):
 def solved_ranks(graph, load, damping):
     jump = np.array([load.get(node, 0) if any(load.get(n) for n in graph.nodes) else 1 for node in graph.nodes], float)
     jump /= jump.sum()
-    steps = [[(b in graph.uses[a]) / len(graph.uses[a]) for b in graph.nodes] if graph.uses[a] else jump for a in graph.nodes]
+    uses = np.array([[b in graph.uses[a] for b in graph.nodes] for a in graph.nodes])
+    steps = [row / row.sum() if row.any() else jump for row in uses]
     ranks = np.linalg.solve(np.eye(len(jump)) - damping * np.array(steps).T, (1 - damping) * jump)
     return list(zip(graph.nodes, ranks.tolist()))
 
@@ -144,7 +145,8 @@ def test_shared_tables_equal_comparing_all_pairs(spark, several_partitions, min_
 def test_a_diamond_gives_one_row_per_path_in_report_order(spark):
     graph = Graph(spark, [(1, 2), (1, 3), (2, 4), (3, 4), (4, 1_001), (4, 1_000), (0, 1), (4, 1)])
     report = deeply_nested_objects(dependency_closure(graph.edges, procedure_roots(graph.objects, ["o1", "o0"])))
-    expected = [(root, table, level) for root, level in [("o0", 4), ("o1", 3)] for table in ["o1000"] * 2 + ["o1001"] * 2]
+    tables = ["o1000", "o1000", "o1001", "o1001"]
+    expected = [(root, table, level) for root, level in [("o0", 4), ("o1", 3)] for table in tables]
     assert [tuple(row) for row in report.collect()] == expected
 
 

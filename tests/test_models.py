@@ -99,8 +99,8 @@ def test_the_forecast_beats_a_flat_and_an_evenly_shared_one(spark, large_export)
     flat = len(past) / 24 / past["event_ts"].dt.date.nunique()
     shared = result.groupby("hour_start")["forecast_calls"].transform("mean")
     assert len(result) == 24 * past["object_id"].nunique()
-    assert (hours["forecast_calls"] - hours["actual_calls"]).abs().mean() <= 0.5 * (flat - hours["actual_calls"]).abs().mean()
-    assert ((result["forecast_calls"] - result["actual_calls"]) ** 2).sum() < ((shared - result["actual_calls"]) ** 2).sum()
+    assert np.abs(hours.forecast_calls - hours.actual_calls).mean() <= 0.5 * np.abs(flat - hours.actual_calls).mean()
+    assert np.square(result.forecast_calls - result.actual_calls).sum() < np.square(shared - result.actual_calls).sum()
 
 
 def test_the_forecast_knows_nothing_of_its_own_day(spark):

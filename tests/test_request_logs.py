@@ -47,7 +47,8 @@ def test_a_cut_off_log_gives_no_requests_and_is_reported(spark):
     logs = [("cut.rml", "<R><CMD>a</CMD><CM"), ("empty.bece", ""), ("other.xml", "<"), ("good.rml", "<CMD>b</CMD>")]
     files = frame(spark, "request_files", logs)
     assert_rows(extract_requests(files), [("good.rml", 1, "b", "b")])
-    assert rows_of(parse_request_logs(files).where("xml_error IS NOT NULL"), "file_name") == [("cut.rml",), ("empty.bece",)]
+    malformed = parse_request_logs(files).where("xml_error IS NOT NULL")
+    assert rows_of(malformed, "file_name") == [("cut.rml",), ("empty.bece",)]
 
 
 def test_external_entities_are_not_fetched(spark, tmp_path):
@@ -68,7 +69,8 @@ def test_extracted_requests_of_the_sample(spark, sample_export, requests):
 
 
 def test_repetition_of_the_sample(spark, sample_export, requests):
-    counts = [(name, len(found), len({text for _, text in found})) for name, found in matches(requests, sample_export).items()]
+    by_name = matches(requests, sample_export)
+    counts = [(name, len(found), len({text for _, text in found})) for name, found in by_name.items()]
     assert_rows(documents.catalog_request_repetition(spark, sample_export), counts)
     report = funnel.finalist_cache_report(spark, sample_export)
     assert set(rows_of(report, "procedure_name", "total_requests", "unique_requests")) == set(counts)

@@ -30,8 +30,9 @@ def test_leaves_are_ranked_by_number_and_unreadable_numbers_are_null(spark):
     costs = ["10", "9", "1.2E-06", "NaN", "1d", "-1", "9.0"]
     leaves = "".join(f"<RelOp NodeId='{cost}' EstimatedTotalSubtreeCost='{cost}'/>" for cost in costs)
     result = plan_leaf_operators(plan_files(spark, f"<RelOp><Wrapper>{leaves}</Wrapper></RelOp>"))
-    expected = [(1, 7, -1, -1), (2, 5, None, None), (3, 6, None, None), (4, 4, None, 1.2e-06), (5, 3, 9, 9), (6, 8, 9, 9)]
-    assert rows_of(result, "cost_rank", "operator_no", "node_id", "subtree_cost") == [*expected, (7, 2, 10, 10)]
+    expected = [(1, 7, -1, -1), (2, 5, None, None), (3, 6, None, None), (4, 4, None, 1.2e-06)]
+    expected += [(5, 3, 9, 9), (6, 8, 9, 9), (7, 2, 10, 10)]
+    assert rows_of(result, "cost_rank", "operator_no", "node_id", "subtree_cost") == expected
 
 
 def test_only_operators_in_the_namespace_of_a_plan_root_count(spark):
@@ -47,7 +48,10 @@ def test_only_operators_in_the_namespace_of_a_plan_root_count(spark):
 
 
 def test_a_leaf_belongs_to_its_first_object_only(spark):
-    objects = ["<Object Schema='[s]' Table='[[t]]'/><Object Schema='s' Table='u'/>", "<Object/><Object Schema='s' Table='v'/>"]
+    objects = [
+        "<Object Schema='[s]' Table='[[t]]'/><Object Schema='s' Table='u'/>",
+        "<Object/><Object Schema='s' Table='v'/>",
+    ]
     files = plan_files(spark, "".join(f"<RelOp PhysicalOp='Scan'><W>{inner}</W></RelOp>" for inner in objects))
     sizes = frame(spark, "schema_name string, table_name string, total_rows long", [("s", "[t]", 7)])
     assert_rows(cost_by_table(files, sizes), [("s", "[t]", "Scan", 1, 1, 0.0, 7)])
@@ -101,6 +105,7 @@ def test_shape_changes_of_the_sample(spark, sample_export, plans):
         cost, before = cost_of(op for op in plan["operators"] if op["depth"] == 1), earlier[plan["object_id"]]
         if plan["object_id"] is not None and before and before[-1][0] != shape:
             seen = any(shape == old for old, _, _ in before)
-            expected.append((plan["file_name"], plan["object_id"], plan["saved_ts"], before[-1][1], cost, before[-1][2], seen))
+            _, old_file, old_cost = before[-1]
+            expected.append((plan["file_name"], plan["object_id"], plan["saved_ts"], old_file, cost, old_cost, seen))
         before.append((shape, plan["file_name"], cost))
     assert_rows(documents.plan_shape_changes(spark, sample_export), expected)

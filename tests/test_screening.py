@@ -6,7 +6,8 @@ from loadlens.operators.screening import exclude_by_name, screen_read_only, writ
 from loadlens.storage.tracking import FUNNEL_TABLES
 from tests.support import assert_rows, frame, rows_of
 
-WRITES = ["update t", "DELETE FROM #t", "MERGE [t]", "-- update later", "SELECT LastUpdate FROM t", "Insert Into\xa0\tt"]
+WRITES = ["update t", "DELETE FROM #t", "MERGE [t]", "-- update later", "SELECT LastUpdate FROM t"]
+WRITES += ["Insert Into\xa0\tt"]
 READS = ["", "SELECT 1", "UPDATE #t", "INSERT INTO @t", "INSERT t", "INSERT  INTO t", "TRUNCATE TABLE t", "UPDATE é"]
 READS += ["UPDATE\nt", "UPDATE \r t", "UPDATE\r\nt", "UPDATE[t]"]
 

@@ -112,7 +112,7 @@ def test_ingest_stores_and_quarantines_each_row_once(store, tmp_path):
 
 
 def test_two_counters_of_a_poll_are_two_samples_and_a_rerun_adds_none(spark, store):
-    samples = [page_life(at(), 7), page_life(at(), 7), page_life(at(), 7, object_name="MANAGER"), page_life(at(1), None)]
+    samples = [*[page_life(at(), 7)] * 2, page_life(at(), 7, object_name="MANAGER"), page_life(at(1), None)]
     for _ in range(2):
         history = track_page_life(store, frame(spark, "counter_snapshots", samples))
     assert_rows(history, [("srv-app", at(), 7), ("srv-app", at(), 7), ("srv-app", at(1), None)])

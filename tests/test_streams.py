@@ -10,7 +10,18 @@ from loadlens.sources.landed import follow_table
 from loadlens.storage.tracking import TrackingStore
 from loadlens.streaming import memory, procedures, traces, usage
 from loadlens.streaming.runner import await_streams
-from tests.support import OFFICE_HOURS, assert_rows, at, event, frame, index_poll, page_life, plan_poll, rows_of, write_table
+from tests.support import (
+    OFFICE_HOURS,
+    assert_rows,
+    at,
+    event,
+    frame,
+    index_poll,
+    page_life,
+    plan_poll,
+    rows_of,
+    write_table,
+)
 
 
 class Landing:
@@ -92,7 +103,8 @@ def test_tied_baselines_survive_a_restart(store, indexes):
     polls = [index_poll(1, at(second=poll), total, last_user_update=action) for poll, action, total in steps]
     landing = Landing(store, "index_snapshots")
     landing.run(usage.stream_dependent_writes, [polls[:2] * 2, polls], indexes, database="app", interval_s=10)
-    history = rows_of(store["table_usage_stats"].read(), "total_rows_affected", "delta_rows_affected", "last_action_time")
+    stored = store["table_usage_stats"].read()
+    history = rows_of(stored, "total_rows_affected", "delta_rows_affected", "last_action_time")
     assert history == [(10, 10, at(second=5)), (25, 15, at(second=5)), (40, 15, None), (40, 30, None)]
 
 

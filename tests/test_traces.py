@@ -60,7 +60,8 @@ def test_a_session_is_open_at_both_ends_and_through_silent_hours(spark):
 @pytest.mark.parametrize("extra_writes", [0, 20], ids=["few_writes", "many_writes"])
 def test_a_write_at_the_moment_of_either_call_spoils_a_repeat(spark, extra_writes):
     calls = [event(hour, at(hour), text_data="Pp"[hour % 2], duration_us=10**hour) for hour in range(1, 6)]
-    writes = [index_poll(7, at(3), 1), index_poll(8, at(4, 30), 1), *(index_poll(7, at(9, n), 1) for n in range(extra_writes))]
+    writes = [index_poll(7, at(3), 1), index_poll(8, at(4, 30), 1)]
+    writes += [index_poll(7, at(9, minute), 1) for minute in range(extra_writes)]
     uses = frame(spark, "object_id long, table_id long", [(1, 7), (2, 8)])
     result = repeats_between_writes(trace(spark, calls), frame(spark, "index_snapshots", writes), uses)
     assert_rows(result, [(1, 5, 4, 2, 100_100)])
@@ -70,19 +71,20 @@ def test_a_write_at_the_moment_of_either_call_spoils_a_repeat(spark, extra_write
 def test_rules_equal_counting_every_subset(spark, wide_session):
     rng = random.Random(6)
     baskets = [set(rng.choices([0, 0, 0, 1, 1, *range(14)], k=rng.choice([1, 3, 3, 5, 5, 16]))) for _ in range(45)]
-    counts = Counter(subset for b in baskets for size in (1, 2, 3) for subset in itertools.combinations(sorted(b), size))
+    counts = Counter(items for b in baskets for size in (1, 2, 3) for items in itertools.combinations(sorted(b), size))
     expected = []
     for subset, sessions in counts.items():
         for then in subset:
             lead = tuple(item for item in subset if item != then)
             if lead and sessions >= 6 and (confidence := sessions / counts[lead]) >= 0.5:
-                expected.append((lead[0], lead[-1], then, sessions, confidence, confidence * len(baskets) / counts[(then,)]))
+                lift = confidence * len(baskets) / counts[(then,)]
+                expected.append((lead[0], lead[-1], then, sessions, confidence, lift))
     events = [event(0, session_id=session, object_id=item) for session, basket in enumerate(baskets) for item in basket]
     assert_rows(co_call_rules(trace(spark, events * 2), min_sessions=6, wide_session=wide_session), expected)
 
 
 def test_a_session_that_calls_everything_proposes_no_pairs(spark):
-    own_sessions = spark.range(60_000).select(F.col("id").alias("session_id"), (F.col("id") % 30_000).alias("object_id"))
+    own_sessions = spark.range(60_000).selectExpr("id AS session_id", "id % 30000 AS object_id")
     pooled = own_sessions.withColumn("session_id", F.lit(-1))
     events = own_sessions.union(pooled).withColumn("event_class", F.lit(10))
     assert_rows(co_call_rules(events, min_sessions=2), [])
@@ -109,7 +111,8 @@ def test_quantiles_are_own_durations_close_to_their_rank(spark, several_partitio
         ordered = sorted(durations[key])
         assert (calls, longest) == (len(ordered), ordered[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
-            assert math.floor((share - 0.002) * calls) <= ordered.index(estimate) + 1 <= math.ceil((share + 0.002) * calls)
+            position = ordered.index(estimate) + 1
+            assert math.floor((share - 0.002) * calls) <= position <= math.ceil((share + 0.002) * calls)
 
 
 def test_daily_sketches_add_up_across_runs(spark, store):
