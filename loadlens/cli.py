@@ -13,7 +13,7 @@ from loadlens.commands import COMMANDS, QUERIES
 from loadlens.schemas import TELEMETRY_KEYS
 from loadlens.session import build_session
 from loadlens.settings import PeakHours, Weights
-from loadlens.sources.landed import Export
+from loadlens.sources.export import Export
 from loadlens.storage.tracking import LAYOUTS, TrackingStore
 from loadlens.streaming.runner import await_streams
 

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loadlens.functions.markup import describe_documents
 from loadlens.jobs import funnel as funnel_jobs
 from loadlens.jobs import ingest as ingest_jobs
 from loadlens.jobs import traces as trace_jobs
@@ -23,8 +24,9 @@ from loadlens.plans.costs import plan_leaf_operators
 from loadlens.queries import dependencies, documents, funnel, health, predictions, steps, streams, traces, usage
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope
 from loadlens.settings import FINALIST, MEASURED, SHORTLISTED, PeakHours, Weights
+from loadlens.sources.export import Export
 from loadlens.sources.folders import REQUEST_LOG_NAMES, scan_procedure_sources, scan_xml_documents
-from loadlens.sources.landed import Export, follow_table
+from loadlens.sources.landed import follow_table
 from loadlens.storage.tracking import TrackingStore
 from loadlens.streaming import memory as memory_streams
 from loadlens.streaming import procedures as procedure_streams
@@ -193,6 +195,13 @@ def plan_leaves(spark: SparkSession, folder: str) -> DataFrame:
     return plan_leaf_operators(scan_xml_documents(spark, folder)).orderBy("file_name", "cost_rank")
 
 
+@command
+def malformed_xml(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files of a folder that the other commands skip as malformed, with what is wrong."""
+    described = describe_documents(scan_xml_documents(spark, folder))
+    return described.where("NOT well_formed").select("file_name", "xml_error")
+
+
 @command
 def nested_objects(export: Export, procedures: Sequence[str] | None = None) -> DataFrame:
     """List the tables and views three or more levels below some procedures, or below all."""

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 from loadlens.functions.text import fingerprint
 from loadlens.schemas import STRING
 
+# Up to this many names, one regular expression is as fast as the search automaton.
+_MAX_PATTERN_NAMES = 200
+
 # Names of up to this total size are sent to every task. Their search automaton takes some forty times as much memory.
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
@@ -41,9 +44,9 @@ class NameFinder:
         self._few_names = sorted(row.name for row in self._names.collect()) if size <= max_broadcast_bytes else None
 
     def containing(self, rows: DataFrame, text: str) -> DataFrame:
-        """The rows whose ``text`` column holds some name. No Python runs in the tasks."""
-        if self._few_names is None:
-            return self._find_by_join(rows, text).drop("names")
+        """The rows whose ``text`` column holds some name. For a short list, no Python runs in the tasks."""
+        if self._few_names is None or len(self._few_names) > _MAX_PATTERN_NAMES:
+            return self.find(rows, text).drop("names")
         return rows.where(F.col(text).rlike(_any_of(self._few_names)) if self._few_names else F.lit(False))
 
     def find(self, rows: DataFrame, text: str) -> DataFrame:

@@ -1,0 +1,16 @@
+"""Running independent Spark jobs side by side, so that one's small stages do not leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """``job`` of each item, in the items' order. The jobs inherit the caller's job group and scheduler pool."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in futures]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.distributed.threads import map_concurrently
 from loadlens.functions.numbers import or_zero
 from loadlens.models.features import feature_vector
 from loadlens.schemas import PROCEDURE_KEY
@@ -13,15 +14,35 @@ from loadlens.storage.scratch import materialize
 
 RATES = ["reads_per_call", "cpu_per_call", "elapsed_per_call", "calls_per_minute"]
 
-_POINTS_PER_TASK = 500_000
+_POINTS_PER_TASK = 20_000
 
 
-def cluster_profiles(rates: DataFrame, clusters: int = 5, restarts: int = 3, seed: int = 1) -> DataFrame:
+def _best_fit(rates: DataFrame, count: int, features: Column, clusters: int, seeds: range) -> KMeansModel:
+    """The tightest of several starts.
+
+    k-means samples its first centres by position, so the points are put in an order that depends on their values alone.
+    The same procedures then give the same clusters however they were stored.
+    """
+    points = (
+        rates.groupBy(*RATES)
+        .count()
+        .repartition(count // _POINTS_PER_TASK + 1, *RATES)
+        .sortWithinPartitions(*RATES)
+        .select(features, "count")
+    )
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, weightCol="count", seed=seed).fit(points)
+
+    # Starts that end alike differ only in the last digits, which must not decide between them.
+    models = map_concurrently(rates.sparkSession, fit, seeds)
+    return min(models, key=lambda model: round(model.summary.trainingCost / count, 6))
+
+
+def cluster_profiles(rates: DataFrame, clusters: int = 5, starts: int = 4, seed: int = 1) -> DataFrame:
     """Each procedure's ``cluster_id`` and its ``distance`` from the cluster's mean, by k-means.
 
-    Rates span many orders of magnitude, so the coordinates are their standardised logarithms. The best of several
-    starts is kept. k-means samples its first centres by position, so the points are first put in an order that depends
-    on their values alone; the same procedures then give the same clusters however they were stored.
+    Rates span many orders of magnitude, so the coordinates are their standardised logarithms.
     """
     rates = materialize(rates.select(*PROCEDURE_KEY, *RATES))
     moments = [F.struct(F.avg(F.log1p(rate)), F.stddev_pop(F.log1p(rate))) for rate in RATES]
@@ -34,17 +55,8 @@ def cluster_profiles(rates: DataFrame, clusters: int = 5, restarts: int = 3, see
     points = rates.withColumns(coordinates)
 
     if any(deviation for _, deviation in scales):
-        distinct_points = (
-            rates.groupBy(*RATES)
-            .count()
-            .repartition(count // _POINTS_PER_TASK + 1, *RATES)
-            .sortWithinPartitions(*RATES)
-            .select(features, "count")
-        )
-        models = [KMeans(k=clusters, weightCol="count", seed=seed + n).fit(distinct_points) for n in range(restarts)]
-        # Starts that end alike differ only by rounding, which must not decide between them.
-        best = min(models, key=lambda model: round(model.summary.trainingCost / count, 6))
-        points = best.transform(points.select("*", features)).withColumnRenamed("prediction", "cluster_id")
+        model = _best_fit(rates, count, features, clusters, range(seed, seed + starts))
+        points = model.transform(points.select("*", features)).withColumnRenamed("prediction", "cluster_id")
     else:
         points = points.withColumn("cluster_id", F.lit(0))
 

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.distributed.threads import map_concurrently
 from loadlens.jobs import ingest
 from loadlens.operators import audit, memory, plan_cache, polls
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope, Workload
@@ -16,11 +17,11 @@ from loadlens.storage.tracking import TrackingStore
 def ingest_telemetry(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Load all three kinds of counters into dated histories, and account for every row."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
-    accounts = [
-        ingest.ingest_telemetry(store, work.path_of(f"{kind}_snapshots"), kind, database=scope.database)
-        for kind in TELEMETRY_KEYS
-    ]
-    return reduce(DataFrame.unionByName, accounts)
+
+    def ingest_kind(kind: str) -> DataFrame:
+        return ingest.ingest_telemetry(store, work.path_of(f"{kind}_snapshots"), kind, database=scope.database)
+
+    return reduce(DataFrame.unionByName, map_concurrently(spark, ingest_kind, TELEMETRY_KEYS))
 
 
 def audit_catalog(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

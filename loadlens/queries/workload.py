@@ -12,7 +12,8 @@ from loadlens.operators.catalog import dependent_tables
 from loadlens.operators.epochs import collect_procedure_stats
 from loadlens.operators.usage import POLL_INTERVAL_S, resolve_index_usage, usage_history, watched_indexes
 from loadlens.settings import FINALIST, MEASURED, SHORTLISTED, PeakHours
-from loadlens.sources.landed import Export, in_database
+from loadlens.sources.export import Export
+from loadlens.sources.landed import in_database
 
 
 @dataclass(frozen=True)

@@ -109,6 +109,11 @@ def scan_name_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(current_folder(spark, path).path).select(F.col("value").alias("line_text"))
 
 
+def scan_stage_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """``stage`` and ``line_text`` of the text files in the subfolders ``stage=1``, ``stage=2`` and so on."""
+    return spark.read.text(folder).select(F.col("stage").cast("int"), F.col("value").alias("line_text"))
+
+
 def write_name_list(sources: DataFrame, path: str) -> str:
     """Replace the list at ``path`` with one ``base_name`` per line, and return the folder of its text files."""
     require(path=path)

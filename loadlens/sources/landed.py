@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.functions.text import base_name
 from loadlens.schemas import INPUTS, TELEMETRY_KEYS
 from loadlens.settings import require
 
@@ -59,39 +57,3 @@ def in_database(rows: DataFrame, database: str) -> DataFrame:
     """The snapshots or trace events of one database. Object ids mean nothing across databases."""
     require(database=database)
     return rows.where(F.col("database_name") == database)
-
-
-def _table(name: str) -> cached_property:
-    return cached_property(lambda export: scan_table(export.spark, export.path_of(name), name))
-
-
-class Export:
-    """A folder that holds each input as ``<name>.parquet``. Only the tables that are used need to be there."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        require(folder=folder)
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-
-    def path_of(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
-    objects = _table("catalog_objects")
-    partitions = _table("catalog_partitions")
-    dependencies = _table("catalog_dependencies")
-    tracked_tables = _table("tracked_tables")
-    candidate_lines = _table("candidate_lines")
-    procedure_snapshots = _table("procedure_snapshots")
-    index_snapshots = _table("index_snapshots")
-    counter_snapshots = _table("counter_snapshots")
-    trace_events = _table("trace_events")
-    procedure_files = _table("procedure_files")
-    request_files = _table("request_files")
-    plan_files = _table("plan_files")
-
-    @cached_property
-    def sources(self) -> DataFrame:
-        """The top-level procedure files, as :func:`~loadlens.sources.folders.scan_procedure_sources` gives them."""
-        return self.procedure_files.where(~F.col("file_path").contains("/")).select(
-            F.col("file_path").alias("file_name"), base_name("file_path").alias("base_name"), "body"
-        )

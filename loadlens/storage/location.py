@@ -56,7 +56,7 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_text(self, text: str) -> OwnLocation:
         """Make a new file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
         files, path = draft._resolve()
@@ -66,6 +66,7 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+        return OwnLocation(self.spark, self.path)
 
     def make_folder(self) -> None:
         files, path = self._resolve()
@@ -77,13 +78,13 @@ class Location:
         if target.exists() or not files.rename(path, target._resolve()[1]):
             raise FileExistsError(f"cannot create {target.path}; is another job writing to the same place?")
 
-    def new_folder(self, prefix: str) -> OwnFolder:
+    def new_folder(self, prefix: str) -> OwnLocation:
         """A place inside this folder under a name that has never been used."""
-        return OwnFolder(self.spark, (self / f"{prefix}{uuid4().hex}").path)
+        return OwnLocation(self.spark, (self / f"{prefix}{uuid4().hex}").path)
 
 
-class OwnFolder(Location):
-    """A folder that this run made under a fresh name. Nothing else can be removed."""
+class OwnLocation(Location):
+    """A file or folder that this run made, under a name that was free. Nothing else can be removed."""
 
     def remove(self) -> None:
         files, path = self._resolve()

@@ -14,10 +14,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from loadlens.storage.location import Location, OwnFolder
+from loadlens.storage.location import Location, OwnLocation
 
 _application_folders: dict[tuple[str, str], str] = {}
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[OwnLocation] | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnLocation:
     """An unused place in the shared folder. What is written there is removed when the application ends."""
     shared = _shared_folder(spark)
     application = spark.sparkContext.applicationId, shared
@@ -57,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what this thread materializes within the block at its end, so that a stream's batches leave nothing."""
-    folders: list[OwnFolder] = []
+    folders: list[OwnLocation] = []
     token = _scope.set(folders)
     try:
         yield
@@ -73,7 +73,7 @@ class IterationState:
     rows: DataFrame
 
     def __init__(self) -> None:
-        self._folder: OwnFolder | None = None
+        self._folder: OwnLocation | None = None
 
     def store(self, rows: DataFrame) -> None:
         """Make ``rows`` the state."""

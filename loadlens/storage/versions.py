@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from loadlens.storage.location import Location, OwnFolder
+from loadlens.storage.location import Location, OwnLocation
 
 # The partition name of an output that is not divided.
 WHOLE = ""
@@ -41,7 +41,7 @@ class VersionedFolder:
     def __init__(self, location: Location) -> None:
         self.location = location
         self._log = location / "_versions"
-        self._last_current: dict[OwnFolder, float | None] = {}
+        self._replaced_at: dict[OwnLocation, float | None] = {}
 
     def current(self) -> Version:
         name = self._log.last_name("*.json")
@@ -49,28 +49,29 @@ class VersionedFolder:
             return Version(0, {})
         return Version(int(name.removesuffix(".json")), json.loads((self._log / name).read_text()))
 
-    def new_write(self) -> OwnFolder:
+    def new_write(self) -> OwnLocation:
         """A subfolder that readers ignore until a commit lists it."""
         folder = self.location.new_folder("write=")
-        self._last_current[folder] = None
+        self._replaced_at[folder] = None
         return folder
 
     def commit(self, base: Version, writes: dict[str, list[str]]) -> None:
         """Make ``writes`` the state that follows ``base``."""
-        (self._log / f"{base.number + 1:010d}.json").create_text(json.dumps(writes, sort_keys=True))
-        self._remove_own_replaced_writes({name for names in writes.values() for name in names})
+        entry = (self._log / f"{base.number + 1:010d}.json").create_text(json.dumps(writes, sort_keys=True))
+        self._remove_own_replaced_files(in_use={name for names in writes.values() for name in names})
+        self._replaced_at[entry] = None
 
-    def _remove_own_replaced_writes(self, in_use: set[str]) -> None:
+    def _remove_own_replaced_files(self, in_use: set[str]) -> None:
         """Keep a long-running stream from piling up files. What earlier runs wrote is never touched."""
         now = time.monotonic()
-        for folder, last_current in list(self._last_current.items()):
-            if folder.name in in_use:
+        for own, replaced_at in list(self._replaced_at.items()):
+            if own.name in in_use:
                 continue
-            if last_current is None:
-                self._last_current[folder] = now
-            elif now - last_current >= GRACE_SECONDS:
-                folder.remove()
-                del self._last_current[folder]
+            if replaced_at is None:
+                self._replaced_at[own] = now
+            elif now - replaced_at >= GRACE_SECONDS:
+                own.remove()
+                del self._replaced_at[own]
 
 
 def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadlens.jobs.funnel import replace_shortlist, store_epochs
 from loadlens.operators.epochs import collect_procedure_stats
 from loadlens.operators.scoring import EQUAL_WEIGHTS, SHORTLIST_PERCENT
+from loadlens.schemas import PROCEDURE_KEY
 from loadlens.settings import PeakHours, Weights, require
 from loadlens.sources.landed import in_database
 from loadlens.storage.tracking import TrackingStore
@@ -56,6 +57,7 @@ def stream_shortlist(
 
     def save(batch: DataFrame) -> None:
         store_epochs(store, collect_procedure_stats(batch, objects, candidates, peak_hours))
-        replace_shortlist(store, store["procedure_stats"].read(), weights, percent)
+        measured = store["procedure_stats"].read().join(candidates, PROCEDURE_KEY, "left_semi")
+        replace_shortlist(store, measured, weights, percent)
 
     return start_stream(in_database(polls, database), store, "shortlist", save, interval_s=interval_s, drain=drain)

@@ -18,7 +18,7 @@ LANDING = {
 
 @pytest.fixture
 def run(spark, store, tmp_path):
-    """Runs a command line in which ``STORE``, ``EXPORT`` and ``APP`` stand for those options, and ``~`` for a folder."""
+    """Runs a command line in which ``STORE``, ``EXPORT`` and ``APP`` stand for options, and ``~`` for a folder."""
     export = write_export(
         tmp_path / "export",
         catalog_objects=[(1, "dbo", "usp_Get", "P"), (2, "dbo", "usp_List", "P"), (3, "dbo", "Orders", "U")],

@@ -10,7 +10,7 @@ from loadlens.operators.candidates import parse_candidates
 from loadlens.operators.finalists import cache_report, choose_finalists
 from loadlens.operators.pareto import pareto_front
 from loadlens.settings import PeakHours, Weights
-from loadlens.sources.landed import Export
+from loadlens.sources.export import Export
 from loadlens.storage.tracking import FUNNEL_TABLES, LAYOUTS, TrackingStore, replace_stage
 from tests.support import OFFICE_HOURS, assert_rows, at, frame, plan_poll, rows_of
 

@@ -3,6 +3,7 @@ import codecs
 import pytest
 
 from loadlens.jobs.ingest import ingest_telemetry, track_page_life
+from loadlens.queries import documents, funnel
 from loadlens.sources.folders import (
     check_xml_folders,
     scan_folder,
@@ -64,6 +65,21 @@ def test_xml_folders_are_checked_file_by_file(spark, tmp_path):
     assert_rows(check_xml_folders(spark, str(tmp_path / "logs"), str(tmp_path / "plans")).drop("xml_error"), expected)
 
 
+def test_an_export_may_hold_raw_files_instead_of_tables(spark, tmp_path):
+    files = {
+        "procedure_files/usp_Get.sql": "SELECT 1".encode("utf-16"),
+        "candidate_lines/stage=3/finalists.txt": b"dbo.usp_Get\r\n",
+        "request_files/a.bece": "<CMD>exec usp_Get</CMD>".encode("utf-16"),
+        "plan_files/a.sqlplan": "<ShowPlanXML><RelOp NodeId='7'/></ShowPlanXML>".encode("utf-8-sig"),
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_bytes(content)
+    assert_rows(funnel.screen_read_only_procedures(spark, str(tmp_path)), [("usp_Get.sql", "usp_Get")])
+    assert_rows(documents.catalog_request_repetition(spark, str(tmp_path)), [("usp_Get", 1, 1)])
+    assert rows_of(documents.plan_leaf_operators(spark, str(tmp_path)), "node_id") == [(7,)]
+
+
 def test_files_are_put_together_from_their_pieces(spark, tmp_path):
     write_files(frame(spark, PIECES, [("a", 2, b"2"), ("sub/b", 0, b""), ("a", 1, b"1")]), str(tmp_path))
     assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*")) == ["a", "sub", "sub/b"]

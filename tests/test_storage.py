@@ -104,7 +104,7 @@ def test_only_files_replaced_within_the_same_run_are_removed(table, rows, tmp_pa
     for _ in range(4):
         table.replace(rows(SECOND))
     assert from_earlier_run < set(tmp_path.glob("write=*"))
-    assert len(list(tmp_path.glob("write=*"))) == 3
+    assert len(list(tmp_path.glob("write=*"))) == len(list(tmp_path.glob("_versions/*.json"))) == 3
     assert_rows(table.read(), [SECOND])
 
 
