@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.distributed.parallelism import task_count
+
 BLOCK_ROWS = 128
 
 
@@ -17,4 +19,6 @@ def spread_join(left: DataFrame, right: DataFrame, keys: list[str], block_rows:
     count = F.coalesce("_blocks", F.lit(1))
     left = left.join(blocks, keys, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), count - 1)))
     right = right.join(blocks, keys, "left").withColumn("_block", F.pmod(F.xxhash64(*right.columns), count))
-    return left.drop("_blocks").join(right.drop("_blocks"), [*keys, "_block"]).drop("_block")
+    on, tasks = [*keys, "_block"], task_count(left.sparkSession)
+    left, right = (side.drop("_blocks").repartition(tasks, *on) for side in (left, right))
+    return left.join(right, on).drop("_block")

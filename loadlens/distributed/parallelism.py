@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side, so that one's small stages do not leave the cluster idle."""
+"""Keeping the cluster busy where Spark would not by itself."""
 
 from __future__ import annotations
 
@@ -9,8 +9,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def task_count(spark: SparkSession) -> int:
+    """A fixed number of partitions, for a step whose work is far larger than its input, by which Spark would go."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """``job`` of each item, in the items' order. The jobs inherit the caller's job group and scheduler pool."""
+    """Run independent jobs side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

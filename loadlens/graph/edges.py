@@ -60,11 +60,21 @@ def chain(first: DataFrame, second: DataFrame, value: str, combine: Callable[[Co
     return head.join(tail, "via").select("source", "target", combine(F.col("head"), F.col("tail")).alias(value))
 
 
+def _junctions(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per node, the links of ``first`` that are ``arriving`` and those of ``second`` that are ``leaving``."""
+    ends = first.select("target", F.lit(1), F.lit(0)).union(second.select("source", F.lit(0), F.lit(1)))
+    counts = [F.sum(name).alias(name) for name in ("arriving", "leaving")]
+    return ends.toDF("source", "arriving", "leaving").groupBy("source").agg(*counts)
+
+
 def chain_size(first: DataFrame, second: DataFrame) -> int:
     """The number of rows that :func:`chain` would give, from the degrees alone."""
-    ends = first.select("target", F.lit(True)).union(second.select("source", F.lit(False))).toDF("via", "arrives")
-    through = ends.groupBy("via").agg((F.count_if("arrives") * F.count_if(~F.col("arrives"))).alias("rows"))
-    return through.agg(F.sum("rows")).first()[0] or 0
+    return _junctions(first, second).agg(F.sum(F.col("arriving") * F.col("leaving"))).first()[0] or 0
+
+
+def hubs(graph: DataFrame) -> DataFrame:
+    """As ``source``, the nodes with so many links both in and out that shortcuts around them would multiply."""
+    return _junctions(graph, graph).where(F.least("arriving", "leaving") > _SHORTCUTS_PER_EDGE).select("source")
 
 
 def shortcut_budget(edge_count: int) -> int:

@@ -2,33 +2,66 @@
 
 With ``M`` the damped transition matrix and ``w`` the load, the ranks are proportional to ``w + Mw + M²w + ...``; jumps
 only rescale that sum, since they all land in proportion to ``w``. The same sum results from ``w + Mw`` and ``M²``, so
-each squaring halves the terms that are left. Where squaring would make the matrix too dense, the remaining terms are
-added one at a time.
+each squaring halves the terms that are left. If that would make the matrix too dense, paths through hubs are left
+for later, when their users have dropped out. If even that is too much, the remaining terms are added one by one.
+
+Matrices are links with a ``weight``. A vector is a matrix's row without a source, so that one join can advance both.
 """
 
 from __future__ import annotations
 
 import operator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import or_zero, sum_or_zero
-from loadlens.graph.edges import chain, chain_size, graph_nodes, links, shortcut_budget
-from loadlens.storage.scratch import IterationState
+from loadlens.graph.edges import chain, chain_size, graph_nodes, hubs, links, shortcut_budget
+from loadlens.storage.scratch import IterationState, materialize
+
+
+def _product(first: DataFrame, second: DataFrame) -> DataFrame:
+    return chain(first, second, "weight", operator.mul)
+
+
+def _sum(*terms: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, terms).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _add_remaining_terms(vector: DataFrame, matrix: DataFrame, tolerance: float) -> DataFrame:
-    """``vector`` plus what ever more steps of ``matrix`` carry on, until that is a negligible share."""
-    state, sums, moving_share = IterationState(), vector.withColumn("moving", F.col("weight")), 1.0
-    while moving_share > tolerance:
-        last_term = sums.where(F.col("moving") > 0).withColumn("weight", F.col("moving"))
-        moved = chain(last_term, matrix, "weight", operator.mul)
-        terms = sums.withColumn("moving", F.lit(0.0)).unionByName(moved.withColumn("moving", F.col("weight")))
-        summed = terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"), F.sum("moving").alias("moving"))
-        moving_share = state.update(summed, or_zero(F.try_divide(F.sum("moving"), F.sum("weight"))))
-        sums = state.rows
-    return sums
+def _split(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return entries.where(F.isnull("source")), entries.where(F.isnotnull("source"))
+
+
+def _series_by_terms(vector: DataFrame, matrix: DataFrame, tolerance: float) -> DataFrame:
+    """Add terms until the next is a negligible share. The state is the sum so far and, marked, that next term."""
+    state, terms, share = IterationState(), vector.withColumn("is_next", F.lit(True)), 1.0
+    next_share = or_zero(F.try_divide(F.sum(F.when(F.col("is_next"), F.col("weight"))), F.sum("weight")))
+    while share > tolerance:
+        summed = _sum(terms).withColumn("is_next", F.lit(False))
+        following = _sum(_product(terms.where("is_next"), matrix)).withColumn("is_next", F.lit(True))
+        share = state.update(summed.union(following), next_share)
+        terms = state.rows
+    return _sum(terms)
+
+
+def _series(entries: DataFrame, tolerance: float, budget: int | None) -> DataFrame:
+    """``w + Mw + M²w + ...`` for the vector and the matrix in ``entries``."""
+    state = IterationState()
+    size_and_mass = F.struct(F.count("source"), sum_or_zero(F.when(F.isnotnull("source"), F.col("weight"))))
+    size, mass = state.update(entries, size_and_mass)
+    budget = shortcut_budget(size) if budget is None else budget
+    while mass > tolerance:
+        vector, matrix = _split(state.rows)
+        bypassed, kept = matrix, vector
+        if size**2 > budget and chain_size(matrix, matrix) > budget:
+            busy = materialize(hubs(matrix))
+            bypassed, kept = matrix.join(busy, "source", "left_anti"), vector.union(matrix.join(busy, "source"))
+            if bypassed.isEmpty() or chain_size(matrix, bypassed) > budget:
+                return _series_by_terms(vector, matrix, tolerance)
+        squared = _sum(kept, _product(state.rows, bypassed))
+        size, mass = state.update(squared.where(F.isnull("source") | (F.col("weight") > tolerance**2)), size_and_mass)
+    return _split(state.rows)[0]
 
 
 def load_rank(
@@ -48,30 +81,19 @@ def load_rank(
     nodes, graph = graph_nodes(objects), links(edges)
     loaded = nodes.join(load, "object_id", "left")
     has_load = loaded.agg(sum_or_zero("worker_time") > 0).scalar()
-    start = F.when(has_load, F.col("worker_time")).otherwise(1).cast("double")
-    # The vector is the matrix's row without a source, so that one join advances both.
-    in_vector = F.isnull("source")
-    entries = (
+    entries = materialize(
         graph.join(graph.groupBy("source").count(), "source")
         .select("source", "target", (damping / F.col("count")).alias("weight"))
-        .union(loaded.select(F.lit(None), "object_id", start))
+        .union(loaded.select(F.lit(None), "object_id", F.when(has_load, F.col("worker_time")).otherwise(1.0)))
         .where(F.col("weight") > 0)
     )
 
-    state, remainder = IterationState(), damping
-    matrix_size = state.update(entries, F.count("source"))
-    budget = shortcut_budget(matrix_size) if budget is None else budget
-    vector = state.rows.where(in_vector)
-    while matrix_size and remainder > tolerance:
-        matrix = state.rows.where(~in_vector)
-        if matrix_size**2 > budget and chain_size(matrix, matrix) > budget:
-            vector = _add_remaining_terms(vector, matrix, tolerance)
-            break
-        terms = chain(state.rows, matrix, "weight", operator.mul).union(vector)
-        squared = terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-        matrix_size, remainder = state.update(squared, F.count("source")), remainder**2
-        vector = state.rows.where(in_vector)
-
-    share = F.col("weight") / vector.agg(F.sum("weight")).scalar()
-    shares = vector.select(F.col("target").alias("object_id"), share.alias("load_share"))
+    # Objects that use nothing pass nothing on. They stay out of the iteration and get their share in one last step.
+    start, matrix = _split(entries)
+    users = matrix.select(F.col("source").alias("target")).distinct()
+    into_users = entries.join(users, "target", "left_semi").select(entries.columns)
+    ranks = _sum(start, _product(_series(into_users, tolerance, budget), matrix))
+
+    share = F.col("weight") / ranks.agg(F.sum("weight")).scalar()
+    shares = ranks.select(F.col("target").alias("object_id"), share.alias("load_share"))
     return nodes.join(shares, "object_id", "left").fillna(0.0, ["load_share"])

@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.distributed.threads import map_concurrently
+from loadlens.distributed.parallelism import map_concurrently
 from loadlens.functions.numbers import or_zero
 from loadlens.models.features import feature_vector
 from loadlens.schemas import PROCEDURE_KEY

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.distributed.threads import map_concurrently
+from loadlens.distributed.parallelism import map_concurrently
 from loadlens.jobs import ingest
 from loadlens.operators import audit, memory, plan_cache, polls
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope, Workload

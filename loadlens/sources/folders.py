@@ -18,6 +18,7 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.distributed.parallelism import task_count
 from loadlens.functions.markup import describe_documents
 from loadlens.functions.text import base_name
 from loadlens.settings import require
@@ -42,11 +43,6 @@ def _open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
-def _file_tasks(spark: SparkSession) -> int:
-    """A fixed task count. Left to itself, Spark would judge the work by the size of the file names."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def scan_folder(spark: SparkSession, folder: str, name_pattern: str = "") -> DataFrame:
     """``file_name`` and decoded ``text`` of every file directly in ``folder`` whose name the pattern finds."""
     require(folder=folder)
@@ -79,7 +75,7 @@ def scan_folder(spark: SparkSession, folder: str, name_pattern: str = "") -> Dat
         spark.range(1, numPartitions=1)
         .mapInArrow(list_files, "file_name string")
         .where(F.col("file_name").rlike(name_pattern))
-        .repartition(_file_tasks(spark), "file_name")
+        .repartition(task_count(spark), "file_name")
         .mapInArrow(read_files, "file_name string, text string")
     )
 
@@ -149,7 +145,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
             files.move(draft, target)
         yield from ()
 
-    ordered = pieces.repartition(_file_tasks(spark), "file_name").sortWithinPartitions("file_name", "position")
+    ordered = pieces.repartition(task_count(spark), "file_name").sortWithinPartitions("file_name", "position")
     writing = ordered.select("file_name", "content").mapInArrow(write, "file_name string")
     writing.write.save(format="noop", mode="append")
     drafts.remove()

@@ -129,6 +129,13 @@ def test_load_rank_is_the_same_without_squaring(spark):
     assert_rows(result.drop("object_type"), solved_ranks(graph, {}, 0.1))
 
 
+def test_load_rank_is_the_same_when_a_hub_has_to_wait(spark):
+    graph = Graph(spark, tangle() + [(n, 500) for n in range(300, 400)] + [(500, n) for n in (3, *range(300, 400))])
+    load = frame(spark, "object_id long, worker_time long")
+    result = load_rank(graph.edges, graph.objects, load, budget=5_000)
+    assert_rows(result.drop("object_type"), solved_ranks(graph, {}, 0.85))
+
+
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(2, 0.5), (1, 0.3)])
 def test_shared_tables_equal_comparing_all_pairs(spark, several_partitions, min_shared, min_jaccard):
     rng = random.Random(4)
