@@ -32,11 +32,11 @@ def ranked(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (
     if not by:
         return placed.withColumn("group_size", F.lit(row_count).cast("long"))
 
-    groups = placed.groupBy(*by).agg(F.min("rank").alias("_first"), F.count("*").alias("group_size"))
+    groups = materialize(placed.groupBy(*by).agg(F.min("rank").alias("_first"), F.count("*").alias("group_size")))
     return placed.join(groups, list(by)).withColumn("rank", F.col("rank") - F.col("_first") + 1).drop("_first")
 
 
-def exact_median(rows: DataFrame, key: str, value: Column | str) -> DataFrame:
+def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     """``median`` of a non-null value and ``group_size`` per key; the mean of the middle two for an even count.
 
     Spark's own median holds all values of a key in one task. This one counts them in logarithmic buckets first, and

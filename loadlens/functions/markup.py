@@ -43,6 +43,13 @@ def split_name(element: str) -> tuple[str, str]:
     return namespace + separator, local_name
 
 
+def _in_small_batches(batches: Iterator[pa.RecordBatch], files: int = 64) -> Iterator[pa.RecordBatch]:
+    """Parsed documents take many times the memory of their text, so only a few are held at once."""
+    for batch in batches:
+        for start in range(0, len(batch), files):
+            yield batch.slice(start, files)
+
+
 def parse_documents(documents: DataFrame, read: Callable[[str], object], result_type: T.DataType) -> DataFrame:
     """Replace ``xml_text`` by ``parsed``, what ``read`` makes of it, and ``xml_error``.
 
@@ -58,7 +65,7 @@ def parse_documents(documents: DataFrame, read: Callable[[str], object], result_
             return None, str(error)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_small_batches(batches):
             files = zip(batch["file_name"], batch["xml_text"])
             outcomes = [read_or_report(name.as_py(), text.as_py() or "") for name, text in files]
             yield (

@@ -77,4 +77,4 @@ def strong_components(edges: DataFrame) -> DataFrame:
     labelled = reduce(DataFrame.union, found).toDF("object_id", "label")
     members = labelled.groupBy("object_id").agg(F.min("label").alias("label"))
     groups = members.groupBy("label").agg(F.min("object_id").alias("cycle_id"), F.count("*").alias("cycle_size"))
-    return members.join(groups, "label").drop("label")
+    return members.join(materialize(groups), "label").drop("label")

@@ -28,7 +28,8 @@ def shared_table_pairs(
         return (shared >= min_shared) & (shared * threshold.denominator >= either * threshold.numerator)
 
     uses = table_uses(dependencies, objects).join(procedures_of(objects), "object_id", "left_semi").drop("table_name")
-    sets = ranked(uses.join(uses.groupBy("table_id").count(), "table_id"), ["count", "table_id"], by=["object_id"])
+    users = materialize(uses.groupBy("table_id").count())
+    sets = ranked(uses.join(users, "table_id"), ["count", "table_id"], by=["object_id"])
     sets = sets.select("table_id", "object_id", "group_size", F.col("group_size") - F.col("rank") + 1)
     small = sets.toDF("table_id", "small_id", "small_size", "small_rest")
     large = sets.toDF("table_id", "large_id", "large_size", "large_rest")

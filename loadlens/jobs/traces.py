@@ -19,7 +19,7 @@ from loadlens.storage.tracking import TrackingStore, append_history
 from loadlens.storage.versions import publish_folder
 
 # A request log is parsed whole by one task, so logs are kept to about this size.
-REQUEST_LOG_BYTES = 16 * 1024 * 1024
+REQUEST_LOG_BYTES = 4 * 1024 * 1024
 
 
 def capture_finalist_trace(

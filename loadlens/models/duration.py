@@ -48,7 +48,7 @@ def predict_durations(events: DataFrame) -> DataFrame:
     no_cpu = (or_zero("cpu_ms") <= 0).cast("double")
     features = [*work, no_cpu, *[no_cpu * amount for amount in work], *time_of_day("event_ts")]
 
-    examples = training.join(typical, "object_id", "left").withColumn("label", _log("duration_us"))
+    examples = materialize(training.join(typical, "object_id", "left")).withColumn("label", _log("duration_us"))
     model = LinearRegression(solver="normal", regParam=1e-4).fit(examples.select(feature_vector(*features), "label"))
     estimate = linear_score(model, features)
     mean_error = F.sum(F.col("label") - estimate) / (F.count("*") + _PRIOR_CALLS)

@@ -87,15 +87,16 @@ def slow_outliers(events: DataFrame, deviations: float = 10, min_calls: int = 20
         .where(F.col("group_size") >= min_calls)
         .select("object_id", F.col("median").alias("median_us"))
     )
-    centred = calls.join(medians, "object_id")
     excess = F.col("duration_us") - F.col("median_us")
-    spreads = materialize(
-        exact_median(centred, "object_id", F.abs(excess))
+    distances = materialize(calls.join(medians, "object_id").select("object_id", F.abs(excess).alias("distance")))
+    usual = materialize(
+        exact_median(distances, "object_id", "distance")
         .where(F.col("median") > 0)
         .select("object_id", F.col("median").alias("mad_us"))
+        .join(medians, "object_id")
     )
     return (
-        centred.join(spreads, "object_id")
+        calls.join(usual, "object_id")
         .where(excess > deviations * F.col("mad_us"))
         .select("event_id", "object_id", "duration_us", "median_us", "mad_us")
     )

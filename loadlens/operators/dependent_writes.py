@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import MICROS_PER_SECOND, from_micros, seconds_later, to_micros
-from loadlens.operators.usage import INDEX_KEY, is_recent
+from loadlens.operators.usage import is_recent, sum_over_indexes
 from loadlens.schemas import LONG, STRING, schema_of
 
 # Stands for a missing time inside the fold, where times are non-negative microsecond counts.
@@ -78,13 +78,9 @@ def _with_times_restored(rows: DataFrame) -> DataFrame:
 
 def dependent_write_totals(resolved: DataFrame, interval_s: float) -> DataFrame:
     """Per table and poll, the updates and the latest update of the indexes that have any and were sought recently."""
-    return (
-        resolved.where((F.col("user_updates") > 0) & is_recent("last_user_seek", interval_s))
-        .select("table_name", *INDEX_KEY, "poll_ts", "last_user_update", "user_updates")
-        .distinct()
-        .groupBy("table_name", "poll_ts")
-        .agg(F.max("last_user_update").alias("last_action_time"), F.sum("user_updates").alias("total_rows_affected"))
-    )
+    sought = resolved.where((F.col("user_updates") > 0) & is_recent("last_user_seek", interval_s))
+    activity = sought.withColumnsRenamed({"last_user_update": "last_action_time", "user_updates": "operations"})
+    return sum_over_indexes(activity, ["table_name"])
 
 
 def rows_that_still_matter(history: DataFrame, interval_s: float) -> DataFrame:

@@ -52,6 +52,20 @@ def is_recent(action_time: str, interval_s: float) -> Column:
     return F.col(action_time) >= seconds_later("poll_ts", -interval_s)
 
 
+def sum_over_indexes(activity: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per poll and ``by``, the sum of ``operations`` and the greatest ``last_action_time``, counting each index once.
+
+    The index's ids are packed into one value. Otherwise Spark would remove the copies inside the join on those ids,
+    and could then no longer split the partition of a very busy index.
+    """
+    return (
+        activity.select(*by, "poll_ts", F.struct(*INDEX_KEY), "last_action_time", "operations")
+        .distinct()
+        .groupBy(*by, "poll_ts")
+        .agg(F.max("last_action_time").alias("last_action_time"), F.sum("operations").alias("total_rows_affected"))
+    )
+
+
 def _activity(action: int) -> Column:
     """An index's counter for an action, and the time that tells whether it is recent. For reads, only seeks tell."""
     counters, time = {
@@ -67,13 +81,8 @@ def _activity(action: int) -> Column:
 
 def usage_totals(resolved: DataFrame, interval_s: float, actions: Sequence[int] = (READ, WRITE)) -> DataFrame:
     """Per table, action and poll: the total and the latest action of its recently active indexes, in one scan."""
-    return (
-        resolved.select("table_name", *INDEX_KEY, "poll_ts", F.inline(F.array(*map(_activity, actions))))
-        .where(is_recent("last_action_time", interval_s))
-        .distinct()
-        .groupBy(*USAGE_KEY, "poll_ts")
-        .agg(F.max("last_action_time").alias("last_action_time"), F.sum("operations").alias("total_rows_affected"))
-    )
+    activity = resolved.select("*", F.inline(F.array(*map(_activity, actions))))
+    return sum_over_indexes(activity.where(is_recent("last_action_time", interval_s)), USAGE_KEY)
 
 
 def table_read_totals(resolved: DataFrame, interval_s: float) -> DataFrame:
@@ -93,13 +102,16 @@ def highest_totals(history: DataFrame) -> DataFrame:
 
 def usage_deltas(totals: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The totals that pass the high-water mark, with the growth. ``earlier`` is a history to continue from."""
-    marked = Timeline.by_time(USAGE_KEY, "poll_ts").before(totals, mark=highest("total_rows_affected"))
-    baseline = F.greatest("mark", F.lit(0))
     if earlier is not None:
-        stored_marks = highest_totals(earlier).withColumnRenamed("total_rows_affected", "stored_mark")
-        marked, baseline = marked.join(stored_marks, USAGE_KEY, "left"), F.greatest(baseline, "stored_mark")
-    growth = F.col("total_rows_affected") - baseline
-    return marked.where(growth > 0).select(*totals.columns, growth.alias("delta_rows_affected"))
+        # The stored marks have no poll time, and so come before every poll.
+        totals = totals.unionByName(highest_totals(earlier), allowMissingColumns=True)
+    growth = F.col("total_rows_affected") - F.greatest("mark", F.lit(0))
+    return (
+        Timeline.by_time(USAGE_KEY, "poll_ts")
+        .before(totals, mark=highest("total_rows_affected"))
+        .where(F.isnotnull("poll_ts") & (growth > 0))
+        .select(*totals.columns, growth.alias("delta_rows_affected"))
+    )
 
 
 def read_deltas(resolved: DataFrame, interval_s: float) -> DataFrame:

@@ -107,7 +107,7 @@ def choose_finalists(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SC
 
 
 def finalist_cache_report(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Each finalist's cost, request repetition and table writes side by side, to judge where a cache pays."""
+    """Each finalist's cost, request repetition and table writes side by side, to see where a cache pays."""
     work = Workload(spark, folder, scope)
     tables = materialize(work.tables_of_stage(FINALIST))
     return finalists.cache_report(
