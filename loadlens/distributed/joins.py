@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.distributed.parallelism import task_count
+from loadlens.storage.scratch import materialize
 
 BLOCK_ROWS = 128
 
@@ -15,7 +16,8 @@ def spread_join(left: DataFrame, right: DataFrame, keys: list[str], block_rows:
 
     Spark's own skew handling goes by the size of a join's input, and so misses a small key with a large output.
     """
-    blocks = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).where(F.col("_blocks") > 1)
+    blocks = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    blocks = materialize(blocks.where(F.col("_blocks") > 1))
     count = F.coalesce("_blocks", F.lit(1))
     left = left.join(blocks, keys, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), count - 1)))
     right = right.join(blocks, keys, "left").withColumn("_block", F.pmod(F.xxhash64(*right.columns), count))

@@ -17,6 +17,7 @@ from loadlens.functions.clock import seconds_later
 from loadlens.functions.numbers import or_zero
 from loadlens.schemas import INDEX_COUNTERS, INDEX_READ_COUNTERS
 from loadlens.settings import READ, TABLE, WRITE
+from loadlens.storage.scratch import materialize
 
 # The usual time between two polls of the index counters.
 POLL_INTERVAL_S = 5
@@ -28,10 +29,13 @@ USAGE_KEY = ["table_name", "action_type"]
 def watched_indexes(
     objects: DataFrame, partitions: DataFrame, watch_list: DataFrame, user_tables_only: bool = True
 ) -> DataFrame:
-    """The existing indexes of the objects that bear a watched ``table_name``, in whatever schema."""
+    """The existing indexes of the objects that bear a watched ``table_name``, in whatever schema.
+
+    The list is computed at once. Knowing its true size, Spark can broadcast it instead of shuffling the snapshots.
+    """
     if user_tables_only:
         objects = objects.where(F.col("object_type") == TABLE)
-    return (
+    return materialize(
         objects.select("object_id", F.col("object_name").alias("table_name"))
         .join(watch_list, "table_name", "left_semi")
         .join(partitions, "object_id")

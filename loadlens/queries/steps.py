@@ -151,7 +151,7 @@ def prior_reading(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE
 def dependent_write_totals(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each dependent table's writes at each poll, over its recently sought indexes."""
     work = Workload(spark, folder, scope)
-    resolved = usage.resolve_index_usage(work.index_polls(), work.dependent_indexes())
+    resolved = usage.resolve_index_usage(work.index_polls(), work.dependent_indexes)
     return dependent_writes.dependent_write_totals(resolved, scope.interval_s)
 
 

@@ -38,7 +38,7 @@ def stream_table_usage(spark: SparkSession, folder: str, scope: Scope = DEFAULT_
     """The tracked tables' read and write deltas, emitted as polls arrive in order."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
     polls = Replay.polls_in_order(work.index_snapshots, "index_snapshots")
-    job = partial(usage.stream_table_usage, store, polls.stream, materialize(work.tracked_indexes()))
+    job = partial(usage.stream_table_usage, store, polls.stream, work.tracked_indexes)
     run_replays(lambda: job(database=scope.database, interval_s=scope.interval_s, drain=True), polls)
     return store["usage_stats"].read()
 
@@ -47,7 +47,7 @@ def stream_usage_with_late_polls(spark: SparkSession, folder: str, scope: Scope
     """The same deltas from polls as they really landed, with those that were overtaken set aside."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
     polls = Replay.polls_as_they_arrived(work.index_snapshots, "index_snapshots")
-    job = partial(usage.stream_usage_with_late_polls, store, polls.stream, materialize(work.tracked_indexes()))
+    job = partial(usage.stream_usage_with_late_polls, store, polls.stream, work.tracked_indexes)
     run_replays(lambda: job(database=scope.database, interval_s=scope.interval_s, drain=True), polls)
     return store["usage_stats"].read()
 
@@ -56,7 +56,7 @@ def stream_dependent_writes(spark: SparkSession, folder: str, scope: Scope = DEF
     """The write deltas of the stage-2 candidates' tables, emitted as polls arrive in order."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
     polls = Replay.polls_in_order(work.index_snapshots, "index_snapshots")
-    job = partial(usage.stream_dependent_writes, store, polls.stream, materialize(work.dependent_indexes()))
+    job = partial(usage.stream_dependent_writes, store, polls.stream, work.dependent_indexes)
     run_replays(lambda: job(database=scope.database, interval_s=scope.interval_s, drain=True), polls)
     return store["table_usage_stats"].read()
 

@@ -14,6 +14,7 @@ from loadlens.operators.polls import late_polls, poll_arrivals, split_at_last_da
 from loadlens.operators.usage import USAGE_KEY, readings_at_midnights
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope, Workload
 from loadlens.settings import READ, WRITE
+from loadlens.storage.scratch import materialize
 from loadlens.storage.tracking import TrackingStore
 
 
@@ -22,7 +23,7 @@ def _capture(
 ) -> DataFrame:
     scope = work.scope
     return jobs.capture_table_usage(
-        store, polls, work.tracked_indexes(), database=scope.database, interval_s=scope.interval_s, actions=actions
+        store, polls, work.tracked_indexes, database=scope.database, interval_s=scope.interval_s, actions=actions
     )
 
 
@@ -51,15 +52,15 @@ def backfill_late_polls(spark: SparkSession, folder: str, scope: Scope = DEFAULT
     """What changes when a history that was built without the late polls is repaired with them."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
     polls = work.index_snapshots
-    _capture(work, store, polls.join(late_polls(poll_arrivals(polls)), "poll_ts", "left_anti"))
-    indexes = work.tracked_indexes()
-    return jobs.backfill_usage(store, polls, indexes, database=scope.database, interval_s=scope.interval_s)
+    late = materialize(late_polls(poll_arrivals(polls)))
+    _capture(work, store, polls.join(late, "poll_ts", "left_anti"))
+    return jobs.backfill_usage(store, polls, work.tracked_indexes, database=scope.database, interval_s=scope.interval_s)
 
 
 def track_dependent_writes(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The stored history of writes to the tables of the stage-2 candidates."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
-    inputs = work.index_snapshots, work.dependent_indexes()
+    inputs = work.index_snapshots, work.dependent_indexes
     return jobs.track_dependent_writes(store, *inputs, database=scope.database, interval_s=scope.interval_s)
 
 

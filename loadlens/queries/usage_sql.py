@@ -1,6 +1,6 @@
 """The results of :mod:`loadlens.queries.usage` at the default scope, in DuckDB SQL over the input tables."""
 
-from loadlens.queries.funnel_sql import REGISTER_DEPENDENT_TABLES
+from loadlens.queries.funnel_sql import PROCEDURE_OBJECTIVE_SCORES, PROCEDURE_TABLES, REGISTER_DEPENDENT_TABLES, STAGE_3
 
 
 def watched_polls(watch_list: str = "FROM tracked_tables", polls: str = "FROM index_snapshots") -> str:
@@ -107,6 +107,15 @@ SELECT schema_name, procedure_name, table_name, coalesce(writes, 0)::BIGINT AS t
 FROM ({REGISTER_DEPENDENT_TABLES}) LEFT JOIN ({table_writes(REGISTER_DEPENDENT_TABLES)}) USING (table_name)
 """
 
+FINALIST_COSTS_AND_WRITES = f"""
+SELECT schema_name, procedure_name, objective_value, count(table_name) AS table_count,
+       coalesce(sum(writes), 0)::BIGINT AS table_writes
+FROM ({STAGE_3}) LEFT JOIN ({PROCEDURE_OBJECTIVE_SCORES}) USING (schema_name, procedure_name)
+LEFT JOIN ({PROCEDURE_TABLES}) USING (schema_name, procedure_name)
+LEFT JOIN ({table_writes(PROCEDURE_TABLES)}) USING (table_name)
+WHERE procedure_name <> '' GROUP BY ALL
+"""
+
 
 def readings_before(cutoffs: str) -> str:
     """The latest reading of each table and action before each ``cutoff_ts``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,15 +64,17 @@ class Workload(Export):
     def tables_of_stage(self, stage: int) -> DataFrame:
         return dependent_tables(self.dependencies, self.objects, self.listed(stage))
 
+    @cached_property
     def tracked_indexes(self) -> DataFrame:
         return watched_indexes(self.objects, self.partitions, self.tracked_tables)
 
+    @cached_property
     def dependent_indexes(self) -> DataFrame:
         """The indexes of every object, of any type, that is named like a table of the stage-2 candidates."""
         return watched_indexes(self.objects, self.partitions, self.tables_of_stage(SHORTLISTED), user_tables_only=False)
 
     def tracked_usage(self) -> DataFrame:
-        return resolve_index_usage(self.index_polls(), self.tracked_indexes())
+        return resolve_index_usage(self.index_polls(), self.tracked_indexes)
 
     def usage_history(self) -> DataFrame:
         """The read and write deltas of the tracked tables."""

@@ -12,7 +12,7 @@ from loadlens.functions.clock import to_micros
 from loadlens.operators.polls import poll_arrivals
 from loadlens.schemas import INPUTS
 from loadlens.sources.landed import follow_table
-from loadlens.storage.scratch import scratch_folder
+from loadlens.storage.scratch import materialize, scratch_folder
 from loadlens.streaming.runner import await_streams
 
 DELIVERIES = 2
@@ -46,7 +46,7 @@ class Replay:
     @classmethod
     def polls_as_they_arrived(cls, snapshots: DataFrame, table: str, deliveries: int = DELIVERIES) -> Replay:
         """Whole polls in the order in which they landed, so some come late."""
-        arrived = snapshots.join(poll_arrivals(snapshots), "poll_ts")
+        arrived = snapshots.join(materialize(poll_arrivals(snapshots)), "poll_ts")
         return cls(arrived, table, to_micros("arrived_ts"), deliveries)
 
     @classmethod

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what DuckDB gives, on ordinary data and on data made to be awkward."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadlens.queries import (
@@ -119,23 +121,26 @@ STREAMS_AND_STEPS = [
     (steps.filter_trace_events, traces_sql.CAPTURE_FINALIST_TRACE),
 ]
 
-
-def cases(pairs):
-    return pytest.mark.parametrize(("query", "sql"), pairs, ids=[query.__name__ for query, _ in pairs])
+CASES = [("awkward_export", *pair) for pair in JOBS + STREAMS_AND_STEPS] + [("sample_export", *pair) for pair in JOBS]
 
 
-def assert_matches_sql(result, folder, sql):
-    actual, expected = result.toArrow(), run_sql(folder, sql)
-    assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
-    assert len(expected) > 0
-    assert_rows(actual, rows_of(expected, *actual.column_names))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results of the selected cases, computed several at a time, since each alone leaves Spark mostly idle."""
 
+    def compute(query, folder):
+        return query(spark, folder).toArrow()
 
-@cases(JOBS + STREAMS_AND_STEPS)
-def test_on_awkward_data(spark, awkward_export, query, sql):
-    assert_matches_sql(query(spark, awkward_export), awkward_export, sql)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {case["export"]: request.getfixturevalue(case["export"]) for case in selected}
+    pool = ThreadPoolExecutor(4)
+    yield {(c["export"], c["query"]): pool.submit(compute, c["query"], folders[c["export"]]) for c in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@cases(JOBS)
-def test_on_sample_data(spark, sample_export, query, sql):
-    assert_matches_sql(query(spark, sample_export), sample_export, sql)
+@pytest.mark.parametrize("export, query, sql", CASES, ids=[f"{export}-{query.__name__}" for export, query, _ in CASES])
+def test_query_matches_sql(request, results, export, query, sql):
+    actual, expected = results[export, query].result(), run_sql(request.getfixturevalue(export), sql)
+    assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
+    assert len(expected) > 0
+    assert_rows(actual, rows_of(expected, *actual.column_names))

@@ -7,7 +7,7 @@ import pytest
 from loadlens.jobs.traces import export_request_logs
 from loadlens.operators.repetition import request_repetition
 from loadlens.operators.request_logs import extract_requests, parse_request_logs
-from loadlens.queries import documents, funnel, funnel_sql, traces_sql
+from loadlens.queries import documents, funnel, funnel_sql, traces_sql, usage_sql
 from loadlens.sources.folders import scan_xml_documents
 from tests.support import assert_rows, event, frame, rows_of, run_sql
 from tests.xml_models import requests_in
@@ -72,8 +72,10 @@ def test_repetition_of_the_sample(spark, sample_export, requests):
     by_name = matches(requests, sample_export)
     counts = [(name, len(found), len({text for _, text in found})) for name, found in by_name.items()]
     assert_rows(documents.catalog_request_repetition(spark, sample_export), counts)
-    report = funnel.finalist_cache_report(spark, sample_export)
+    report = funnel.finalist_cache_report(spark, sample_export).toArrow()
     assert set(rows_of(report, "procedure_name", "total_requests", "unique_requests")) == set(counts)
+    costs = run_sql(sample_export, usage_sql.FINALIST_COSTS_AND_WRITES)
+    assert rows_of(report, *costs.column_names) == rows_of(costs)
 
 
 def test_top_requests_of_the_sample(spark, sample_export, requests):

@@ -87,7 +87,7 @@ def test_dependent_writes_continue_from_the_stored_history(spark, store, awkward
     work = Workload(spark, awkward_export)
     is_early = F.col("poll_ts") < F.lit("2025-03-09 07:00:01").cast("timestamp_ntz")
     for polls in (work.index_snapshots.where(is_early), work.index_snapshots.where(~is_early), work.index_snapshots):
-        history = jobs.track_dependent_writes(store, polls, work.dependent_indexes(), **PARAMETERS)
+        history = jobs.track_dependent_writes(store, polls, work.dependent_indexes, **PARAMETERS)
     assert_rows(history, rows_of(run_sql(awkward_export, usage_sql.TRACK_DEPENDENT_WRITES)))
 
 
