@@ -25,7 +25,7 @@ from loadlens.queries import dependencies, documents, funnel, health, prediction
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope
 from loadlens.settings import FINALIST, MEASURED, SHORTLISTED, PeakHours, Weights
 from loadlens.sources.export import Export
-from loadlens.sources.folders import REQUEST_LOG_NAMES, scan_procedure_sources, scan_xml_documents
+from loadlens.sources.folders import REQUEST_LOG_NAMES, follow_xml_documents, scan_procedure_sources, scan_xml_documents
 from loadlens.sources.landed import follow_table
 from loadlens.storage.tracking import TrackingStore
 from loadlens.streaming import memory as memory_streams
@@ -296,7 +296,7 @@ def stream_trace(store: TrackingStore, landing: str, database: str, drain: bool
 
 
 @command
-def stream_requests(store: TrackingStore, landing: str, drain: bool = False) -> StreamingQuery:
-    """Keep the finalists' request counts current."""
-    logs, names = _follow(store, landing, "request_files"), bare_names(store.stage(FINALIST))
+def stream_requests(store: TrackingStore, folder: str, drain: bool = False) -> StreamingQuery:
+    """Keep the finalists' request counts current as logs are moved into a folder."""
+    logs, names = follow_xml_documents(store.spark, folder, REQUEST_LOG_NAMES), bare_names(store.stage(FINALIST))
     return trace_streams.stream_request_repetition(store, logs, names, drain=drain)

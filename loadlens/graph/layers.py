@@ -32,21 +32,17 @@ def dependency_layers(edges: DataFrame, objects: DataFrame) -> DataFrame:
     def longest(routes: DataFrame) -> DataFrame:
         return routes.groupBy("source", "target").agg(F.max("length").alias("length"))
 
-    routes, degrees = IterationState(), IterationState()
-    open_routes, unsettled = routes.update(longest(first_routes), F.count("target")), None
-    while open_routes:
-        open_per_node = routes.rows.where(is_open).groupBy("source").count()
-        unsettled_before, unsettled = unsettled, degrees.update(open_per_node, F.count("*"))
-        if unsettled == unsettled_before:
-            break
-        forks = degrees.rows.where(F.col("count") > 1).select("source")
-        into_forks = routes.rows.join(forks.toDF("target"), "target", "left_semi")
-        bypassing = chain(routes.rows, routes.rows.join(forks, "source", "left_anti"), "length", operator.add)
-        next_routes = routes.rows.where(~is_open).unionByName(into_forks).unionByName(bypassing)
-        open_routes = routes.update(longest(next_routes), F.count("target"))
+    state, open_nodes = IterationState(), F.count_distinct(F.when(is_open, F.col("source")))
+    unsettled_before, unsettled = None, state.update(longest(first_routes), open_nodes)
+    while unsettled not in (0, unsettled_before):
+        routes = state.rows
+        forks = routes.where(is_open).groupBy("source").count().where(F.col("count") > 1)
+        onward = routes.join(forks, "source", "left_anti").union(forks.select("source", "source", F.lit(0)))
+        extended = routes.where(~is_open).union(chain(routes, onward, "length", operator.add))
+        unsettled_before, unsettled = unsettled, state.update(longest(extended), open_nodes)
 
     reaches_cycle = F.bool_or(is_open)
-    layers = routes.rows.groupBy(F.col("source").alias("object_id")).agg(
+    layers = state.rows.groupBy(F.col("source").alias("object_id")).agg(
         F.when(~reaches_cycle, F.max("length")).alias("layer"), reaches_cycle.alias("reaches_cycle")
     )
     return nodes.join(layers, "object_id")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loadlens.distributed.parallelism import task_count
 from loadlens.functions.markup import describe_documents
 from loadlens.functions.text import base_name
+from loadlens.schemas import STRING
 from loadlens.settings import require
 from loadlens.storage.location import Location
 from loadlens.storage.versions import current_folder, publish_folder
@@ -92,6 +93,26 @@ def scan_xml_documents(spark: SparkSession, folder: str, name_pattern: str = "")
     return scan_folder(spark, folder, name_pattern).withColumnRenamed("text", "xml_text")
 
 
+def follow_xml_documents(spark: SparkSession, folder: str, name_pattern: str = "") -> DataFrame:
+    """The documents that are moved into ``folder`` when complete, as a stream.
+
+    This is Spark's own file source, so it does not see empty files or names that start with ``_`` or ``.``.
+    """
+
+    @F.arrow_udf(STRING)
+    def decoded(contents: pa.Array) -> pa.Array:
+        return pa.array([decode_file(content.as_py()) for content in contents], pa.string())
+
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .load(folder)
+        .select(F.col("_metadata.file_name").alias("file_name"), "content")
+        .where(F.col("file_name").rlike(name_pattern))
+        .select("file_name", decoded("content").alias("xml_text"))
+    )
+
+
 def check_xml_folders(spark: SparkSession, request_folder: str, plan_folder: str) -> DataFrame:
     """Tell for each request log and each saved plan, by ``kind``, whether it is a usable document."""
     requests = scan_xml_documents(spark, request_folder, REQUEST_LOG_NAMES).select(F.lit("request").alias("kind"), "*")

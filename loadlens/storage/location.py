@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -45,7 +46,8 @@ class Location:
         return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
     def _entries(self, glob: str):
-        files, pattern = (self / glob)._resolve()
+        literal = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
+        files, pattern = (literal / glob)._resolve()
         return files.globStatus(pattern) or []
 
     def read_text(self) -> str:

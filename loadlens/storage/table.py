@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadlens.functions.clock import HOUR, period_from_number, period_number
 from loadlens.storage.file_sizes import split_by_row_size
 from loadlens.storage.location import Location
 from loadlens.storage.scratch import materialize, scratch_scope
-from loadlens.storage.versions import WHOLE, Version, VersionedFolder
+from loadlens.storage.versions import WHOLE, Version, VersionedFolder, Writes, generation_of
 
-# A partition that appends have spread over more writes than this is rewritten as one.
-MAX_WRITES_PER_PARTITION = 32
+# So many appends to a partition are merged into one write, so many of those into one again, and so on.
+WRITES_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -66,30 +67,40 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows stored now, of all partitions or of some. Later changes do not alter the result."""
-        return self._read(self._versions.current(), self._folder_names(partitions))
+        chosen, _ = self._split(self._versions.current(), partitions)
+        return self._read(chosen)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that ``rows`` can have to do with: in a dated table, those of the clock hours they span."""
+        if self.layout.date_of is None:
+            return self.read(self.partitions_of(rows))
+        time, hour = F.col(self.layout.date_of), period_number(self.layout.date_of, HOUR)
+        days, first, last = rows.agg(F.collect_set(self._partition_value()), F.min(hour), F.max(hour)).first()
+        if not days:
+            return self.read([])
+        start, end = (period_from_number(F.lit(number).cast("long"), HOUR) for number in (first, last + 1))
+        return self.read(days).where((time >= start) & (time < end))
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows`` or, if the job stops, none."""
         base = self._versions.current()
-        self._commit(base, rows, replaced=set())
-        crowded = {name for name, writes in base.writes.items() if len(writes) >= MAX_WRITES_PER_PARTITION}
-        if crowded:
-            appended = self._versions.current()
-            self._commit(appended, self._read(appended, crowded), replaced=crowded)
+        self._commit(base, rows, kept=base.writes)
+        self._merge_small_writes()
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. ``rows`` must hold no key twice."""
-        if self.is_empty() and self.layout.max_file_bytes is None:
+        """Add the rows whose key is not stored yet. ``rows`` must hold no key twice, and a key keeps its time."""
+        if self.is_empty():
             self.append(rows)
             return
         with scratch_scope():
             offered = materialize(rows)
-            self.append(self._without_keys(offered, self.read(self.partitions_of(offered))))
+            self.append(self._without_keys(offered, self.read_around(offered)))
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
         """Make ``rows`` the content of the table, or of the given partitions; those without rows are cleared."""
         base = self._versions.current()
-        self._commit(base, rows, replaced=set(base.writes) if partitions is None else self._folder_names(partitions))
+        _, others = self._split(base, partitions)
+        self._commit(base, rows, kept=others)
 
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
         """Insert new keys and overwrite known ones, or store ``merge(stored, rows)`` for the partitions concerned."""
@@ -109,40 +120,49 @@ class Table:
     def _partition_value(self) -> Column:
         return F.col(self.layout.date_of).cast("date") if self.layout.date_of else F.col(self.layout.partition)
 
-    def _folder_names(self, partitions: Iterable[object] | None) -> set[str] | None:
-        return None if partitions is None else {f"{self.layout.partition}={value}" for value in partitions}
+    def _split(self, version: Version, partitions: Iterable[object] | None) -> tuple[Writes, Writes]:
+        """The writes of the given partitions, or of all, and those of the others."""
+        if partitions is None:
+            return version.writes, {}
+        names = {f"{self.layout.partition}={value}" for value in partitions}
+        chosen = {name: writes for name, writes in version.writes.items() if name in names}
+        return chosen, {name: writes for name, writes in version.writes.items() if name not in names}
 
-    def _read(self, version: Version, wanted: set[str] | None) -> DataFrame:
+    def _read(self, writes: Writes) -> DataFrame:
         spark, schema = self.location.spark, self.layout.schema
-        folders = [
-            (self.location / write / partition).path
-            for partition, writes in version.writes.items()
-            if wanted is None or partition in wanted
-            for write in writes
-        ]
+        folders = [(self.location / name / partition).path for partition, names in writes.items() for name in names]
         if not folders:
             return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
         return spark.read.schema(schema).option("basePath", self.location.path).parquet(*folders).select(schema.names)
 
-    def _commit(self, base: Version, rows: DataFrame, replaced: set[str]) -> None:
-        folder = self._versions.new_write()
-        writes = {partition: names for partition, names in base.writes.items() if partition not in replaced}
-        for partition in self._write(rows, folder):
-            writes[partition] = [*writes.get(partition, []), folder.name]
-        self._versions.commit(base, writes)
-
-    def _write(self, rows: DataFrame, folder: Location) -> list[str]:
-        """Write ``rows`` and return the partitions that got any. Rebalancing splits a large date and merges small."""
-        layout = self.layout
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in layout.schema])
-        pieces = split_by_row_size(rows, layout.max_file_bytes) if layout.max_file_bytes else [(rows, None)]
-        for piece, rows_per_file in pieces:
-            if layout.partition:
-                piece = piece.withColumn(layout.partition, self._partition_value())
-                writer = piece.hint("rebalance", layout.partition).write.partitionBy(layout.partition)
-            else:
-                writer = piece.write
-            if rows_per_file:
-                writer = writer.option("maxRecordsPerFile", rows_per_file)
-            writer.mode("append").parquet(folder.path)
-        return folder.names(f"{layout.partition}=*") if layout.partition else [WHOLE] * bool(pieces)
+    def _merge_small_writes(self) -> None:
+        """Keep a stream's many appends readable. A row is rewritten once per generation, so only a few times."""
+        base = self._versions.current()
+        for partition, names in base.writes.items():
+            older, newest = names[:-WRITES_PER_MERGE], names[-WRITES_PER_MERGE:]
+            generations = set(map(generation_of, newest))
+            if len(newest) == WRITES_PER_MERGE and len(generations) == 1:
+                kept = {name: writes for name, writes in (base.writes | {partition: older}).items() if writes}
+                self._commit(base, self._read({partition: newest}), kept, generations.pop() + 1)
+                self._merge_small_writes()
+                return
+
+    def _commit(self, base: Version, rows: DataFrame, kept: Writes, generation: int = 0) -> None:
+        folder, partition = self._versions.new_write(generation), self.layout.partition
+        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.layout.schema])
+        if self.layout.max_file_bytes is None:
+            self._writer(rows).parquet(folder.path)
+        else:
+            with scratch_scope():
+                for alike, rows_per_file in split_by_row_size(materialize(rows), self.layout.max_file_bytes):
+                    self._writer(alike).option("maxRecordsPerFile", rows_per_file).parquet(folder.path, mode="append")
+        written = folder.names(f"{partition}=*") if partition else [WHOLE] if folder.exists() else []
+        self._versions.commit(base, kept | {name: [*kept.get(name, []), folder.name] for name in written})
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rebalancing gives a large date many files and a small one few."""
+        partition = self.layout.partition
+        if partition is None:
+            return rows.write
+        balanced = rows.withColumn(partition, self._partition_value()).hint("rebalance", partition)
+        return balanced.write.partitionBy(partition)

@@ -3,8 +3,8 @@
 Spark's overwrite mode deletes before it writes, so a job that stops halfway leaves nothing to read. Here every write
 goes to a new subfolder, and a small numbered file then says which subfolders are current::
 
-    _versions/0000000002.json        {"poll_date=2025-02-03": ["write=5f0c...", "write=a81d..."]}
-    write=5f0c.../poll_date=2025-02-03/part-....parquet
+    _versions/0000000002.json        {"poll_date=2025-02-03": ["write=0-5f0c...", "write=0-a81d..."]}
+    write=0-5f0c.../poll_date=2025-02-03/part-....parquet
 
 Readers see the state before a change or after it, and a DataFrame keeps the state it was made from.
 """
@@ -26,13 +26,21 @@ WHOLE = ""
 # How long replaced files stay for readers that started before the change.
 GRACE_SECONDS = 3_600
 
+# For each partition's folder name, the names of the writes that hold its files, oldest first.
+type Writes = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of an output: for each partition, the writes that hold its files. Number 0 is before any."""
+    """One state of an output. Number 0 is the state before the first change."""
 
     number: int
-    writes: dict[str, list[str]]
+    writes: Writes
+
+
+def generation_of(write: str) -> int:
+    """The generation in a write's name."""
+    return int(write.removeprefix("write=").partition("-")[0])
 
 
 class VersionedFolder:
@@ -49,13 +57,13 @@ class VersionedFolder:
             return Version(0, {})
         return Version(int(name.removesuffix(".json")), json.loads((self._log / name).read_text()))
 
-    def new_write(self) -> OwnLocation:
-        """A subfolder that readers ignore until a commit lists it."""
-        folder = self.location.new_folder("write=")
+    def new_write(self, generation: int = 0) -> OwnLocation:
+        """A subfolder that readers ignore until a commit lists it. ``generation`` counts the merges behind its rows."""
+        folder = self.location.new_folder(f"write={generation}-")
         self._replaced_at[folder] = None
         return folder
 
-    def commit(self, base: Version, writes: dict[str, list[str]]) -> None:
+    def commit(self, base: Version, writes: Writes) -> None:
         """Make ``writes`` the state that follows ``base``."""
         entry = (self._log / f"{base.number + 1:010d}.json").create_text(json.dumps(writes, sort_keys=True))
         self._remove_own_replaced_files(in_use={name for names in writes.values() for name in names})

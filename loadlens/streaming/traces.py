@@ -1,7 +1,7 @@
 """Jobs on a live trace and on request logs as they roll over.
 
 A copy of an event can land any time later, so ``dropDuplicates`` would have to keep every id in memory for good. These
-jobs look a batch up in what they have stored instead, and read only the event dates that the batch touches.
+jobs look a batch up in what they have stored instead, and read only the hours that the batch spans.
 """
 
 from __future__ import annotations
@@ -61,10 +61,11 @@ def stream_call_windows(
 
     def save(batch: DataFrame) -> None:
         calls = materialize(batch.distinct())
-        days = counted.partitions_of(calls)
-        counted.append(calls.join(counted.read(days), "event_id", "left_anti"))
+        known = counted.read_around(calls)
+        new = calls if counted.is_empty() else materialize(calls.join(known, "event_id", "left_anti"))
+        counted.append(new)
         windows = calls.select(window).distinct()
-        touched = counted.read(days).select("*", window).join(windows, "window_start", "left_semi")
+        touched = known.unionByName(new).select("*", window).join(windows, "window_start", "left_semi")
         store["call_windows"].upsert(call_windows(touched))
 
     calls = completions(in_database(events, database), ["object_id"]).select(counted.layout.schema.names)

@@ -12,7 +12,6 @@ LANDING = {
     "index_snapshots": [index_poll(3, at(9), 4), index_poll(3, at(10), 6)],
     "counter_snapshots": [page_life(at(9), 900), page_life(at(10), 100)],
     "trace_events": [event(1, event_class=11, **CALL), event(2, **CALL), event(3, event_class=11, **CALL)],
-    "request_files": [("a.rml", "<CMD>exec usp_Get</CMD>")],
 }
 
 
@@ -79,11 +78,15 @@ def test_the_streams(run, store, tmp_path):
         "stream-dependent-writes STORE EXPORT APP --interval 5": ("table_usage_stats", 2),
         "stream-memory STORE EXPORT APP": ("page_life_alerts", 1),
         "stream-trace STORE APP": ("finalist_trace", 3),
-        "stream-requests STORE": ("request_totals", 1),
     }.items():
         run(f"{line} --landing ~/landing --drain")
         assert store[table].read().count() == count
 
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "first.RML").write_text("<CMD>exec usp_Get</CMD>", "utf-16")
+    run("stream-requests STORE --folder ~/logs --drain")
+    assert rows_of(store["request_totals"].read()) == [("first.RML", "usp_Get", 1)]
+
 
 @pytest.mark.parametrize("line", ["collect STORE EXPORT APP", "collect STORE EXPORT APP --peak-hours 7-24"])
 def test_missing_or_wrong_options_stop_a_command_before_it_writes(run, store, line):

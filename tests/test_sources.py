@@ -20,7 +20,7 @@ PIECES = "file_name string, position int, content binary"
 
 
 def test_a_source_folder_is_read_whatever_the_names_and_encodings(spark, tmp_path):
-    folder = tmp_path / "my sources é"
+    folder = tmp_path / "my [sources é"
     files = {
         "plain.sql": TEXT.encode(),
         "_marked.v2.sql": TEXT.encode("utf-8-sig"),

@@ -88,15 +88,21 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
         folder.commit(base, {})
 
 
-def test_many_appends_are_folded_together(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_WRITES_PER_PARTITION", 2)
-    added = [(n, at(), None) for n in range(5)]
+def test_many_appends_are_merged_in_generations(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "WRITES_PER_MERGE", 2)
+    added = [(n, at(), None) for n in range(6)]
     for row in added:
         table.append(rows(row))
-    assert len(table.read().inputFiles()) <= 2
+    assert sorted(versions.generation_of(Path(file).parts[-3]) for file in table.read().inputFiles()) == [1, 2]
     assert_rows(table.read(), added)
 
 
+def test_a_lookup_reads_only_the_hours_that_a_batch_spans(table, rows):
+    table.append(rows((1, at(7, 59, 59)), (2, at(8)), (3, at(9, 59, 59)), (4, at(10)), (5, at(9, day=1))))
+    assert rows_of(table.read_around(rows((6, at(8, 30)), (7, at(9)))), "id") == [(2,), (3,)]
+    assert rows_of(table.read_around(rows())) == []
+
+
 def test_only_files_replaced_within_the_same_run_are_removed(table, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "GRACE_SECONDS", 0)
     Table(table.location, LAYOUT).append(rows(FIRST))
