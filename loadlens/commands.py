@@ -32,6 +32,7 @@ from loadlens.streaming import memory as memory_streams
 from loadlens.streaming import procedures as procedure_streams
 from loadlens.streaming import traces as trace_streams
 from loadlens.streaming import usage as usage_streams
+from loadlens.streaming.lag import stream_delivery_lag
 
 QUERIES = {
     name: function
@@ -250,12 +251,14 @@ def stream_usage(
     database: str,
     interval: float = POLL_INTERVAL_S,
     drain: bool = False,
-) -> StreamingQuery:
-    """Emit the tracked tables' reads and writes, setting late polls aside."""
-    inputs = _follow(store, landing, "index_snapshots"), _tracked_indexes(export)
-    return usage_streams.stream_usage_with_late_polls(
-        store, *inputs, database=database, interval_s=interval, drain=drain
-    )
+) -> list[StreamingQuery]:
+    """Emit the tracked tables' reads and writes, setting late polls aside and recording how late they are."""
+    polls, options = _follow(store, landing, "index_snapshots"), {"database": database, "drain": drain}
+    indexes = _tracked_indexes(export)
+    return [
+        usage_streams.stream_usage_with_late_polls(store, polls, indexes, interval_s=interval, **options),
+        stream_delivery_lag(store, polls, **options),
+    ]
 
 
 @command

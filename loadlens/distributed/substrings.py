@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 from itertools import groupby
 from os.path import commonprefix
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,7 +57,7 @@ class NameFinder:
         return rows.withColumn("names", self._search(text)).where(F.size("names") > 0)
 
     @cached_property
-    def _search(self):
+    def _search(self) -> Callable[[str], Column]:
         """One pass over each distinct text of a batch, whatever the number of names, and no shuffle."""
         automaton = ahocorasick.Automaton()
         for name in self._few_names:

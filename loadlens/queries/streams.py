@@ -12,7 +12,7 @@ from loadlens.schemas import PROCEDURE_KEY
 from loadlens.settings import MEASURED, SHORTLISTED
 from loadlens.storage.scratch import materialize
 from loadlens.storage.tracking import TrackingStore
-from loadlens.streaming import memory, procedures, traces, usage
+from loadlens.streaming import lag, memory, procedures, traces, usage
 from loadlens.streaming.replay import Replay, run_replays
 
 
@@ -52,6 +52,14 @@ def stream_usage_with_late_polls(spark: SparkSession, folder: str, scope: Scope
     return store["usage_stats"].read()
 
 
+def stream_delivery_lag(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Per hour, how many index snapshots landed, how many took over a minute, and how old the oldest was."""
+    work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
+    polls = Replay.rows_as_they_landed(work.index_snapshots, "index_snapshots")
+    run_replays(lambda: lag.stream_delivery_lag(store, polls.stream, database=scope.database, drain=True), polls)
+    return store["delivery_lag"].read()
+
+
 def stream_dependent_writes(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The write deltas of the stage-2 candidates' tables, emitted as polls arrive in order."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
@@ -82,7 +90,7 @@ def stream_page_life_alerts(spark: SparkSession, folder: str, scope: Scope = DEF
 def stream_finalist_trace(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The finalists' events, saved as they land."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
-    events = Replay.trace(work.trace_events)
+    events = Replay.rows_as_they_landed(work.trace_events, "trace_events")
     job = partial(traces.stream_finalist_trace, store, events.stream, work.finalist_names())
     run_replays(lambda: job(database=scope.database, drain=True), events)
     return store["finalist_trace"].read()
@@ -91,7 +99,7 @@ def stream_finalist_trace(spark: SparkSession, folder: str, scope: Scope = DEFAU
 def stream_call_windows(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Calls and their duration per procedure and five minutes, corrected as late events land."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
-    events = Replay.trace(work.trace_events)
+    events = Replay.rows_as_they_landed(work.trace_events, "trace_events")
     run_replays(lambda: traces.stream_call_windows(store, events.stream, database=scope.database, drain=True), events)
     return store["call_windows"].read()
 

@@ -177,3 +177,10 @@ SELECT *, CASE WHEN NOT EXISTS (FROM polls p WHERE p.object_id = t.object_id AND
                WHEN read_count > 0 THEN 'read' WHEN update_count > 0 THEN 'write_only' ELSE 'idle' END AS verdict
 FROM totals t
 """
+
+DELIVERY_LAG = """
+SELECT date_trunc('hour', landed_ts) AS hour_start, count(*) AS rows_landed,
+       count(*) FILTER (landed_ts > poll_ts + INTERVAL 1 MINUTE) AS delayed_rows,
+       max(date_diff('microsecond', poll_ts, landed_ts)) AS max_lag_us, min(poll_ts) AS oldest_poll_ts
+FROM index_snapshots WHERE database_name = 'app' GROUP BY ALL
+"""

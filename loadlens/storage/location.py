@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +25,8 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    def _resolve(self):
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's ``FileSystem`` and ``Path``."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -45,7 +48,7 @@ class Location:
         entries = self._entries(glob)
         return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
-    def _entries(self, glob: str):
+    def _entries(self, glob: str) -> Sequence[JavaObject]:
         literal = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
         files, pattern = (literal / glob)._resolve()
         return files.globStatus(pattern) or []

@@ -74,6 +74,12 @@ LAYOUTS = {
     ),
     "index_polls": _poll_history(schema_of(poll_ts=TIME, arrived_ts=TIME), "poll_ts"),
     "late_index_snapshots": _TELEMETRY["index"],
+    "delivery_lag": Layout(
+        schema_of(hour_start=TIME, rows_landed=LONG, delayed_rows=LONG, max_lag_us=LONG, oldest_poll_ts=TIME),
+        key=("hour_start",),
+        partition="landed_date",
+        date_of="hour_start",
+    ),
     "ple_tracking": _poll_history(
         schema_of(
             server_name=STRING,

@@ -1,6 +1,6 @@
 """The collectors as Structured Streaming jobs.
 
-Each takes a stream from :func:`loadlens.sources.landed.follow_table`, writes to a store and returns the running
-query. Progress is checkpointed in the store, and every write can be repeated, so a job resumes after a stop without
-losing or doubling a row. No watermark is set: telemetry counts however late it lands.
+Each takes a stream from :func:`loadlens.sources.landed.follow_table`, writes to a store and returns the running query.
+Progress is checkpointed in the store, and every write can be repeated, so a job resumes after a stop without losing or
+doubling a row. No job sets a watermark on poll or event time: telemetry counts however late it lands.
 """

@@ -50,9 +50,9 @@ class Replay:
         return cls(arrived, table, to_micros("arrived_ts"), deliveries)
 
     @classmethod
-    def trace(cls, events: DataFrame, deliveries: int = DELIVERIES) -> Replay:
-        """Trace events in the order in which they landed."""
-        return cls(events, "trace_events", to_micros("landed_ts"), deliveries)
+    def rows_as_they_landed(cls, rows: DataFrame, table: str, deliveries: int = DELIVERIES) -> Replay:
+        """Single events or snapshots in the order in which they landed."""
+        return cls(rows, table, to_micros("landed_ts"), deliveries)
 
     @classmethod
     def request_logs(cls, documents: DataFrame, deliveries: int = DELIVERIES) -> Replay:

@@ -20,6 +20,7 @@ def start_stream(
     *,
     interval_s: float,
     drain: bool,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``save`` with each batch, every ``interval_s``. With ``drain``, take what has landed and then stop."""
     require(interval_s=interval_s)
@@ -30,7 +31,7 @@ def start_stream(
 
     trigger = {"availableNow": True} if drain else {"processingTime": f"{round(interval_s * 1000)} milliseconds"}
     writer = stream.writeStream.foreachBatch(save_batch).option("checkpointLocation", store.checkpoint(name))
-    return writer.trigger(**trigger).start()
+    return writer.outputMode(output_mode).trigger(**trigger).start()
 
 
 def await_streams(started: StreamingQuery | Sequence[StreamingQuery]) -> None:

@@ -122,6 +122,43 @@ def _trace_events(rng: random.Random, names: list[str]) -> list[dict]:
     return _with_copies(rng, rows)
 
 
+def _request_markup(rng: random.Random, texts: list[str], depth: int) -> str:
+    if depth == 0 or rng.random() < 0.4:
+        return rng.choice(texts)
+    name, attributes = rng.choice([("CMD", "")] * 4 + [("R", " a='1'")] * 3 + [("cmd", ""), ("CMD", " xmlns='u'")])
+    content = "".join(_request_markup(rng, texts, depth - 1) for _ in range(rng.choice([0, 1, 1, 1, 3])))
+    return f"<{name}{attributes}>{content}</{name}>"
+
+
+def _request_files(rng: random.Random, names: list[str]) -> list[tuple]:
+    texts = [f"{names[0]} x", f"{names[0]} X", names[0].upper(), f"<![CDATA[{names[11]}<]]>", "&amp;", "\n ", "\xa0"]
+    texts += ["<!--c-->", "<?p?>"]
+    logs = ["".join(f"<R>{_request_markup(rng, texts, 3)}</R>" for _ in range(25)) for _ in range(30)]
+    endings = [".rml", ".BECE", ".rml", ".rml.tmp"]
+    return [(f"{n}{rng.choice(endings)}", f"<L>{log}{'</L>' if n else ''}") for n, log in enumerate(logs)]
+
+
+def _plan_markup(rng: random.Random, depth: int) -> str:
+    choices = {
+        "NodeId": ["0", "1"],
+        "PhysicalOp": ["Seek", "Scan"],
+        "EstimateRows": ["1", "2E+03"],
+        "EstimatedTotalSubtreeCost": ["0", "0.5", "5E-01", "9", "10"],
+    }
+    attributes = " ".join(f"{name}='{rng.choice(values)}'" for name, values in choices.items() if rng.random() < 0.9)
+    tables = ["<Object Schema='[dbo]' Table='[Ué51]'/>", "<Object Schema='[x]' Table='[y]'/>", "<Object Table='[y]'/>"]
+    content = rng.choices([*tables, "<RelOp xmlns='other'/>"], k=rng.randint(0, 2))
+    content += [_plan_markup(rng, depth - 1) for _ in range(rng.choice([0, 0, 0, 1, 3]) if depth else 0)]
+    return f"<RelOp {attributes}><W>{''.join(content)}</W></RelOp>"
+
+
+def _plan_files(rng: random.Random) -> list[tuple]:
+    plans = ["".join(_plan_markup(rng, 3) for _ in range(rng.choice([0, 1, 1, 2]))) for _ in range(60)]
+    texts = [f"<ShowPlanXML xmlns='u'>{plan}</ShowPlanXML>" for plan in plans] + ["", "<ShowPlanXML>", "<Other/>"]
+    saved = [START + timedelta(hours=rng.randrange(9)) for _ in texts]
+    return [(f"plan {n}", rng.choice([1, 1, 2, None]), saved[n], text) for n, text in enumerate(texts)]
+
+
 def write_awkward_export(folder: Path, seed: int) -> str:
     rng, objects = random.Random(seed), _objects()
     names = [name for _, _, name, _ in objects]
@@ -145,4 +182,6 @@ def write_awkward_export(folder: Path, seed: int) -> str:
         index_snapshots=_index_snapshots(rng),
         counter_snapshots=_counter_snapshots(rng),
         trace_events=_trace_events(rng, names),
+        request_files=_request_files(rng, names),
+        plan_files=_plan_files(rng),
     )

@@ -56,3 +56,8 @@ def large_export(data_dir: Path) -> str:
 @pytest.fixture(scope="session")
 def awkward_export(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_export(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="module", params=["awkward_export", "sample_export"])
+def each_export(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

@@ -87,6 +87,7 @@ STREAMS_AND_STEPS = [
     (streams.stream_costliest_procedures, funnel_sql.SELECT_COSTLIEST_PROCEDURES),
     (streams.stream_table_usage, usage_sql.USAGE_HISTORY),
     (streams.stream_usage_with_late_polls, usage_sql.PUNCTUAL_USAGE_HISTORY),
+    (streams.stream_delivery_lag, usage_sql.DELIVERY_LAG),
     (streams.stream_dependent_writes, usage_sql.TRACK_DEPENDENT_WRITES),
     (streams.stream_page_life, health_sql.TRACK_PAGE_LIFE),
     (streams.stream_page_life_alerts, health_sql.PAGE_LIFE_FALLS),

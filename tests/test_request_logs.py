@@ -14,8 +14,8 @@ from tests.xml_models import requests_in
 
 
 @pytest.fixture(scope="module")
-def requests(sample_export):
-    return requests_in(sample_export)
+def requests(each_export):
+    return requests_in(each_export)
 
 
 def matches(requests, export, names_sql=f"SELECT procedure_name {funnel_sql.STAGE_3}"):
@@ -64,41 +64,41 @@ def test_names_match_with_case_and_requests_repeat_without(spark):
     assert_rows(request_repetition(extract_requests(files), names), [("Get", 3, 2), ("GetAll", 1, 1), ("Put", 0, 0)])
 
 
-def test_extracted_requests_of_the_sample(spark, sample_export, requests):
-    assert_rows(documents.extract_requests(spark, sample_export), requests)
+def test_extracted_requests_of_an_export(spark, each_export, requests):
+    assert_rows(documents.extract_requests(spark, each_export), requests)
 
 
-def test_repetition_of_the_sample(spark, sample_export, requests):
-    by_name = matches(requests, sample_export)
+def test_repetition_of_an_export(spark, each_export, requests):
+    by_name = matches(requests, each_export)
     counts = [(name, len(found), len({text for _, text in found})) for name, found in by_name.items()]
-    assert_rows(documents.catalog_request_repetition(spark, sample_export), counts)
-    report = funnel.finalist_cache_report(spark, sample_export).toArrow()
+    assert_rows(documents.catalog_request_repetition(spark, each_export), counts)
+    report = funnel.finalist_cache_report(spark, each_export).toArrow()
     assert set(rows_of(report, "procedure_name", "total_requests", "unique_requests")) == set(counts)
-    costs = run_sql(sample_export, usage_sql.FINALIST_COSTS_AND_WRITES)
+    costs = run_sql(each_export, usage_sql.FINALIST_COSTS_AND_WRITES)
     assert rows_of(report, *costs.column_names) == rows_of(costs)
 
 
-def test_top_requests_of_the_sample(spark, sample_export, requests):
+def test_top_requests_of_an_export(spark, each_export, requests):
     expected = []
-    for name, found in matches(requests, sample_export).items():
+    for name, found in matches(requests, each_export).items():
         counts, files = Counter(text for _, text in found), Counter(text for _, text in set(found))
         top = sorted((text for text in counts if counts[text] > 1), key=lambda text: (-counts[text], text))[:10]
         expected += [(name, rank, text, counts[text], files[text]) for rank, text in enumerate(top, 1)]
-    assert_rows(documents.top_repeated_requests(spark, sample_export), expected)
+    assert_rows(documents.top_repeated_requests(spark, each_export), expected)
 
 
-def test_estimated_repetition_of_the_sample(spark, sample_export, requests):
-    exact = matches(requests, sample_export, "SELECT object_name FROM catalog_objects WHERE object_type = 'P'")
-    estimates = rows_of(documents.approx_request_repetition(spark, sample_export))
+def test_estimated_repetition_of_an_export(spark, each_export, requests):
+    exact = matches(requests, each_export, "SELECT object_name FROM catalog_objects WHERE object_type = 'P'")
+    estimates = rows_of(documents.approx_request_repetition(spark, each_export))
     assert [row[:2] for row in estimates] == sorted((name, len(found)) for name, found in exact.items())
     for name, _, estimate in estimates:
         assert estimate == pytest.approx(len({text for _, text in exact[name]}), rel=0.03)
 
 
-def test_exported_logs_read_back_as_the_traced_calls(spark, sample_export):
-    calls = f"FROM ({traces_sql.CAPTURE_FINALIST_TRACE}) WHERE event_class = 11 AND text_data IS NOT NULL"
-    expected = rows_of(run_sql(sample_export, calls), "event_id", "session_id", "text_data")
-    assert_rows(documents.export_trace_requests(spark, sample_export).drop("file_name"), expected)
+def test_exported_logs_read_back_as_the_traced_calls(spark, each_export):
+    calls = f"FROM ({traces_sql.CAPTURE_FINALIST_TRACE}) WHERE event_class = 11 AND text_data <> ''"
+    expected = rows_of(run_sql(each_export, calls), "event_id", "session_id", "text_data")
+    assert_rows(documents.export_trace_requests(spark, each_export).drop("file_name"), expected)
 
 
 def test_an_export_keeps_odd_texts_and_whole_sessions_and_replaces_the_one_before(spark, tmp_path):

@@ -9,8 +9,8 @@ from tests.xml_models import plans_in
 
 
 @pytest.fixture(scope="module")
-def plans(sample_export):
-    return plans_in(sample_export)
+def plans(each_export):
+    return plans_in(each_export)
 
 
 def plan_files(spark, *bodies):
@@ -64,27 +64,27 @@ def test_shapes_differ_by_depth_and_by_missing_kind(spark):
     assert rows_of(shape_changes(files), "file_name", "previous_file", "seen_before") == expected
 
 
-def test_leaves_of_the_sample(spark, sample_export, plans):
+def test_leaves_of_an_export(spark, each_export, plans):
     expected = [
         (plan["file_name"], leaf["no"], leaf["node_id"], leaf["op"], leaf["rows"], leaf["cost"], rank)
         for plan in plans
         for rank, leaf in enumerate(sorted(leaves_of(plan), key=lambda leaf: leaf["cost"] or 0), 1)
     ]
-    assert_rows(documents.plan_leaf_operators(spark, sample_export), expected)
+    assert_rows(documents.plan_leaf_operators(spark, each_export), expected)
 
 
-def test_own_costs_of_the_sample(spark, sample_export, plans):
+def test_own_costs_of_an_export(spark, each_export, plans):
     expected = [
         (plan["file_name"], op["no"], op["parent"], op["depth"], op["op"], op["cost"], own_cost)
         for plan in plans
         for op in plan["operators"]
         for own_cost in [None if op["cost"] is None else op["cost"] - cost_of(op["children"])]
     ]
-    assert_rows(documents.plan_operator_own_costs(spark, sample_export), expected)
+    assert_rows(documents.plan_operator_own_costs(spark, each_export), expected)
 
 
-def test_table_costs_of_the_sample(spark, sample_export, plans):
-    sizes = {(schema, table): rows for schema, table, rows in rows_of(run_sql(sample_export, usage_sql.TABLE_SIZES))}
+def test_table_costs_of_an_export(spark, each_export, plans):
+    sizes = {(schema, table): rows for schema, table, rows in rows_of(run_sql(each_export, usage_sql.TABLE_SIZES))}
     groups = defaultdict(list)
     for plan in plans:
         for leaf in leaves_of(plan):
@@ -95,10 +95,10 @@ def test_table_costs_of_the_sample(spark, sample_export, plans):
         (*key, len(leaves), len({leaf["file"] for leaf in leaves}), cost_of(leaves), sizes.get(key[:2]))
         for key, leaves in groups.items()
     ]
-    assert_rows(documents.plan_cost_by_table(spark, sample_export), expected)
+    assert_rows(documents.plan_cost_by_table(spark, each_export), expected)
 
 
-def test_shape_changes_of_the_sample(spark, sample_export, plans):
+def test_shape_changes_of_an_export(spark, each_export, plans):
     earlier, expected = defaultdict(list), []
     for plan in sorted(plans, key=lambda plan: (plan["saved_ts"], plan["file_name"])):
         shape = [(op["depth"], op["op"]) for op in plan["operators"]]
@@ -108,4 +108,4 @@ def test_shape_changes_of_the_sample(spark, sample_export, plans):
             _, old_file, old_cost = before[-1]
             expected.append((plan["file_name"], plan["object_id"], plan["saved_ts"], old_file, cost, old_cost, seen))
         before.append((shape, plan["file_name"], cost))
-    assert_rows(documents.plan_shape_changes(spark, sample_export), expected)
+    assert_rows(documents.plan_shape_changes(spark, each_export), expected)

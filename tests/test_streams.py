@@ -8,7 +8,7 @@ import pytest
 from loadlens.queries import documents, streams
 from loadlens.sources.landed import follow_table
 from loadlens.storage.tracking import TrackingStore
-from loadlens.streaming import memory, procedures, traces, usage
+from loadlens.streaming import lag, memory, procedures, traces, usage
 from loadlens.streaming.runner import await_streams
 from tests.support import (
     OFFICE_HOURS,
@@ -52,6 +52,14 @@ class Landing:
             drain()
 
 
+@pytest.fixture
+def one_batch_per_delivery(spark):
+    """Leave out the empty batch that follows a moved watermark, so that the batch with the data is the one repeated."""
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+
+
 @pytest.fixture
 def objects(spark):
     return frame(spark, "catalog_objects", [(1, "dbo", "p", "P"), (2, "dbo", "q", "P")])
@@ -98,6 +106,12 @@ def test_a_poll_overtaken_by_one_of_another_database_is_set_aside(store, indexes
     assert rows_of(store["late_index_snapshots"].read(), "poll_ts", "user_seeks") == [(at(2), 50)]
 
 
+def test_an_hour_of_landing_is_counted_on_across_restarts(store, one_batch_per_delivery):
+    deliveries = [[index_poll(1, at(9), 1, landed_ts=at(9, 1))], [index_poll(1, at(8), 1, landed_ts=at(9, 30))]]
+    Landing(store, "index_snapshots").run(lag.stream_delivery_lag, deliveries, database="app")
+    assert_rows(store["delivery_lag"].read(), [(at(9), 2, 1, 5_400_000_000, at(8))])
+
+
 def test_tied_baselines_survive_a_restart(store, indexes):
     steps = [(11, at(second=5), 10), (22, at(second=5), 25), (33, None, 40)]
     polls = [index_poll(1, at(second=poll), total, last_user_update=action) for poll, action, total in steps]
