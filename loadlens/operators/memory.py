@@ -82,7 +82,7 @@ def pressure_suspects(
     """
     window_end = seconds_later("fall_ts", trailing_s)
     minutes = F.sequence(period_number("previous_ts", MINUTE), period_number(window_end, MINUTE))
-    windows = (
+    windows = materialize(
         sharp_falls(readings.where(F.col("server_name") == server))
         .select("previous_ts", F.col("poll_ts").alias("fall_ts"))
         .withColumn("minute", F.explode(minutes))

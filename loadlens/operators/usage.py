@@ -158,7 +158,7 @@ def readings_at_midnights(history: DataFrame, snapshots: DataFrame) -> DataFrame
     The history is reduced to one reading per day, and each is repeated until the next takes over. The work so follows
     the size of the answer and not the history times the days.
     """
-    polled_days = snapshots.select(F.col("poll_ts").cast("date").alias("day")).distinct()
+    polled_days = materialize(snapshots.select(F.col("poll_ts").cast("date").alias("day")).distinct())
     next_reading = F.lead("day").over(Window.partitionBy(*USAGE_KEY).orderBy("day"))
     cutoff = F.date_add("day", 1).cast("timestamp_ntz").alias("cutoff_ts")
     return (

@@ -109,10 +109,11 @@ class Table:
             return
         with scratch_scope():
             offered = materialize(rows)
-            touched = self.partitions_of(offered)
-            stored = self.read(touched)
+            base = self._versions.current()
+            touched, others = self._split(base, self.partitions_of(offered))
+            stored = self._read(touched)
             merged = merge(stored, offered) if merge else self._without_keys(stored, offered).unionByName(offered)
-            self.replace(merged, touched)
+            self._commit(base, merged, kept=others)
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         return rows.join(others, list(self.layout.key), "left_anti")
