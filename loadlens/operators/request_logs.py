@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,35 +22,44 @@ _LOG_REQUEST = '<REQUEST event_id="%d" session_id="%d"><CMD>%s</CMD></REQUEST>\n
 _LOG_END = "</CAPTURE>\n"
 
 
+@dataclass(slots=True)
+class _OpenElement:
+    attributes: dict[str, str]
+    first_text_node: int
+    own_request: dict | None = None
+    child_requests: list[dict] = field(default_factory=list)
+
+
 def _read_requests(text: str, attributes: Sequence[str]) -> list[dict]:
     """The requests of one document in order. Text nodes of only white space are indentation and do not count."""
     requests, text_nodes, characters = [], [], []
-    # Per open element: the request it is, if any; where its text starts; its attributes; the requests directly in it.
-    open_elements = [(None, 0, {}, [])]
+    # The document itself is the parent of its root.
+    open_elements = [_OpenElement({}, 0)]
 
     def end_text_node(*_markup: str) -> None:
         node = "".join(characters)
         characters.clear()
         if node.strip(XML_SPACE):
             text_nodes.append(node)
-            if (request := open_elements[-1][0]) is not None:
+            if (request := open_elements[-1].own_request) is not None:
                 request.setdefault("command_text", node)
 
-    def start(element: str, own_attributes: dict) -> None:
+    def start(name: str, own_attributes: dict[str, str]) -> None:
         end_text_node()
-        request = {} if element == COMMAND_ELEMENT else None
-        if request is not None:
-            requests.append(request)
-            open_elements[-1][-1].append(request)
-        open_elements.append((request, len(text_nodes), own_attributes, []))
-
-    def end(_element: str | None = None) -> None:
+        element = _OpenElement(own_attributes, len(text_nodes))
+        if name == COMMAND_ELEMENT:
+            element.own_request = {}
+            requests.append(element.own_request)
+            open_elements[-1].child_requests.append(element.own_request)
+        open_elements.append(element)
+
+    def end(_name: str | None = None) -> None:
         end_text_node()
-        _, first_node, own_attributes, held_requests = open_elements.pop()
-        if held_requests:
-            shared = {name: own_attributes.get(name) for name in attributes}
-            shared["request_text"] = "".join(text_nodes[first_node:])
-            for request in held_requests:
+        element = open_elements.pop()
+        if element.child_requests:
+            shared = {name: element.attributes.get(name) for name in attributes}
+            shared["request_text"] = "".join(text_nodes[element.first_text_node :])
+            for request in element.child_requests:
                 request.update(shared)
 
     parser = new_parser()

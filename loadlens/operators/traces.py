@@ -10,26 +10,19 @@ from loadlens.distributed.timeline import Timeline, nearest
 from loadlens.functions.clock import HOUR, MINUTE, micros_between, period_from_number, period_number
 from loadlens.settings import PeakHours
 
-# Event classes of the trace.
-CALL_STARTED, CALL_COMPLETED = 11, 10
+# The event classes that the analyses tell apart.
+CALL_COMPLETED = 10
+CALL_STARTED = 11
 BATCH_COMPLETED = 12
-BEGIN_STARTED, BEGIN_COMPLETED = 181, 182
-PROMOTE_STARTED, PROMOTE_COMPLETED = 183, 184
-COMMIT_STARTED, COMMIT_COMPLETED = 185, 186
-ROLLBACK_STARTED, ROLLBACK_COMPLETED = 187, 188
-SAVEPOINT_STARTED, SAVEPOINT_COMPLETED = 191, 192
-ASSEMBLY_LOADED = 196
-
-# What a replay needs: calls, and everything that shapes their transactions.
-REPLAY_CLASSES = (
-    *(CALL_STARTED, CALL_COMPLETED),
-    *(BEGIN_STARTED, BEGIN_COMPLETED),
-    *(PROMOTE_STARTED, PROMOTE_COMPLETED),
-    *(COMMIT_STARTED, COMMIT_COMPLETED),
-    *(ROLLBACK_STARTED, ROLLBACK_COMPLETED),
-    *(SAVEPOINT_STARTED, SAVEPOINT_COMPLETED),
-    ASSEMBLY_LOADED,
-)
+BEGIN_STARTED = 181
+BEGIN_COMPLETED = 182
+COMMIT_COMPLETED = 186
+ROLLBACK_COMPLETED = 188
+SAVEPOINT_COMPLETED = 192
+
+# The classes that a replay needs: calls; the begin, promotion, commit, rollback and savepoints of transactions, each
+# as a start and a completion; and assembly loads.
+REPLAY_CLASSES = (10, 11, 181, 182, 183, 184, 185, 186, 187, 188, 191, 192, 196)
 
 # Marks the calls that control tracing. Replaying them would start another trace.
 TRACER_CALL = "sp_trace"
