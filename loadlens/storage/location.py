@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -55,21 +56,15 @@ class Location:
 
     def read_text(self) -> str:
         files, path = self._resolve()
-        stream = files.open(path)
-        try:
+        with closing(files.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> OwnLocation:
         """Make a new file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
         files, path = draft._resolve()
-        stream = files.create(path, False)
-        try:
+        with closing(files.create(path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.move_to(self)
         return OwnLocation(self.spark, self.path)
 

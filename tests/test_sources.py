@@ -107,6 +107,12 @@ def test_unknown_kinds_and_missing_columns_fail_clearly(spark, tmp_path):
         scan_catalog(spark, path, "dependencies")
 
 
+def test_a_column_may_lie_in_the_folder_names(spark, tmp_path):
+    path = str(tmp_path / "_landed" / "polls")
+    frame(spark, "index_snapshots", [index_poll(1, at(), 1)]).write.parquet(path, partitionBy="database_name")
+    assert rows_of(scan_telemetry(spark, path, "index"), "object_id", "database_name") == [(1, "app")]
+
+
 def test_telemetry_can_be_narrowed_to_a_database(spark, tmp_path):
     polls = [index_poll(1, at(), 1), index_poll(2, at(), 1, database_name="App")]
     path = write_table(tmp_path / "t.parquet", "index_snapshots", polls)
