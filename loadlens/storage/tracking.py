@@ -91,6 +91,7 @@ LAYOUTS = {
         ),
         *TELEMETRY_KEYS["counter"],
     ),
+    "last_page_life": Layout(schema_of(server_name=STRING, poll_ts=TIME, cntr_value=LONG), key=("server_name",)),
     "page_life_alerts": _poll_history(
         schema_of(server_name=STRING, poll_ts=TIME, cntr_value=LONG, previous_ts=TIME, previous_value=LONG),
         "server_name",

@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from loadlens.functions.clock import from_micros, to_micros
 from loadlens.jobs.funnel import store_epochs
 from loadlens.operators.epochs import collect_all_procedure_stats
-from loadlens.operators.memory import page_life_counters, sample_page_life
-from loadlens.schemas import LONG, STRING, schema_of
+from loadlens.operators.memory import page_life_counters, page_life_readings, sample_page_life, sharp_falls
 from loadlens.sources.landed import in_database
+from loadlens.storage.scratch import materialize
 from loadlens.storage.tracking import TrackingStore
 from loadlens.streaming.runner import start_stream
 
 # The usual time between two samples of the gauge.
 POLL_INTERVAL_S = 0.5
 
-_LAST_READING = schema_of(previous_ts=LONG, previous_value=LONG)
-_ALERT = schema_of(schema_of(server_name=STRING, poll_ts=LONG, cntr_value=LONG), _LAST_READING)
-
 
 def stream_page_life(
     store: TrackingStore,
@@ -51,35 +43,28 @@ def stream_page_life(
     )
 
 
-def _raise_alerts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare each of a server's new readings with the one before. Each chunk is first reduced to its readings."""
-    readings = pd.concat(chunk.groupby("poll_ts")["cntr_value"].min() for chunk in chunks).groupby(level=0).min()
-    last_ts, last_value = state.get if state.exists else (-1, None)
-    alerts = []
-    for poll_ts, value in zip(readings.index.tolist(), readings.tolist()):
-        if poll_ts > last_ts:
-            if last_value is not None and 2 * value < last_value:
-                alerts.append((*key, poll_ts, value, last_ts, last_value))
-            last_ts, last_value = poll_ts, value
-    state.update((last_ts, last_value))
-    if alerts:
-        yield pd.DataFrame(alerts, columns=_ALERT.names)
-
-
 def stream_page_life_alerts(
     store: TrackingStore, counters: DataFrame, *, interval_s: float = POLL_INTERVAL_S, drain: bool = False
 ) -> StreamingQuery:
     """Append to ``page_life_alerts`` when a reading is below half of the last. Polls must come whole and in order.
 
-    The state is one reading per server.
+    The state is one reading per server in ``last_page_life``. It moves on only after the alerts are stored, so a stop
+    between the two loses none.
     """
-    alerts = (
-        page_life_counters(counters)
-        .where(F.isnotnull("cntr_value"))
-        .select("server_name", to_micros("poll_ts").alias("poll_ts"), "cntr_value")
-        .groupBy("server_name")
-        .applyInPandasWithState(_raise_alerts, _ALERT, _LAST_READING, "append", GroupStateTimeout.NoTimeout)
-        .withColumns({time: from_micros(time) for time in ("poll_ts", "previous_ts")})
-    )
-    save = store["page_life_alerts"].append_new
-    return start_stream(alerts, store, "page_life_alerts", save, interval_s=interval_s, drain=drain)
+    last_readings = store["last_page_life"]
+
+    def save(batch: DataFrame) -> None:
+        known = last_readings.read()
+        readings = materialize(
+            page_life_readings(batch)
+            .join(known.select("server_name", F.col("poll_ts").alias("known_ts")), "server_name", "left")
+            .where(F.isnull("known_ts") | (F.col("poll_ts") > F.col("known_ts")))
+            .drop("known_ts")
+            .unionByName(known)
+        )
+        store["page_life_alerts"].append_new(sharp_falls(readings))
+        newest = [F.max_by(column, "poll_ts").alias(column) for column in ("poll_ts", "cntr_value")]
+        last_readings.replace(readings.groupBy("server_name").agg(*newest))
+
+    samples = page_life_counters(counters)
+    return start_stream(samples, store, "page_life_alerts", save, interval_s=interval_s, drain=drain)
