@@ -12,7 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.distributed.parallelism import map_concurrently
 from loadlens.graph.edges import inner_links, links, reversed_links
+from loadlens.graph.layers import follow_to_the_end
 from loadlens.storage.scratch import IterationState, materialize
 
 # Trimming goes on while one step leaves less than this share of the edges.
@@ -46,6 +48,18 @@ def _trimmed(graph: DataFrame) -> DataFrame:
     return graph.join(entered, "source", "left_semi").join(left, "target", "left_semi").select("source", "target")
 
 
+def _without_tails(graph: DataFrame) -> DataFrame:
+    """What endless trimming would leave. It takes more steps than one trim, but few for a tail of any length."""
+
+    def before_a_cycle(arcs: DataFrame) -> DataFrame:
+        routes = follow_to_the_end(arcs.withColumn("length", F.lit(1)))
+        return routes.select("source").distinct()
+
+    leading, following = map_concurrently(graph.sparkSession, before_a_cycle, [graph, reversed_links(graph)])
+    kept = graph.join(following, "source", "left_semi").join(leading.toDF("target"), "target", "left_semi")
+    return materialize(kept.select("source", "target"))
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every object on a circle of uses, with the smallest id and the size of its group of mutual users.
 
@@ -62,6 +76,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
             break
         if size < size_before * _WORTHWHILE_TRIM:
             continue
+        # A search cuts short tails to pieces. Those that are left after one are long.
+        if len(found) > 1 and size < size_before:
+            graph = _without_tails(graph)
         both = F.struct(F.min_by("label", "graph").alias("down"), F.max_by("label", "graph").alias("up"))
         labels = _smallest_reachable(graph, reversed_links(graph)).groupBy("node").agg(both.alias("labels"))
         agreeing = materialize(

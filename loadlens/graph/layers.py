@@ -12,37 +12,43 @@ from loadlens.settings import TABLE
 from loadlens.storage.scratch import IterationState
 
 
-def dependency_layers(edges: DataFrame, objects: DataFrame) -> DataFrame:
-    """Every node's ``layer``, the edges on the longest path from it; null if it ``reaches_cycle``.
+def _longest(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("source", "target").agg(F.max("length").alias("length"))
 
-    The state is the longest known route from each node to each ``target``. A route without a target is finished; the
-    others are open. Each step replaces a route into a node with at most one open route by that node's own routes, which
-    settles the nodes above finished ones and halves every chain. Once a step settles nothing, whatever is still open
-    leads into a cycle. An object's use of itself is ignored.
-    """
-    nodes = graph_nodes(objects)
-    finished, is_open = F.lit(None).cast("long"), F.isnotnull("target")
-    first_routes = (
-        inner_links(edges)
-        .withColumn("length", F.lit(1))
-        .union(links(edges.where(F.col("referenced_type") == TABLE)).select("source", finished, F.lit(1)))
-        .union(nodes.select("object_id", finished, F.lit(0)))
-    )
 
-    def longest(routes: DataFrame) -> DataFrame:
-        return routes.groupBy("source", "target").agg(F.max("length").alias("length"))
+def follow_to_the_end(routes: DataFrame) -> DataFrame:
+    """Extend routes (``source``, ``target``, ``length``) until only those that lead into a cycle still have a target.
 
+    A route without a target is finished; the others are open. Each step replaces a route into a node with at most one
+    open route by that node's own routes, which settles the nodes above finished ones and halves every chain. Once a
+    step settles nothing, no later one will.
+    """
+    is_open = F.isnotnull("target")
     state, open_nodes = IterationState(), F.count_distinct(F.when(is_open, F.col("source")))
-    unsettled_before, unsettled = None, state.update(longest(first_routes), open_nodes)
+    unsettled_before, unsettled = None, state.update(_longest(routes), open_nodes)
     while unsettled not in (0, unsettled_before):
         routes = state.rows
         forks = routes.where(is_open).groupBy("source").count().where(F.col("count") > 1)
         onward = routes.join(forks, "source", "left_anti").union(forks.select("source", "source", F.lit(0)))
         extended = routes.where(~is_open).union(chain(routes, onward, "length", operator.add))
-        unsettled_before, unsettled = unsettled, state.update(longest(extended), open_nodes)
+        unsettled_before, unsettled = unsettled, state.update(_longest(extended), open_nodes)
+    return state.rows
+
 
-    reaches_cycle = F.bool_or(is_open)
-    layers = state.rows.groupBy(F.col("source").alias("object_id")).agg(
+def dependency_layers(edges: DataFrame, objects: DataFrame) -> DataFrame:
+    """Every node's ``layer``, the edges on the longest path from it; null if it ``reaches_cycle``.
+
+    An object's use of itself is ignored.
+    """
+    nodes, finished = graph_nodes(objects), F.lit(None).cast("long")
+    routes = follow_to_the_end(
+        inner_links(edges)
+        .withColumn("length", F.lit(1))
+        .union(links(edges.where(F.col("referenced_type") == TABLE)).select("source", finished, F.lit(1)))
+        .union(nodes.select("object_id", finished, F.lit(0)))
+    )
+    reaches_cycle = F.count("target") > 0
+    layers = routes.groupBy(F.col("source").alias("object_id")).agg(
         F.when(~reaches_cycle, F.max("length")).alias("layer"), reaches_cycle.alias("reaches_cycle")
     )
     return nodes.join(layers, "object_id")
