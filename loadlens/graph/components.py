@@ -1,54 +1,23 @@
-"""The groups of objects that share no dependency with any other.
-
-Each step merges every node into the smallest one within two edges of it and goes on with the merged graph, which is a
-fraction of the size; a table that everything uses takes all its users with it at once. See Łącki, Mirrokni and
-Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
-"""
+"""The groups of objects that share no dependency with any other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.graph.edges import graph_nodes, links, reversed_links
+from loadlens.distributed.components import label_components
+from loadlens.graph.edges import graph_nodes, links
 from loadlens.settings import TABLE
-from loadlens.storage.scratch import materialize
-
-
-def _smallest_nearby(graph: DataFrame) -> DataFrame:
-    """Each ``node`` with the smallest hash within two edges as its ``label``.
-
-    Hashing gives every step a fresh random order, and XXH64 maps 64-bit integers one to one, so labels never collide.
-    """
-    arcs = graph.union(reversed_links(graph)).toDF("node", "neighbour")
-    near = arcs.groupBy("node").agg(F.min(F.least(F.xxhash64("node"), F.xxhash64("neighbour"))))
-    return arcs.join(near.toDF("neighbour", "label"), "neighbour").groupBy("node").agg(F.min("label").alias("label"))
-
-
-def _merged(graph: DataFrame, labels: DataFrame) -> DataFrame:
-    return (
-        graph.join(labels.toDF("source", "a"), "source")
-        .join(labels.toDF("target", "b"), "target")
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
-        .distinct()
-    )
+from loadlens.storage.scratch import keeps_only_result, materialize
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame, objects: DataFrame) -> DataFrame:
     """Every node with its component's smallest id, number of objects and number of tables."""
-    graph = materialize(links(edges))
-    members = graph_nodes(objects).withColumn("node", F.col("object_id"))
-    while not graph.isEmpty():
-        labels = materialize(_smallest_nearby(graph))
-        graph = materialize(_merged(graph, labels))
-        merged_into = F.coalesce("label", F.xxhash64("node"))
-        members = members.join(labels, "node", "left").withColumn("node", merged_into).drop("label")
-
-    members = materialize(members)
-    components = members.groupBy("node").agg(
+    members = materialize(label_components(graph_nodes(objects), "object_id", links(edges)))
+    components = members.groupBy("component").agg(
         F.min("object_id").alias("component_id"),
         F.count("*").alias("component_size"),
         F.count_if(F.col("object_type") == TABLE).alias("table_count"),
     )
-    return members.join(materialize(components), "node").drop("node", "object_type")
+    return members.join(materialize(components), "component").drop("component", "object_type")

@@ -7,15 +7,19 @@ when it is small, whereas the size estimate of a checkpoint is squared by every
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadlens.storage.location import Location, OwnLocation
 
+# Small row groups keep a writer's buffer small and let the next step split a file of wide rows over tasks.
+_PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "8"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list[OwnLocation] | None] = ContextVar("scratch_scope", default=None)
 
@@ -41,17 +45,16 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnLocation:
     return Location(spark, _application_folders[application]).new_folder(f"{label}-")
 
 
-def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _write_and_read(rows: DataFrame, folder: OwnLocation) -> DataFrame:
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, for use until the enclosing :func:`scratch_scope` or the application ends."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
-    return _write_and_read(rows, folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
@@ -67,6 +70,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def keeps_only_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Materialize a function's result and remove the intermediate tables that it wrote on the way."""
+
+    @wraps(compute)
+    def scoped(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            rows = compute(*args, **kwargs)
+            _scope.set(outer)
+            return materialize(rows)
+
+    return scoped
+
+
 class IterationState:
     """The current ``rows`` of an iteration. Each update replaces the files of the one before."""
 
