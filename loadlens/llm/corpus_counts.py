@@ -28,28 +28,31 @@ LONGEST_BROADCAST_KEY = 32
 type KeysOf = Callable[[pa.Array], Words]
 
 
+def _merged(parts: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns(["key", "count"])
+
+
+def partial_counts(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterator[pa.RecordBatch]:
+    """The ``key`` and ``count`` of one task's texts, added up as far as bounded memory allows."""
+    parts: list[pa.Table] = []
+    for batch in batches:
+        for part in slices(batch["text"]):
+            keys = keys_of(batch["text"][part])
+            parts.append(pa.table({"key": keys.distinct, "count": keys.counts()}))
+            if sum(map(len, parts)) > 2 * PENDING_KEYS:
+                parts = [_merged(parts)]
+                if len(parts[0]) > PENDING_KEYS:
+                    yield from parts.pop().to_batches(1 << 16)
+    if parts:
+        yield from _merged(parts).to_batches(1 << 16)
+
+
 def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
-    """Each ``key`` of all texts with its ``count``. A task adds up what it can in bounded memory before the shuffle."""
-
-    def merged(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("count", "sum")])
-        return sums.rename_columns(["key", "count"])
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[pa.Table] = []
-        for batch in batches:
-            for part in slices(batch["text"]):
-                keys = keys_of(batch["text"][part])
-                parts.append(pa.table({"key": keys.distinct, "count": keys.counts()}))
-                if sum(map(len, parts)) > 2 * PENDING_KEYS:
-                    parts = [merged(parts)]
-                    if len(parts[0]) > PENDING_KEYS:
-                        yield from parts.pop().to_batches(1 << 16)
-        if parts:
-            yield from merged(parts).to_batches(1 << 16)
-
-    partial = docs.select(or_empty("text").alias("text")).mapInArrow(tally, f"key {key_type}, count long")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+    """Each ``key`` of all texts with its ``count``."""
+    texts = docs.select(or_empty("text").alias("text"))
+    counts = texts.mapInArrow(lambda batches: partial_counts(batches, keys_of), f"key {key_type}, count long")
+    return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
 @dataclass(frozen=True)

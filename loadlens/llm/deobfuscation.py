@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.batches import binary_array, flat_bytes, list_array, offsets_of, slices
+from loadlens.llm.batches import binary_array, flat_bytes, list_array, offsets_of
 from loadlens.llm.columns import or_empty
+from loadlens.llm.corpus_counts import partial_counts
 from loadlens.llm.hashing import GOLDEN
-from loadlens.llm.words import WordMemo, split_words
+from loadlens.llm.words import Memo, WordMemo, split_words
 
 # The letters that a digit or sign commonly stands for.
 LOOK_ALIKES = {
@@ -55,10 +56,10 @@ SIGN_IN_WORD_COST = 4.0
 CONTEXT = 4
 TABLE_BITS = 21
 _SMOOTHING = 4.0
-_CACHED_GRAMS = 1 << 18
+_CACHED_GRAMS = 1 << 19
 
 _LETTER = r"\p{L}\p{M}"
-_LONE_CHARACTER = r"^[\p{Ps}\p{Pi}\"']*.[\p{P}]*$"
+_ENCLOSING_SIGNS = "()\"'.,;:!?"
 _IS_LETTER = regex.compile(rf"[{_LETTER}]")
 _PLAIN_WORD = regex.compile(rf"((?:([{_LETTER}])(?!\2))+)[.,;:?]?")
 # Letters without a repeat, a run of one letter or look-alike, or a run of anything else.
@@ -73,37 +74,35 @@ def _extend(code, symbol):
     return (code + symbol) * GOLDEN & 0xFFFFFFFFFFFFFFFF
 
 
-def _gram_counts(texts: pa.Array) -> np.ndarray:
-    """The hashed counts of the character n-grams within words, and of their contexts."""
-    words = split_words(texts)
-    letters = pc.replace_substring_regex(pc.utf8_lower(words.distinct), rf"[^{_LETTER}]+", " ")
-    spelled = pc.binary_join_element_wise(letters, " ", "")
-    symbols = np.frombuffer(flat_bytes(spelled)[0].tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)
-    weights = np.repeat(words.counts(), pc.utf8_length(spelled).to_numpy())
+def _add_grams(counts: np.ndarray, words: pa.Array, occurrences: np.ndarray) -> None:
+    """Count the character n-grams within these words, and their contexts. All but letters count as word breaks."""
+    spelled = pc.binary_join_element_wise(pc.utf8_lower(words), " ", "")
+    symbols = np.frombuffer(flat_bytes(spelled)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    folded = np.full(symbols.max(initial=0) + 1, ord(" "), np.uint64)
+    letters = [code for code in np.flatnonzero(np.bincount(symbols)) if _IS_LETTER.match(chr(code))]
+    folded[letters] = letters
+    symbols, weights = folded[symbols], np.repeat(occurrences, pc.utf8_length(spelled).to_numpy())
 
-    places = np.flatnonzero((symbols != ord(" ")) | (np.roll(symbols, 1) != ord(" ")))
-    grams, contexts = _extend(0, symbols[places]), np.full(len(places), GOLDEN, np.uint64)
-    cells, cell_weights = [], []
+    weights *= (symbols != ord(" ")) | (np.roll(symbols, 1) != ord(" "))
+    grams, contexts = _extend(0, symbols), np.full(len(symbols), GOLDEN, np.uint64)
     for length in range(CONTEXT + 1):
-        cells += grams, contexts
-        cell_weights += [weights[places]] * 2
-        inside = (symbols[places - length] != ord(" ")) | (length == 0)
-        places = places[inside]
-        grams, contexts = (_extend(codes[inside], symbols[places - length - 1]) for codes in (grams, contexts))
-    cells = (np.concatenate(cells) >> 64 - TABLE_BITS).view(np.int64)
-    return np.bincount(cells, np.concatenate(cell_weights), 1 << TABLE_BITS)
+        for codes in (grams, contexts):
+            np.add.at(counts, (codes >> 64 - TABLE_BITS).view(np.int64), weights)
+        if length:
+            weights *= symbols != ord(" ")
+        symbols = np.roll(symbols, 1)
+        grams, contexts = _extend(grams, symbols), _extend(contexts, symbols)
 
 
 def character_counts(docs: DataFrame) -> np.ndarray:
     """The character language model of all texts: n-gram counts, hashed into a table of fixed size."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << TABLE_BITS)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                counts += _gram_counts(batch["text"][part])
+        counts = np.zeros(1 << TABLE_BITS, np.int64)
+        for words in partial_counts(batches, split_words):
+            _add_grams(counts, words["key"], words["count"].to_numpy())
         cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts[cells].astype(np.int64)})
+        yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
     partial = docs.select(or_empty("text").alias("text")).mapInArrow(tally, "cell long, count long")
     cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
@@ -151,7 +150,7 @@ class Restorer:
 
     @cached_property
     def _cost(self) -> Callable[[str], float]:
-        return lru_cache(_CACHED_GRAMS)(self._gram_cost)
+        return Memo(self._gram_cost, _CACHED_GRAMS).__getitem__
 
     def spell(self, context: str, text: str) -> tuple[str, float]:
         """The context after ``text``, and the cost of writing it after ``context``."""
@@ -185,12 +184,12 @@ class Restorer:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda chunks: [self.decode(chunk).encode() for chunk in chunks])
+        return WordMemo(lambda chunk: self.decode(chunk).encode())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """A chunk is a word, or three or more lone characters in a row."""
         words = split_words(texts)
-        lone = pc.match_substring_regex(words.distinct, _LONE_CHARACTER).to_numpy(zero_copy_only=False)[words.index]
+        lone = (pc.utf8_length(pc.ascii_trim(words.distinct, _ENCLOSING_SIGNS)).to_numpy() <= 1)[words.index]
         continues = np.zeros(len(lone) + 1, bool)
         continues[1:-1] = lone[1:] & lone[:-1]
         continues[words.offsets] = False

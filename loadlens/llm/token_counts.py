@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 from array import array
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import accumulate, pairwise
 from operator import sub
 
@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.batches import flat_bytes, list_array, share, with_text_columns
 from loadlens.llm.tokenizer import BpeFile, joined_per_text
-from loadlens.llm.words import WordMemo
+from loadlens.llm.words import Memo, WordMemo
 
 # A prefix that ends here is split differently from the whole: at the end of several spaces, or inside 're, 've, 'll.
 _SPLIT_ANEW = regex.compile(r"\p{White_Space}{2}(?=\P{White_Space})|'[rvlRVL](?=[elEL])")
 _GRAPHEME = regex.compile(r"\X")
+# A prime above any vocabulary size, so that pairs of tokens spread well in a dictionary.
+_PAIR_BASE = 1_000_003
 
 
 class PrefixCounter:
@@ -37,7 +39,7 @@ class PrefixCounter:
     def __init__(self, file: BpeFile) -> None:
         spec = json.loads(file.content)
         model = spec["model"]
-        self._normalizer, self._splitter = file.library.normalizer, file.library.pre_tokenizer
+        self._file = file
         self._word_end = model.get("end_of_word_suffix") or ""
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
@@ -55,17 +57,12 @@ class PrefixCounter:
                     self._symbols.append((spelling, ending))
             self._spellings.add_word(spelling, (len(spelling), numbers.get(""), numbers.get(self._word_end)))
         self._spellings.make_automaton()
-        self._may_follow = lru_cache(1 << 18)(self._stay_apart)
-        self._bytes_of = lru_cache(1 << 16)(lambda unit: "".join(self._pieces(unit)))
-
-    def _pieces(self, text: str) -> list[str]:
-        """The words that the library encodes one by one, written with one character for each byte."""
-        normalized = self._normalizer.normalize_str(text) if self._normalizer is not None else text
-        return [piece for piece, _ in self._splitter.pre_tokenize_str(normalized)]
+        self._may_follow = Memo(self._stay_apart, 1 << 19)
+        self._previous: tuple[str, list[int], list[int], list[int]] = "", [], [], []
 
     def _stay_apart(self, pair: int) -> bool:
-        """Whether merging the bytes of two tokens, given as the halves of one number, yields these two tokens."""
-        tokens = [self._symbols[number] for number in divmod(pair, 1 << 32) if number]
+        """Whether merging the bytes of two tokens, given as the digits of one number, yields these two tokens."""
+        tokens = [self._symbols[number] for number in divmod(pair, _PAIR_BASE) if number]
         parts = [part for spelling, ending in tokens for part in (*spelling[:-1], spelling[-1] + ending)]
         while len(parts) > 1:
             ranks = [self._ranks.get(neighbours, math.inf) for neighbours in pairwise(parts)]
@@ -77,41 +74,51 @@ class PrefixCounter:
 
     def _piece_counts(self, piece: str) -> list[int]:
         """The tokens of ``piece[:1]``, ``piece[:2]`` and so on, each encoded as a whole word."""
+        previous, last, unfinished, finished = self._previous
+        shared, may_follow = 0, self._may_follow
+        for own, other in zip(piece, previous):
+            if own != other:
+                break
+            shared += 1
         # The spare entry at the end of each list, reached as index -1, describes the empty prefix.
-        size, may_follow = len(piece) + 1, self._may_follow
-        last, unfinished, finished = [0] * size, [0] * size, [0] * size
+        rest = [0] * (len(piece) + 1 - shared)
+        last, unfinished, finished = last[:shared] + rest, unfinished[:shared] + rest, finished[:shared] + rest
         for end, (length, inner, final) in self._spellings.iter(piece):
-            if inner and not last[end] and may_follow(last[end - length] | inner):
-                last[end], unfinished[end] = inner << 32, unfinished[end - length] + 1
-            if final and not finished[end] and may_follow(last[end - length] | final):
+            if end < shared:
+                continue
+            if inner and not last[end] and may_follow[last[end - length] + inner]:
+                last[end], unfinished[end] = inner * _PAIR_BASE, unfinished[end - length] + 1
+            if final and not finished[end] and may_follow[last[end - length] + final]:
                 finished[end] = unfinished[end - length] + 1
+        self._previous = piece, last, unfinished, finished
         return finished[:-1]
 
     def _ordinary_counts(self, text: str) -> list[int]:
-        pieces, by_byte = self._pieces(text), [0]
+        pieces, by_byte = self._file.pieces(text), [0]
         for piece in pieces:
             by_byte += map(by_byte[-1].__add__, self._piece_counts(piece))
 
         anew = [match.end() for match in _SPLIT_ANEW.finditer(text)]
-        spelled = list(map(self._bytes_of, text))
+        spelled = list(map(self._file.spelling, text))
         if "".join(spelled) == "".join(pieces):
             counts = [by_byte[end] for end in accumulate(map(len, spelled), initial=0)]
         else:
             # Normalizing has fused a letter with its accents. A prefix that parts them is spelled differently.
             units = _GRAPHEME.findall(text)
-            spelled = list(map(self._bytes_of, units))
+            spelled = list(map(self._file.spelling, units))
             ends = zip(accumulate(map(len, units)), accumulate(map(len, spelled)))
             known = dict(ends) if "".join(spelled) == "".join(pieces) else {}
             counts = [by_byte[known.get(end, 0)] for end in range(len(text) + 1)]
             anew += (end for end in range(1, len(text) + 1) if end not in known)
         for end in anew:
-            counts[end] = sum(self._piece_counts(piece)[-1] for piece in self._pieces(text[:end]))
+            counts[end] = sum(self._piece_counts(piece)[-1] for piece in self._file.pieces(text[:end]))
         return counts
 
     def counts(self, chunk: str) -> list[int]:
         """Entry ``n`` is the number of tokens of ``chunk[:n]``. A special token is plain text until it is complete."""
-        if not self._special.search(chunk):
-            return self._ordinary_counts(chunk)
+        if spelled := self._file.plain_word(chunk):
+            by_byte = [0, *self._piece_counts("".join(spelled))]
+            return [by_byte[end] for end in accumulate(map(len, spelled), initial=0)]
         counts = [0]
         for special in self._special.finditer(chunk):
             counts += map(counts[-1].__add__, self._ordinary_counts(chunk[len(counts) - 1 : special.end() - 1])[1:])
@@ -129,8 +136,9 @@ class _PrefixTables:
     def _steps(self) -> WordMemo:
         counter = PrefixCounter(self._file)
 
-        def steps(chunks: list[str]) -> list[bytes]:
-            return [array("h", map(sub, counts[1:], counts)).tobytes() for counts in map(counter.counts, chunks)]
+        def steps(chunk: str) -> bytes:
+            counts = counter.counts(chunk)
+            return array("h", list(map(sub, counts[1:], counts))).tobytes()
 
         return WordMemo(steps)
 

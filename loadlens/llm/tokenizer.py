@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
+from collections.abc import Callable
+from copy import copy
 from functools import cached_property
 from pathlib import Path
 
@@ -12,12 +16,14 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from loadlens.llm.batches import binary_array, flat_bytes
-from loadlens.llm.words import WordMemo, Words
+from loadlens.llm.words import Memo, WordMemo, Words
 
 _SIGNS = np.frombuffer(b".,;:!?'", np.uint8)
 # The last byte but one of the white space characters outside ASCII.
 _WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x9A, 0xC2], np.uint8)
-_PROBE = "It's 20251 o'clock, isn't it?\n\n  They're late.Very late:\tcafé  au lait.\n"
+# Latin and Cyrillic letters that are normalized one by one. A word of them is never split before it is encoded.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+")
+_PROBE = "It's 20251 o'clock, isn't it?\n\n  They're late.Very late:\tcafé\xa0  au lait for McAdams.\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -55,33 +61,45 @@ class BpeFile:
 
     def __init__(self, path: str) -> None:
         self.content = Path(path).read_text(encoding="utf-8")
-        spec, library = json.loads(self.content), self._load()
+        spec = json.loads(self.content)
         if spec["model"].get("type", "BPE") != "BPE" or "ByteLevel" not in json.dumps(spec["pre_tokenizer"]):
             raise ValueError(f"{path} is not a byte-level BPE tokenizer")
-        chunks = split_chunks(pa.array([_PROBE]))
-        parts = [_PROBE, *(chunk.decode() for chunk in chunks.distinct.take(chunks.index).to_pylist())]
-        whole, *apart = (library.encode(part, add_special_tokens=False).ids for part in parts)
-        if whole != [token for ids in apart for token in ids]:
+        size = len(spec["model"]["vocab"]) + len(spec["added_tokens"])
+        self.id_type = np.dtype(np.uint16 if size <= 1 << 16 else np.uint32)
+        trial = copy(self)
+        if trial.encode(pa.array([_PROBE]))[0].tolist() != trial.library.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"the tokens of {path} reach across words")
-        self.id_type = np.dtype("<u2" if library.get_vocab_size() <= 1 << 16 else "<u4")
 
-    def _load(self) -> Tokenizer:
+    @cached_property
+    def library(self) -> Tokenizer:
         library = Tokenizer.from_str(self.content)
         library.no_truncation()
         library.no_padding()
         return library
 
+    def pieces(self, text: str) -> list[str]:
+        """The parts of a text that the library encodes one by one, spelled with one character for each byte."""
+        if (normalizer := self.library.normalizer) is not None:
+            text = normalizer.normalize_str(text)
+        return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
     @cached_property
-    def library(self) -> Tokenizer:
-        # Spark already gives each core a task of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return self._load()
+    def spelling(self) -> Callable[[str], str]:
+        """How a character, with its accents, appears in :meth:`pieces`. Not at all, if the tokenizer drops it."""
+        return Memo(lambda character: "".join(self.pieces(character)), 1 << 16).__getitem__
+
+    def plain_word(self, chunk: str) -> list[str] | None:
+        """The spellings of a chunk's characters, if they are sure to make up its only piece."""
+        return list(map(self.spelling, chunk)) if _PLAIN_WORD.fullmatch(chunk) else None
 
     @cached_property
     def _memo(self) -> WordMemo:
-        def encode(chunks: list[str]) -> list[bytes]:
-            encodings = self.library.encode_batch_fast(chunks, add_special_tokens=False)
-            return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+        merge, code = self.library.model.tokenize, self.id_type.char
+
+        def encode(chunk: str) -> bytes:
+            if spelled := self.plain_word(chunk):
+                return array(code, [token.id for token in merge("".join(spelled))]).tobytes()
+            return array(code, self.library.encode(chunk, add_special_tokens=False).ids).tobytes()
 
         return WordMemo(encode)
 

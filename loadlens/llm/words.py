@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass
-from itertools import batched, islice
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +45,27 @@ def split_words(texts: pa.Array) -> Words:
     return Words.of(lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
 
 
+class Memo(dict):
+    """A dictionary that computes what it lacks, and starts afresh when it is full."""
+
+    def __init__(self, compute: Callable, capacity: int) -> None:
+        self._compute, self._capacity = compute, capacity
+
+    def __missing__(self, key: Hashable) -> Any:
+        if len(self) >= self._capacity:
+            self.clear()
+        self[key] = value = self._compute(key)
+        return value
+
+
 class WordMemo:
-    """A function from words to bytes that remembers a bounded number of its results.
+    """Applies a function from a word to bytes to an array of words, and remembers a bounded number of its results.
 
-    When full, it forgets the latest arrivals: frequent words are among the first to be met.
+    When full, it forgets the latest arrivals: frequent words are among the first to be met. New words are computed in
+    alphabetical order, so that the function can carry on from what it found for the word before.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]) -> None:
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
         self._compute = compute
         self._known: dict[bytes, bytes] = {}
 
@@ -59,11 +73,11 @@ class WordMemo:
         words, known = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(), self._known
         results = list(map(known.get, words))
         missing = [place for place, result in enumerate(results) if result is None]
-        for word in list(islice(reversed(known), max(0, len(known) + len(missing) - REMEMBERED_WORDS))):
-            del known[word]
-        for places in batched(missing, 1024):
-            for place, result in zip(places, self._compute([words[at].decode(errors="replace") for at in places])):
-                results[place] = result
-                if len(words[place]) <= LONGEST_REMEMBERED:
-                    known[words[place]] = result
+        for _ in range(min(len(known), len(known) + len(missing) - REMEMBERED_WORDS)):
+            known.popitem()
+        for place in sorted(missing, key=words.__getitem__):
+            word = words[place]
+            results[place] = self._compute(word.decode(errors="replace"))
+            if len(word) <= LONGEST_REMEMBERED:
+                known[word] = results[place]
         return pa.array(results, pa.large_binary())
