@@ -28,11 +28,13 @@ CONTEXT_TOKENS = 2048
 END_ID = 1
 SHARDS = 24
 URL_RULES = """
+SELECT * FROM (
     VALUES ('org', '/', 'allow'),
            ('example.org', '/es/', 'block'),
            ('example.org', '/en/1', 'block'),
            ('com', '/fr/', 'allow'),
-           ('com', '/de/', 'block') AS rules(host, path, verdict)
+           ('com', '/de/', 'block')
+) AS rules(host, path, verdict)
 """
 
 

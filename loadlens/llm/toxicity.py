@@ -1,7 +1,7 @@
 """Scoring texts for abuse, also when the abusive words are disguised.
 
-Texts are restored to plain words first. A *cue* is such a word, or its first few letters, and each cue in a text makes
-it toxic with a learned probability (a noisy-OR model). A few words thus decide, however long the text around them is.
+Texts are restored to plain words first. Some words are *cues*, and each cue in a text makes it toxic with a learned
+probability (a noisy-OR model). A few words thus decide, however long the text around them is.
 """
 
 from __future__ import annotations
@@ -24,19 +24,18 @@ from loadlens.storage.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 20_000
 MAX_CUES = 4096
-STEM_LENGTHS = (4, 5, 6)
 # A cue is tried if at least this share of its texts is toxic, and if chance would do that about once in exp(evidence).
 LEAST_PRECISION = 0.75
 LEAST_EVIDENCE = 7.0
 # Every cue is treated as if it had also been seen in so many clean texts, which fades those that others explain.
-CLEAN_PRIOR = 1.0
-ROUNDS = 12
+CLEAN_PRIOR = 2.0
+# Insults come in company. Fitted to the end, each would be too weak to decide a text in which it stands alone.
+ROUNDS = 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``cues`` maps a word, or a stem followed by ``*``, to the probability that it makes a text toxic. ``leak`` is
-    the probability that a text without cues is."""
+    """``cues`` maps a word to the probability that it makes a text toxic. ``leak`` is that of a text without cues."""
 
     restorer: Broadcast[Restorer]
     cues: dict[str, float]
@@ -44,17 +43,11 @@ class ToxicityModel:
 
 
 def _cues_in(restored: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All cues of the texts, or the ``known`` ones; the numbers of each text's distinct cues; its offset in those."""
+    """All words of the texts, or the ``known`` ones; the numbers of each text's distinct ones; its offset in those."""
     words = split_words(restored)
-    stems = (pc.utf8_slice_codeunits(words.distinct, 0, length) for length in STEM_LENGTHS)
-    cues = pa.concat_arrays([words.distinct, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)])
-    known = pc.unique(cues) if known is None else known
-    numbers = pc.index_in(cues, known).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).copy()
-    numbers[1:][np.array(STEM_LENGTHS)[:, None] > pc.utf8_length(words.distinct).to_numpy()] = -1
-
-    telling = (numbers >= 0).any(axis=0)[words.index]
-    numbers = numbers[:, words.index[telling]]
-    pairs = np.sort((owners(words.offsets)[telling] << 32 | numbers)[numbers >= 0])
+    known = words.distinct if known is None else known
+    numbers = pc.index_in(words.distinct, known).fill_null(-1).to_numpy()[words.index]
+    pairs = np.sort((owners(words.offsets) << 32 | numbers)[numbers >= 0])
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return known, pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(restored) + 1))
 
