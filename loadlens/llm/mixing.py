@@ -61,18 +61,18 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigher:
     return weigh
 
 
-def _with_targets(sources: DataFrame, volume: float, max_repeats: int) -> DataFrame:
-    """Share the volume by weight. What a source cannot give is shared again among the others, until all can."""
+def _with_targets(sources: DataFrame, words: float, max_repeats: int) -> DataFrame:
+    """Share the words by weight. What a source cannot give is shared again among the others, until all can."""
     size, weight = F.col("source_size"), F.greatest(F.col("weight"), F.lit(0.0))
     words_per_weight, full_sources = 0.0, -1
     while True:
         full = weight * words_per_weight > size * max_repeats
-        sums = F.count_if(full), F.sum(size), F.sum(F.when(full, size).otherwise(0)), F.sum(F.when(~full, weight))
-        count, total, given, open_weight = sources.agg(*sums).first()
+        sums = F.count_if(full), F.sum(F.when(full, size).otherwise(0)), F.sum(F.when(~full, weight))
+        count, given, open_weight = sources.agg(*sums).first()
         if count <= full_sources or not open_weight:
             target = F.least(weight * words_per_weight, size * max_repeats)
             return sources.select("source", size, weight.alias("weight"), target.alias("target"))
-        words_per_weight, full_sources = (volume * total - max_repeats * given) / open_weight, count
+        words_per_weight, full_sources = (words - max_repeats * given) / open_weight, count
 
 
 def cheapest_flow[P, S](
@@ -212,7 +212,8 @@ def plan_mix(
     rows = materialize(rows.withColumn("pattern", F.to_json("sources")))
     patterns = materialize(rows.groupBy("pattern", "sources").agg(F.sum("size").alias("size")))
     sizes = patterns.withColumn("source", F.explode("sources")).groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = _with_targets(materialize(weigh(sizes)), volume, max_repeats)
+    corpus_size = patterns.agg(F.sum("size")).first()[0] or 0
+    targets = _with_targets(materialize(weigh(sizes)), volume * corpus_size, max_repeats)
     flows = _flows(patterns, targets, max_repeats)
     return Mix(targets, flows.select("sources", "source", "words"), _choices(rows, flows, seed))
 
