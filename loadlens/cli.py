@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +40,7 @@ _OPTIONS = {
     "peak_hours": {"type": _peak_hours, "metavar": "FIRST-LAST", "help": "peak hours, both included, such as 7-18"},
     "percent": {"type": float, "help": "share of the procedures to choose"},
     "procedures": {"nargs": "+", "help": "bare procedure names"},
+    "release": {"type": datetime.fromisoformat, "help": "when the change went live, such as 2025-02-06T12:00"},
     "server": {"help": "name of the database's server"},
     "since": {"type": date.fromisoformat, "help": "first day to repair"},
     "stage": {"type": int, "help": "1 worth measuring, 2 shortlisted, 3 finalist"},

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadlens.functions.markup import describe_documents
 from loadlens.jobs import funnel as funnel_jobs
 from loadlens.jobs import ingest as ingest_jobs
+from loadlens.jobs import study
 from loadlens.jobs import traces as trace_jobs
 from loadlens.jobs import usage as usage_jobs
 from loadlens.operators.candidates import bare_names
@@ -20,18 +21,21 @@ from loadlens.operators.repetition import request_repetition
 from loadlens.operators.request_logs import extract_requests
 from loadlens.operators.scoring import EQUAL_WEIGHTS, SHORTLIST_PERCENT, score_procedures
 from loadlens.operators.usage import POLL_INTERVAL_S, watched_indexes
+from loadlens.plans.attributes import plan_leaf_attributes
 from loadlens.plans.costs import plan_leaf_operators
 from loadlens.queries import dependencies, documents, funnel, health, predictions, steps, streams, traces, usage
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope
 from loadlens.settings import FINALIST, MEASURED, SHORTLISTED, PeakHours, Weights
 from loadlens.sources.export import Export
-from loadlens.sources.folders import REQUEST_LOG_NAMES, follow_xml_documents, scan_procedure_sources, scan_xml_documents
+from loadlens.sources.files import follow_files, list_files
+from loadlens.sources.folders import REQUEST_LOG_NAMES, scan_procedure_sources, scan_xml_documents
 from loadlens.sources.landed import follow_table
 from loadlens.storage.tracking import TrackingStore
 from loadlens.streaming import memory as memory_streams
 from loadlens.streaming import procedures as procedure_streams
 from loadlens.streaming import traces as trace_streams
 from loadlens.streaming import usage as usage_streams
+from loadlens.streaming.funnel import stream_live_funnel
 from loadlens.streaming.lag import stream_delivery_lag
 
 QUERIES = {
@@ -95,8 +99,8 @@ def screen(spark: SparkSession, folder: str, name_list: str) -> DataFrame:
 
 @command
 def load_candidates(store: TrackingStore, name_list: str, stage: int) -> DataFrame:
-    """Replace one stage of the candidates with a list of names."""
-    return funnel_jobs.load_candidate_list(store, name_list, stage)
+    """Replace one stage of the candidates with a list of names, and tell which were kept, added and removed."""
+    return funnel_jobs.reload_candidate_list(store, name_list, stage)
 
 
 @command
@@ -140,6 +144,21 @@ def choose_finalists(
     return funnel_jobs.select_finalists(store, store.stage(SHORTLISTED), scores, percent)
 
 
+@command
+def run_study(
+    store: TrackingStore, export: Export, database: str, peak_hours: PeakHours, interval: float = POLL_INTERVAL_S
+) -> DataFrame:
+    """Run all three stages, save the finalists' trace and requests, and count the repeats."""
+    finalists = study.run_caching_study(store, export, database=database, peak_hours=peak_hours, interval_s=interval)
+    return finalists.orderBy("finalist_rank")
+
+
+@command
+def tuning_effect(export: Export, database: str, release: datetime) -> DataFrame:
+    """Compare each procedure's calls before and after a release."""
+    return traces.measure_tuning_effect(export.spark, export.folder, Scope(database), release)
+
+
 @command
 def track_usage(store: TrackingStore, export: Export, database: str, interval: float = POLL_INTERVAL_S) -> DataFrame:
     """Continue the history of the tracked tables' reads and writes."""
@@ -180,14 +199,14 @@ def capture_trace(store: TrackingStore, export: Export, database: str) -> DataFr
 def export_requests(store: TrackingStore, folder: str) -> DataFrame:
     """Turn the saved trace into a folder of request logs, and count the requests in each."""
     trace_jobs.export_request_logs(store["finalist_trace"].read(), folder)
-    return extract_requests(scan_xml_documents(store.spark, folder)).groupBy("file_name").count()
+    return extract_requests(list_files(store.spark, folder)).groupBy("file_name").count()
 
 
 @command
 def count_requests(spark: SparkSession, folder: str, procedures: Sequence[str]) -> DataFrame:
     """Count some procedures' total and distinct requests in a folder of request logs."""
     names = bare_names(spark.createDataFrame([(name,) for name in procedures], "procedure_name string"))
-    return request_repetition(extract_requests(scan_xml_documents(spark, folder, REQUEST_LOG_NAMES)), names)
+    return request_repetition(extract_requests(list_files(spark, folder, REQUEST_LOG_NAMES)), names)
 
 
 @command
@@ -196,10 +215,16 @@ def plan_leaves(spark: SparkSession, folder: str) -> DataFrame:
     return plan_leaf_operators(scan_xml_documents(spark, folder)).orderBy("file_name", "cost_rank")
 
 
+@command
+def plan_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """List every attribute of the leaf operators in a folder of saved plans."""
+    return plan_leaf_attributes(list_files(spark, folder))
+
+
 @command
 def malformed_xml(spark: SparkSession, folder: str) -> DataFrame:
     """List the files of a folder that the other commands skip as malformed, with what is wrong."""
-    described = describe_documents(scan_xml_documents(spark, folder))
+    described = describe_documents(list_files(spark, folder))
     return described.where("NOT well_formed").select("file_name", "xml_error")
 
 
@@ -243,6 +268,23 @@ def stream_shortlist(
     )
 
 
+@command
+def stream_funnel(
+    store: TrackingStore,
+    export: Export,
+    landing: str,
+    database: str,
+    peak_hours: PeakHours,
+    interval: float = POLL_INTERVAL_S,
+    drain: bool = False,
+) -> StreamingQuery:
+    """Collect statistics, select stage 2 each midnight and track its tables' writes, following changes to the lists."""
+    polls = _follow(store, landing, "procedure_snapshots"), _follow(store, landing, "index_snapshots")
+    return stream_live_funnel(
+        store, *polls, export, database=database, peak_hours=peak_hours, interval_s=interval, drain=drain
+    )
+
+
 @command
 def stream_usage(
     store: TrackingStore,
@@ -301,5 +343,5 @@ def stream_trace(store: TrackingStore, landing: str, database: str, drain: bool
 @command
 def stream_requests(store: TrackingStore, folder: str, drain: bool = False) -> StreamingQuery:
     """Keep the finalists' request counts current as logs are moved into a folder."""
-    logs, names = follow_xml_documents(store.spark, folder, REQUEST_LOG_NAMES), bare_names(store.stage(FINALIST))
+    logs, names = follow_files(store.spark, folder, REQUEST_LOG_NAMES), bare_names(store.stage(FINALIST))
     return trace_streams.stream_request_repetition(store, logs, names, drain=drain)

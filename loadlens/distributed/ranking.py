@@ -36,6 +36,11 @@ def ranked(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (
     return placed.join(groups, list(by)).withColumn("rank", F.col("rank") - F.col("_first") + 1).drop("_first")
 
 
+def magnitude_bucket(value: str) -> Column:
+    """A whole number that never falls as the value rises, and is shared by values within about one percent."""
+    return F.floor(F.signum(value) * F.log2(F.abs(F.col(value).cast("double")) + 1) * _BUCKETS_PER_OCTAVE)
+
+
 def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     """``median`` of a non-null value and ``group_size`` per key; the mean of the middle two for an even count.
 
@@ -43,8 +48,7 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     looks at single values only in the bucket or two where the middle lies. It reads ``rows`` twice.
     """
     values = rows.select(key, value).toDF(key, "value")
-    magnitude = F.signum("value") * F.log2(F.abs(F.col("value").cast("double")) + 1)
-    values = values.withColumn("bucket", F.floor(magnitude * _BUCKETS_PER_OCTAVE))
+    values = values.withColumn("bucket", magnitude_bucket("value"))
 
     size, count, below = F.col("group_size"), F.col("count"), F.col("below")
     holds_middle = (2 * below <= size) & (2 * (below + count) >= size)

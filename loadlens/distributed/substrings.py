@@ -36,6 +36,10 @@ def _any_of(names: list[str]) -> str:
     return f"{literal}(?:{'|'.join(_any_of(list(rests)) for _, rests in branches)})"
 
 
+def _piece_length() -> Column:
+    return F.least(F.length("name"), F.lit(_PIECE_LENGTH))
+
+
 class NameFinder:
     """Looks for the distinct, non-empty values of a one-column DataFrame as literal, case-sensitive substrings."""
 
@@ -56,6 +60,13 @@ class NameFinder:
             return self._find_by_join(rows, text)
         return rows.withColumn("names", self._search(text)).where(F.size("names") > 0)
 
+    def each_match(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each row once for every ``name`` that it holds. It also applies to a stream."""
+        if self._few_names is not None or not rows.isStreaming:
+            return self.find(rows, text).withColumn("name", F.explode("names")).drop("names")
+        pieces = rows.withColumn("piece", F.explode(self._pieces_of(text)))
+        return pieces.join(self._anchors(), "piece").where(F.contains(text, "name")).drop("piece")
+
     @cached_property
     def _search(self) -> Callable[[str], Column]:
         """One pass over each distinct text of a batch, whatever the number of names, and no shuffle."""
@@ -77,26 +88,30 @@ class NameFinder:
         # Otherwise the optimizer copies the call into the filter on its result, and every text is searched twice.
         return names_in.asNondeterministic()
 
-    def _find_by_join(self, rows: DataFrame, text: str) -> DataFrame:
-        """A text can hold a name only if it holds the name's rarest piece: join on that piece, then check."""
-        length = F.least(F.length("name"), F.lit(_PIECE_LENGTH))
+    def _anchors(self) -> DataFrame:
+        """Each ``name`` with its rarest ``piece``."""
+        length = _piece_length()
         starts = F.sequence(F.lit(1), F.length("name") - length + 1)
         pieces = self._names.select(
             "name", F.explode(F.transform(starts, lambda start: F.substring("name", start, length))).alias("piece")
         )
-        anchors = (
+        return (
             pieces.join(pieces.groupBy("piece").count(), "piece")
             .groupBy("name")
             .agg(F.min_by("piece", F.struct("count", "piece")).alias("piece"))
         )
 
+    def _pieces_of(self, text: str) -> Column:
+        lengths = self._names.agg(F.collect_set(_piece_length())).first()[0]
+        return F.array_distinct(F.concat(*(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths)))
+
+    def _find_by_join(self, rows: DataFrame, text: str) -> DataFrame:
+        """A text can hold a name only if it holds the name's rarest piece: join on that piece, then check."""
         keyed = rows.withColumn("_text_id", fingerprint(text))
         texts = keyed.select("_text_id", F.col(text).alias("_text")).distinct()
-        lengths = self._names.agg(F.collect_set(length)).first()[0]
-        text_pieces = [F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths]
         found = (
-            texts.select("_text_id", F.explode(F.array_distinct(F.concat(*text_pieces))).alias("piece"))
-            .join(anchors, "piece")
+            texts.select("_text_id", F.explode(self._pieces_of("_text")).alias("piece"))
+            .join(self._anchors(), "piece")
             .groupBy("_text_id")
             .agg(F.collect_set("name").alias("names"))
             .join(texts, "_text_id")

@@ -49,6 +49,11 @@ def from_micros(micros: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", micros, midnight(date.min))
 
 
+def day_of_micros(micros: int) -> date:
+    """The date of a value of :func:`to_micros`."""
+    return date.fromordinal(micros // (DAY * MICROS_PER_SECOND) + 1)
+
+
 def period_number(moment: Column | str, seconds: int) -> Column:
     """Numbers successive periods of the given length, aligned to midnight. ``unix_timestamp`` applies no zone here."""
     return F.floor(F.unix_timestamp(moment) / seconds)

@@ -3,6 +3,9 @@
 Spark's ``xpath`` functions stop at the first malformed document and cannot relate an element to its parent, so
 documents go through the standard library's event parser, in Arrow batches. That parser builds no tree, has no limit on
 depth and fetches no external entity.
+
+*Documents* are rows with a ``file_name`` and either the ``xml_text`` or, in a listing of files, the ``folder_uri`` and
+``size``. The parser is fed in chunks, so a listed file is never held whole.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from loadlens.schemas import STRING, schema_of
+from loadlens.functions.rows import expand_rows
+from loadlens.schemas import BOOLEAN, LONG, STRING, schema_of
+from loadlens.sources.files import CHUNK_BYTES, text_chunks
 
 # The characters that XML 1.0 counts as white space, and those it does not allow at all.
 XML_SPACE = " \t\r\n"
@@ -29,6 +34,8 @@ _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Stands between an element's namespace and its local name. XML forbids the character, so neither can hold it.
 _SEPARATOR = "\x1f"
 
+CONTENT_COLUMNS = ("xml_text", "folder_uri", "size")
+
 
 def new_parser() -> expat.XMLParserType:
     """A namespace-aware parser. An element without a namespace is reported by its plain name."""
@@ -43,6 +50,33 @@ def split_name(element: str) -> tuple[str, str]:
     return namespace + separator, local_name
 
 
+def braced(name: str) -> str:
+    """A name as the parser reports it, in the form ``{namespace}name`` if it has a namespace."""
+    namespace, separator, local_name = name.rpartition(_SEPARATOR)
+    return f"{{{namespace}}}{local_name}" if separator else name
+
+
+def only_content(documents: DataFrame) -> DataFrame:
+    return documents.select("file_name", *(name for name in CONTENT_COLUMNS if name in documents.columns))
+
+
+def chunks_of(document: dict) -> Iterator[str]:
+    if "xml_text" not in document:
+        return text_chunks(document["folder_uri"], document["file_name"])
+    text = document["xml_text"] or ""
+    return (text[start : start + CHUNK_BYTES] for start in range(0, len(text), CHUNK_BYTES))
+
+
+def is_large(document: dict) -> bool:
+    return (document.get("size") or len(document.get("xml_text") or "")) > CHUNK_BYTES
+
+
+def reported(file_name: str, error: expat.ExpatError) -> str:
+    """Log a malformed document by name, and return what is wrong with it."""
+    logging.getLogger("loadlens").warning("%s is not well-formed XML: %s", file_name, error)
+    return str(error)
+
+
 def _in_small_batches(batches: Iterator[pa.RecordBatch], files: int = 64) -> Iterator[pa.RecordBatch]:
     """Parsed documents take many times the memory of their text, so only a few are held at once."""
     for batch in batches:
@@ -61,8 +95,7 @@ def parse_documents(documents: DataFrame, read: Callable[[str], object], result_
         try:
             return read(text), None
         except expat.ExpatError as error:
-            logging.getLogger("loadlens").warning("%s is not well-formed XML: %s", file_name, error)
-            return None, str(error)
+            return None, reported(file_name, error)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_small_batches(batches):
@@ -78,28 +111,30 @@ def parse_documents(documents: DataFrame, read: Callable[[str], object], result_
     return documents.mapInArrow(parse, schema)
 
 
-def _root_name(text: str) -> str:
-    parser, names = new_parser(), []
+def _described(document: dict) -> Iterator[dict]:
+    parser, chunks, roots, length = new_parser(), chunks_of(document), [], 0
 
     def note_root(element: str, _attributes: dict) -> None:
-        names.append(split_name(element)[1])
+        roots.append(split_name(element)[1])
         parser.StartElementHandler = None
 
     parser.StartElementHandler = note_root
-    parser.Parse(text, True)
-    return names[0]
+    try:
+        for chunk in chunks:
+            length += len(chunk)
+            parser.Parse(chunk, False)
+        parser.Parse("", True)
+        verdict = {"well_formed": True, "root_name": roots[0]}
+    except expat.ExpatError as error:
+        verdict = {"well_formed": False, "xml_error": reported(document["file_name"], error)}
+    yield document | verdict | {"xml_text": None, "char_count": length + sum(map(len, chunks))}
 
 
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Tell which documents are usable: ``char_count``, ``well_formed``, ``root_name`` and ``xml_error``."""
-    parsed = parse_documents(documents.withColumn("char_count", F.length("xml_text").cast("long")), _root_name, STRING)
-    return parsed.select(
-        *documents.drop("xml_text").columns,
-        "char_count",
-        F.col("xml_error").isNull().alias("well_formed"),
-        F.col("parsed").alias("root_name"),
-        "xml_error",
-    )
+    others = documents.drop(*CONTENT_COLUMNS).schema
+    schema = schema_of(others, char_count=LONG, well_formed=BOOLEAN, root_name=STRING, xml_error=STRING)
+    return expand_rows(documents, _described, schema)
 
 
 def without_forbidden_characters(text: Column | str) -> Column:

@@ -15,6 +15,11 @@ def base_name(file_name: Column | str) -> Column:
     return F.regexp_replace(file_name, r"\.[^.]*\z", "")
 
 
+def unbracketed(name: Column | str) -> Column:
+    """A name without the square brackets that quote it."""
+    return F.regexp_replace(name, r"(?s)\A\[(.*)\]\z", "$1")
+
+
 def split_lines(text: Column | str) -> Column:
     """The lines of a text, whether they end in CR, LF or both."""
     return F.split(text, _LINE_END)

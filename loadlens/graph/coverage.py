@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.graph.edges import graph_nodes
-from loadlens.graph.reach import reached_from, transitive_dependent_tables
+from loadlens.graph.reach import reached_from, tables_below
 from loadlens.operators.catalog import procedures_of, tables_of
 from loadlens.schemas import PROCEDURE_KEY
 
@@ -15,7 +15,8 @@ def hidden_tables(edges: DataFrame, objects: DataFrame, candidates: DataFrame) -
     """The table names that a candidate reaches only through other objects, and so not among its dependent tables."""
     procedures = procedures_of(objects).join(candidates, PROCEDURE_KEY, "left_semi")
     return (
-        transitive_dependent_tables(edges, objects)
+        tables_below(edges, procedures)
+        .toDF("procedure_id", "table_id", "min_level")
         .join(procedures.withColumnRenamed("object_id", "procedure_id"), "procedure_id")
         .join(tables_of(objects).select(F.col("object_id").alias("table_id"), "table_name"), "table_id")
         .groupBy(*PROCEDURE_KEY, "table_name")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadlens.distributed.parallelism import map_concurrently
 from loadlens.graph.edges import inner_links, links, reversed_links
 from loadlens.graph.layers import follow_to_the_end
-from loadlens.storage.scratch import IterationState, materialize
+from loadlens.storage.scratch import IterationState, keeps_only_result, materialize
 
 # Trimming goes on while one step leaves less than this share of the edges.
 _WORTHWHILE_TRIM = 0.75
@@ -60,6 +60,7 @@ def _without_tails(graph: DataFrame) -> DataFrame:
     return materialize(kept.select("source", "target"))
 
 
+@keeps_only_result
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every object on a circle of uses, with the smallest id and the size of its group of mutual users.
 

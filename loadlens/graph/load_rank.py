@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import or_zero, sum_or_zero
 from loadlens.graph.edges import chain, chain_size, graph_nodes, hubs, links, shortcut_budget
-from loadlens.storage.scratch import IterationState, materialize
+from loadlens.storage.scratch import IterationState, keeps_only_result, materialize
 
 
 def _product(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -64,6 +64,7 @@ def _series(entries: DataFrame, tolerance: float, budget: int | None) -> DataFra
     return _split(state.rows)[0]
 
 
+@keeps_only_result
 def load_rank(
     edges: DataFrame,
     objects: DataFrame,

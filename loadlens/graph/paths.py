@@ -19,7 +19,7 @@ from loadlens.storage.scratch import materialize
 MAX_DEPTH = 100
 
 # Levels that one job walks before the paths are written and checked for open ends.
-_LEVELS_PER_JOB = 4
+_LEVELS_PER_JOB = 8
 
 
 def procedure_roots(objects: DataFrame, names: str | Sequence[str] | None = None) -> DataFrame:
@@ -40,6 +40,17 @@ def _extend(paths: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
+def _walk_on(paths: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each open path once more as a finished one, by the choice without a name, and open with each other choice."""
+    name = F.col("referenced_name")
+    return (
+        paths.join(choices, F.col("is_open") & (F.element_at("path", -1) == F.col("object_name")), "left")
+        .where(F.isnull(name) | ~F.array_contains("path", name))
+        .select(F.when(F.isnull(name), F.col("path")).otherwise(F.array_append("path", name)), F.isnotnull(name))
+        .toDF("path", "is_open")
+    )
+
+
 def dependency_closure(edges: DataFrame, roots: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """One row per ``path`` of names from a root. A path never steps onto a name that it holds, so cycles end.
 
@@ -50,19 +61,16 @@ def dependency_closure(edges: DataFrame, roots: DataFrame, max_depth: int = MAX_
         raise ValueError(f"max_depth must be at least 1, not {max_depth}")
     steps = materialize(edges.drop("object_id", "object_type"))
     users = steps.select(F.col("object_name").alias("referenced_name")).distinct()
-    inner_steps = materialize(steps.select("object_name", "referenced_name").join(users, "referenced_name"))
-
-    frontier, depth = roots.select(F.array("root_name").alias("path")), 0
-    stems = [frontier]
-    while depth < max_depth - 1:
-        levels = []
-        while len(levels) < _LEVELS_PER_JOB and depth < max_depth - 1:
-            frontier, depth = _extend(frontier, inner_steps).select("path"), depth + 1
-            levels.append(frontier)
-        stems.append(materialize(reduce(DataFrame.union, levels)))
-        frontier = stems[-1].where(F.size("path") > depth)
-        if frontier.isEmpty():
-            break
+    inner_steps = steps.join(users, "referenced_name").select("object_name", "referenced_name")
+    choices = materialize(inner_steps.union(users.select("referenced_name", F.lit(None))))
+
+    frontier, depth, stems = roots.select(F.array("root_name").alias("path"), F.lit(True).alias("is_open")), 0, []
+    while depth < max_depth - 1 and (depth == 0 or not frontier.isEmpty()):
+        levels = min(_LEVELS_PER_JOB, max_depth - 1 - depth)
+        walked, depth = materialize(reduce(_walk_on, [choices] * levels, frontier)), depth + levels
+        stems.append(walked.where(~F.col("is_open")))
+        frontier = walked.where("is_open")
+    stems.append(frontier)
     return _extend(reduce(DataFrame.union, stems), steps).select(
         F.element_at("path", 1).alias("root_name"),
         (F.size("path") - 1).alias("nesting_level"),
@@ -80,8 +88,6 @@ def spelled_out(closure: DataFrame) -> DataFrame:
 
 def deeply_nested_objects(closure: DataFrame, min_level: int = 3) -> DataFrame:
     """The tables and views at ``min_level`` or deeper, once per path, by root, level and name."""
-    return (
-        closure.where((F.col("nesting_level") >= min_level) & F.col("referenced_type").isin(VIEW, TABLE))
-        .select("root_name", F.col("referenced_name").alias("object_name"), "nesting_level")
-        .orderBy("root_name", "nesting_level", "object_name")
-    )
+    nested = closure.where((F.col("nesting_level") >= min_level) & F.col("referenced_type").isin(VIEW, TABLE))
+    nested = materialize(nested.select("root_name", F.col("referenced_name").alias("object_name"), "nesting_level"))
+    return nested.orderBy("root_name", "nesting_level", "object_name")

@@ -8,11 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.graph.edges import chain, chain_size, inner_links, links, reversed_links, shortcut_budget
+from loadlens.functions.text import fingerprint
+from loadlens.graph.edges import chain, chain_size, hubs, inner_links, links, reversed_links, shortcut_budget
 from loadlens.operators.catalog import procedures_of, tables_of
 from loadlens.schemas import PROCEDURE_KEY
 from loadlens.settings import PROCEDURE, TABLE, VIEW
-from loadlens.storage.scratch import IterationState, materialize
+from loadlens.storage.scratch import IterationState, keeps_only_result, materialize
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
@@ -42,15 +43,21 @@ def _strides(inner: DataFrame, budget: int | None) -> tuple[DataFrame, int]:
 def _search_backwards(
     inner: DataFrame, seeds: DataFrame, hops: int, keep: Callable[[DataFrame], DataFrame], budget: int | None
 ) -> DataFrame:
-    """Breadth-first search that puts ``inner`` links in front of the ``seeds``, routes of ``hops`` edges."""
+    """Breadth-first search that puts ``inner`` links in front of the ``seeds``, routes of ``hops`` edges.
+
+    Each step writes only the routes that it has found.
+    """
     strides, span = _strides(inner, budget)
-    state, routes = IterationState(), seeds.withColumn("hops", F.lit(hops))
-    while True:
-        longer = chain(strides, routes.where(F.col("hops") == hops), "hops", operator.add)
-        longest = state.update(keep(routes.union(longer)), F.max("hops"))
-        routes, hops = state.rows, hops + span
-        if longest != hops:
-            return routes
+    key = ["source", "target"] if keep is _shortest else ["source"]
+    routes = newest = materialize(seeds.withColumn("hops", F.lit(hops)))
+    while not (frontier := newest.where(F.col("hops") == hops)).isEmpty():
+        newest = materialize(keep(chain(strides, frontier, "hops", operator.add)).join(routes, key, "left_anti"))
+        routes, hops = routes.unionByName(newest), hops + span
+    return routes
+
+
+def _table_links(edges: DataFrame) -> DataFrame:
+    return links(edges.where(F.col("referenced_type") == TABLE))
 
 
 def routes_to_tables(edges: DataFrame, budget: int | None = None) -> DataFrame:
@@ -58,14 +65,22 @@ def routes_to_tables(edges: DataFrame, budget: int | None = None) -> DataFrame:
 
     ``budget`` limits the rows spent on shortcuts. It changes the number of steps, never the result.
     """
-    direct_uses = links(edges.where(F.col("referenced_type") == TABLE))
-    return _search_backwards(inner_links(edges), direct_uses, 1, _shortest, budget)
+    return _search_backwards(inner_links(edges), _table_links(edges), 1, _shortest, budget)
 
 
 def _standing_still(objects: DataFrame) -> DataFrame:
     return objects.select(F.col("object_id").alias("source"), F.col("object_id").alias("target")).distinct()
 
 
+@keeps_only_result
+def tables_below(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """:func:`routes_to_tables` for a few objects. The search goes forwards from them, and finds no other's routes."""
+    edges = materialize(edges)
+    below = _search_backwards(reversed_links(inner_links(edges)), _standing_still(starts), 0, _shortest, None)
+    routes = below.select("target", "source", "hops").toDF("source", "target", "hops")
+    return _shortest(chain(routes, _table_links(edges).withColumn("hops", F.lit(1)), "hops", operator.add))
+
+
 def routes_to_nearest(edges: DataFrame, goals: DataFrame, budget: int | None = None) -> DataFrame:
     """For each object that is or reaches one of the ``goals``, the nearest of them; ties go to the smallest id."""
     return _search_backwards(inner_links(edges), _standing_still(goals), 0, _nearest, budget)
@@ -83,23 +98,47 @@ def transitive_dependent_tables(edges: DataFrame, objects: DataFrame) -> DataFra
     return routes_to_tables(edges).join(procedures, "source", "left_semi").toDF("procedure_id", "table_id", "min_level")
 
 
+def _weights_above_tables(edges: DataFrame, weights: DataFrame) -> DataFrame:
+    """Rows of a table (``target``) and ``weights`` whose sums count each object (``source``) that reaches it once.
+
+    A hub, such as a view that has many users and many tables, would make a pair of each user and table. So objects
+    that reach the same hubs are summed first, and meet those hubs' tables as one row. Single pairs are made only for
+    the routes that pass no hub.
+    """
+    busy = materialize(hubs(links(edges)).toDF("object_id"))
+    around = routes_to_tables(edges.join(busy, "object_id", "left_anti")).drop("hops").join(weights, "source")
+    if busy.isEmpty():
+        return around
+
+    above = _search_backwards(inner_links(edges), _standing_still(busy), 0, _shortest, None)
+    reached = F.sort_array(F.collect_list("target"))
+    kinds = materialize(above.groupBy("source").agg(reached.alias("hubs"), fingerprint(F.to_json(reached)).alias("kind")))
+    hub_of_kind = kinds.drop("source").distinct().select("kind", F.explode("hubs").alias("source"))
+    through = materialize(hub_of_kind.join(tables_below(edges, busy), "source").select("kind", "target").distinct())
+    sums = kinds.join(weights, "source").groupBy("kind").agg(*(F.sum(x).alias(x) for x in weights.columns[1:]))
+    around = around.join(kinds.drop("hubs"), "source", "left").join(through, ["kind", "target"], "left_anti")
+    return around.drop("source").unionByName(through.join(sums, "kind"))
+
+
+@keeps_only_result
 def table_change_impact(edges: DataFrame, objects: DataFrame, load: DataFrame) -> DataFrame:
     """Per table: its direct users, the views and procedures above it, and those procedures' ``executions``."""
-    is_procedure = F.col("object_type") == PROCEDURE
-    users = objects.join(load, "object_id", "left").select("object_id", "object_type", "executions")
-    impact = (
-        routes_to_tables(edges)
-        .toDF("object_id", "table_id", "hops")
-        .join(users, "object_id")
-        .groupBy("table_id")
-        .agg(
-            F.count_if(F.col("hops") == 1).alias("direct_users"),
-            F.count_if(F.col("object_type") == VIEW).alias("dependent_views"),
-            F.count_if(is_procedure).alias("dependent_procedures"),
-            F.sum(F.when(is_procedure, F.col("executions"))).alias("dependent_executions"),
-        )
+    edges, is_procedure = materialize(edges), F.col("object_type") == PROCEDURE
+    weights = objects.join(load, "object_id", "left").select(
+        F.col("object_id").alias("source"),
+        (F.col("object_type") == VIEW).cast("long").alias("dependent_views"),
+        is_procedure.cast("long").alias("dependent_procedures"),
+        F.when(is_procedure, F.col("executions")).alias("dependent_executions"),
+    )
+    above = _weights_above_tables(edges, materialize(weights)).groupBy("target")
+    return (
+        tables_of(objects)
+        .select(F.col("object_id").alias("target"))
+        .join(_table_links(edges).groupBy("target").agg(F.count("*").alias("direct_users")), "target", "left")
+        .join(above.agg(*(F.sum(name).alias(name) for name in weights.columns[1:])), "target", "left")
+        .withColumnRenamed("target", "table_id")
+        .fillna(0)
     )
-    return tables_of(objects).select(F.col("object_id").alias("table_id")).join(impact, "table_id", "left").fillna(0)
 
 
 def indirect_writers(edges: DataFrame, objects: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -40,6 +40,14 @@ def load_candidate_list(store: TrackingStore, list_path: str, stage: int) -> Dat
     return store["candidates"].read()
 
 
+def reload_candidate_list(store: TrackingStore, list_path: str, stage: int) -> DataFrame:
+    """:func:`load_candidate_list` after an edit. Returns each name with its ``list_change``: kept, added or removed."""
+    before = store.stage(stage).select(*PROCEDURE_KEY, F.lit(True).alias("was_listed"))
+    after = load_candidate_list(store, list_path, stage).where(F.col("stage") == stage)
+    change = F.when(F.isnull("was_listed"), "added").when(F.isnull("stage"), "removed").otherwise("kept")
+    return before.join(after, PROCEDURE_KEY, "full").select(*PROCEDURE_KEY, change.alias("list_change"))
+
+
 def load_candidate_stages(store: TrackingStore, lines: DataFrame) -> DataFrame:
     """Replace each stage that ``lines`` has a list for, in one change, and return the candidates table."""
     ensure_tracking_tables(store)
@@ -49,7 +57,11 @@ def load_candidate_stages(store: TrackingStore, lines: DataFrame) -> DataFrame:
 
 
 def store_epochs(store: TrackingStore, seen: DataFrame) -> None:
-    """Merge epochs into ``procedure_stats``. Only the cache dates that they belong to are rewritten."""
+    """Merge epochs into ``procedure_stats``. Only the cache dates that they belong to are rewritten.
+
+    The shortlist stream's sums of that table are dropped, and it makes them anew when it next runs.
+    """
+    store["daily_epoch_totals"].clear()
     store["procedure_stats"].upsert(seen, epochs.merge_cache_epochs)
 
 
@@ -171,7 +183,7 @@ def run_tuning_funnel(
 ) -> DataFrame:
     """Screen, measure and select, and return the shortlist with its tables. Stage 3 is left alone.
 
-    The stage-1 name list is published at ``stage_1_names`` in the store.
+    The stage-1 name list is written to ``stage_1_names.txt`` in the store.
     """
     require(
         store=store,
@@ -183,8 +195,10 @@ def run_tuning_funnel(
         peak_hours=peak_hours,
     )
     ensure_tracking_tables(store)
-    survivors = screen_sources(sources, (store.root / "stage_1_names").path)
+    survivors = screen_sources(sources, (store.root / "stage_1_names.txt").path)
     replace_stage(store, parse_candidates(survivors.select(F.col("base_name").alias("line_text")), MEASURED), MEASURED)
     collect_procedure_stats(store, snapshots, objects, store.stage(MEASURED), database=database, peak_hours=peak_hours)
-    chosen = select_costliest_procedures(store, measured_stats(store), objects, dependencies)
-    return finalists.shortlist_report(chosen, dependent_tables(dependencies, objects, store.stage(SHORTLISTED)))
+    chosen = replace_shortlist(store, measured_stats(store))
+    tables = materialize(dependent_tables(dependencies, objects, store.stage(SHORTLISTED)))
+    store["dependent_tables"].append_new(tables)
+    return finalists.shortlist_report(chosen, tables)

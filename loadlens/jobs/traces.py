@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,14 @@ from loadlens.operators.request_logs import request_log_pieces, traced_requests
 from loadlens.operators.sketches import daily_call_sketches
 from loadlens.operators.traces import filter_trace_events, finalist_finder
 from loadlens.settings import require
-from loadlens.sources.folders import write_files
+from loadlens.sources.folders import numbered_files, write_files
 from loadlens.sources.landed import in_database
+from loadlens.storage.file_sizes import row_bytes
+from loadlens.storage.location import Location
 from loadlens.storage.scratch import materialize, scratch_scope
-from loadlens.storage.tracking import TrackingStore, append_history
-from loadlens.storage.versions import publish_folder
+from loadlens.storage.tracking import TRACE_FILE_BYTES, TrackingStore, append_history
 
-# A request log is parsed whole by one task, so logs are kept to about this size.
+# A request log is parsed by one task, so logs are kept to about this size where their sessions allow.
 REQUEST_LOG_BYTES = 4 * 1024 * 1024
 
 
@@ -30,17 +33,35 @@ def capture_finalist_trace(
     return append_history(store, "finalist_trace", kept)
 
 
-def export_request_logs(captured: DataFrame, output_path: str, log_bytes: int = REQUEST_LOG_BYTES) -> str:
-    """Replace the ``.rml`` files published at ``output_path`` with the calls of a captured trace.
+def export_request_logs(captured: DataFrame, output_path: str, log_bytes: int = REQUEST_LOG_BYTES) -> None:
+    """Write the calls of a captured trace as ``requests-NNNNNNNN.rml`` in a folder, each session in one file.
 
-    Returns the folder that holds them. The folder readers find it from ``output_path`` too.
+    All such files of an earlier export are written anew, and other files in the folder are left alone.
     """
     require(output_path=output_path)
     with scratch_scope():
-        requests = materialize(traced_requests(captured))
-        size = requests.agg(sum_or_zero(F.octet_length("request"))).first()[0]
-        pieces = request_log_pieces(requests, file_count=max(1, math.ceil(size / log_bytes)))
-        return publish_folder(captured.sparkSession, output_path, lambda folder: write_files(pieces, folder))
+        requests, folder = materialize(traced_requests(captured)), Location(captured.sparkSession, output_path)
+        needed = math.ceil(requests.agg(sum_or_zero(F.octet_length("request"))).first()[0] / log_bytes)
+        files = numbered_files(folder, "requests", "rml", needed, F.col("session_id"))
+        write_files(request_log_pieces(requests, *files), output_path, replace=True)
+
+
+def export_trace(captured: DataFrame, output_path: str) -> None:
+    """Write a captured trace as ``trace-NNNNNNNN.parquet`` in a folder, in place of an earlier one.
+
+    Events are spread at random over files of a quarter of the size limit, counted before compression.
+    """
+
+    def as_file(name: pa.Table, events: pa.Table) -> pa.Table:
+        pq.write_table(events.drop_columns("file_name"), content := pa.BufferOutputStream())
+        return pa.table({"file_name": name["file_name"], "position": [0], "content": [content.getvalue().to_pybytes()]})
+
+    needed = math.ceil(4 * captured.agg(sum_or_zero(row_bytes(captured))).first()[0] / TRACE_FILE_BYTES)
+    folder = Location(captured.sparkSession, output_path)
+    files, file_name = numbered_files(folder, "trace", "parquet", needed, F.col("event_id"))
+    per_file = files.groupBy("file_name").cogroup(captured.select("*", file_name).groupBy("file_name"))
+    pieces = per_file.applyInArrow(as_file, "file_name string, position long, content binary")
+    write_files(pieces, output_path, replace=True)
 
 
 def summarize_daily_calls(store: TrackingStore, events: DataFrame, *, database: str) -> DataFrame:

@@ -2,21 +2,150 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.clock import midnight
+from loadlens.functions.clock import day_of_micros, midnight
 from loadlens.operators import usage
 from loadlens.operators.dependent_writes import dependent_write_deltas, dependent_write_totals, rows_that_still_matter
 from loadlens.settings import READ, WRITE, require
 from loadlens.sources.landed import in_database
-from loadlens.storage.scratch import materialize
+from loadlens.storage.scratch import keeps_only_result, materialize, scratch_scope
+from loadlens.storage.table import StoredRows, Table
 from loadlens.storage.tracking import TrackingStore
 
 
+class DeltaLog(ABC):
+    """A stored history of deltas that ends up the same in whatever order whole polls are added to it.
+
+    Polls that are newer than all before are appended. Any others make it work the history out again from their day on,
+    from the totals in ``polls``, and rewrite the days that change. That also completes a write that was cut short.
+
+    A stream keeps the few rows that later polls depend on in ``baselines``, so that a batch reads nothing else. Every
+    other change empties that table first, and it is then condensed from the history once more.
+    """
+
+    def __init__(self, history: Table, polls: StoredRows, baselines: Table, interval_s: float, streaming: bool) -> None:
+        require(interval_s=interval_s)
+        self.history, self._polls, self._baselines = history, polls, baselines
+        self._interval_s, self._streaming = interval_s, streaming
+        self._newest: int | None = None
+
+    @abstractmethod
+    def totals(self, resolved: DataFrame) -> DataFrame: ...
+
+    @abstractmethod
+    def _deltas(self, totals: DataFrame, earlier: DataFrame | None) -> DataFrame: ...
+
+    @abstractmethod
+    def _condensed(self, history: DataFrame) -> DataFrame: ...
+
+    def _recorded(self, totals: DataFrame, all_new: bool) -> DataFrame:
+        return totals
+
+    def add(self, snapshots: DataFrame, indexes: DataFrame) -> None:
+        """Work in the polls of one database for the watched ``indexes``."""
+        totals = self.totals(usage.resolve_index_usage(snapshots, indexes))
+        with scratch_scope():
+            if not self._streaming:
+                self._baselines.clear()
+                if self._polls.is_empty():
+                    self._append(totals)
+                    return
+            if span := self.history.time_span(snapshots):
+                self._newest = self._polls.newest_time() if self._newest is None else self._newest
+                if span[0] > self._newest:
+                    self._append(totals)
+                else:
+                    self._merge(totals, since=day_of_micros(span[0]))
+                self._newest = max(self._newest, span[1])
+
+    def _append(self, totals: DataFrame) -> None:
+        if not self._baselines.is_empty():
+            earlier = self._baselines.read()
+        else:
+            earlier = None if self.history.is_empty() else materialize(self._condensed(self.history.read()))
+        deltas = self._deltas(self._recorded(totals, all_new=True), earlier)
+        if not self._streaming:
+            self.history.append(deltas)
+            return
+        deltas = materialize(deltas)
+        self.history.append(deltas)
+        self._baselines.replace(self._condensed(deltas.select(earlier.columns).union(earlier) if earlier else deltas))
+
+    def _merge(self, totals: DataFrame, since: date) -> None:
+        """A poll that is offered again with more of its indexes replaces what was known of it."""
+        known = self._polls.read([day for day in self._polls.partitions() if day >= since.isoformat()])
+        both = self._recorded(totals, all_new=False).union(known.select(totals.columns))
+        reading = ["total_rows_affected", "last_action_time"]
+        fullest = both.groupBy(both.drop(*reading).columns).agg(F.max(F.struct(*reading)).alias("reading"))
+        self.rewrite(fullest.select("*", "reading.*").drop("reading"), since)
+
+    def rewrite(self, totals: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
+        """Make the history from ``since`` on that of ``totals``, and return that part as it was and as it is."""
+        days = self.history.partitions()
+        before = [day for day in days if day < since.isoformat()]
+        earlier = self._condensed(self.history.read(before)) if before else None
+        old = self.history.read(days[len(before) :])
+        new = materialize(self._deltas(totals, earlier).select(old.columns))
+
+        self._baselines.clear()
+        outdated = self.history.partitions_of(old.exceptAll(new))
+        is_outdated = F.col("poll_ts").cast("date").isin(outdated)
+        if outdated:
+            self.history.replace(new.where(is_outdated), outdated)
+        self.history.append(new.where(~is_outdated).exceptAll(old))
+        return old, new
+
+
+class UsageLog(DeltaLog):
+    """``usage_stats``. No late poll can lower a high-water mark, so the history holds all the totals that matter."""
+
+    def __init__(
+        self, store: TrackingStore, interval_s: float, actions: Sequence[int] = (READ, WRITE), streaming: bool = False
+    ) -> None:
+        super().__init__(store["usage_stats"], store["usage_stats"], store["usage_marks"], interval_s, streaming)
+        self._actions = actions
+
+    def totals(self, resolved: DataFrame) -> DataFrame:
+        return usage.usage_totals(resolved, self._interval_s, self._actions)
+
+    def _deltas(self, totals: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return usage.usage_deltas(totals, earlier)
+
+    def _condensed(self, history: DataFrame) -> DataFrame:
+        return usage.highest_totals(history)
+
+
+class DependentWriteLog(DeltaLog):
+    """``table_usage_stats``. A late poll can lower a baseline here, so the totals of all polls are stored as well."""
+
+    def __init__(self, store: TrackingStore, interval_s: float, streaming: bool = False) -> None:
+        tables = store["table_usage_stats"], store["dependent_write_totals"], store["dependent_write_baselines"]
+        super().__init__(*tables, interval_s, streaming)
+
+    def totals(self, resolved: DataFrame) -> DataFrame:
+        return dependent_write_totals(resolved, self._interval_s)
+
+    def _deltas(self, totals: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return dependent_write_deltas(totals, self._interval_s, earlier)
+
+    def _condensed(self, history: DataFrame) -> DataFrame:
+        return rows_that_still_matter(history, self._interval_s)
+
+    def _recorded(self, totals: DataFrame, all_new: bool) -> DataFrame:
+        if self._polls.is_empty():
+            self._polls.append(totals)
+            return self._polls.read()
+        totals = materialize(totals)
+        (self._polls.append if all_new else self._polls.append_new)(totals)
+        return totals
+
+
 def capture_table_usage(
     store: TrackingStore,
     snapshots: DataFrame,
@@ -26,19 +155,17 @@ def capture_table_usage(
     interval_s: float,
     actions: Sequence[int] = (READ, WRITE),
 ) -> DataFrame:
-    """Append the growth of :func:`~loadlens.operators.usage.watched_indexes` to ``usage_stats``, and return it all.
+    """Add the growth of :func:`~loadlens.operators.usage.watched_indexes` to ``usage_stats``, and return it all.
 
-    Baselines come from the stored history, so ``snapshots`` need hold only the polls since the last run. Polls that
-    were applied before pass no baseline and add nothing.
+    Baselines come from the stored history, so ``snapshots`` need hold only the polls that landed since the last run.
+    Polls that were applied before add nothing, and late ones correct the rows after them.
     """
-    require(database=database, interval_s=interval_s)
-    history = store["usage_stats"]
-    resolved = usage.resolve_index_usage(in_database(snapshots, database), indexes)
-    totals = usage.usage_totals(resolved, interval_s, actions)
-    history.append(usage.usage_deltas(totals, earlier=None if history.is_empty() else history.read()))
-    return history.read()
+    require(database=database)
+    UsageLog(store, interval_s, actions).add(in_database(snapshots, database), indexes)
+    return store["usage_stats"].read()
 
 
+@keeps_only_result
 def backfill_usage(
     store: TrackingStore,
     snapshots: DataFrame,
@@ -53,29 +180,18 @@ def backfill_usage(
     ``snapshots`` must hold every poll from ``since`` on, which should be the day of the earliest late one. Earlier days
     only supply baselines, and only the days that change are rewritten.
     """
-    require(database=database, interval_s=interval_s)
-    history = store["usage_stats"]
-    stored, in_scope = history.read(), F.col("poll_ts") >= midnight(since)
-    resolved = usage.resolve_index_usage(in_database(snapshots, database).where(in_scope), indexes)
-    repaired = materialize(usage.usage_history(resolved, interval_s, earlier=stored.where(~in_scope)))
-    outdated = stored.where(in_scope)
-    differing = repaired.union(outdated).groupBy(repaired.columns).count().where("count = 1")
-    days = history.partitions_of(differing)
-    if days:
-        history.replace(repaired.where(F.col("poll_ts").cast("date").isin(days)), days)
-    return usage.history_changes(outdated, repaired)
+    log = UsageLog(store, interval_s)
+    polls = in_database(snapshots, database).where(F.col("poll_ts") >= midnight(since))
+    return usage.history_changes(*log.rewrite(log.totals(usage.resolve_index_usage(polls, indexes)), since))
 
 
 def track_dependent_writes(
     store: TrackingStore, snapshots: DataFrame, indexes: DataFrame, *, database: str, interval_s: float
 ) -> DataFrame:
-    """Append the writes of the dependent tables' ``indexes`` to ``table_usage_stats``, and return it all.
+    """Add the writes of the dependent tables' ``indexes`` to ``table_usage_stats``, and return it all.
 
-    Each table continues from its stored rows, and polls no newer than those add nothing.
+    As with :func:`capture_table_usage`, the polls may be spread over runs in any way.
     """
-    require(database=database, interval_s=interval_s)
-    history = store["table_usage_stats"]
-    totals = dependent_write_totals(usage.resolve_index_usage(in_database(snapshots, database), indexes), interval_s)
-    earlier = None if history.is_empty() else rows_that_still_matter(history.read(), interval_s)
-    history.append(dependent_write_deltas(totals, interval_s, earlier))
-    return history.read()
+    require(database=database)
+    DependentWriteLog(store, interval_s).add(in_database(snapshots, database), indexes)
+    return store["table_usage_stats"].read()

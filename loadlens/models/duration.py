@@ -12,7 +12,7 @@ from loadlens.functions.numbers import or_zero
 from loadlens.models.features import feature_vector, linear_score, time_of_day
 from loadlens.operators.calls import completed_calls
 from loadlens.operators.polls import last_day_start
-from loadlens.storage.scratch import materialize
+from loadlens.storage.scratch import keeps_only_result, materialize
 
 WORK = ["cpu_ms", "logical_reads", "row_count"]
 
@@ -26,6 +26,7 @@ def _log(name: str) -> Column:
     return F.when(F.col(name) >= 0, F.log1p(name))
 
 
+@keeps_only_result
 def predict_durations(events: DataFrame) -> DataFrame:
     """``predicted_us`` for each call of the last day, from a model of the earlier days.
 

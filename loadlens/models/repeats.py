@@ -12,13 +12,13 @@ from loadlens.functions.numbers import or_zero
 from loadlens.models.features import feature_vector, linear_score, time_of_day
 from loadlens.operators.calls import call_timeline, fingerprinted_calls
 from loadlens.operators.polls import last_day_start
-from loadlens.storage.scratch import materialize
+from loadlens.storage.scratch import keeps_only_result, materialize
 
 
 def _calls_with_their_past(events: DataFrame, horizon_s: float) -> DataFrame:
     """Each call with counts over the calls before it, and the label ``repeated`` from those after it."""
     same_text = call_timeline("object_id", "text_id")
-    calls = same_text.after(fingerprinted_calls(events), next_ts=lowest("event_ts"))
+    calls = same_text.after(materialize(fingerprinted_calls(events)), next_ts=lowest("event_ts"))
     calls = same_text.before(
         materialize(calls), previous_ts=highest("event_ts"), first_ts=lowest("event_ts"), same_calls=total(F.lit(1))
     )
@@ -42,6 +42,7 @@ def _features() -> list[Column]:
     ]
 
 
+@keeps_only_result
 def predict_repeats(events: DataFrame, horizon_s: float = HOUR) -> DataFrame:
     """``repeat_probability`` and the true ``repeated`` for the last day's calls whose horizon the trace covers.
 

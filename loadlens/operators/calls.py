@@ -13,7 +13,7 @@ from loadlens.functions.clock import MINUTE, period_start
 from loadlens.functions.numbers import or_zero, sum_or_zero
 from loadlens.functions.text import fingerprint, mask_arguments
 from loadlens.operators.traces import BATCH_COMPLETED, CALL_COMPLETED
-from loadlens.storage.scratch import materialize
+from loadlens.storage.scratch import keeps_only_result, materialize
 
 CALL_WINDOW_S = 5 * MINUTE
 
@@ -48,7 +48,7 @@ def call_timeline(*keys: str) -> Timeline:
 
 def calls_with_predecessor(events: DataFrame) -> DataFrame:
     """Each call with its duration and ``previous_ts``, when the same object was last called with the same text."""
-    calls = fingerprinted_calls(events, also=["duration_us"])
+    calls = materialize(fingerprinted_calls(events, also=["duration_us"]))
     return call_timeline("object_id", "text_id").before(calls, previous_ts=highest("event_ts")).drop("text_id")
 
 
@@ -79,6 +79,7 @@ def call_windows(calls: DataFrame, window_s: int = CALL_WINDOW_S) -> DataFrame:
     )
 
 
+@keeps_only_result
 def slow_outliers(events: DataFrame, deviations: float = 10, min_calls: int = 20) -> DataFrame:
     """The calls that exceed their procedure's median by more than so many median absolute deviations."""
     calls = materialize(completed_calls(events, ["object_id", "duration_us"]))
@@ -134,6 +135,7 @@ def _repeats_after_a_write(repeats: DataFrame, writes: DataFrame, uses: DataFram
     )
 
 
+@keeps_only_result
 def repeats_between_writes(events: DataFrame, index_snapshots: DataFrame, uses: DataFrame) -> DataFrame:
     """Per procedure: its calls, the exact repeats, and the repeats and time that a cache would have saved.
 

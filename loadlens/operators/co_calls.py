@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loadlens.distributed.joins import spread_join
 from loadlens.operators.calls import completions
-from loadlens.storage.scratch import materialize
+from loadlens.storage.scratch import keeps_only_result, materialize
 
 WIDE_SESSION = 128
 
@@ -67,6 +67,7 @@ def _frequent_triples(occurrences: DataFrame, pairs: DataFrame, min_sessions: in
     )
 
 
+@keeps_only_result
 def co_call_rules(
     events: DataFrame, min_sessions: int = 10, min_confidence: float = 0.5, wide_session: int = WIDE_SESSION
 ) -> DataFrame:
@@ -78,7 +79,7 @@ def co_call_rules(
         completions(events, ["object_id"]).select("session_id", F.col("object_id").alias("item")).distinct()
     )
     singles = materialize(_support(baskets, ["item"], min_sessions))
-    occurrences = _pair_occurrences(baskets.join(singles, "item", "left_semi"), min_sessions, wide_session)
+    occurrences = materialize(_pair_occurrences(baskets.join(singles, "item", "left_semi"), min_sessions, wide_session))
     pairs = materialize(
         _support(occurrences, ["low", "high"], min_sessions)
         .join(singles.toDF("low", "low_sessions"), "low")

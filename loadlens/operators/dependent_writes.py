@@ -3,28 +3,37 @@
 An index counts at a poll if it was *sought* recently, while the row is dated by its last *update*. Action times can so
 tie or go back, and a poll's baselines depend on which earlier polls gave rows. No window expresses that; the polls of a
 table are folded in order, after Spark has reduced them to one row per table and poll.
+
+A table with many polls is cut into slices of time that are folded side by side, each from a guess of the rows before
+it. The slices whose guess turns out wrong are folded again until none is, which gives exactly the rows of one long fold.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadlens.distributed.parallelism import task_count
+from loadlens.distributed.ranking import ranked
 from loadlens.functions.clock import MICROS_PER_SECOND, from_micros, seconds_later, to_micros
 from loadlens.operators.usage import is_recent, sum_over_indexes
 from loadlens.schemas import LONG, STRING, schema_of
+from loadlens.storage.scratch import keeps_only_result, materialize
+
+# The most polls of one table that a task folds: a little more than a day's at the usual interval.
+SLICE_POLLS = 20_000
 
 # Stands for a missing time inside the fold, where times are non-negative microsecond counts.
 NEVER = -1
 
-_FOLD_OUTPUT = schema_of(
-    table_name=STRING, poll_ts=LONG, last_action_time=LONG, total_rows_affected=LONG, delta_rows_affected=LONG
-)
+_SLICE = ["table_name", "slice"]
+_READING = ["poll_ts", "last_action_time", "total_rows_affected"]
+_FOLD_OUTPUT = schema_of(table_name=STRING, slice=LONG, **dict.fromkeys(_READING, LONG), delta_rows_affected=LONG)
 
 
 @dataclass
@@ -83,47 +92,97 @@ def dependent_write_totals(resolved: DataFrame, interval_s: float) -> DataFrame:
     return sum_over_indexes(activity, ["table_name"])
 
 
-def rows_that_still_matter(history: DataFrame, interval_s: float) -> DataFrame:
+def rows_that_still_matter(history: DataFrame, interval_s: float, by: Sequence[str] = ("table_name",)) -> DataFrame:
     """All that later polls need of a history: each table's last poll, and the rows no older than its baseline."""
-    action_time = F.col("last_action_time")
-    rows = history.join(history.groupBy("table_name").agg(F.max("poll_ts").alias("last_poll")), "table_name")
+    by, action_time = list(by), F.col("last_action_time")
+    rows = history.join(materialize(history.groupBy(by).agg(F.max("poll_ts").alias("last_poll"))), by)
     passed = F.when(action_time < seconds_later("last_poll", -interval_s), action_time)
     return (
-        rows.join(rows.groupBy("table_name").agg(F.max(passed).alias("since")), "table_name")
+        history.join(materialize(rows.groupBy(*by, "last_poll").agg(F.max(passed).alias("since"))), by)
         .where((F.col("poll_ts") == F.col("last_poll")) | (action_time >= F.coalesce("since", action_time)))
-        .select(history.columns)
+        .groupBy(*by, "last_action_time", "total_rows_affected")
+        .agg(F.max("poll_ts").alias("poll_ts"))
     )
 
 
-def dependent_write_deltas(totals: DataFrame, interval_s: float, earlier: DataFrame | None = None) -> DataFrame:
-    """One row per table, poll and baseline that the total exceeds.
-
-    ``earlier`` is a history to continue from, or its :func:`rows_that_still_matter`. Tasks stream through sorted rows
-    and hold one :class:`WriteBaselines` at a time, never a table's polls.
-    """
+def _fold(polls: DataFrame, earlier: DataFrame | None, interval_s: float, tasks: Sequence[int] = ()) -> DataFrame:
+    """The rows of each slice. Tasks stream through sorted rows and hold one :class:`WriteBaselines` at a time."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_table, baselines = None, WriteBaselines()
+        current, baselines = None, WriteBaselines()
         for batch in batches:
             rows = []
-            for table, poll, action_time, total, is_new in zip(*(column.to_pylist() for column in batch.columns)):
-                if table != current_table:
-                    current_table, baselines = table, WriteBaselines()
+            for *key, poll, action_time, total, is_new in zip(*(column.to_pylist() for column in batch.columns)):
+                if key != current:
+                    current, baselines = key, WriteBaselines()
                 if is_new:
                     deltas = baselines.deltas(poll, action_time, total, interval_s)
-                    rows += [(table, poll, action_time, total, delta) for delta in deltas]
+                    rows += [(*key, poll, action_time, total, delta) for delta in deltas]
                 else:
                     baselines.remember(poll, action_time, total)
             if rows:
                 yield pa.record_batch(list(zip(*rows)), names=_FOLD_OUTPUT.names)
 
-    columns = ["table_name", "poll_ts", "last_action_time", "total_rows_affected"]
-    steps = totals.select(*columns, F.lit(True).alias("is_new"))
+    steps = polls.select(*_SLICE, *_READING, F.lit(True).alias("is_new"))
     if earlier is not None:
-        steps = steps.union(earlier.select(*columns, F.lit(False)))
+        steps = steps.union(earlier.select(*_SLICE, *_READING, F.lit(False)))
     return _with_times_restored(
         _with_times_as_numbers(steps)
-        .repartition("table_name")
-        .sortWithinPartitions("table_name", "is_new", "poll_ts")
+        .repartition(*tasks, *_SLICE)
+        .sortWithinPartitions(*_SLICE, "is_new", "poll_ts")
         .mapInArrow(fold, _FOLD_OUTPUT)
     )
+
+
+def _inheritances(slices: DataFrame, rows: DataFrame, interval_s: float) -> DataFrame:
+    """For each slice, the sorted array of those ``rows`` of the slices before it that its polls can still use."""
+    left = rows_that_still_matter(rows, interval_s, _SLICE).groupBy(_SLICE)
+    left = left.agg(F.collect_list(F.struct(*_READING)).alias("left"))
+    before = Window.partitionBy("table_name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    passed = F.filter("inherited.last_action_time", lambda time: time < seconds_later("first_poll", -interval_s))
+    usable = F.filter("inherited", lambda row: row.last_action_time >= F.coalesce("since", row.last_action_time))
+    return (
+        slices.join(left, _SLICE, "full")
+        .withColumn("inherited", F.flatten(F.collect_list("left").over(before)))
+        .where(F.isnotnull("first_poll"))
+        .withColumn("since", F.explode(F.array(F.array_max(passed))))
+        .select(*_SLICE, F.sort_array(usable).alias("inherited"))
+    )
+
+
+@keeps_only_result
+def _fold_in_slices(totals: DataFrame, earlier: DataFrame | None, interval_s: float, slice_polls: int) -> DataFrame:
+    """Each round settles at least the first unsettled slice of every table, and usually all but a few."""
+    numbered = ranked(totals, ["poll_ts"], by=["table_name"])
+    polls = materialize(numbered.withColumn("slice", F.floor((F.col("rank") - 1) / slice_polls)).select(_SLICE + _READING))
+    peak = F.max(F.struct(*reversed(_READING))).alias("peak")
+    slices = materialize(polls.groupBy(_SLICE).agg(F.min("poll_ts").alias("first_poll"), peak))
+
+    # The first guess is that a slice's highest total gave a row if no total before it was as high.
+    so_far = F.max("peak.total_rows_affected").over(Window.partitionBy("table_name").orderBy("slice"))
+    rows = slices.select(*_SLICE, "peak.*", so_far.alias("so_far")).where("total_rows_affected = so_far")
+    rows = rows.select(*_SLICE, *_READING, F.lit(None).cast(LONG).alias("delta_rows_affected"))
+    stored = rows.limit(0) if earlier is None else earlier.select("table_name", F.lit(-1).alias("slice"), *_READING)
+    used, tasks = None, [task_count(totals.sparkSession)]
+    while True:
+        inherited = materialize(_inheritances(slices, rows.unionByName(stored, allowMissingColumns=True), interval_s))
+        stale = inherited if used is None else materialize(inherited.exceptAll(used))
+        if stale.isEmpty():
+            return rows
+        seeds = stale.select(*_SLICE, F.inline("inherited"))
+        refolded = _fold(polls.join(stale, _SLICE, "left_semi"), seeds, interval_s, tasks)
+        rows, used = materialize(rows.join(stale, _SLICE, "left_anti").unionByName(refolded)), inherited
+
+
+def dependent_write_deltas(
+    totals: DataFrame, interval_s: float, earlier: DataFrame | None = None, slice_polls: int = SLICE_POLLS
+) -> DataFrame:
+    """One row per table, poll and baseline that the total exceeds. ``totals`` is read twice.
+
+    ``earlier`` is a history to continue from, or its :func:`rows_that_still_matter`, and must end before the first of
+    the polls. ``slice_polls`` changes how the work is divided, never the result.
+    """
+    if not totals.groupBy("table_name").count().where(F.col("count") > slice_polls).isEmpty():
+        return _fold_in_slices(totals, earlier, interval_s, slice_polls).drop("slice")
+    whole = {"slice": F.lit(0).cast(LONG)}
+    return _fold(totals.withColumns(whole), earlier and earlier.withColumns(whole), interval_s).drop("slice")

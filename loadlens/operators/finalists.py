@@ -49,9 +49,14 @@ def choose_finalists(
     A cached result lasts until one of the procedure's tables is written. If calls and writes interleave at random, the
     share of calls with no write since the call before is ``quiet_share = calls / (calls + writes)``. The ``benefit`` is
     that share of the procedure's score, and the top ``percent`` by benefit are chosen, the count rounded up.
+
+    The score is the ``objective_value`` with which the procedure was shortlisted, and so follows the weights used then.
+    Only one that was listed by hand takes its score from ``scores``.
     """
+    listed_value = F.col("objective_value") if "objective_value" in shortlist.columns else F.lit(None)
     weighed = (
-        scores.join(shortlist, PROCEDURE_KEY, "left_semi")
+        scores.join(shortlist.select(*PROCEDURE_KEY, listed_value.alias("listed_value")), PROCEDURE_KEY)
+        .withColumn("objective_value", F.coalesce("listed_value", "objective_value"))
         .join(_writes_per_procedure(dependent), PROCEDURE_KEY, "left")
         .select(*PROCEDURE_KEY, "objective_value", "executions", or_zero("table_writes").alias("table_writes"))
         .withColumn("quiet_share", F.col("executions") / (F.col("executions") + F.col("table_writes")))

@@ -13,11 +13,10 @@ from loadlens.distributed.substrings import NameFinder
 from loadlens.operators.sketches import distinct_sketch
 
 
-def match_requests(requests: DataFrame, names: NameFinder) -> DataFrame:
-    """``procedure_name``, ``file_name`` and lower-cased ``request_text`` for each request and name that it holds."""
-    return names.find(requests.select("file_name", "command_text", "request_text"), "command_text").select(
-        F.explode("names").alias("procedure_name"), "file_name", F.lower("request_text").alias("request_text")
-    )
+def match_requests(requests: DataFrame, names: NameFinder, *also: str) -> DataFrame:
+    """``procedure_name``, ``identity`` and the columns ``also``, for each request and each name that it holds."""
+    matches = names.each_match(requests.select("command_text", "identity", *also), "command_text")
+    return matches.select(F.col("name").alias("procedure_name"), "identity", *also)
 
 
 def for_every_name(names: DataFrame, counts: DataFrame) -> DataFrame:
@@ -30,14 +29,14 @@ def request_repetition(requests: DataFrame, names: DataFrame) -> DataFrame:
     counts = (
         match_requests(requests, NameFinder(names))
         .groupBy("procedure_name")
-        .agg(F.count("*").alias("total_requests"), F.count_distinct("request_text").alias("unique_requests"))
+        .agg(F.count("*").alias("total_requests"), F.count_distinct("identity").alias("unique_requests"))
     )
     return for_every_name(names, counts)
 
 
 def approx_request_repetition(requests: DataFrame, names: DataFrame) -> DataFrame:
     """As :func:`request_repetition`, but each task sends one small sketch per name instead of its texts."""
-    estimate = F.least(F.hll_sketch_estimate(distinct_sketch("request_text")), F.count("*"))
+    estimate = F.least(F.hll_sketch_estimate(distinct_sketch("identity")), F.count("*"))
     counts = (
         match_requests(requests, NameFinder(names))
         .groupBy("procedure_name")
@@ -50,9 +49,11 @@ def top_repeated_requests(requests: DataFrame, names: DataFrame, top: int = 10)
     """Each name's most frequent repeated requests. Spark cuts to the top in every task before it shuffles them."""
     most_frequent_first = Window.partitionBy("procedure_name").orderBy(F.desc("request_count"), "request_text")
     return (
-        match_requests(requests, NameFinder(names))
-        .groupBy("procedure_name", "request_text")
-        .agg(F.count("*").alias("request_count"), F.count_distinct("file_name").alias("file_count"))
+        match_requests(requests, NameFinder(names), "file_name", "request_text")
+        .groupBy("procedure_name", "file_name", "request_text")
+        .count()
+        .groupBy("procedure_name", F.lower("request_text").alias("request_text"))
+        .agg(F.sum("count").alias("request_count"), F.count_distinct("file_name").alias("file_count"))
         .where(F.col("request_count") > 1)
         .withColumn("repeat_rank", F.row_number().over(most_frequent_first))
         .where(F.col("repeat_rank") <= top)

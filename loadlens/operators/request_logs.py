@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from sys import maxsize
+from xml.parsers import expat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadlens.functions.markup import XML_SPACE, escape_text, new_parser, parse_documents, without_forbidden_characters
+from loadlens.functions import markup
+from loadlens.functions.markup import XML_SPACE, escape_text, new_parser, without_forbidden_characters
+from loadlens.functions.rows import expand_rows
+from loadlens.functions.text import fingerprint
 from loadlens.operators.traces import CALL_STARTED
-from loadlens.schemas import STRING, schema_of
+from loadlens.schemas import INT, STRING, schema_of
 from loadlens.sources.folders import REQUEST_LOG_NAMES
 
 COMMAND_ELEMENT = "CMD"
@@ -26,67 +31,108 @@ _LOG_END = "</CAPTURE>\n"
 class _OpenElement:
     attributes: dict[str, str]
     first_text_node: int
-    own_request: dict | None = None
-    child_requests: list[dict] = field(default_factory=list)
+    own_command: dict | None = None
+    commands: list[dict] = field(default_factory=list)
 
 
-def _read_requests(text: str, attributes: Sequence[str]) -> list[dict]:
-    """The requests of one document in order. Text nodes of only white space are indentation and do not count."""
-    requests, text_nodes, characters = [], [], []
+def _least_parent_depth(chunks: Iterable[str]) -> int:
+    """Check a whole document, and return the depth of its outermost element with a command. The root's is 1."""
+    parser, depth, least = new_parser(), 0, maxsize
+
+    def start(name: str, _attributes: dict) -> None:
+        nonlocal depth, least
+        least, depth = min(least, depth) if name == COMMAND_ELEMENT else least, depth + 1
+
+    def end(_name: str) -> None:
+        nonlocal depth
+        depth -= 1
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    for chunk in chunks:
+        parser.Parse(chunk, False)
+    parser.Parse("", True)
+    return least
+
+
+def _parents(chunks: Iterable[str], attributes: Sequence[str], least_depth: int = 0) -> Iterator[dict]:
+    """Each element with commands, as soon as it ends. Text is kept only inside elements at ``least_depth`` or below.
+
+    Text nodes of only white space are indentation and do not count.
+    """
+    finished, text_nodes, characters, count = [], [], [], 0
     # The document itself is the parent of its root.
     open_elements = [_OpenElement({}, 0)]
 
     def end_text_node(*_markup: str) -> None:
         node = "".join(characters)
         characters.clear()
-        if node.strip(XML_SPACE):
+        if node.strip(XML_SPACE) and len(open_elements) > least_depth:
             text_nodes.append(node)
-            if (request := open_elements[-1].own_request) is not None:
-                request.setdefault("command_text", node)
+            if (command := open_elements[-1].own_command) is not None:
+                command.setdefault("command_text", node)
 
     def start(name: str, own_attributes: dict[str, str]) -> None:
+        nonlocal count
         end_text_node()
         element = _OpenElement(own_attributes, len(text_nodes))
         if name == COMMAND_ELEMENT:
-            element.own_request = {}
-            requests.append(element.own_request)
-            open_elements[-1].child_requests.append(element.own_request)
+            count += 1
+            element.own_command = {"request_no": count}
+            open_elements[-1].commands.append(element.own_command)
         open_elements.append(element)
 
     def end(_name: str | None = None) -> None:
         end_text_node()
         element = open_elements.pop()
-        if element.child_requests:
-            shared = {name: element.attributes.get(name) for name in attributes}
-            shared["request_text"] = "".join(text_nodes[element.first_text_node :])
-            for request in element.child_requests:
-                request.update(shared)
+        if element.commands:
+            request = {"commands": element.commands, "request_text": "".join(text_nodes[element.first_text_node :])}
+            finished.append(request | {name: element.attributes.get(name) for name in attributes})
+        if len(open_elements) <= least_depth:
+            text_nodes.clear()
 
     parser = new_parser()
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, characters.append
     parser.CommentHandler = parser.ProcessingInstructionHandler = end_text_node
-    parser.Parse(text, True)
+    for chunk in chunks:
+        parser.Parse(chunk, False)
+        yield from finished
+        finished.clear()
+    parser.Parse("", True)
     end()
-    return requests
+    yield from finished
 
 
-def parse_request_logs(documents: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """One row per request log: its ``parsed`` requests, with those ``attributes`` of each, or its ``xml_error``."""
-    request = schema_of(command_text=STRING, request_text=STRING, **dict.fromkeys(attributes, STRING))
-    logs = documents.where(F.col("file_name").rlike(REQUEST_LOG_NAMES)).select("file_name", "xml_text")
-    return parse_documents(logs, partial(_read_requests, attributes=tuple(attributes)), T.ArrayType(request))
+def _read_log(log: dict, attributes: Sequence[str]) -> Iterator[dict]:
+    """A malformed log must give no requests. A small one is read to its end first, and a large one checked first."""
+    name = {"file_name": log["file_name"]}
+    try:
+        if markup.is_large(log):
+            parents = _parents(markup.chunks_of(log), attributes, _least_parent_depth(markup.chunks_of(log)))
+        else:
+            parents = list(_parents(markup.chunks_of(log), attributes))
+    except expat.ExpatError as error:
+        parents = [{"xml_error": markup.reported(log["file_name"], error)}]
+    return (name | parent for parent in parents)
 
 
-def requests_of(parsed_logs: DataFrame) -> DataFrame:
-    """One row per request of :func:`parse_request_logs`, numbered from 1 in its file."""
-    return parsed_logs.select("file_name", F.posexplode("parsed").alias("index", "request")).select(
-        "file_name", (F.col("index") + 1).alias("request_no"), "request.*"
+def parse_request_logs(documents: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """:func:`extract_requests`, and for each malformed log one row with only ``file_name`` and ``xml_error``."""
+    commands = T.ArrayType(schema_of(request_no=INT, command_text=STRING))
+    texts = dict.fromkeys(["file_name", "request_text", "xml_error", *attributes], STRING)
+    logs = markup.only_content(documents.where(F.col("file_name").rlike(REQUEST_LOG_NAMES)))
+    parents = expand_rows(logs, partial(_read_log, attributes=tuple(attributes)), schema_of(commands=commands, **texts))
+    return parents.withColumn("identity", fingerprint(F.lower("request_text"))).select(
+        "file_name", F.inline_outer("commands"), "request_text", "identity", *attributes, "xml_error"
     )
 
 
 def extract_requests(documents: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """One row per command: ``command_text``, its own first text, and ``request_text``, all text of its parent."""
-    return requests_of(parse_request_logs(documents, attributes))
+    """One row per command, numbered from 1 in its file, with those ``attributes`` of its parent.
+
+    ``command_text`` is its own first text and ``request_text`` all text of its parent. ``identity`` is equal for
+    requests that differ only in case. A parent's text is read and hashed once, however many commands share it.
+    """
+    return parse_request_logs(documents, attributes).where(F.isnull("xml_error")).drop("xml_error")
 
 
 def traced_requests(events: DataFrame) -> DataFrame:
@@ -98,12 +144,11 @@ def traced_requests(events: DataFrame) -> DataFrame:
     )
 
 
-def request_log_pieces(requests: DataFrame, file_count: int) -> DataFrame:
-    """Lay :func:`traced_requests` out for :func:`~loadlens.sources.folders.write_files`, each session in one file."""
-    file_name = F.format_string("requests-%06d.rml", F.pmod(F.xxhash64("session_id"), F.lit(file_count)))
+def request_log_pieces(requests: DataFrame, files: DataFrame, file_name: Column) -> DataFrame:
+    """Lay :func:`traced_requests` out for :func:`~loadlens.sources.folders.write_files`, as a log in each of ``files``."""
     body = requests.withColumns({"file_name": file_name, "section": F.lit(1)}).withColumnRenamed("request", "text")
     both_ends = F.stack(*map(F.lit, (2, 0, _LOG_START, 2, _LOG_END))).alias("section", "text")
-    frames = body.select("file_name").distinct().select("file_name", both_ends)
+    frames = files.select("file_name", both_ends)
     return body.unionByName(frames, allowMissingColumns=True).select(
         "file_name",
         F.struct("section", "session_id", "event_id").alias("position"),

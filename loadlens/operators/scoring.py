@@ -100,9 +100,14 @@ def objective_score(normalized: DataFrame, weights: Weights = EQUAL_WEIGHTS) ->
     return normalized.withColumn("objective_value", _weighted_sum(weights).cast(SCORE))
 
 
+def score_totals(totals: DataFrame, weights: Weights = EQUAL_WEIGHTS, by: Sequence[str] = ()) -> DataFrame:
+    """Rates, terms and score for :func:`procedure_totals`. The rates are computed once, as scaling reads them twice."""
+    return objective_score(normalize_costs(materialize(procedure_rates(totals)), by), weights)
+
+
 def score_procedures(procedure_stats: DataFrame, weights: Weights = EQUAL_WEIGHTS, by: Sequence[str] = ()) -> DataFrame:
-    """Rates, terms and score of every measured procedure. The rates are computed once, as scaling reads them twice."""
-    return objective_score(normalize_costs(materialize(measured_rates(procedure_stats, by)), by), weights)
+    """Rates, terms and score of every measured procedure."""
+    return score_totals(procedure_totals(eligible_epochs(procedure_stats), by), weights, by)
 
 
 def within_top_percent(percent: float) -> Column:

@@ -12,11 +12,12 @@ from loadlens.functions.clock import DAY, HOUR, MINUTE, seconds_between
 from loadlens.functions.numbers import exact, sum_or_zero
 from loadlens.operators.calls import calls_with_predecessor, completed_calls
 from loadlens.operators.traces import session_timeline
-from loadlens.storage.scratch import materialize
+from loadlens.storage.scratch import keeps_only_result, materialize
 
 CACHE_LIFETIMES_S = (MINUTE, 10 * MINUTE, HOUR, DAY)
 
 
+@keeps_only_result
 def cache_hit_rates(events: DataFrame, lifetimes_s: Sequence[int] = CACHE_LIFETIMES_S) -> DataFrame:
     """Per procedure and lifetime, the calls and time that a cache would save if it kept a result so long after its use.
 
@@ -41,6 +42,7 @@ def cache_hit_rates(events: DataFrame, lifetimes_s: Sequence[int] = CACHE_LIFETI
     )
 
 
+@keeps_only_result
 def call_loops(events: DataFrame, min_calls: int = 3) -> DataFrame:
     """The runs in which a session calls one procedure again and again, where one set-based call might do."""
     calls = completed_calls(events, ["object_id"], also=["session_id", "event_ts", "duration_us"])

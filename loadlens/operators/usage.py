@@ -45,10 +45,14 @@ def watched_indexes(
 
 
 def resolve_index_usage(snapshots: DataFrame, indexes: DataFrame) -> DataFrame:
-    """The snapshots of :func:`watched_indexes`, with their ``table_name``. It also applies to a stream."""
-    return snapshots.join(indexes, INDEX_KEY).select(
-        "table_name", *INDEX_KEY, "poll_ts", *INDEX_COUNTERS, "last_user_seek", "last_user_update"
-    )
+    """The snapshots of :func:`watched_indexes`, with their ``table_name``. It also applies to a stream.
+
+    An index with a ``watched_from`` time counts only from then on.
+    """
+    resolved = snapshots.join(indexes, INDEX_KEY)
+    if "watched_from" in indexes.columns:
+        resolved = resolved.where(F.col("poll_ts") >= F.coalesce("watched_from", "poll_ts"))
+    return resolved.select("table_name", *INDEX_KEY, "poll_ts", *INDEX_COUNTERS, "last_user_seek", "last_user_update")
 
 
 def is_recent(action_time: str, interval_s: float) -> Column:

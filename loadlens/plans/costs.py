@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.distributed.timeline import Timeline, nearest
 from loadlens.functions.numbers import or_zero, sum_or_zero
-from loadlens.functions.text import fingerprint
+from loadlens.functions.text import fingerprint, unbracketed
 from loadlens.plans.trees import parse_plans
 from loadlens.storage.scratch import materialize
 
@@ -42,10 +42,6 @@ def operator_own_costs(documents: DataFrame) -> DataFrame:
     )
 
 
-def _unbracketed(name: str) -> Column:
-    return F.regexp_replace(name, r"(?s)\A\[(.*)\]\z", "$1").alias(name)
-
-
 def cost_by_table(documents: DataFrame, table_sizes: DataFrame) -> DataFrame:
     """The cost of the leaves per table and kind of access over all plans, beside the table's size."""
     table = ["schema_name", "table_name"]
@@ -53,7 +49,7 @@ def cost_by_table(documents: DataFrame, table_sizes: DataFrame) -> DataFrame:
         _operators(documents)
         .where("is_leaf")
         .dropna(subset=[*table, "physical_op"])
-        .groupBy(*map(_unbracketed, table), "physical_op")
+        .groupBy(*(unbracketed(name).alias(name) for name in table), "physical_op")
         .agg(
             F.count("*").alias("leaf_count"),
             F.count_distinct("file_name").alias("plan_count"),

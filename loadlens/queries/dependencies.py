@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.graph import components, coverage, cycles, layers, paths, reach
+from loadlens.graph import components, coverage, cycles, layers, mentions, paths, reach
 from loadlens.graph.load_rank import load_rank
 from loadlens.graph.shared_tables import shared_table_pairs
 from loadlens.operators.calls import completions
@@ -23,6 +23,12 @@ def dependency_edges(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SC
     return Workload(spark, folder, scope).edges()
 
 
+def reconcile_source_dependencies(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Where the dependency export and the names in the procedures' sources agree, and where only one has an object."""
+    work = Workload(spark, folder, scope)
+    return mentions.reconcile_dependencies(work.sources, work.objects, work.dependencies)
+
+
 def dependency_paths(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every chain of uses below each procedure, spelled out."""
     work = Workload(spark, folder, scope)

@@ -2,7 +2,7 @@
 
 from loadlens.queries.funnel_sql import PLAN_POLLS, SCREENED_NAMES, SOURCE_NAMES, STAGE_2, WRITE_SCREEN_EVIDENCE
 from loadlens.queries.health_sql import PROCEDURE_HOURLY_LOAD
-from loadlens.queries.traces_sql import CALLS
+from loadlens.queries.traces_sql import CALLS, EVENTS, SLOW_CALL_OUTLIERS, TRACE_TRANSACTIONS
 from loadlens.queries.usage_sql import table_writes
 
 DEPENDENCY_EDGES = """
@@ -116,3 +116,26 @@ SELECT * FROM catalog_objects
 WHERE object_type IN ('P', 'V', 'FN', 'U') AND object_id NOT IN (FROM running)
   AND object_id NOT IN (SELECT target FROM ({_ROUTES}) WHERE source IN (FROM running))
 """
+
+BLOCKING_SUSPECTS = f"""
+WITH reached AS MATERIALIZED ({TRANSITIVE_DEPENDENT_TABLES}),
+calls AS (
+    SELECT e.*, event_ts - to_microseconds(duration_us) AS start_ts,
+           (SELECT list(table_id) FROM reached WHERE procedure_id = e.object_id) AS tables
+    FROM ({EVENTS}) e SEMI JOIN ({SLOW_CALL_OUTLIERS}) USING (event_id)),
+spans AS (
+    SELECT session_id, transaction_id, begin_ts, coalesce(max(end_ts), max(event_ts)) AS last_ts,
+           list(DISTINCT table_id) AS tables
+    FROM ({TRACE_TRANSACTIONS}) JOIN ({EVENTS}) USING (session_id, transaction_id)
+    LEFT JOIN reached ON procedure_id = object_id WHERE begin_ts IS NOT NULL GROUP BY ALL),
+suspects AS (
+    SELECT event_id, count(*) OVER (PARTITION BY event_id) AS suspects, s.session_id AS suspect_session_id,
+           s.transaction_id AS suspect_transaction_id,
+           date_diff('microsecond', greatest(start_ts, begin_ts), least(event_ts, last_ts)) AS overlap_us
+    FROM calls c JOIN spans s ON start_ts < last_ts AND begin_ts < event_ts AND c.session_id <> s.session_id
+    WHERE list_has_any(c.tables, s.tables) AND start_ts < event_ts AND begin_ts < last_ts
+    QUALIFY row_number() OVER (
+        PARTITION BY event_id ORDER BY overlap_us DESC, begin_ts, s.session_id, s.transaction_id) = 1)
+SELECT event_id, object_id, coalesce(suspects, 0) AS suspects, suspect_session_id, suspect_transaction_id, overlap_us
+FROM calls LEFT JOIN suspects USING (event_id)
+"""

@@ -10,15 +10,15 @@ from loadlens.operators import repetition, request_logs
 from loadlens.operators.candidates import bare_names
 from loadlens.operators.catalog import procedures_of, table_sizes
 from loadlens.operators.traces import filter_trace_events, finalist_finder
-from loadlens.plans import costs
+from loadlens.plans import attributes, costs
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope, Workload
-from loadlens.sources.folders import scan_xml_documents
+from loadlens.sources.files import list_files
 from loadlens.storage.scratch import scratch_folder
 
 
 def extract_requests(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """One row per command in the request logs, with the whole text of its request."""
-    return request_logs.extract_requests(Workload(spark, folder, scope).request_files)
+    return request_logs.extract_requests(Workload(spark, folder, scope).request_files).drop("identity")
 
 
 def catalog_request_repetition(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -45,7 +45,7 @@ def export_trace_requests(spark: SparkSession, folder: str, scope: Scope = DEFAU
     work, output_path = Workload(spark, folder, scope), scratch_folder(spark, "requests").path
     export_request_logs(filter_trace_events(work.events(), finalist_finder(work.finalist_names())), output_path)
     ids = ["event_id", "session_id"]
-    requests = request_logs.extract_requests(scan_xml_documents(spark, output_path), attributes=ids)
+    requests = request_logs.extract_requests(list_files(spark, output_path), attributes=ids)
     return requests.select("file_name", *[F.col(name).cast("long") for name in ids], "command_text")
 
 
@@ -54,6 +54,11 @@ def plan_leaf_operators(spark: SparkSession, folder: str, scope: Scope = DEFAULT
     return costs.plan_leaf_operators(Workload(spark, folder, scope).plan_files)
 
 
+def plan_leaf_attributes(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Every attribute on or inside those leaves, to see why one is costly."""
+    return attributes.plan_leaf_attributes(Workload(spark, folder, scope).plan_files)
+
+
 def plan_operator_own_costs(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every saved plan's operator tree, with the cost that each operator adds by itself."""
     return costs.operator_own_costs(Workload(spark, folder, scope).plan_files)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.jobs import funnel as jobs
+from loadlens.jobs import study
 from loadlens.operators import finalists, scoring
 from loadlens.operators.pareto import pareto_front
 from loadlens.operators.polls import split_at_last_day
@@ -125,6 +126,13 @@ def tuning_funnel(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE
     return jobs.run_tuning_funnel(store, *inputs, database=scope.database, peak_hours=scope.peak_hours)
 
 
+def run_caching_study(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The funnel carried on to the finalists, their trace, and how often their requests repeat."""
+    work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
+    settings = {"database": scope.database, "peak_hours": scope.peak_hours, "interval_s": scope.interval_s}
+    return study.run_caching_study(store, work, **settings)
+
+
 def funnel_attrition(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """For every procedure, the step at which :func:`tuning_funnel` lost it, or that it was chosen."""
     work = Workload(spark, folder, scope)

@@ -198,6 +198,21 @@ SELECT schema_name, procedure_name, score_rank, objective_value, objective_weigh
 FROM ({_top_tenth(_SCREENED_EPOCHS)}) LEFT JOIN ({PROCEDURE_TABLES}) USING (schema_name, procedure_name) GROUP BY ALL
 """
 
+SCREENED_SCORES = _scores(_SCREENED_EPOCHS)
+
+# Each night's selection is a contest among the epochs as they stood at that midnight.
+_NIGHTLY_EPOCHS = f"""
+SELECT * REPLACE (bool_or(ran_on_peak) OVER stay AS ran_on_peak) FROM ({poll_totals(CANDIDATE_PLAN_POLLS)})
+JOIN (SELECT DISTINCT (poll_ts::DATE + 1)::TIMESTAMP AS night FROM procedure_snapshots) ON poll_ts < night
+WINDOW stay AS (PARTITION BY night, schema_name, procedure_name, cache_creation_date)
+QUALIFY poll_ts = max(poll_ts) OVER stay
+"""
+
+WATCH_STARTS = f"""
+SELECT table_name, min(contest) AS watched_from
+FROM ({_top_tenth(_NIGHTLY_EPOCHS, "night")}) JOIN ({PROCEDURE_TABLES}) USING (schema_name, procedure_name) GROUP BY ALL
+"""
+
 
 def _lacks(procedures: str) -> str:
     same_name = "x.schema_name = o.schema_name AND x.procedure_name = o.object_name"

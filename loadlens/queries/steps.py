@@ -12,7 +12,7 @@ from loadlens.operators.polls import split_at_last_day
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope, Workload
 from loadlens.settings import MEASURED, SHORTLISTED
 from loadlens.sources.folders import scan_name_list
-from loadlens.storage.scratch import scratch_folder
+from loadlens.storage.scratch import materialize, scratch_folder
 from loadlens.storage.tracking import TrackingStore
 
 
@@ -157,7 +157,8 @@ def dependent_write_totals(spark: SparkSession, folder: str, scope: Scope = DEFA
 
 def dependent_write_deltas(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The growth of those totals, before it is stored."""
-    return dependent_writes.dependent_write_deltas(dependent_write_totals(spark, folder, scope), scope.interval_s)
+    totals = materialize(dependent_write_totals(spark, folder, scope))
+    return dependent_writes.dependent_write_deltas(totals, scope.interval_s)
 
 
 def sample_page_life(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -6,13 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.jobs.funnel import load_candidate_stages
 from loadlens.operators.memory import SAMPLE_COLUMNS
+from loadlens.operators.traces import REPLAY_COLUMNS
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope, Workload
 from loadlens.schemas import PROCEDURE_KEY
 from loadlens.settings import MEASURED, SHORTLISTED
 from loadlens.storage.scratch import materialize
 from loadlens.storage.tracking import TrackingStore
-from loadlens.streaming import lag, memory, procedures, traces, usage
+from loadlens.streaming import funnel, lag, memory, procedures, traces, usage
 from loadlens.streaming.replay import Replay, run_replays
 
 
@@ -69,6 +71,17 @@ def stream_dependent_writes(spark: SparkSession, folder: str, scope: Scope = DEF
     return store["table_usage_stats"].read()
 
 
+def stream_live_funnel(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The write deltas of each table from the midnight at which a nightly selection first put it on the watch list."""
+    work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
+    load_candidate_stages(store, work.candidate_lines.where(f"stage = {MEASURED}"))
+    polls = {"procedure_snapshots": work.procedure_snapshots, "index_snapshots": work.index_snapshots}
+    replays = Replay.polls_together(polls)
+    job = partial(funnel.stream_live_funnel, store, *(replay.stream for replay in replays), work, drain=True)
+    run_replays(lambda: job(database=scope.database, peak_hours=scope.peak_hours, interval_s=scope.interval_s), *replays)
+    return store["table_usage_stats"].read().join(store["watch_starts"].read(), "table_name")
+
+
 def stream_page_life(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The samples of the memory monitor, which also keeps every procedure's epochs."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
@@ -90,7 +103,7 @@ def stream_page_life_alerts(spark: SparkSession, folder: str, scope: Scope = DEF
 def stream_finalist_trace(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The finalists' events, saved as they land."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
-    events = Replay.rows_as_they_landed(work.trace_events, "trace_events")
+    events = Replay.rows_as_they_landed(work.trace_events.select("landed_ts", *REPLAY_COLUMNS), "trace_events")
     job = partial(traces.stream_finalist_trace, store, events.stream, work.finalist_names())
     run_replays(lambda: job(database=scope.database, drain=True), events)
     return store["finalist_trace"].read()
@@ -99,7 +112,8 @@ def stream_finalist_trace(spark: SparkSession, folder: str, scope: Scope = DEFAU
 def stream_call_windows(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Calls and their duration per procedure and five minutes, corrected as late events land."""
     work, store = Workload(spark, folder, scope), TrackingStore.temporary(spark)
-    events = Replay.rows_as_they_landed(work.trace_events, "trace_events")
+    columns = ["landed_ts", "database_name", "event_class", *store["counted_calls"].layout.schema.names]
+    events = Replay.rows_as_they_landed(work.trace_events.select(columns), "trace_events")
     run_replays(lambda: traces.stream_call_windows(store, events.stream, database=scope.database, drain=True), events)
     return store["call_windows"].read()
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.jobs import traces as jobs
-from loadlens.operators import calls, sketches, traces, traffic
+from loadlens.operators import blocking, calls, sketches, traces, traffic
 from loadlens.operators.catalog import table_uses
 from loadlens.operators.co_calls import co_call_rules
+from loadlens.operators.tuning_effect import tuning_effect
 from loadlens.queries.workload import DEFAULT_SCOPE, Scope, Workload
 from loadlens.storage.tracking import TrackingStore
 
+DEFAULT_RELEASE = datetime(2025, 2, 6, 12)
+
 
 def capture_finalist_trace(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The finalists' calls and transaction events, saved for replay."""
@@ -50,6 +55,19 @@ def slow_call_outliers(spark: SparkSession, folder: str, scope: Scope = DEFAULT_
     return calls.slow_outliers(Workload(spark, folder, scope).events())
 
 
+def blocking_suspects(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """For each of those calls, the other sessions' transactions that were open on its tables meanwhile."""
+    work = Workload(spark, folder, scope)
+    return blocking.blocking_suspects(work.events(), work.edges(), work.objects)
+
+
+def measure_tuning_effect(
+    spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE, release: datetime = DEFAULT_RELEASE
+) -> DataFrame:
+    """Each procedure's durations before and after a release, and whether the difference is more than chance."""
+    return tuning_effect(Workload(spark, folder, scope).events(), release)
+
+
 def repeat_calls_between_writes(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per procedure, the exact repeat calls that came with no write to its tables since the call they repeat."""
     work = Workload(spark, folder, scope)

@@ -1,15 +1,20 @@
 """The exact results of :mod:`loadlens.queries.traces` at the default scope, in DuckDB SQL over the input tables."""
 
-from loadlens.queries.funnel_sql import STAGE_3
+from loadlens.queries.funnel_sql import SCREENED_SCORES, STAGE_3, TUNING_FUNNEL
+from loadlens.queries.usage_sql import finalists
 
 EVENTS = "SELECT DISTINCT * FROM trace_events WHERE database_name = 'app'"
 CALLS = f"{EVENTS} AND event_class = 10 AND object_id IS NOT NULL"
 
-CAPTURE_FINALIST_TRACE = f"""
+_REPLAYABLE = f"""
 SELECT event_id, event_ts, session_id, event_class, database_name, object_name, text_data FROM ({EVENTS})
 WHERE (event_class IN (10, 11, 191, 192, 196) OR event_class BETWEEN 181 AND 188)
   AND NOT contains(lower(coalesce(text_data, '')), 'sp_trace')
-  AND EXISTS (FROM ({STAGE_3}) WHERE procedure_name <> '' AND contains(lower(object_name), lower(procedure_name)))
+"""
+
+CAPTURE_FINALIST_TRACE = f"""
+FROM ({_REPLAYABLE})
+WHERE EXISTS (FROM ({STAGE_3}) WHERE procedure_name <> '' AND contains(lower(object_name), lower(procedure_name)))
 """
 
 TRACE_CALL_PAIRS = f"""
@@ -150,3 +155,38 @@ SELECT call_date, a.total::BIGINT AS calls, a.hour AS first_hour, b.hour AS last
 FROM sums a JOIN sums b USING (call_date) WHERE 5 * peak_calls >= 4 * calls
 QUALIFY row_number() OVER (PARTITION BY call_date ORDER BY last_hour - first_hour, peak_calls DESC, first_hour) = 1
 """
+
+CACHING_STUDY = rf"""
+WITH chosen AS MATERIALIZED ({finalists(TUNING_FUNNEL, SCREENED_SCORES)}),
+kept AS MATERIALIZED (
+    SELECT *, regexp_replace(text_data, '[\x00-\x08\x0B\x0C\x0E-\x1F\x{{FFFE}}\x{{FFFF}}]', '', 'g') AS command
+    FROM ({_REPLAYABLE}) WHERE EXISTS (FROM chosen WHERE contains(lower(object_name), lower(procedure_name)))),
+counts AS (
+    SELECT schema_name, procedure_name, finalist_rank, objective_value, table_writes,
+           count(*) FILTER (contains(lower(object_name), lower(procedure_name))) AS traced_events,
+           count(*) FILTER (event_class = 11 AND contains(command, procedure_name)) AS total_requests,
+           count(DISTINCT lower(command)) FILTER (event_class = 11 AND contains(command, procedure_name))
+               AS unique_requests
+    FROM chosen LEFT JOIN kept ON true GROUP BY ALL)
+SELECT *, (total_requests - unique_requests) / nullif(total_requests, 0) AS repeat_share FROM counts
+"""
+
+TUNING_EFFECT = f"""
+WITH calls AS MATERIALIZED (
+    SELECT object_id, duration_us, event_ts < '2025-02-06 12:00:00' AS early
+    FROM ({CALLS}) WHERE duration_us IS NOT NULL),
+pairs AS (
+    SELECT object_id, sum(sign(a.duration_us - b.duration_us) + 1) / 2 AS wins, count(*) AS pairs
+    FROM calls a JOIN calls b USING (object_id) WHERE a.early AND NOT b.early GROUP BY ALL),
+ties AS (
+    SELECT object_id, sum(t) AS n, sum(t * t * t - t) AS tied
+    FROM (SELECT object_id, count(*) AS t FROM calls GROUP BY object_id, duration_us) GROUP BY ALL),
+sides AS (
+    SELECT object_id, count(*) FILTER (early) AS calls_before, count(*) FILTER (NOT early) AS calls_after,
+           median(duration_us) FILTER (early) AS median_before_us,
+           median(duration_us) FILTER (NOT early) AS median_after_us
+    FROM calls GROUP BY ALL)
+SELECT sides.*, wins / pairs AS faster_share,
+       (wins - pairs / 2) / nullif(sqrt(pairs / 12 * (n + 1 - tied / (n * (n - 1)))), 0) AS z_score
+FROM sides JOIN ties USING (object_id) LEFT JOIN pairs USING (object_id)
+"""

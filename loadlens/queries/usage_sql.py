@@ -1,6 +1,13 @@
 """The results of :mod:`loadlens.queries.usage` at the default scope, in DuckDB SQL over the input tables."""
 
-from loadlens.queries.funnel_sql import PROCEDURE_OBJECTIVE_SCORES, PROCEDURE_TABLES, REGISTER_DEPENDENT_TABLES, STAGE_3
+from loadlens.queries.funnel_sql import (
+    PROCEDURE_OBJECTIVE_SCORES,
+    PROCEDURE_TABLES,
+    REGISTER_DEPENDENT_TABLES,
+    STAGE_2,
+    STAGE_3,
+    WATCH_STARTS,
+)
 
 
 def watched_polls(watch_list: str = "FROM tracked_tables", polls: str = "FROM index_snapshots") -> str:
@@ -63,33 +70,49 @@ FROM ({PUNCTUAL_USAGE_HISTORY}) o FULL JOIN ({USAGE_HISTORY}) n USING (table_nam
 WHERE old_delta IS DISTINCT FROM new_delta
 """
 
-DEPENDENT_WRITE_TOTALS = f"""
-SELECT table_name, poll_ts, max(last_user_update) AS last_action_time, sum(user_updates)::BIGINT AS total_rows_affected
-FROM (SELECT DISTINCT * FROM ({watched_polls(REGISTER_DEPENDENT_TABLES)}))
-WHERE user_updates > 0 AND last_user_seek >= poll_ts - INTERVAL 5 SECOND GROUP BY ALL
-"""
 
-# Each step carries the table's whole history so far as a list.
-TRACK_DEPENDENT_WRITES = f"""
-WITH RECURSIVE polls AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY poll_ts) AS step FROM ({DEPENDENT_WRITE_TOTALS})),
-walk AS (
-    SELECT DISTINCT table_name, 0::BIGINT AS step, []::STRUCT(ts TIMESTAMP, total BIGINT)[] AS history,
-           []::BIGINT[] AS baselines
-    FROM polls
-    UNION ALL
-    SELECT table_name, step,
-           if(list_min(marks) < total, history || [struct_pack(ts := last_action_time, total := total)], history),
-           marks
-    FROM (
-        SELECT *, if(latest IS NULL, [0], list_distinct([h.total FOR h IN history IF h.ts = latest])) AS marks
+def _write_totals(watch_list: str) -> str:
+    return f"""
+    SELECT table_name, poll_ts, max(last_user_update) AS last_action_time,
+           sum(user_updates)::BIGINT AS total_rows_affected
+    FROM (SELECT DISTINCT * FROM ({watched_polls(watch_list)}))
+    WHERE user_updates > 0 AND last_user_seek >= poll_ts - INTERVAL 5 SECOND GROUP BY ALL
+    """
+
+
+def _write_deltas(totals: str) -> str:
+    """Each step carries the table's whole history so far as a list."""
+    return f"""
+    WITH RECURSIVE polls AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY poll_ts) AS step FROM ({totals})),
+    walk AS (
+        SELECT DISTINCT table_name, 0::BIGINT AS step, []::STRUCT(ts TIMESTAMP, total BIGINT)[] AS history,
+               []::BIGINT[] AS baselines
+        FROM polls
+        UNION ALL
+        SELECT table_name, step,
+               if(list_min(marks) < total, history || [struct_pack(ts := last_action_time, total := total)], history),
+               marks
         FROM (
-            SELECT p.table_name, p.step, last_action_time, total_rows_affected AS total, history,
-                   list_max([h.ts FOR h IN history IF h.ts < poll_ts - INTERVAL 5 SECOND]) AS latest
-            FROM walk w JOIN polls p ON p.table_name = w.table_name AND p.step = w.step + 1)))
-SELECT table_name, poll_ts, last_action_time, total_rows_affected, total_rows_affected - baseline AS delta_rows_affected
-FROM polls JOIN (SELECT table_name, step, unnest(baselines) AS baseline FROM walk) USING (table_name, step)
-WHERE baseline < total_rows_affected
+            SELECT *, if(latest IS NULL, [0], list_distinct([h.total FOR h IN history IF h.ts = latest])) AS marks
+            FROM (
+                SELECT p.table_name, p.step, last_action_time, total_rows_affected AS total, history,
+                       list_max([h.ts FOR h IN history IF h.ts < poll_ts - INTERVAL 5 SECOND]) AS latest
+                FROM walk w JOIN polls p ON p.table_name = w.table_name AND p.step = w.step + 1)))
+    SELECT table_name, poll_ts, last_action_time, total_rows_affected,
+           total_rows_affected - baseline AS delta_rows_affected
+    FROM polls JOIN (SELECT table_name, step, unnest(baselines) AS baseline FROM walk) USING (table_name, step)
+    WHERE baseline < total_rows_affected
+    """
+
+
+DEPENDENT_WRITE_TOTALS = _write_totals(REGISTER_DEPENDENT_TABLES)
+TRACK_DEPENDENT_WRITES = _write_deltas(DEPENDENT_WRITE_TOTALS)
+
+_WATCHED_TOTALS = f"FROM ({_write_totals('FROM starts')}) JOIN starts USING (table_name) WHERE poll_ts >= watched_from"
+
+WRITES_SINCE_WATCHED = f"""
+WITH starts AS MATERIALIZED ({WATCH_STARTS}) SELECT * FROM ({_write_deltas(_WATCHED_TOTALS)}) JOIN starts USING (table_name)
 """
 
 
@@ -107,6 +130,24 @@ SELECT schema_name, procedure_name, table_name, coalesce(writes, 0)::BIGINT AS t
 FROM ({REGISTER_DEPENDENT_TABLES}) LEFT JOIN ({table_writes(REGISTER_DEPENDENT_TABLES)}) USING (table_name)
 """
 
+
+def finalists(shortlist: str, scores: str) -> str:
+    """The quarter of a shortlist with the highest score times the share of calls among calls and writes."""
+    return f"""
+    WITH weighed AS (
+        SELECT schema_name, procedure_name, objective_value, executions, coalesce(sum(writes), 0)::BIGINT AS table_writes
+        FROM ({scores}) SEMI JOIN ({shortlist}) USING (schema_name, procedure_name)
+        LEFT JOIN ({PROCEDURE_TABLES}) USING (schema_name, procedure_name)
+        LEFT JOIN ({table_writes(PROCEDURE_TABLES)}) USING (table_name) GROUP BY ALL)
+    SELECT *, executions / (executions + table_writes) AS quiet_share, objective_value * quiet_share AS benefit,
+           row_number() OVER (ORDER BY benefit DESC, schema_name, procedure_name)::INT AS finalist_rank,
+           3 AS stage, floor(objective_value)::INT AS objective_weight
+    FROM weighed QUALIFY finalist_rank <= (count(*) OVER () + 3) // 4
+    """
+
+
+CHOOSE_FINALISTS = finalists(STAGE_2, PROCEDURE_OBJECTIVE_SCORES)
+
 FINALIST_COSTS_AND_WRITES = f"""
 SELECT schema_name, procedure_name, objective_value, count(table_name) AS table_count,
        coalesce(sum(writes), 0)::BIGINT AS table_writes

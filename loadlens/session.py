@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own Unicode case mappings spare every executor several seconds of loading ICU's tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The request stream remembers every request, which must not have to fit into the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a Python call site for every expression slows down the planning of iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

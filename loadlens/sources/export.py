@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadlens.functions.text import base_name
 from loadlens.schemas import LONG, TIME
 from loadlens.settings import require
+from loadlens.sources.files import list_files
 from loadlens.sources.folders import REQUEST_LOG_NAMES, scan_procedure_sources, scan_stage_lists, scan_xml_documents
 from loadlens.sources.landed import scan_catalog, scan_table, scan_telemetry
 from loadlens.storage.location import Location
@@ -87,8 +88,9 @@ class Export:
 
     @cached_property
     def request_files(self) -> DataFrame:
+        """The request logs, or for a folder their listing, from which the parser streams each file."""
         folder = self._raw_folder("request_files")
-        return scan_xml_documents(self.spark, folder, REQUEST_LOG_NAMES) if folder else self._table("request_files")
+        return list_files(self.spark, folder, REQUEST_LOG_NAMES) if folder else self._table("request_files")
 
     @cached_property
     def plan_files(self) -> DataFrame:

@@ -1,84 +1,42 @@
-"""Folders of raw files: procedure sources, request logs, saved plans and name lists.
-
-Spark's file sources pass over empty files and names that start with ``_`` or ``.``, yet an empty ``_helper.sql`` is a
-procedure like any other. So tasks list and read these folders through Arrow's file systems, and Spark spreads the files
-over the tasks.
-"""
+"""Folders of raw files: procedure sources, request logs, saved plans and name lists."""
 
 from __future__ import annotations
 
-import codecs
+import io
 from collections.abc import Iterator
-from itertools import batched, groupby
+from functools import reduce
+from itertools import groupby
 from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.distributed.parallelism import task_count
 from loadlens.functions.markup import describe_documents
+from loadlens.functions.rows import expand_rows
 from loadlens.functions.text import base_name
-from loadlens.schemas import STRING
+from loadlens.schemas import INPUTS, STRING, schema_of
 from loadlens.settings import require
+from loadlens.sources.files import list_files, open_folder, text_chunks
 from loadlens.storage.location import Location
-from loadlens.storage.versions import current_folder, publish_folder
 
 # The names of request logs.
 REQUEST_LOG_NAMES = r"(?i)\.(bece|rml)\z"
 
-_BATCH_BYTES = 16 * 1024 * 1024
-_NAMES_PER_BATCH = 10_000
-
-
-def decode_file(content: bytes) -> str:
-    """Text in the encoding that its byte-order mark names, else in UTF-8. Undecodable bytes become U+FFFD."""
-    is_utf16 = content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
-    return content.decode("utf-16" if is_utf16 else "utf-8-sig", errors="replace")
-
-
-def _open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+# What a name list is called if the path given for it is a folder.
+NAME_LIST_FILE = "names.txt"
 
 
 def scan_folder(spark: SparkSession, folder: str, name_pattern: str = "") -> DataFrame:
     """``file_name`` and decoded ``text`` of every file directly in ``folder`` whose name the pattern finds."""
     require(folder=folder)
-    location = current_folder(spark, folder)
-    if not location.exists():
-        raise FileNotFoundError(f"no such folder: {folder}")
-    uri = location.uri()
-
-    def list_files(_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _open_folder(uri)
-        names = (entry.base_name for entry in files.get_file_info(arrow_fs.FileSelector(path)) if entry.is_file)
-        for chunk in batched(names, _NAMES_PER_BATCH):
-            yield pa.record_batch({"file_name": chunk})
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _open_folder(uri)
-        rows, size = [], 0
-        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-            with files.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                content = stream.read()
-            rows.append({"file_name": name, "text": decode_file(content)})
-            size += len(name) + len(content)
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(list_files, "file_name string")
-        .where(F.col("file_name").rlike(name_pattern))
-        .repartition(task_count(spark), "file_name")
-        .mapInArrow(read_files, "file_name string, text string")
-    )
+
+    def read(file: dict) -> Iterator[dict]:
+        yield {"file_name": file["file_name"], "text": "".join(text_chunks(file["folder_uri"], file["file_name"]))}
+
+    return expand_rows(list_files(spark, folder, name_pattern), read, schema_of(file_name=STRING, text=STRING))
 
 
 def scan_procedure_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,66 +51,80 @@ def scan_xml_documents(spark: SparkSession, folder: str, name_pattern: str = "")
     return scan_folder(spark, folder, name_pattern).withColumnRenamed("text", "xml_text")
 
 
-def follow_xml_documents(spark: SparkSession, folder: str, name_pattern: str = "") -> DataFrame:
-    """The documents that are moved into ``folder`` when complete, as a stream.
-
-    This is Spark's own file source, so it does not see empty files or names that start with ``_`` or ``.``.
-    """
-
-    @F.arrow_udf(STRING)
-    def decoded(contents: pa.Array) -> pa.Array:
-        return pa.array([decode_file(content.as_py()) for content in contents], pa.string())
-
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(folder)
-        .select(F.col("_metadata.file_name").alias("file_name"), "content")
-        .where(F.col("file_name").rlike(name_pattern))
-        .select("file_name", decoded("content").alias("xml_text"))
-    )
-
-
 def check_xml_folders(spark: SparkSession, request_folder: str, plan_folder: str) -> DataFrame:
     """Tell for each request log and each saved plan, by ``kind``, whether it is a usable document."""
-    requests = scan_xml_documents(spark, request_folder, REQUEST_LOG_NAMES).select(F.lit("request").alias("kind"), "*")
-    plans = scan_xml_documents(spark, plan_folder).select(F.lit("plan").alias("kind"), "*")
+    requests = list_files(spark, request_folder, REQUEST_LOG_NAMES).select(F.lit("request").alias("kind"), "*")
+    plans = list_files(spark, plan_folder).select(F.lit("plan").alias("kind"), "*")
     return describe_documents(requests.unionByName(plans))
 
 
 def scan_name_list(spark: SparkSession, path: str) -> DataFrame:
-    """``line_text`` of each line in a text file, a folder of text files or the output of :func:`write_name_list`."""
-    require(path=path)
-    return spark.read.text(current_folder(spark, path).path).select(F.col("value").alias("line_text"))
+    """``line_text`` of each line in a text file, or in the files of a folder. Lines end at CR, LF or both."""
+
+    def read(file: dict) -> Iterator[dict]:
+        line_ends, rest = io.IncrementalNewlineDecoder(None, translate=True), ""
+        for chunk in text_chunks(file["folder_uri"], file["file_name"]):
+            *lines, rest = (rest + line_ends.decode(chunk)).split("\n")
+            yield from ({"line_text": line} for line in lines)
+        if rest or line_ends.decode("", final=True):
+            yield {"line_text": rest}
+
+    return expand_rows(list_files(spark, path), read, schema_of(line_text=STRING))
 
 
 def scan_stage_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """``stage`` and ``line_text`` of the text files in the subfolders ``stage=1``, ``stage=2`` and so on."""
-    return spark.read.text(folder).select(F.col("stage").cast("int"), F.col("value").alias("line_text"))
+    """``stage`` and ``line_text`` of the text files in the subfolders ``stage=1``, ``stage=2`` and so on.
 
+    Each stage also has a null line, so that an empty list can be told from none.
+    """
+    stages = {int(name.removeprefix("stage=")): name for name in Location(spark, folder).names("stage=[0-9]*")}
+    lists = (scan_name_list(spark, f"{folder}/{name}").select(F.lit(stage), "*") for stage, name in stages.items())
+    present = spark.createDataFrame([(stage, None) for stage in stages], INPUTS["candidate_lines"])
+    return reduce(DataFrame.union, lists, present)
 
-def write_name_list(sources: DataFrame, path: str) -> str:
-    """Replace the list at ``path`` with one ``base_name`` per line, and return the folder of its text files."""
+
+def write_name_list(sources: DataFrame, path: str) -> None:
+    """Replace the file at ``path`` with one ``base_name`` per line, in order. For a folder, that is its ``names.txt``.
+
+    The list is meant for an editor, so it is one file; the sorted names stream into it one partition at a time.
+    """
     require(path=path)
-    return publish_folder(sources.sparkSession, path, sources.select("base_name").write.text)
+    target = Location(sources.sparkSession, path)
+    names = sources.select("base_name").orderBy("base_name").toLocalIterator()
+    (target / NAME_LIST_FILE if target.is_folder() else target).replace_text(f"{name}\n" for (name,) in names)
+
+
+def numbered_files(folder: Location, stem: str, ending: str, needed: int, key: Column) -> tuple[DataFrame, Column]:
+    """Each ``file_name`` of an output that is spread over numbered files, and the one in which a ``key`` belongs.
+
+    There are never fewer than an earlier run left. Writing them all thus replaces that output without removing a file.
+    """
+    last = folder.last_name(f"{stem}-{'[0-9]' * 8}.{ending}")
+    count = max(needed, 1, int(last[len(stem) + 1 :][:8]) + 1 if last else 0)
+
+    def named(number: Column) -> Column:
+        return F.format_string(f"{stem}-%08d.{ending}", number).alias("file_name")
+
+    return folder.spark.range(count).select(named(F.col("id"))), named(F.pmod(F.xxhash64(key), F.lit(count)))
 
 
-def write_files(pieces: DataFrame, folder: str) -> None:
-    """Write one file per ``file_name`` into a new folder, from binary ``content`` in the order of ``position``.
+def write_files(pieces: DataFrame, folder: str, replace: bool = False) -> None:
+    """Write one file per ``file_name``, from binary ``content`` in the order of ``position``.
 
-    Pieces stream to their file, so none has to fit in memory. A file gets its name only when it is complete, so a task
-    that is lost or runs twice leaves no partial file.
+    The folder must be new or empty, unless files of the same names are to be ``replace``d. Pieces stream to their file,
+    so none has to fit in memory. A file gets its name only when it is complete, so a task that is lost or runs twice
+    leaves no partial file.
     """
     spark = pieces.sparkSession
     location = Location(spark, folder)
-    if location.last_name("*"):
+    if not replace and location.last_name("*"):
         raise FileExistsError(f"{folder} is not empty")
     drafts = location.new_folder("_drafts-")
     drafts.make_folder()
     uri, drafts_name = location.uri(), drafts.name
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _open_folder(uri)
+        files, path = open_folder(uri)
         rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()))
         for name, own_rows in groupby(rows, key=itemgetter(0)):
             if ".." in name.split("/"):
@@ -168,5 +140,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
 
     ordered = pieces.repartition(task_count(spark), "file_name").sortWithinPartitions("file_name", "position")
     writing = ordered.select("file_name", "content").mapInArrow(write, "file_name string")
-    writing.write.save(format="noop", mode="append")
-    drafts.remove()
+    try:
+        writing.write.save(format="noop", mode="append")
+    finally:
+        drafts.remove()

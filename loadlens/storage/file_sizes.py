@@ -18,13 +18,18 @@ _SMALLEST_CLASS_BYTES = 512
 _CLASS_GROWTH = 32
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """The most that a row takes up in a Parquet file."""
+    lengths = [or_zero(F.octet_length(field.name)) for field in rows.schema if field.dataType == STRING]
+    return sum(lengths, F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("long"))
+
+
 def split_by_row_size(rows: DataFrame, max_file_bytes: int) -> list[tuple[DataFrame, int]]:
     """Divide rows into a few size classes, each with the number of rows that fit a file even uncompressed.
 
     With a single limit for all, one very long text would force tiny files on the whole table.
     """
-    lengths = [or_zero(F.octet_length(field.name)) for field in rows.schema if field.dataType == STRING]
-    size = sum(lengths, F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("long"))
+    size = row_bytes(rows)
     size_class = F.greatest(F.ceil(F.log(float(_CLASS_GROWTH), size / _SMALLEST_CLASS_BYTES)), F.lit(0))
     return [
         (rows.where(size_class == number), max(1, int(max_file_bytes * _ROW_SHARE) // widest))

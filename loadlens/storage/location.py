@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -26,20 +28,40 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+    @cached_property
+    def _handles(self) -> tuple[JavaObject, JavaObject]:
         """Hadoop's ``FileSystem`` and ``Path``."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
         """The absolute, percent-encoded address, which means the same on every machine."""
-        files, path = self._resolve()
+        files, path = self._handles
         return files.makeQualified(path).toUri().toASCIIString()
 
     def exists(self) -> bool:
-        files, path = self._resolve()
+        files, path = self._handles
         return files.exists(path)
 
+    def is_folder(self) -> bool:
+        files, path = self._handles
+        return files.isDirectory(path)
+
+    def parent(self) -> Location:
+        files, path = self._handles
+        return Location(self.spark, files.makeQualified(path).getParent().toString())
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The name and size of this file, or of each file directly in this folder, fetched as they are needed."""
+        files, path = self._handles
+        entries = files.listStatusIterator(path)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getLen()
+
+    def largest_size(self, glob: str) -> int:
+        return max((entry.getLen() for entry in self._entries(glob)), default=0)
+
     def names(self, glob: str) -> list[str]:
         """The entries of this folder that match ``glob``, in ascending order."""
         return [entry.getPath().getName() for entry in self._entries(glob)]
@@ -51,31 +73,49 @@ class Location:
 
     def _entries(self, glob: str) -> Sequence[JavaObject]:
         literal = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
-        files, pattern = (literal / glob)._resolve()
+        files, pattern = (literal / glob)._handles
         return files.globStatus(pattern) or []
 
     def read_text(self) -> str:
-        files, path = self._resolve()
+        files, path = self._handles
         with closing(files.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def _draft(self, parts: Iterable[str]) -> Location:
+        """A finished file beside this one. It gets no checksum file, which an edit by hand would make wrong."""
+        draft = self.parent() / f"_{uuid4().hex}.draft"
+        files, path = draft._handles
+        plain = files.getRawFileSystem() if files.getUri().getScheme() == "file" else files
+        with closing(plain.create(path, False)) as stream:
+            for some in batched(parts, 10_000):
+                stream.write("".join(some).encode())
+        return draft
+
     def create_text(self, text: str) -> OwnLocation:
         """Make a new file that appears whole or not at all."""
-        draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
-        files, path = draft._resolve()
-        with closing(files.create(path, False)) as stream:
-            stream.write(text.encode())
-        draft.move_to(self)
+        self._draft([text]).move_to(self)
         return OwnLocation(self.spark, self.path)
 
+    def replace_text(self, parts: Iterable[str]) -> None:
+        """Give this file a new content. Until that is complete, readers see the old one."""
+        draft, hadoop = self._draft(parts), self.spark._jvm.org.apache.hadoop.fs
+        if not self.exists():
+            draft.move_to(self)
+            return
+        files, path = self._handles
+        overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(files.getUri(), self.spark._jsc.hadoopConfiguration())
+        context.rename(draft._handles[1], files.makeQualified(path), overwrite)
+
     def make_folder(self) -> None:
-        files, path = self._resolve()
+        files, path = self._handles
         files.mkdirs(path)
 
     def move_to(self, target: Location) -> None:
         """Rename, refusing to replace anything."""
-        files, path = self._resolve()
-        if target.exists() or not files.rename(path, target._resolve()[1]):
+        files, path = self._handles
+        if target.exists() or not files.rename(path, target._handles[1]):
             raise FileExistsError(f"cannot create {target.path}; is another job writing to the same place?")
 
     def new_folder(self, prefix: str) -> OwnLocation:
@@ -87,9 +127,9 @@ class OwnLocation(Location):
     """A file or folder that this run made, under a name that was free. Nothing else can be removed."""
 
     def remove(self) -> None:
-        files, path = self._resolve()
+        files, path = self._handles
         files.delete(path, True)
 
     def remove_on_exit(self) -> None:
-        files, path = self._resolve()
+        files, path = self._handles
         files.deleteOnExit(path)

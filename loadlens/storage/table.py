@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -9,14 +10,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadlens.functions.clock import HOUR, period_from_number, period_number
+from loadlens.functions.clock import HOUR, period_from_number, period_number, to_micros
 from loadlens.storage.file_sizes import split_by_row_size
-from loadlens.storage.location import Location
+from loadlens.storage.location import Location, OwnLocation
 from loadlens.storage.scratch import materialize, scratch_scope
-from loadlens.storage.versions import WHOLE, Version, VersionedFolder, Writes, generation_of
-
-# So many appends to a partition are merged into one write, so many of those into one again, and so on.
-WRITES_PER_MERGE = 16
+from loadlens.storage.versions import WHOLE, Version, VersionedFolder, Writes
 
 
 @dataclass(frozen=True)
@@ -32,32 +30,31 @@ class Layout:
     partition: str | None = None
     date_of: str | None = None
     max_file_bytes: int | None = None
+    append_only: bool = False
 
 
-class Table:
-    """A stored table. Partitions are named by their values, such as ``2`` or ``"2025-02-03"``."""
+class StoredRows(ABC):
+    """What both kinds of table have in common. Partitions are named by their values, like ``2`` or ``"2025-02-03"``."""
 
     def __init__(self, location: Location, layout: Layout) -> None:
         self.location = location
         self.layout = layout
-        self._versions = VersionedFolder(location)
 
-    def exists(self) -> bool:
-        return self._versions.current().number > 0
+    @abstractmethod
+    def partitions(self) -> list[str]:
+        """The values of the stored partitions, in the order of their text."""
 
-    def is_empty(self) -> bool:
-        """Whether the table has no files. One that was emptied by a write may still have some."""
-        return not self._versions.current().writes
+    @abstractmethod
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows stored now, of all partitions or of some. Later changes do not alter the result."""
 
-    def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        base = self._versions.current()
-        if base.number == 0:
-            self._versions.commit(base, {})
+    @abstractmethod
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as whole files. If the job stops after some of them, :meth:`append_new` adds the rest."""
 
-    def partitions(self) -> list[str]:
-        """The values of the stored partitions, in the order of their text."""
-        return sorted(name.partition("=")[2] for name in self._versions.current().writes)
+    def is_empty(self) -> bool:
+        """Whether the table has no files. One that was emptied by a write may still have some."""
+        return not self.partitions()
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that ``rows`` belong in: one value per date or stage. None if the table is not divided."""
@@ -65,11 +62,6 @@ class Table:
             return None
         return rows.agg(F.collect_set(self._partition_value()).cast("array<string>")).first()[0]
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows stored now, of all partitions or of some. Later changes do not alter the result."""
-        chosen, _ = self._split(self._versions.current(), partitions)
-        return self._read(chosen)
-
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows that ``rows`` can have to do with: in a dated table, those of the clock hours they span."""
         if self.layout.date_of is None:
@@ -81,11 +73,15 @@ class Table:
         start, end = (period_from_number(F.lit(number).cast("long"), HOUR) for number in (first, last + 1))
         return self.read(days).where((time >= start) & (time < end))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all of ``rows`` or, if the job stops, none."""
-        base = self._versions.current()
-        self._commit(base, rows, kept=base.writes)
-        self._merge_small_writes()
+    def time_span(self, rows: DataFrame) -> tuple[int, int] | None:
+        """The first and last time of ``rows``, as by ``to_micros``, in the column that this table is dated by."""
+        first, last = rows.agg(*(to_micros(end(self.layout.date_of)) for end in (F.min, F.max))).first()
+        return None if first is None else (first, last)
+
+    def newest_time(self) -> int:
+        """The end of the stored :meth:`time_span`, or -1."""
+        span = None if self.is_empty() else self.time_span(self.read(self.partitions()[-1:]))
+        return span[1] if span else -1
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. ``rows`` must hold no key twice, and a key keeps its time."""
@@ -96,24 +92,18 @@ class Table:
             offered = materialize(rows)
             self.append(self._without_keys(offered, self.read_around(offered)))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
-        """Make ``rows`` the content of the table, or of the given partitions; those without rows are cleared."""
-        base = self._versions.current()
-        _, others = self._split(base, partitions)
-        self._commit(base, rows, kept=others)
+    def stream_appender(self) -> Callable[[DataFrame], None]:
+        """:meth:`append_new` for a dated table's only writer. A batch that is newer than all before reads nothing."""
+        newest = self.newest_time()
 
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
-        """Insert new keys and overwrite known ones, or store ``merge(stored, rows)`` for the partitions concerned."""
-        if self.is_empty():
-            self.append(rows)
-            return
-        with scratch_scope():
+        def append_batch(rows: DataFrame) -> None:
+            nonlocal newest
             offered = materialize(rows)
-            base = self._versions.current()
-            touched, others = self._split(base, self.partitions_of(offered))
-            stored = self._read(touched)
-            merged = merge(stored, offered) if merge else self._without_keys(stored, offered).unionByName(offered)
-            self._commit(base, merged, kept=others)
+            if span := self.time_span(offered):
+                self.append(offered if span[0] > newest else self._without_keys(offered, self.read_around(offered)))
+                newest = max(newest, span[1])
+
+        return append_batch
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         return rows.join(others, list(self.layout.key), "left_anti")
@@ -121,44 +111,30 @@ class Table:
     def _partition_value(self) -> Column:
         return F.col(self.layout.date_of).cast("date") if self.layout.date_of else F.col(self.layout.partition)
 
-    def _split(self, version: Version, partitions: Iterable[object] | None) -> tuple[Writes, Writes]:
-        """The writes of the given partitions, or of all, and those of the others."""
-        if partitions is None:
-            return version.writes, {}
-        names = {f"{self.layout.partition}={value}" for value in partitions}
-        chosen = {name: writes for name, writes in version.writes.items() if name in names}
-        return chosen, {name: writes for name, writes in version.writes.items() if name not in names}
+    def _partition_folders(self, folder: Location) -> list[str]:
+        if self.layout.partition:
+            return folder.names(f"{self.layout.partition}=*")
+        return [WHOLE] if folder.last_name("part-*") else []
 
-    def _read(self, writes: Writes) -> DataFrame:
+    def _read(self, folders: list[Location]) -> DataFrame:
         spark, schema = self.location.spark, self.layout.schema
-        folders = [(self.location / name / partition).path for partition, names in writes.items() for name in names]
         if not folders:
             return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        return spark.read.schema(schema).option("basePath", self.location.path).parquet(*folders).select(schema.names)
+        reader = spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(schema.names)
 
-    def _merge_small_writes(self) -> None:
-        """Keep a stream's many appends readable. A row is rewritten once per generation, so only a few times."""
-        base = self._versions.current()
-        for partition, names in base.writes.items():
-            older, newest = names[:-WRITES_PER_MERGE], names[-WRITES_PER_MERGE:]
-            generations = set(map(generation_of, newest))
-            if len(newest) == WRITES_PER_MERGE and len(generations) == 1:
-                kept = {name: writes for name, writes in (base.writes | {partition: older}).items() if writes}
-                self._commit(base, self._read({partition: newest}), kept, generations.pop() + 1)
-                self._merge_small_writes()
-                return
-
-    def _commit(self, base: Version, rows: DataFrame, kept: Writes, generation: int = 0) -> None:
-        folder, partition = self._versions.new_write(generation), self.layout.partition
+    def _write(self, rows: DataFrame, folder: OwnLocation) -> list[str]:
+        """Write to a new folder and return its partition folders. Rows are written anew only if a file is too large."""
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.layout.schema])
-        if self.layout.max_file_bytes is None:
-            self._writer(rows).parquet(folder.path)
-        else:
+        self._writer(rows).parquet(folder.path)
+        limit, written = self.layout.max_file_bytes, self._partition_folders(folder)
+        if limit and any((folder / name).largest_size("part-*") > limit for name in written):
             with scratch_scope():
-                for alike, rows_per_file in split_by_row_size(materialize(rows), self.layout.max_file_bytes):
+                rows = materialize(rows)
+                folder.remove()
+                for alike, rows_per_file in split_by_row_size(rows, limit):
                     self._writer(alike).option("maxRecordsPerFile", rows_per_file).parquet(folder.path, mode="append")
-        written = folder.names(f"{partition}=*") if partition else [WHOLE] if folder.exists() else []
-        self._versions.commit(base, kept | {name: [*kept.get(name, []), folder.name] for name in written})
+        return written
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a large date many files and a small one few."""
@@ -167,3 +143,108 @@ class Table:
             return rows.write
         balanced = rows.withColumn(partition, self._partition_value()).hint("rebalance", partition)
         return balanced.write.partitionBy(partition)
+
+
+def _move_files(source: Location, target: Location) -> None:
+    if not target.exists():
+        source.move_to(target)
+        return
+    for name in source.names("part-*"):
+        (source / name).move_to(target / name)
+
+
+class History(StoredRows):
+    """Rows that are only ever added to. The folder is plain Parquet and holds nothing else, so any tool can read it."""
+
+    def partitions(self) -> list[str]:
+        return [name.partition("=")[2] for name in self._partition_folders(self.location)]
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        if partitions is None:
+            return self._read([] if self.is_empty() else [self.location])
+        folders = (self.location / f"{self.layout.partition}={value}" for value in partitions)
+        return self._read([folder for folder in folders if folder.exists()])
+
+    def append(self, rows: DataFrame) -> None:
+        incoming = self.location.new_folder("_incoming-")
+        try:
+            for name in self._write(rows, incoming):
+                _move_files(incoming / name, self.location / name)
+        finally:
+            incoming.remove()
+
+
+class Table(StoredRows):
+    """Rows that can also be replaced, all at once or not at all. Read it through this class."""
+
+    def __init__(self, location: Location, layout: Layout) -> None:
+        super().__init__(location, layout)
+        self._versions = VersionedFolder(location)
+
+    def exists(self) -> bool:
+        return self._versions.current().number > 0
+
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
+        base = self._versions.current()
+        if base.number == 0:
+            self._versions.commit(base, {})
+
+    def clear(self) -> None:
+        """Make the table empty."""
+        base = self._versions.current()
+        if base.writes:
+            self._versions.commit(base, {})
+
+    def partitions(self) -> list[str]:
+        return sorted(name.partition("=")[2] for name in self._versions.current().writes)
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        chosen, _ = self._split(self._versions.current(), partitions)
+        return self._read_writes(chosen)
+
+    def append(self, rows: DataFrame) -> None:
+        """Files join the folder that their partition has already, so that a version stays one entry per partition."""
+        base, folder = self._versions.current(), self._versions.new_write()
+        written = self._write(rows, folder)
+        for name in base.writes.keys() & written:
+            _move_files(folder / name, self.location / base.writes[name][-1] / name)
+        if started := {name: [folder.name] for name in written if name not in base.writes}:
+            self._versions.commit(base, base.writes | started)
+        else:
+            folder.remove()
+            self.create()
+
+    def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
+        """Make ``rows`` the content of the table, or of the given partitions; those without rows are cleared."""
+        base = self._versions.current()
+        _, others = self._split(base, partitions)
+        self._commit(base, rows, kept=others)
+
+    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
+        """Insert new keys and overwrite known ones, or store ``merge(stored, rows)`` for the partitions concerned."""
+        base = self._versions.current()
+        if not base.writes:
+            self._commit(base, rows, kept={})
+            return
+        with scratch_scope():
+            offered = materialize(rows)
+            touched, others = self._split(base, self.partitions_of(offered))
+            stored = self._read_writes(touched)
+            merged = merge(stored, offered) if merge else self._without_keys(stored, offered).unionByName(offered)
+            self._commit(base, merged, kept=others)
+
+    def _split(self, version: Version, partitions: Iterable[object] | None) -> tuple[Writes, Writes]:
+        """The writes of the given partitions, or of all, and those of the others."""
+        if partitions is None:
+            return version.writes, {}
+        names = {f"{self.layout.partition}={value}" for value in partitions}
+        chosen = {name: writes for name, writes in version.writes.items() if name in names}
+        return chosen, {name: writes for name, writes in version.writes.items() if name not in names}
+
+    def _read_writes(self, writes: Writes) -> DataFrame:
+        return self._read([self.location / name / partition for partition, names in writes.items() for name in names])
+
+    def _commit(self, base: Version, rows: DataFrame, kept: Writes) -> None:
+        folder = self._versions.new_write()
+        self._versions.commit(base, kept | {name: [folder.name] for name in self._write(rows, folder)})

@@ -27,7 +27,7 @@ from loadlens.schemas import (
 from loadlens.settings import require
 from loadlens.storage.location import Location
 from loadlens.storage.scratch import scratch_folder
-from loadlens.storage.table import Layout, Table
+from loadlens.storage.table import History, Layout, Table
 
 # The size at which a saved trace rolls over to a new file.
 TRACE_FILE_BYTES = 250_000_000
@@ -36,10 +36,12 @@ FUNNEL_TABLES = ("candidates", "procedure_stats", "dependent_tables", "table_usa
 
 _PROCEDURE = schema_of(schema_name=STRING, procedure_name=STRING)
 _DELTA = schema_of(poll_ts=TIME, last_action_time=TIME, total_rows_affected=LONG, delta_rows_affected=LONG)
+_WRITE_TOTAL = schema_of(table_name=STRING, poll_ts=TIME, last_action_time=TIME, total_rows_affected=LONG)
+_EPOCH_SUMS = ("epochs", "executions", "total_minutes", "physical_reads", "worker_time", "elapsed_time")
 
 
-def _poll_history(schema: T.StructType, *key: str) -> Layout:
-    return Layout(schema, key, partition="poll_date", date_of="poll_ts")
+def _poll_history(schema: T.StructType, *key: str, append_only: bool = True) -> Layout:
+    return Layout(schema, key, partition="poll_date", date_of="poll_ts", append_only=append_only)
 
 
 _TELEMETRY = {kind: _poll_history(INPUTS[f"{kind}_snapshots"], *key) for kind, key in TELEMETRY_KEYS.items()}
@@ -63,14 +65,34 @@ LAYOUTS = {
         partition="cache_date",
         date_of="cache_creation_date",
     ),
+    "daily_epoch_totals": Layout(
+        schema_of(_PROCEDURE, cache_date=DATE, **dict.fromkeys(_EPOCH_SUMS, LONG)),
+        key=(*PROCEDURE_KEY, "cache_date"),
+        partition="cache_date",
+    ),
+    "funnel_progress": Layout(schema_of(last_polled_day=DATE, is_selected=BOOLEAN), key=()),
+    "watch_starts": Layout(schema_of(table_name=STRING, watched_from=TIME), key=("table_name",), append_only=True),
     "dependent_tables": Layout(
         schema_of(_PROCEDURE, table_name=STRING, total_writes=LONG), key=(*PROCEDURE_KEY, "table_name")
     ),
     "table_usage_stats": _poll_history(
-        schema_of(schema_of(table_name=STRING), _DELTA), "table_name", "poll_ts", "delta_rows_affected"
+        schema_of(_WRITE_TOTAL, delta_rows_affected=LONG),
+        "table_name",
+        "poll_ts",
+        "delta_rows_affected",
+        append_only=False,
     ),
+    "dependent_write_totals": _poll_history(_WRITE_TOTAL, "table_name", "poll_ts", "total_rows_affected"),
+    "dependent_write_baselines": Layout(_WRITE_TOTAL, key=("table_name", "poll_ts")),
     "usage_stats": _poll_history(
-        schema_of(schema_of(table_name=STRING, action_type=INT), _DELTA), "table_name", "action_type", "poll_ts"
+        schema_of(schema_of(table_name=STRING, action_type=INT), _DELTA),
+        "table_name",
+        "action_type",
+        "poll_ts",
+        append_only=False,
+    ),
+    "usage_marks": Layout(
+        schema_of(table_name=STRING, action_type=INT, total_rows_affected=LONG), key=("table_name", "action_type")
     ),
     "index_polls": _poll_history(schema_of(poll_ts=TIME, arrived_ts=TIME), "poll_ts"),
     "late_index_snapshots": _TELEMETRY["index"],
@@ -111,12 +133,14 @@ LAYOUTS = {
         partition="event_date",
         date_of="event_ts",
         max_file_bytes=TRACE_FILE_BYTES,
+        append_only=True,
     ),
     "counted_calls": Layout(
         schema_of(event_id=LONG, event_ts=TIME, object_id=LONG, duration_us=LONG),
         key=("event_id",),
         partition="event_date",
         date_of="event_ts",
+        append_only=True,
     ),
     "call_windows": Layout(
         schema_of(object_id=LONG, window_start=TIME, calls=LONG, total_duration_us=LONG, max_duration_us=LONG),
@@ -129,14 +153,10 @@ LAYOUTS = {
         key=("object_id", "call_date"),
         partition="call_date",
     ),
-    "request_totals": Layout(
-        schema_of(file_name=STRING, procedure_name=STRING, requests=LONG), key=("file_name", "procedure_name")
-    ),
-    "request_identities": Layout(schema_of(procedure_name=STRING, identity=BINARY), key=("procedure_name", "identity")),
     "request_counts": Layout(
         schema_of(procedure_name=STRING, total_requests=LONG, unique_requests=LONG), key=("procedure_name",)
     ),
-    "malformed_files": Layout(schema_of(file_name=STRING, xml_error=STRING), key=("file_name",)),
+    "malformed_files": Layout(schema_of(file_name=STRING, xml_error=STRING), key=("file_name",), append_only=True),
     **{f"{kind}_history": layout for kind, layout in _TELEMETRY.items()},
     **{
         f"{kind}_quarantine": replace(layout, schema=schema_of(layout.schema, reason=STRING))
@@ -152,14 +172,17 @@ class TrackingStore:
         require(root=root)
         self.spark = spark
         self.root = Location(spark, root)
-        self._tables = {name: Table(self.root / name, layout) for name, layout in LAYOUTS.items()}
+        self._tables = {
+            name: (History if layout.append_only else Table)(self.root / name, layout)
+            for name, layout in LAYOUTS.items()
+        }
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> TrackingStore:
         """An empty store in the shared scratch folder, for a one-off analysis."""
         return cls(spark, scratch_folder(spark, "tracking").path)
 
-    def __getitem__(self, name: str) -> Table:
+    def __getitem__(self, name: str) -> History | Table:
         return self._tables[name]
 
     def checkpoint(self, stream_name: str) -> str:

@@ -3,8 +3,8 @@
 Spark's overwrite mode deletes before it writes, so a job that stops halfway leaves nothing to read. Here every write
 goes to a new subfolder, and a small numbered file then says which subfolders are current::
 
-    _versions/0000000002.json        {"poll_date=2025-02-03": ["write=0-5f0c...", "write=0-a81d..."]}
-    write=0-5f0c.../poll_date=2025-02-03/part-....parquet
+    _versions/0000000002.json        {"poll_date=2025-02-03": ["write=v5f0c..."]}
+    write=v5f0c.../poll_date=2025-02-03/part-....parquet
 
 Readers see the state before a change or after it, and a DataFrame keeps the state it was made from.
 """
@@ -13,11 +13,8 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
-
 from loadlens.storage.location import Location, OwnLocation
 
 # The partition name of an output that is not divided.
@@ -38,11 +35,6 @@ class Version:
     writes: Writes
 
 
-def generation_of(write: str) -> int:
-    """The generation in a write's name."""
-    return int(write.removeprefix("write=").partition("-")[0])
-
-
 class VersionedFolder:
     """An output with one writer at a time. Of two that start from the same version, the second fails."""
 
@@ -50,22 +42,30 @@ class VersionedFolder:
         self.location = location
         self._log = location / "_versions"
         self._replaced_at: dict[OwnLocation, float | None] = {}
+        self._known: Version | None = None
+
+    def _entry(self, number: int) -> Location:
+        return self._log / f"{number:010d}.json"
 
     def current(self) -> Version:
-        name = self._log.last_name("*.json")
-        if name is None:
-            return Version(0, {})
-        return Version(int(name.removesuffix(".json")), json.loads((self._log / name).read_text()))
-
-    def new_write(self, generation: int = 0) -> OwnLocation:
-        """A subfolder that readers ignore until a commit lists it. ``generation`` counts the merges behind its rows."""
-        folder = self.location.new_folder(f"write={generation}-")
+        """The log is listed only if the version last seen has a successor or is gone."""
+        known = self._known
+        if known is None or self._entry(known.number + 1).exists() or not self._entry(known.number).exists():
+            if (name := self._log.last_name("*.json")) is None:
+                return Version(0, {})
+            self._known = Version(int(name.removesuffix(".json")), json.loads((self._log / name).read_text()))
+        return self._known
+
+    def new_write(self) -> OwnLocation:
+        """A subfolder that readers ignore until a commit lists it."""
+        folder = self.location.new_folder("write=v")
         self._replaced_at[folder] = None
         return folder
 
     def commit(self, base: Version, writes: Writes) -> None:
         """Make ``writes`` the state that follows ``base``."""
-        entry = (self._log / f"{base.number + 1:010d}.json").create_text(json.dumps(writes, sort_keys=True))
+        entry = self._entry(base.number + 1).create_text(json.dumps(writes, sort_keys=True))
+        self._known = Version(base.number + 1, writes)
         self._remove_own_replaced_files(in_use={name for names in writes.values() for name in names})
         self._replaced_at[entry] = None
 
@@ -80,19 +80,3 @@ class VersionedFolder:
             elif now - replaced_at >= GRACE_SECONDS:
                 own.remove()
                 del self._replaced_at[own]
-
-
-def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    """Replace the files published at ``path`` by those that ``write`` puts in the folder it is given, and return it."""
-    output = VersionedFolder(Location(spark, path))
-    base, folder = output.current(), output.new_write()
-    write(folder.path)
-    output.commit(base, {WHOLE: [folder.name]})
-    return folder.path
-
-
-def current_folder(spark: SparkSession, path: str) -> Location:
-    """The folder last published at ``path``, or ``path`` itself if it is an ordinary file or folder."""
-    location = Location(spark, path)
-    writes = VersionedFolder(location).current().writes
-    return location / writes[WHOLE][0] if writes else location

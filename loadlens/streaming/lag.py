@@ -23,24 +23,19 @@ def stream_delivery_lag(
 ) -> StreamingQuery:
     """Keep one row per hour of landing in ``delivery_lag``: the rows, the delayed ones, and the worst among them.
 
-    The windows are of ``landed_ts``, by which even a delayed poll is on time. So this job, unlike the others, can use a
-    watermark to let go of its state; it only needs files to appear within a day of the order in which they landed.
+    Files may appear in any order. There is no watermark, since it would drop the very deliveries that call for a
+    backfill, and the state is only one row for each hour.
     """
     lag_us = micros_between("poll_ts", "landed_ts")
     hours = (
         in_database(polls, database)
-        # A watermark needs a time with a zone. Reading the wall clock as UTC keeps the session's zone out of it.
-        .withColumn("landed_utc", F.timestamp_seconds(F.unix_timestamp("landed_ts")))
-        .withWatermark("landed_utc", "1 day")
-        .groupBy(F.window("landed_utc", "1 hour"))
+        .groupBy(period_start("landed_ts", HOUR).alias("hour_start"))
         .agg(
-            period_start(F.min("landed_ts"), HOUR).alias("hour_start"),
             F.count("*").alias("rows_landed"),
             F.count_if(lag_us > tolerated_s * MICROS_PER_SECOND).alias("delayed_rows"),
             F.max(lag_us).alias("max_lag_us"),
             F.min("poll_ts").alias("oldest_poll_ts"),
         )
-        .drop("window")
     )
     save = store["delivery_lag"].upsert
     return start_stream(hours, store, "delivery_lag", save, interval_s=interval_s, drain=drain, output_mode="update")

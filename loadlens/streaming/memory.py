@@ -30,9 +30,10 @@ def stream_page_life(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append samples to ``ple_tracking`` and keep all procedures' ``procedure_stats`` current, side by side."""
     samples, procedure_polls = page_life_counters(counters), in_database(procedure_polls, database)
+    append = store["ple_tracking"].stream_appender()
 
     def save_samples(batch: DataFrame) -> None:
-        store["ple_tracking"].append_new(sample_page_life(batch))
+        append(sample_page_life(batch))
 
     def save_epochs(batch: DataFrame) -> None:
         store_epochs(store, collect_all_procedure_stats(batch, objects))

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadlens.jobs.funnel import replace_shortlist, store_epochs
-from loadlens.operators.epochs import collect_procedure_stats
+from loadlens.jobs.funnel import store_epochs
+from loadlens.operators import scoring
+from loadlens.operators.epochs import collect_procedure_stats, merge_cache_epochs
 from loadlens.operators.scoring import EQUAL_WEIGHTS, SHORTLIST_PERCENT
 from loadlens.schemas import PROCEDURE_KEY
-from loadlens.settings import PeakHours, Weights, require
+from loadlens.settings import SHORTLISTED, PeakHours, Weights, require
 from loadlens.sources.landed import in_database
-from loadlens.storage.tracking import TrackingStore
+from loadlens.storage.scratch import materialize
+from loadlens.storage.tracking import TrackingStore, replace_stage
 from loadlens.streaming.runner import start_stream
 
 # The usual time between two polls of the plan cache.
@@ -52,12 +55,22 @@ def stream_shortlist(
     interval_s: float = POLL_INTERVAL_S,
     drain: bool = False,
 ) -> StreamingQuery:
-    """As :func:`stream_procedure_stats`, and after each batch select stage 2 afresh from the stored epochs."""
+    """As :func:`stream_procedure_stats`, and after each batch select stage 2 afresh.
+
+    The selection reads one row of ``daily_epoch_totals`` per procedure and cache date. A batch sums the epochs again
+    only for the dates that it touches.
+    """
     require(peak_hours=peak_hours)
+    stats, daily = store["procedure_stats"], store["daily_epoch_totals"]
+    sums = [F.sum(name).alias(name) for name in daily.layout.schema.names if name not in daily.layout.key]
 
     def save(batch: DataFrame) -> None:
-        store_epochs(store, collect_procedure_stats(batch, objects, candidates, peak_hours))
-        measured = store["procedure_stats"].read().join(candidates, PROCEDURE_KEY, "left_semi")
-        replace_shortlist(store, measured, weights, percent)
+        seen = materialize(collect_procedure_stats(batch, objects, candidates, peak_hours))
+        stats.upsert(seen, merge_cache_epochs)
+        days = None if daily.is_empty() else stats.partitions_of(seen)
+        epochs = stats.read(days).withColumn("cache_date", F.col("cache_creation_date").cast("date"))
+        daily.replace(scoring.procedure_totals(scoring.eligible_epochs(epochs), ["cache_date"]), days)
+        totals = daily.read().groupBy(PROCEDURE_KEY).agg(*sums).join(candidates, PROCEDURE_KEY, "left_semi")
+        replace_stage(store, scoring.top_percent_candidates(scoring.score_totals(totals, weights), percent), SHORTLISTED)
 
     return start_stream(in_database(polls, database), store, "shortlist", save, interval_s=interval_s, drain=drain)

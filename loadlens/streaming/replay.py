@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +22,20 @@ DELIVERIES = 2
 class Replay:
     """All rows of an input table, unchanged, as a ``stream`` that receives them in several deliveries.
 
-    Deliveries cover equal ranges of the number ``order``. Each lands at once, as a folder, and makes one batch.
+    Deliveries cover equal ranges of the number ``order``. Each lands at once, as a folder, and makes one batch. The
+    ranges are those of ``span``, by default of the rows. Columns that ``rows`` lacks are not copied, and null.
     """
 
-    def __init__(self, rows: DataFrame, table: str, order: Column, deliveries: int = DELIVERIES) -> None:
+    def __init__(
+        self, rows: DataFrame, table: str, order: Column, deliveries: int = DELIVERIES, span: DataFrame | None = None
+    ) -> None:
         folder = scratch_folder(rows.sparkSession, "replay")
         self._waiting, self._landed = folder / "waiting", folder / "landed"
-        span = rows.agg(F.struct(F.min(order).alias("first"), F.max(order).alias("last"))).scalar()
+        ends = (span or rows).agg(F.struct(F.min(order).alias("first"), F.max(order).alias("last"))).scalar()
         delivery = F.least(F.width_bucket(order, "span.first", "span.last", F.lit(deliveries)), F.lit(deliveries))
         (
-            rows.withColumn("span", span)
-            .select(*INPUTS[table].names, delivery.alias("delivery"))
+            rows.withColumn("span", ends)
+            .select(*(name for name in INPUTS[table].names if name in rows.columns), delivery.alias("delivery"))
             .write.parquet(self._waiting.path, partitionBy="delivery")
         )
         self._landed.make_folder()
@@ -41,7 +45,14 @@ class Replay:
     @classmethod
     def polls_in_order(cls, snapshots: DataFrame, table: str, deliveries: int = DELIVERIES) -> Replay:
         """Whole polls in the order in which they were taken."""
-        return cls(snapshots, table, to_micros("poll_ts"), deliveries)
+        return cls(snapshots.drop("landed_ts"), table, to_micros("poll_ts"), deliveries)
+
+    @classmethod
+    def polls_together(cls, tables: dict[str, DataFrame], deliveries: int = DELIVERIES) -> list[Replay]:
+        """:meth:`polls_in_order` for several tables, whose deliveries end at the same moments."""
+        span = reduce(DataFrame.union, (rows.select("poll_ts") for rows in tables.values()))
+        order = to_micros("poll_ts")
+        return [cls(rows.drop("landed_ts"), table, order, deliveries, span) for table, rows in tables.items()]
 
     @classmethod
     def polls_as_they_arrived(cls, snapshots: DataFrame, table: str, deliveries: int = DELIVERIES) -> Replay:

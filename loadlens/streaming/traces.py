@@ -1,7 +1,7 @@
 """Jobs on a live trace and on request logs as they roll over.
 
-A copy of an event can land any time later, so ``dropDuplicates`` would have to keep every id in memory for good. These
-jobs look a batch up in what they have stored instead, and read only the hours that the batch spans.
+A copy of an event can land any time later, but it has the time of the original. So the trace jobs keep no ids as state:
+they look a batch up in what they have stored, and read only the hours that the batch spans.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadlens.distributed.substrings import NameFinder
 from loadlens.functions.clock import period_start
-from loadlens.functions.text import fingerprint
+from loadlens.functions.markup import describe_documents
 from loadlens.operators.calls import CALL_WINDOW_S, call_windows, completions
 from loadlens.operators.repetition import for_every_name, match_requests
-from loadlens.operators.request_logs import parse_request_logs, requests_of
+from loadlens.operators.request_logs import extract_requests
 from loadlens.operators.traces import filter_trace_events, finalist_finder, replayable_events
+from loadlens.sources.folders import REQUEST_LOG_NAMES
 from loadlens.sources.landed import in_database
 from loadlens.storage.scratch import materialize
 from loadlens.storage.tracking import TrackingStore
@@ -36,9 +37,10 @@ def stream_finalist_trace(
 ) -> StreamingQuery:
     """Append the finalists' events to ``finalist_trace``, each once."""
     events, names = replayable_events(in_database(events, database)), finalist_finder(finalists)
+    append = store["finalist_trace"].stream_appender()
 
     def save(batch: DataFrame) -> None:
-        store["finalist_trace"].append_new(filter_trace_events(batch, names))
+        append(filter_trace_events(batch, names))
 
     return start_stream(events, store, "finalist_trace", save, interval_s=interval_s, drain=drain)
 
@@ -82,25 +84,29 @@ def stream_request_repetition(
 ) -> StreamingQuery:
     """Keep ``request_counts`` current for the distinct ``names``, and list unusable logs in ``malformed_files``.
 
-    Totals are remembered per file and distinct requests by their fingerprints, so a file that comes again adds nothing.
+    A request can repeat one of any age. Its identity, and its place in its file, are therefore looked up in Spark's state
+    store, at a cost that does not grow with the history; a file that comes again adds nothing. The running counts are
+    state too, so a batch that is run again stores the same numbers.
     """
-    finder = NameFinder(names)
-    totals, identities, counts = store["request_totals"], store["request_identities"], store["request_counts"]
-
-    def publish_counts() -> None:
-        total = totals.read().groupBy("procedure_name").agg(F.sum("requests").alias("total_requests"))
-        unique = identities.read().groupBy("procedure_name").agg(F.count("*").alias("unique_requests"))
-        counts.replace(for_every_name(names, total.join(unique, "procedure_name")))
+    counts = store["request_counts"]
+    matches = match_requests(extract_requests(logs), NameFinder(names), "file_name", "request_no")
+    place = F.format_string("%d %s", "request_no", "file_name").cast("binary")
+    sightings = matches.select("procedure_name", F.stack(F.lit(2), F.lit("total"), place, F.lit("unique"), "identity"))
+    new = sightings.toDF("procedure_name", "adds_to", "key").dropDuplicates().drop("key")
+    checked = describe_documents(logs.where(F.col("file_name").rlike(REQUEST_LOG_NAMES)))
+    changes = (
+        new.unionByName(checked.where(~F.col("well_formed")).select("file_name", "xml_error"), allowMissingColumns=True)
+        .groupBy("procedure_name", "file_name", "xml_error")
+        .agg(*(F.count_if(F.col("adds_to") == kind).alias(f"{kind}_requests") for kind in ("total", "unique")))
+    )
 
     def save(batch: DataFrame) -> None:
-        parsed = materialize(parse_request_logs(batch))
-        store["malformed_files"].append_new(parsed.where(F.isnotnull("xml_error")).drop("parsed"))
-        matches = materialize(match_requests(requests_of(parsed), finder))
-        totals.append_new(matches.groupBy("file_name", "procedure_name").agg(F.count("*").alias("requests")))
-        identity = fingerprint("request_text").alias("identity")
-        identities.append_new(matches.select("procedure_name", identity).distinct())
-        publish_counts()
-
-    if not counts.exists():
-        publish_counts()
-    return start_stream(logs, store, "request_repetition", save, interval_s=interval_s, drain=drain)
+        changed = materialize(batch)
+        malformed = changed.where(F.isnotnull("xml_error")).dropDuplicates(["file_name"])
+        if not malformed.isEmpty():
+            store["malformed_files"].append_new(malformed)
+        counts.upsert(changed.where(F.isnull("xml_error")).select(counts.layout.schema.names))
+
+    counts.append_new(for_every_name(names, counts.read()))
+    pace = {"interval_s": interval_s, "drain": drain}
+    return start_stream(changes, store, "request_repetition", save, output_mode="update", **pace)

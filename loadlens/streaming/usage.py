@@ -1,59 +1,29 @@
 """Emit the reads and writes of watched tables as their polls arrive.
 
-The stored history is the only state, and it never expires: a forgotten table would report its whole counter again. Each
-batch is appended whole or not at all and moves the baselines on, so one that is run again after a stop adds nothing.
-Unlike a stateful function, this lets Spark sum a busy table's indexes in parallel before its polls are put in order.
+The state is a small table of baselines beside the history, and it never expires: a forgotten table would report its
+whole counter again. Unlike a stateful function, this lets Spark sum a busy table's indexes in parallel before its polls
+are put in order. See :class:`~loadlens.jobs.usage.DeltaLog` for polls that come again or out of order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadlens.operators.dependent_writes import dependent_write_deltas, dependent_write_totals, rows_that_still_matter
+from loadlens.functions.clock import day_of_micros, from_micros
+from loadlens.jobs.usage import DependentWriteLog, UsageLog
 from loadlens.operators.polls import late_polls, poll_arrivals
-from loadlens.operators.usage import POLL_INTERVAL_S, highest_totals, resolve_index_usage, usage_history
+from loadlens.operators.usage import POLL_INTERVAL_S
 from loadlens.settings import require
 from loadlens.sources.landed import in_database
-from loadlens.storage.scratch import IterationState, materialize
-from loadlens.storage.table import Table
+from loadlens.storage.scratch import materialize
 from loadlens.storage.tracking import TrackingStore
 from loadlens.streaming.runner import start_stream
 
 
-class _Baselines:
-    """What a batch must know of a history. Finished days are condensed once, so a batch reads only the current day."""
-
-    def __init__(self, history: Table, condense: Callable[[DataFrame], DataFrame]) -> None:
-        self._history, self._condense = history, condense
-        self._finished_days: list[str] = []
-        self._finished = IterationState()
-
-    def read(self) -> DataFrame | None:
-        if self._history.is_empty():
-            return None
-        *finished_days, current_day = self._history.partitions()
-        current = self._history.read([current_day])
-        if not finished_days:
-            return current
-        if finished_days != self._finished_days:
-            self._finished.store(self._condense(self._history.read(finished_days)))
-            self._finished_days = finished_days
-        return self._finished.rows.union(current.select(self._finished.rows.columns))
-
-
-def _usage_writer(store: TrackingStore, indexes: DataFrame, interval_s: float) -> Callable[[DataFrame], None]:
-    history = store["usage_stats"]
-    baselines = _Baselines(history, highest_totals)
-
-    def save(batch: DataFrame) -> None:
-        history.append(usage_history(resolve_index_usage(batch, indexes), interval_s, baselines.read()))
-
-    return save
-
-
 def stream_table_usage(
     store: TrackingStore,
     polls: DataFrame,
@@ -63,22 +33,17 @@ def stream_table_usage(
     interval_s: float = POLL_INTERVAL_S,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Append the deltas of the watched ``indexes`` to ``usage_stats``. Polls must come whole and in order."""
-    save = _usage_writer(store, indexes, interval_s)
+    """Append the deltas of the watched ``indexes`` to ``usage_stats``. Polls must come whole."""
+    save = partial(UsageLog(store, interval_s, streaming=True).add, indexes=indexes)
     return start_stream(in_database(polls, database), store, "table_usage", save, interval_s=interval_s, drain=drain)
 
 
 def stream_dependent_writes(
     store: TrackingStore, polls: DataFrame, indexes: DataFrame, *, database: str, interval_s: float, drain: bool = False
 ) -> StreamingQuery:
-    """Append the dependent tables' write deltas to ``table_usage_stats``. Polls must come whole and in order."""
-    history, polls = store["table_usage_stats"], in_database(polls, database)
-    baselines = _Baselines(history, lambda rows: rows_that_still_matter(rows, interval_s))
-
-    def save(batch: DataFrame) -> None:
-        totals = dependent_write_totals(resolve_index_usage(batch, indexes), interval_s)
-        history.append(dependent_write_deltas(totals, interval_s, baselines.read()))
-
+    """Append the dependent tables' write deltas to ``table_usage_stats``. Polls must come whole."""
+    save = partial(DependentWriteLog(store, interval_s, streaming=True).add, indexes=indexes)
+    polls = in_database(polls, database)
     return start_stream(polls, store, "dependent_writes", save, interval_s=interval_s, drain=drain)
 
 
@@ -98,17 +63,21 @@ def stream_usage_with_late_polls(
     so it does not depend on where batches end or whether one is run twice.
     """
     require(database=database)
-    save_usage, arrivals = _usage_writer(store, indexes, interval_s), store["index_polls"]
+    log, arrivals = UsageLog(store, interval_s, streaming=True), store["index_polls"]
+    newest = arrivals.newest_time()
 
     def save(batch: DataFrame) -> None:
-        arrived = poll_arrivals(batch)
-        first_day = min(arrivals.partitions_of(arrived), default=None)
-        if first_day is None:
+        nonlocal newest
+        if not (span := arrivals.time_span(batch)):
             return
-        could_overtake = arrivals.read([day for day in arrivals.partitions() if day >= first_day])
-        late = materialize(late_polls(arrived.union(could_overtake).distinct()))
-        store["late_index_snapshots"].append_new(batch.join(late, "poll_ts", "left_semi").distinct())
-        save_usage(in_database(batch, database).join(late, "poll_ts", "left_anti"))
-        arrivals.append(arrived.join(could_overtake, "poll_ts", "left_anti"))
+        first_day = day_of_micros(span[0]).isoformat()
+        days = [] if span[0] > newest else [day for day in arrivals.partitions() if day >= first_day]
+        arrived, rivals = poll_arrivals(batch), arrivals.read(days).where(F.col("poll_ts") >= from_micros(F.lit(span[0])))
+        late = materialize(late_polls(arrived.union(rivals).distinct()))
+        if not late.isEmpty():
+            store["late_index_snapshots"].append_new(batch.join(late, "poll_ts", "left_semi").distinct())
+        log.add(in_database(batch, database).join(late, "poll_ts", "left_anti"), indexes)
+        arrivals.append(arrived.join(rivals, "poll_ts", "left_anti"))
+        newest = max(newest, span[1])
 
     return start_stream(polls, store, "usage_with_late_polls", save, interval_s=interval_s, drain=drain)

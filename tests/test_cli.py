@@ -49,6 +49,17 @@ def test_from_source_files_to_request_counts(run, store, tmp_path):
     assert rows_of(pq.read_table(tmp_path / "counts")) == [("usp_Get", 2, 1), ("usp_List", 0, 0)]
 
 
+def test_the_finalists_follow_the_weights_of_the_selection(run, store, tmp_path):
+    costs = {1: "total_worker_time", 2: "total_physical_reads"}
+    polls = [plan_poll(n, n, at(9), at(8), 1_000, **{cost: 900_000}) for n, cost in costs.items()]
+    write_table(tmp_path / "export" / "procedure_snapshots.parquet", "procedure_snapshots", polls)
+    run("run-funnel STORE EXPORT APP --peak-hours 7-18")
+    for weights, winner in {"3,1,1": "usp_Get", "1,3,1": "usp_List"}.items():
+        run(f"select STORE EXPORT --weights {weights} --percent 100")
+        run("choose-finalists STORE EXPORT APP")
+        assert rows_of(store.stage(3), "procedure_name", "objective_weight") == [(winner, 3)]
+
+
 def test_the_side_analyses(run, store, tmp_path, capsys):
     (tmp_path / "plans").mkdir()
     (tmp_path / "plans" / "p.sqlplan").write_text("<ShowPlanXML><RelOp PhysicalOp='Seek'/></ShowPlanXML>", "utf-16")
@@ -59,6 +70,8 @@ def test_the_side_analyses(run, store, tmp_path, capsys):
         "track-memory STORE EXPORT APP": "srv-app",
         "show STORE --table procedure_stats": "usp_List",
         "plan-leaves --folder ~/plans": "Seek",
+        "plan-attributes --folder ~/plans": "PhysicalOp",
+        "tuning-effect EXPORT APP --release 2025-02-03T12:00": "z_score",
         "nested-objects EXPORT --procedures usp_Get": "nesting_level",
         "query EXPORT --name tracked_table_row_counts": "50",
     }.items():
@@ -70,7 +83,7 @@ def test_the_streams(run, store, tmp_path):
     for table, rows in LANDING.items():
         write_table(tmp_path / "landing" / table / "first.parquet", table, rows)
     run("run-funnel STORE EXPORT APP --peak-hours 7-18")
-    run(f"load-candidates STORE --name-list {store.root.path}/stage_1_names --stage 3")
+    run(f"load-candidates STORE --name-list {store.root.path}/stage_1_names.txt --stage 3")
     for line, (table, count) in {
         "stream-stats STORE EXPORT APP --peak-hours 7-18": ("procedure_stats", 2),
         "stream-shortlist STORE EXPORT APP --peak-hours 7-18": ("candidates", 5),
@@ -85,7 +98,7 @@ def test_the_streams(run, store, tmp_path):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "first.RML").write_text("<CMD>exec usp_Get</CMD>", "utf-16")
     run("stream-requests STORE --folder ~/logs --drain")
-    assert rows_of(store["request_totals"].read()) == [("first.RML", "usp_Get", 1)]
+    assert rows_of(store["request_counts"].read()) == [("usp_Get", 1, 1), ("usp_List", 0, 0)]
 
 
 @pytest.mark.parametrize("line", ["collect STORE EXPORT APP", "collect STORE EXPORT APP --peak-hours 7-24"])

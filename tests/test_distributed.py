@@ -4,6 +4,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from loadlens.distributed.intervals import overlap_join
 from loadlens.distributed.joins import spread_join
 from loadlens.distributed.ranking import exact_median, ranked
 from loadlens.distributed.substrings import MAX_BROADCAST_BYTES, NameFinder
@@ -78,6 +79,25 @@ def test_both_ways_of_finding_names_are_exact(spark, limit):
     assert_rows(finder.containing(rows, "text"), [row[:2] for row in found if row[2]])
 
 
+def test_a_stream_can_be_searched_for_more_names_than_are_broadcast(spark, tmp_path):
+    frame(spark, "text string", [("usp_Orders_GetByKeys usp_Orders_GetByKey",), ("none",)]).write.parquet(f"{tmp_path}/in")
+    finder = NameFinder(frame(spark, "name string", [("Get",), ("usp_Orders_GetByKey",), ("usp_Orders_Put",)]), 0)
+    matches = finder.each_match(spark.readStream.schema("text string").parquet(f"{tmp_path}/in"), "text")
+    writer = matches.writeStream.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("name"), [("Get",), ("usp_Orders_GetByKey",)])
+
+
+def test_overlap_join_finds_each_overlapping_pair_once(spark):
+    rng = random.Random(2)
+    starts = [rng.randrange(-300, 300) for _ in range(160)]
+    spans = [(start, start + rng.choice([-1, 0, 1, 2, 4, 5, 16, 17, 60, 900])) for start in starts]
+    left, right = spans[:80], spans[80:]
+    result = overlap_join(frame(spark, "a long, b long", left), ("a", "b"), frame(spark, "c long, d long", right), ("c", "d"))
+    pairs = [(a, b, c, d, min(b, d) - max(a, c)) for a, b in left for c, d in right]
+    assert_rows(result, [pair for pair in pairs if pair[-1] > 0])
+
+
 def test_no_names_find_nothing(spark):
     finder, rows = NameFinder(frame(spark, "name string")), frame(spark, "text string", [("a",)])
     assert_rows(finder.find(rows, "text"), [])

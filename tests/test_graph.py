@@ -12,8 +12,9 @@ from loadlens.graph.cycles import strong_components
 from loadlens.graph.edges import dependency_edges
 from loadlens.graph.layers import dependency_layers
 from loadlens.graph.load_rank import load_rank
+from loadlens.graph.mentions import reconcile_dependencies
 from loadlens.graph.paths import deeply_nested_objects, dependency_closure, procedure_roots, spelled_out
-from loadlens.graph.reach import routes_to_nearest, routes_to_tables
+from loadlens.graph.reach import routes_to_nearest, routes_to_tables, table_change_impact, tables_below
 from loadlens.graph.shared_tables import shared_table_pairs
 from tests.support import assert_rows, frame, rows_of
 
@@ -75,6 +76,33 @@ def test_routes_are_the_same_with_few_or_no_shortcuts(spark, budget):
     assert_rows(routes_to_tables(graph.edges, budget), expected_table_routes(graph))
 
 
+def test_a_forward_search_finds_the_routes_of_its_starts(spark, graph):
+    starts = graph.nodes[::7]
+    result = tables_below(graph.edges, frame(spark, "object_id long", zip(starts)))
+    assert_rows(result, [route for route in expected_table_routes(graph) if route[0] in starts])
+
+
+def test_users_of_hubs_count_once_for_each_table(spark):
+    hubs = [(user, 500) for user in range(30)] + [(user, 501) for user in range(20, 50)] + [(500, 501), (501, 55)]
+    hubs += [(500, 1_000 + n) for n in range(20)] + [(501, 1_010 + n) for n in range(20)] + [(700, 1_015), (25, 1_040)]
+    graph = Graph(spark, tangle() + hubs)
+    users = {t: [a for a in graph.nodes if t in graph.reach[a]] for t in graph.nodes if t >= FIRST_TABLE}
+    expected = [(t, sum(b == t for _, b in graph.pairs), 0, len(above), sum(above)) for t, above in users.items()]
+    load = frame(spark, "object_id long, executions long", zip(graph.nodes, graph.nodes))
+    assert_rows(table_change_impact(graph.edges, graph.objects, load), expected)
+
+
+def test_only_two_names_outside_comments_and_strings_are_a_mention(spark):
+    names = ["p", "a", "b c", "é#1", "hidden", "it's--", "unfiled"]
+    objects = frame(spark, "catalog_objects", [(n, "dbo", name, "P" if n % 6 == 0 else "U") for n, name in enumerate(names)])
+    body = """dbo.p dbo.a,[dbo].[a] dbo.[b c] -- dbo.hidden\rdbo.é#1 /* dbo.hidden\n' */ 'dbo.hidden''--' dbo.[it's--]
+              x.dbo.hidden dbo.hidden.x dbo. hidden DBO.hidden @dbo.hidden dbo.hidden2 dbo.a. /* dbo.hidden"""
+    sources = frame(spark, "base_name string, body string", [("dbo.p", body), ("p", "dbo.a 'dbo.hidden")])
+    dependencies = frame(spark, "catalog_dependencies", [(0, 1), (0, 1), (0, 4), (0, 0), (0, 99), (0, None), (6, 1)])
+    expected = [(0, 1, 4, "confirmed"), (0, 4, 0, "export_only"), *((0, n, 1, "source_only") for n in (2, 3, 5))]
+    assert_rows(reconcile_dependencies(sources, objects, dependencies), expected)
+
+
 def test_routes_to_the_nearest_goal(spark, graph):
     goals = {node for node in graph.nodes if node in (1, 5, 9, 14, 21, 200)}
     options = {a: [(hops, b) for b, hops in (graph.reach[a] | {a: 0}).items() if b in goals] for a in graph.nodes}

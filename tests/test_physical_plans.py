@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadlens.queries import dependencies, documents, funnel, health, steps, traces, usage
 
@@ -21,12 +22,24 @@ JVM_ONLY = [
     traces.trace_call_pairs,
     traces.peak_session_concurrency,
     traces.call_templates,
+    traces.measure_tuning_effect,
+    dependencies.detect_nested_objects,
+    dependencies.reconcile_source_dependencies,
     dependencies.shared_table_procedure_pairs,
 ]
 
 
 @pytest.fixture
-def plan_of(spark, sample_export, capsys):
+def plan_of(spark, sample_export, capsys, monkeypatch):
+    """The plans of a query's result and of every table that it writes on the way."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
     def explain(query):
         query(spark, sample_export).explain("formatted")
         return capsys.readouterr().out
@@ -47,6 +60,10 @@ def test_filters_and_columns_reach_the_scan_of_the_trace(plan_of):
     assert "text_data" not in plan
 
 
+def test_call_texts_are_read_and_hashed_once(plan_of):
+    assert len(re.findall("ReadSchema: .*text_data", plan_of(traces.cache_lifetime_hit_rates))) == 1
+
+
 @pytest.mark.parametrize("query", [documents.extract_requests, documents.plan_leaf_operators])
 def test_documents_are_parsed_once_and_not_shuffled(plan_of, query):
     plan = plan_of(query)

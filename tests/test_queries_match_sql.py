@@ -37,6 +37,8 @@ JOBS = [
     (funnel.procedure_write_exposure, usage_sql.PROCEDURE_WRITE_EXPOSURE),
     (funnel.tuning_funnel, funnel_sql.TUNING_FUNNEL),
     (funnel.funnel_attrition, funnel_sql.FUNNEL_ATTRITION),
+    (funnel.choose_finalists, usage_sql.CHOOSE_FINALISTS),
+    (funnel.run_caching_study, traces_sql.CACHING_STUDY),
     (usage.capture_table_reads, usage_sql.CAPTURE_TABLE_READS),
     (usage.capture_table_writes, usage_sql.CAPTURE_TABLE_WRITES),
     (usage.resume_usage_history, usage_sql.RESUME_USAGE_HISTORY),
@@ -63,6 +65,8 @@ JOBS = [
     (traces.peak_session_concurrency, traces_sql.PEAK_SESSION_CONCURRENCY),
     (traces.call_templates, traces_sql.CALL_TEMPLATES),
     (traces.slow_call_outliers, traces_sql.SLOW_CALL_OUTLIERS),
+    (traces.blocking_suspects, dependencies_sql.BLOCKING_SUSPECTS),
+    (traces.measure_tuning_effect, traces_sql.TUNING_EFFECT),
     (traces.repeat_calls_between_writes, traces_sql.REPEAT_CALLS_BETWEEN_WRITES),
     (traces.procedure_co_call_rules, traces_sql.PROCEDURE_CO_CALL_RULES),
     (traces.cache_lifetime_hit_rates, traces_sql.CACHE_LIFETIME_HIT_RATES),
@@ -89,6 +93,7 @@ STREAMS_AND_STEPS = [
     (streams.stream_usage_with_late_polls, usage_sql.PUNCTUAL_USAGE_HISTORY),
     (streams.stream_delivery_lag, usage_sql.DELIVERY_LAG),
     (streams.stream_dependent_writes, usage_sql.TRACK_DEPENDENT_WRITES),
+    (streams.stream_live_funnel, usage_sql.WRITES_SINCE_WATCHED),
     (streams.stream_page_life, health_sql.TRACK_PAGE_LIFE),
     (streams.stream_page_life_alerts, health_sql.PAGE_LIFE_FALLS),
     (streams.stream_finalist_trace, traces_sql.CAPTURE_FINALIST_TRACE),

@@ -1,13 +1,13 @@
 from collections import Counter
-from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
 
-from loadlens.jobs.traces import export_request_logs
+from loadlens.jobs.traces import export_request_logs, export_trace
 from loadlens.operators.repetition import request_repetition
 from loadlens.operators.request_logs import extract_requests, parse_request_logs
 from loadlens.queries import documents, funnel, funnel_sql, traces_sql, usage_sql
+from loadlens.sources.files import list_files
 from loadlens.sources.folders import scan_xml_documents
 from tests.support import assert_rows, event, frame, rows_of, run_sql
 from tests.xml_models import requests_in
@@ -39,14 +39,14 @@ def test_what_counts_as_a_command_and_as_its_text(spark):
     }
     files = frame(spark, "request_files", [(f"{n}.Rml", text) for n, text in enumerate(logs)])
     expected = [(f"{n}.Rml", no, *texts) for n, found in enumerate(logs.values()) for no, texts in enumerate(found, 1)]
-    assert_rows(extract_requests(files), expected)
+    assert_rows(extract_requests(files).drop("identity"), expected)
 
 
 def test_a_cut_off_log_gives_no_requests_and_is_reported(spark):
     # The damaged logs are made up for the test.
     logs = [("cut.rml", "<R><CMD>a</CMD><CM"), ("empty.bece", ""), ("other.xml", "<"), ("good.rml", "<CMD>b</CMD>")]
     files = frame(spark, "request_files", logs)
-    assert_rows(extract_requests(files), [("good.rml", 1, "b", "b")])
+    assert_rows(extract_requests(files).drop("identity"), [("good.rml", 1, "b", "b")])
     malformed = parse_request_logs(files).where("xml_error IS NOT NULL")
     assert rows_of(malformed, "file_name") == [("cut.rml",), ("empty.bece",)]
 
@@ -54,7 +54,25 @@ def test_a_cut_off_log_gives_no_requests_and_is_reported(spark):
 def test_external_entities_are_not_fetched(spark, tmp_path):
     (tmp_path / "outside.txt").write_text("outside")
     log = f"<!DOCTYPE R [<!ENTITY e SYSTEM '{(tmp_path / 'outside.txt').as_uri()}'>]><R><CMD>a&e;b</CMD></R>"
-    assert_rows(extract_requests(frame(spark, "request_files", [("a.rml", log)])), [("a.rml", 1, "ab", "ab")])
+    requests = extract_requests(frame(spark, "request_files", [("a.rml", log)]))
+    assert_rows(requests.drop("identity"), [("a.rml", 1, "ab", "ab")])
+
+
+def test_a_flat_log_of_many_commands_is_counted(spark):
+    log = "<LOG>" + "".join(f"<CMD>exec usp_Get @id = {n}</CMD>" for n in range(20_000)) + "</LOG>"
+    requests = extract_requests(frame(spark, "request_files", [("flat.rml", log)]))
+    assert_rows(request_repetition(requests, frame(spark, "procedure_name string", [("Get",)])), [("Get", 20_000, 1)])
+
+
+def test_a_large_log_is_streamed_and_gives_nothing_if_its_end_is_missing(spark, tmp_path):
+    texts = [f"exec usp_Get '{'é' * 500}{n}'" for n in range(3_000)]
+    events = [event(n, event_class=11, text_data=text) for n, text in enumerate(texts)]
+    export_request_logs(frame(spark, "trace_events", events), str(tmp_path))
+    # The cut-off copy is made up for the test.
+    (tmp_path / "cut.rml").write_bytes((tmp_path / "requests-00000000.rml").read_bytes()[:-5])
+    parsed = parse_request_logs(list_files(spark, str(tmp_path))).toArrow()
+    expected = [(None, None, None), *((n, text, text) for n, text in enumerate(texts, 1))]
+    assert rows_of(parsed, "request_no", "command_text", "request_text") == expected
 
 
 def test_names_match_with_case_and_requests_repeat_without(spark):
@@ -104,9 +122,11 @@ def test_exported_logs_read_back_as_the_traced_calls(spark, each_export):
 def test_an_export_keeps_odd_texts_and_whole_sessions_and_replaces_the_one_before(spark, tmp_path):
     def export(texts, **options):
         events = [event(-n, event_class=11, session_id=n % 7, text_data=text) for n, text in enumerate(texts)]
-        return Path(export_request_logs(frame(spark, "trace_events", events), str(tmp_path), **options))
+        export_request_logs(frame(spark, "trace_events", events), str(tmp_path), **options)
+        return [ElementTree.parse(file).getroot() for file in tmp_path.glob("*.rml")]
 
-    logs = [ElementTree.parse(file).getroot() for file in export(["call"] * 40, log_bytes=500).iterdir()]
+    (tmp_path / "notes.md").write_text("mine")
+    logs = export(["call"] * 40, log_bytes=500)
     assert len(logs) > 1
     for session in map(str, range(7)):
         ids = [[int(r.get("event_id")) for r in log if r.get("session_id") == session] for log in logs]
@@ -115,5 +135,12 @@ def test_an_export_keeps_odd_texts_and_whole_sessions_and_replaces_the_one_befor
     odd = " <a> & 'b' \"c\" ]]> %s é😀\r\n\t\x85 "
     export([odd, "x\x00\x0by\U0000ffff", "\x01 \n", "", None])
     assert rows_of(extract_requests(scan_xml_documents(spark, str(tmp_path))), "command_text") == [(odd,), ("xy",)]
-    export([])
-    assert_rows(scan_xml_documents(spark, str(tmp_path)), [])
+    assert not any(map(len, export([])))
+    assert [path.name for path in tmp_path.iterdir() if path.suffix != ".rml"] == ["notes.md"]
+
+
+def test_an_exported_trace_is_plain_parquet_of_the_last_run_only(spark, tmp_path):
+    for ids in ([1, 2], [3], []):
+        trace = frame(spark, "trace_events", map(event, ids))
+        export_trace(trace, str(tmp_path))
+        assert_rows(spark.read.parquet(str(tmp_path)), rows_of(trace))

@@ -1,18 +1,22 @@
 import codecs
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadlens.jobs.ingest import ingest_telemetry, track_page_life
 from loadlens.queries import documents, funnel
+from loadlens.sources import files as raw_files
 from loadlens.sources.folders import (
     check_xml_folders,
     scan_folder,
     scan_name_list,
     scan_procedure_sources,
+    scan_stage_lists,
     write_files,
     write_name_list,
 )
 from loadlens.sources.landed import scan_catalog, scan_telemetry
+from loadlens.storage.location import Location
 from tests.support import assert_rows, at, frame, index_poll, page_life, rows_of, write_table
 
 TEXT = "SELECT 'é明😀'\r\nFROM t\rWHERE 1 = 1\n"
@@ -93,10 +97,37 @@ def test_no_file_is_written_outside_the_folder(spark, tmp_path):
         write_files(frame(spark, PIECES, [("../a", 0, b"")]), str(tmp_path / "out"))
 
 
-def test_a_name_list_is_replaced_even_by_an_empty_one(spark, tmp_path):
-    for names in ([("a",), ("a",), ("é.b ",)], [("c",)], []):
-        write_name_list(frame(spark, "base_name string", names), str(tmp_path))
-        assert_rows(scan_name_list(spark, str(tmp_path)), names)
+@pytest.mark.parametrize("given, written", [("_stage1.txt", "_stage1.txt"), ("", "names.txt")])
+def test_a_name_list_is_one_file_that_is_replaced_even_by_an_empty_one(spark, tmp_path, given, written):
+    (tmp_path / "notes.md").write_text("mine")
+    for names in (["a", "a", "é.b "], ["c"], []):
+        write_name_list(frame(spark, "base_name string", zip(names)), str(tmp_path / given))
+        assert (tmp_path / written).read_text().splitlines() == names
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {written: "", "notes.md": "mine"}
+
+
+def test_name_lists_are_read_whatever_their_names_and_encodings(spark, tmp_path):
+    text, folder = "a\r\né\r\rc\r", tmp_path / "stage=1"
+    lists = {"_x.txt": text.encode(), ".x": text.encode("utf-16"), "x": codecs.BOM_UTF16_BE + text.encode("utf-16-be")}
+    folder.mkdir()
+    for name, content in lists.items():
+        (folder / name).write_bytes(content)
+        assert_rows(scan_name_list(spark, str(folder / name)), [("a",), ("é",), ("",), ("c",)])
+    (tmp_path / "stage=2").mkdir()
+    assert_rows(scan_stage_lists(spark, str(tmp_path)).groupBy("stage").agg(F.count("line_text")), [(1, 12), (2, 0)])
+
+
+def test_a_folder_is_listed_once_in_pages_and_spread_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "PAGE_FILES", 7)
+    sizes = {f"file-{n}": 2_000_000 if n % 5 == 0 else n for n in range(20)}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(bytes(size))
+    assert_rows(raw_files.remote_listing(Location(spark, str(tmp_path))).drop("folder_uri"), sizes.items())
+    listing = raw_files.list_files(spark, str(tmp_path))
+    (tmp_path / "later").touch()
+    assert_rows(listing.drop("folder_uri"), sizes.items())
+    per_task = listing.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("size") > 100).alias("large"))
+    assert rows_of(per_task, "large") == [(1,)] * 4
 
 
 def test_unknown_kinds_and_missing_columns_fail_clearly(spark, tmp_path):

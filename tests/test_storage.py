@@ -7,11 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadlens.schemas import LONG, STRING, TIME, schema_of
-from loadlens.storage import table as table_module
 from loadlens.storage import versions
 from loadlens.storage.location import Location
-from loadlens.storage.scratch import IterationState, materialize, scratch_folder, scratch_scope
-from loadlens.storage.table import Layout, Table
+from loadlens.storage.scratch import IterationState, keeps_only_result, materialize, scratch_folder, scratch_scope
+from loadlens.storage.table import History, Layout, Table
 from tests.support import assert_rows, at, frame, rows_of
 
 LAYOUT = Layout(schema_of(id=LONG, ts=TIME, note=STRING), key=("id",), partition="day", date_of="ts")
@@ -88,13 +87,30 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
         folder.commit(base, {})
 
 
-def test_many_appends_are_merged_in_generations(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "WRITES_PER_MERGE", 2)
-    added = [(n, at(), None) for n in range(6)]
-    for row in added:
+def test_appends_join_their_partition_and_leave_no_copies(spark, table, rows, tmp_path):
+    for row in (FIRST, SECOND, THIRD):
         table.append(rows(row))
-    assert sorted(versions.generation_of(Path(file).parts[-3]) for file in table.read().inputFiles()) == [1, 2]
-    assert_rows(table.read(), added)
+    assert len(list(tmp_path.glob("write=*"))) == len(list(tmp_path.glob("_versions/*.json"))) == 2
+    assert_rows(table.read(), [FIRST, SECOND, THIRD])
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
+def test_a_history_is_plain_parquet_after_many_restarted_batches(spark, rows, tmp_path):
+    added = [(n, at(2 * n), None) for n in range(20)]
+    for n in range(20):
+        History(Location(spark, str(tmp_path)), LAYOUT).append_new(rows(*added[max(n - 1, 0) : n + 1]))
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("day"), added)
+
+
+def test_a_stream_looks_up_only_batches_that_go_back_in_time(spark, rows, tmp_path, monkeypatch):
+    history = History(Location(spark, str(tmp_path)), LAYOUT)
+    history.append(rows(FIRST))
+    append = history.stream_appender()
+    with monkeypatch.context() as patch:
+        patch.setattr(history, "read", None)
+        append(rows(SECOND))
+    append(rows(FIRST, SECOND, THIRD))
+    assert_rows(history.read(), [FIRST, SECOND, THIRD])
 
 
 def test_a_lookup_reads_only_the_hours_that_a_batch_spans(table, rows):
@@ -135,6 +151,18 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_clears_it(spark, rows
     assert not file.exists()
 
 
+def test_only_the_result_of_a_computation_stays_in_scratch(rows):
+    steps = []
+
+    @keeps_only_result
+    def compute():
+        steps.append(materialize(rows(FIRST, SECOND)))
+        return steps[0].where("id = 1")
+
+    assert_rows(compute(), [FIRST])
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_an_iteration_keeps_only_its_last_state(rows):
     state = IterationState()
     assert state.update(rows(FIRST, SECOND), F.count("*")) == 2

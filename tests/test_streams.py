@@ -5,10 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from loadlens.jobs.usage import UsageLog
+from loadlens.operators.candidates import parse_candidates
+from loadlens.operators.repetition import request_repetition
+from loadlens.operators.request_logs import extract_requests
 from loadlens.queries import documents, streams
+from loadlens.sources.export import Export
+from loadlens.sources.files import follow_files, list_files
 from loadlens.sources.landed import follow_table
-from loadlens.storage.tracking import TrackingStore
-from loadlens.streaming import lag, memory, procedures, traces, usage
+from loadlens.storage.tracking import LAYOUTS, TrackingStore, replace_stage
+from loadlens.streaming import funnel, lag, memory, procedures, traces, usage
 from loadlens.streaming.runner import await_streams
 from tests.support import (
     OFFICE_HOURS,
@@ -20,6 +26,7 @@ from tests.support import (
     page_life,
     plan_poll,
     rows_of,
+    write_export,
     write_table,
 )
 
@@ -52,14 +59,6 @@ class Landing:
             drain()
 
 
-@pytest.fixture
-def one_batch_per_delivery(spark):
-    """Leave out the empty batch that follows a moved watermark, so that the batch with the data is the one repeated."""
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
-
-
 @pytest.fixture
 def objects(spark):
     return frame(spark, "catalog_objects", [(1, "dbo", "p", "P"), (2, "dbo", "q", "P")])
@@ -106,10 +105,41 @@ def test_a_poll_overtaken_by_one_of_another_database_is_set_aside(store, indexes
     assert rows_of(store["late_index_snapshots"].read(), "poll_ts", "user_seeks") == [(at(2), 50)]
 
 
-def test_an_hour_of_landing_is_counted_on_across_restarts(store, one_batch_per_delivery):
-    deliveries = [[index_poll(1, at(9), 1, landed_ts=at(9, 1))], [index_poll(1, at(8), 1, landed_ts=at(9, 30))]]
+def test_an_hour_of_landing_is_counted_on_across_restarts_however_far_behind(store):
+    first = [index_poll(1, at(9), 1, landed_ts=at(9, 1)), index_poll(1, at(day=4), 1)]
+    deliveries = [first, [index_poll(1, at(8), 1, landed_ts=at(9, 30))]]
     Landing(store, "index_snapshots").run(lag.stream_delivery_lag, deliveries, database="app")
-    assert_rows(store["delivery_lag"].read(), [(at(9), 2, 1, 5_400_000_000, at(8))])
+    assert_rows(store["delivery_lag"].read(), [(at(9), 2, 1, 5_400_000_000, at(8)), (at(day=4), 1, 0, 0, at(day=4))])
+
+
+def test_a_usage_batch_reads_the_marks_and_not_the_history(spark, store, indexes, monkeypatch):
+    log = UsageLog(store, 5, streaming=True)
+    log.add(frame(spark, "index_snapshots", [index_poll(1, at(1), 10)]), indexes)
+    with monkeypatch.context() as patch:
+        patch.setattr(store["usage_stats"], "read", None)
+        log.add(frame(spark, "index_snapshots", [index_poll(1, at(day=2), 25)]), indexes)
+    assert rows_of(store["usage_stats"].read().where("action_type = 0"), "delta_rows_affected") == [(10,), (15,)]
+
+
+def test_the_live_funnel_watches_a_table_from_its_midnight_or_from_an_edit(spark, store, tmp_path):
+    catalog = write_export(
+        tmp_path / "export",
+        catalog_objects=[(1, "dbo", "p", "P"), (2, "dbo", "t", "U"), (3, "dbo", "by_hand", "U")],
+        catalog_dependencies=[(1, 2)],
+        catalog_partitions=[(1, 2, 1), (2, 3, 1)],
+    )
+    replace_stage(store, parse_candidates(frame(spark, "line_text string", [("p",)]), 1), 1)
+    procedure_polls, index_polls = Landing(store, "procedure_snapshots"), Landing(store, "index_snapshots")
+    index_polls.land([index_poll(table, at(hour), hour) for table in (2, 3) for hour in (10, 24, 30)])
+    inputs, settings = (index_polls.stream, Export(spark, catalog)), {"database": "app", "peak_hours": OFFICE_HOURS}
+    procedure_polls.run(funnel.stream_live_funnel, [[plan_poll(1, 1, at(9), at(8), 9)]], *inputs, **settings)
+
+    store["dependent_tables"].append(frame(spark, LAYOUTS["dependent_tables"].schema, [("dbo", "p", "by_hand", 0)]))
+    index_polls.land([index_poll(3, at(31), 31)])
+    await_streams(funnel.stream_live_funnel(store, procedure_polls.stream, *inputs, drain=True, **settings))
+    deltas = rows_of(store["table_usage_stats"].read(), "table_name", "poll_ts", "delta_rows_affected")
+    assert deltas == [("by_hand", at(31), 31), ("t", at(24), 24), ("t", at(30), 6)]
+    assert_rows(store["watch_starts"].read(), [("t", at(24))])
 
 
 def test_tied_baselines_survive_a_restart(store, indexes):
@@ -163,6 +193,18 @@ def test_a_request_seen_in_an_earlier_log_is_not_new(store, candidates):
     assert rows_of(store["malformed_files"].read(), "file_name") == [("cut.rml",)]
 
 
+def test_the_stream_sees_the_same_files_of_a_folder_as_the_batch(spark, store, candidates, tmp_path):
+    folder, names = tmp_path / "logs", candidates.select("procedure_name")
+    folder.mkdir()
+    for files in [{"a.rml": "<CMD>p 1</CMD>", "e.rml": ""}, {"_b.rml": "<CMD>p 1</CMD>", ".c.bece": "<CMD>q</CMD>"}]:
+        for name, text in files.items():
+            (folder / name).write_text(text)
+        await_streams(traces.stream_request_repetition(store, follow_files(spark, str(folder)), names, drain=True))
+    assert_rows(store["request_counts"].read(), [("p", 2, 1), ("q", 1, 1)])
+    assert_rows(request_repetition(extract_requests(list_files(spark, str(folder))), names), [("p", 2, 1), ("q", 1, 1)])
+    assert rows_of(store["malformed_files"].read(), "file_name") == [("e.rml",)]
+
+
 def test_streamed_request_counts_equal_the_batch(spark, sample_export):
     expected = rows_of(documents.catalog_request_repetition(spark, sample_export))
     assert_rows(streams.stream_request_repetition(spark, sample_export), expected)

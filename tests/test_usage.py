@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +9,7 @@ from loadlens.jobs import usage as jobs
 from loadlens.jobs.funnel import update_write_exposure
 from loadlens.operators import usage
 from loadlens.operators.catalog import table_row_counts
-from loadlens.operators.dependent_writes import NEVER, WriteBaselines
+from loadlens.operators.dependent_writes import NEVER, WriteBaselines, dependent_write_deltas
 from loadlens.queries import usage_sql
 from loadlens.queries.workload import Workload
 from loadlens.settings import READ, WRITE
@@ -48,6 +50,27 @@ def test_reads_and_writes_are_captured_apart_and_never_twice(spark, store, index
     assert rows_of(history, "action_type", "poll_ts", "delta_rows_affected") == expected
 
 
+def test_a_late_poll_corrects_the_rows_after_it(spark, store, indexes):
+    for totals in ({1: 10, 3: 20}, {1: 10, 2: 25, 3: 20}):
+        history = jobs.capture_table_usage(store, polls_of(spark, totals), indexes, actions=[READ], **PARAMETERS)
+    assert rows_of(history, "poll_ts", "delta_rows_affected") == [(at(1), 10), (at(2), 15)]
+
+
+@pytest.mark.parametrize(
+    "job, watched, sql",
+    [
+        (jobs.capture_table_usage, "tracked_indexes", usage_sql.USAGE_HISTORY),
+        (jobs.track_dependent_writes, "dependent_indexes", usage_sql.TRACK_DEPENDENT_WRITES),
+    ],
+    ids=["tracked", "dependent"],
+)
+def test_two_runs_that_split_the_polls_anyhow_end_like_one(spark, store, awkward_export, job, watched, sql):
+    work, lands_late = Workload(spark, awkward_export), F.pmod(F.xxhash64("poll_ts"), F.lit(3)) == 0
+    for part in (~lands_late, lands_late):
+        history = job(store, work.index_snapshots.where(part), getattr(work, watched), **PARAMETERS)
+    assert_rows(history, rows_of(run_sql(awkward_export, sql)))
+
+
 def test_a_backfill_repairs_the_stored_days_that_change(spark, store, indexes):
     punctual, late = {1: 10, 30: 20, 50: 30, 80: 40}, {25: 25}
     jobs.capture_table_usage(store, polls_of(spark, punctual), indexes, **PARAMETERS)
@@ -71,18 +94,39 @@ def test_tied_action_times_give_one_row_per_baseline(spark, store, indexes):
     assert rows_of(history, "total_rows_affected", "delta_rows_affected") == [(10, 10), (25, 15), (40, 15), (40, 30)]
 
 
-@settings(database=None, deadline=None, max_examples=500)
-@given(st.dictionaries(st.integers(0, 40), st.tuples(st.none() | st.integers(0, 40), st.integers(1, 12))))
-def test_the_fold_forgets_nothing_that_the_whole_history_would_use(polls):
-    second, known, history = 1_000_000, WriteBaselines(), []
+def deltas_from_the_whole_history(polls):
+    history = []
     for poll, (action, total) in sorted(polls.items()):
         passed = [time for time, _ in history if time is not None and time < poll - 5]
         baselines = {stored for time, stored in history if time == max(passed)} if passed else {0}
-        expected = sorted(total - baseline for baseline in baselines if baseline < total)
-        history += [(action, total)] * len(expected)
+        deltas = sorted(total - baseline for baseline in baselines if baseline < total)
+        history += [(action, total)] * len(deltas)
+        yield poll, action, total, deltas
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.dictionaries(st.integers(0, 40), st.tuples(st.none() | st.integers(0, 40), st.integers(1, 12))))
+def test_the_fold_forgets_nothing_that_the_whole_history_would_use(polls):
+    second, known = 1_000_000, WriteBaselines()
+    for poll, action, total, expected in deltas_from_the_whole_history(polls):
         assert sorted(known.deltas(poll * second, NEVER if action is None else action * second, total, 5)) == expected
 
 
+def test_slices_of_a_table_fold_to_the_rows_of_one_long_fold(spark):
+    """Action times tie, go back and lie ahead across the borders, and the first polls come as a stored history."""
+    rng, totals, expected = random.Random(4), [], []
+    for table in map(str, range(40)):
+        actions = [None if rng.random() < 0.1 else 10 * rng.randint(poll // 10 - 2, poll // 10 + 1) for poll in range(80)]
+        polls = {poll: (actions[poll], rng.randint(1, 6) + poll % 50 // 4) for poll in range(0, 80, 2)}
+        for poll, action, total, deltas in deltas_from_the_whole_history(polls):
+            totals.append((table, at(second=poll), None if action is None else at(second=action), total))
+            expected += [(*totals[-1], delta) for delta in deltas]
+    cut = at(second=16)
+    earlier = frame(spark, LAYOUTS["table_usage_stats"].schema, [row for row in expected if row[1] < cut])
+    later = frame(spark, LAYOUTS["dependent_write_totals"].schema, [row for row in totals if row[1] >= cut])
+    assert_rows(dependent_write_deltas(later, 5, earlier, slice_polls=8), [row for row in expected if row[1] >= cut])
+
+
 def test_dependent_writes_continue_from_the_stored_history(spark, store, awkward_export):
     work = Workload(spark, awkward_export)
     is_early = F.col("poll_ts") < F.lit("2025-03-09 07:00:01").cast("timestamp_ntz")
