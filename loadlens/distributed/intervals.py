@@ -18,13 +18,16 @@ def _cell(moment: Column) -> Column:
     return F.call_function("shiftright", moment, F.col("_grid"))
 
 
-def overlap_join(left: DataFrame, left_span: tuple[str, str], right: DataFrame, right_span: tuple[str, str]) -> DataFrame:
+def overlap_join(
+    left: DataFrame, left_span: tuple[str, str], right: DataFrame, right_span: tuple[str, str]
+) -> DataFrame:
     """Each pair of rows whose intervals of whole numbers overlap by a positive length, once, with that ``overlap``.
 
     A pair meets on the grid of its longer interval, in the cell where the overlap starts. No interval is thus cut into
     more than two cells of a grid, and short ones meet only their near neighbours. Both inputs are read twice.
     """
-    sides = [(rows.where(F.col(b) > F.col(a)), F.col(a), F.col(b)) for rows, (a, b) in ((left, left_span), (right, right_span))]
+    sides = [(left, *map(F.col, left_span)), (right, *map(F.col, right_span))]
+    sides = [(rows.where(end > start), start, end) for rows, start, end in sides]
     grids = [rows.agg(F.collect_set(_grid(start, end))).first()[0] for rows, start, end in sides]
 
     placed = []

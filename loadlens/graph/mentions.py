@@ -17,7 +17,7 @@ _TOKEN = rf"(?s){_SKIPPED}|({_NAME}\.{_NAME})(?!\.{_NAME})|{_NAME}(?:\.{_NAME})*
 
 
 def source_mentions(sources: DataFrame) -> DataFrame:
-    """How often the files of each procedure name a ``mentioned_schema`` and ``mentioned_name``, as in ``dbo.[Orders]``."""
+    """How often each procedure's files name a ``mentioned_schema`` and ``mentioned_name``, as in ``dbo.[Orders]``."""
     chains = F.array_remove(F.regexp_extract_all("body", F.lit(_TOKEN)), "")
     parts = (unbracketed(F.regexp_extract("chain", rf"({_NAME})\.({_NAME})", part)) for part in (1, 2))
     return (
@@ -33,11 +33,12 @@ def reconcile_dependencies(sources: DataFrame, objects: DataFrame, dependencies:
     """Per procedure with a source file and other object: ``confirmed``, ``source_only`` or ``export_only``."""
     filed = split_name_lines(sources.select(F.col("base_name").alias("line_text")))
     procedures = procedures_of(objects).join(filed, PROCEDURE_KEY, "left_semi")
-    named = objects.select("object_id", "schema_name", "object_name").toDF("referenced_id", "mentioned_schema", "mentioned_name")
+    named = objects.select("object_id", "schema_name", "object_name")
+    named = named.toDF("referenced_id", "mentioned_schema", "mentioned_name")
     pair = ["object_id", "referenced_id"]
     mentioned = source_mentions(sources).join(procedures, PROCEDURE_KEY).join(named, named.columns[1:])
     exported = dependencies.join(procedures, "object_id", "left_semi").join(named, "referenced_id", "left_semi")
-    status = F.when(~F.col("exported"), "source_only").when(F.col("mentions") == 0, "export_only").otherwise("confirmed")
+    status = F.when(~F.col("exported"), "source_only").when(F.col("mentions") > 0, "confirmed").otherwise("export_only")
     return (
         mentioned.select(*pair, "mentions", F.lit(False).alias("exported"))
         .union(exported.select(*pair, F.lit(0), F.lit(True)))

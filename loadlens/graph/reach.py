@@ -112,7 +112,8 @@ def _weights_above_tables(edges: DataFrame, weights: DataFrame) -> DataFrame:
 
     above = _search_backwards(inner_links(edges), _standing_still(busy), 0, _shortest, None)
     reached = F.sort_array(F.collect_list("target"))
-    kinds = materialize(above.groupBy("source").agg(reached.alias("hubs"), fingerprint(F.to_json(reached)).alias("kind")))
+    kind = fingerprint(F.to_json(reached))
+    kinds = materialize(above.groupBy("source").agg(reached.alias("hubs"), kind.alias("kind")))
     hub_of_kind = kinds.drop("source").distinct().select("kind", F.explode("hubs").alias("source"))
     through = materialize(hub_of_kind.join(tables_below(edges, busy), "source").select("kind", "target").distinct())
     sums = kinds.join(weights, "source").groupBy("kind").agg(*(F.sum(x).alias(x) for x in weights.columns[1:]))

@@ -5,7 +5,7 @@ tie or go back, and a poll's baselines depend on which earlier polls gave rows.
 table are folded in order, after Spark has reduced them to one row per table and poll.
 
 A table with many polls is cut into slices of time that are folded side by side, each from a guess of the rows before
-it. The slices whose guess turns out wrong are folded again until none is, which gives exactly the rows of one long fold.
+it. Slices whose guess turns out wrong are folded again until none is, which gives exactly the rows of one long fold.
 """
 
 from __future__ import annotations
@@ -154,7 +154,8 @@ def _inheritances(slices: DataFrame, rows: DataFrame, interval_s: float) -> Data
 def _fold_in_slices(totals: DataFrame, earlier: DataFrame | None, interval_s: float, slice_polls: int) -> DataFrame:
     """Each round settles at least the first unsettled slice of every table, and usually all but a few."""
     numbered = ranked(totals, ["poll_ts"], by=["table_name"])
-    polls = materialize(numbered.withColumn("slice", F.floor((F.col("rank") - 1) / slice_polls)).select(_SLICE + _READING))
+    polls = numbered.withColumn("slice", F.floor((F.col("rank") - 1) / slice_polls))
+    polls = materialize(polls.select(*_SLICE, *_READING))
     peak = F.max(F.struct(*reversed(_READING))).alias("peak")
     slices = materialize(polls.groupBy(_SLICE).agg(F.min("poll_ts").alias("first_poll"), peak))
 

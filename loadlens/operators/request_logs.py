@@ -145,7 +145,7 @@ def traced_requests(events: DataFrame) -> DataFrame:
 
 
 def request_log_pieces(requests: DataFrame, files: DataFrame, file_name: Column) -> DataFrame:
-    """Lay :func:`traced_requests` out for :func:`~loadlens.sources.folders.write_files`, as a log in each of ``files``."""
+    """Lay :func:`traced_requests` out for :func:`~loadlens.sources.folders.write_files`, a log in each of ``files``."""
     body = requests.withColumns({"file_name": file_name, "section": F.lit(1)}).withColumnRenamed("request", "text")
     both_ends = F.stack(*map(F.lit, (2, 0, _LOG_START, 2, _LOG_END))).alias("section", "text")
     frames = files.select("file_name", both_ends)

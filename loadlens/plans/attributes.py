@@ -13,7 +13,12 @@ from loadlens.plans.trees import OPERATOR_ELEMENT, PLAN_ELEMENT
 from loadlens.schemas import INT, STRING, schema_of
 
 _ATTRIBUTE = schema_of(
-    file_name=STRING, operator_no=INT, element_no=INT, element_path=STRING, attribute_name=STRING, attribute_value=STRING
+    file_name=STRING,
+    operator_no=INT,
+    element_no=INT,
+    element_path=STRING,
+    attribute_name=STRING,
+    attribute_value=STRING,
 )
 
 
@@ -40,7 +45,8 @@ def _leaf_attributes(chunks: Iterable[str]) -> list[tuple]:
     def end(_element: str) -> None:
         if path and path.pop() and not path:
             for number, (element_path, attributes) in enumerate(elements, 1):
-                rows.extend((operators, number, element_path, markup.braced(a), value) for a, value in attributes.items())
+                place = operators, number, element_path
+                rows.extend((*place, markup.braced(name), value) for name, value in attributes.items())
 
     parser.StartElementHandler = start_root
     for chunk in chunks:

@@ -78,7 +78,8 @@ def stream_live_funnel(spark: SparkSession, folder: str, scope: Scope = DEFAULT_
     polls = {"procedure_snapshots": work.procedure_snapshots, "index_snapshots": work.index_snapshots}
     replays = Replay.polls_together(polls)
     job = partial(funnel.stream_live_funnel, store, *(replay.stream for replay in replays), work, drain=True)
-    run_replays(lambda: job(database=scope.database, peak_hours=scope.peak_hours, interval_s=scope.interval_s), *replays)
+    settings = {"database": scope.database, "peak_hours": scope.peak_hours, "interval_s": scope.interval_s}
+    run_replays(lambda: job(**settings), *replays)
     return store["table_usage_stats"].read().join(store["watch_starts"].read(), "table_name")
 
 

@@ -112,7 +112,8 @@ TRACK_DEPENDENT_WRITES = _write_deltas(DEPENDENT_WRITE_TOTALS)
 _WATCHED_TOTALS = f"FROM ({_write_totals('FROM starts')}) JOIN starts USING (table_name) WHERE poll_ts >= watched_from"
 
 WRITES_SINCE_WATCHED = f"""
-WITH starts AS MATERIALIZED ({WATCH_STARTS}) SELECT * FROM ({_write_deltas(_WATCHED_TOTALS)}) JOIN starts USING (table_name)
+WITH starts AS MATERIALIZED ({WATCH_STARTS})
+SELECT * FROM ({_write_deltas(_WATCHED_TOTALS)}) JOIN starts USING (table_name)
 """
 
 
@@ -135,7 +136,8 @@ def finalists(shortlist: str, scores: str) -> str:
     """The quarter of a shortlist with the highest score times the share of calls among calls and writes."""
     return f"""
     WITH weighed AS (
-        SELECT schema_name, procedure_name, objective_value, executions, coalesce(sum(writes), 0)::BIGINT AS table_writes
+        SELECT schema_name, procedure_name, objective_value, executions,
+               coalesce(sum(writes), 0)::BIGINT AS table_writes
         FROM ({scores}) SEMI JOIN ({shortlist}) USING (schema_name, procedure_name)
         LEFT JOIN ({PROCEDURE_TABLES}) USING (schema_name, procedure_name)
         LEFT JOIN ({table_writes(PROCEDURE_TABLES)}) USING (table_name) GROUP BY ALL)

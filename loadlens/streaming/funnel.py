@@ -28,7 +28,9 @@ class _LiveFunnel:
     A selection is recorded before any later poll is stored. One that is cut short thus runs again on the same polls.
     """
 
-    def __init__(self, store: TrackingStore, catalog: Export, database: str, peak: PeakHours, interval_s: float) -> None:
+    def __init__(
+        self, store: TrackingStore, catalog: Export, database: str, peak: PeakHours, interval_s: float
+    ) -> None:
         self._store, self._catalog, self._database, self._peak = store, catalog, database, peak
         self._writes = DependentWriteLog(store, interval_s, streaming=True)
         self._day, self._is_selected = store["funnel_progress"].read().first() or (date.min, True)
@@ -41,7 +43,8 @@ class _LiveFunnel:
     def _select(self) -> None:
         store, watch_list = self._store, self._store["dependent_tables"]
         replace_shortlist(store, measured_stats(store))
-        tables = materialize(dependent_tables(self._catalog.dependencies, self._catalog.objects, store.stage(SHORTLISTED)))
+        catalog = self._catalog.dependencies, self._catalog.objects
+        tables = materialize(dependent_tables(*catalog, store.stage(SHORTLISTED)))
         joining = tables.select("table_name").distinct().join(watch_list.read(), "table_name", "left_anti")
         store["watch_starts"].append_new(joining.withColumn("watched_from", midnight(self._day + timedelta(days=1))))
         watch_list.append_new(tables)

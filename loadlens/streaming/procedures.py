@@ -71,6 +71,7 @@ def stream_shortlist(
         epochs = stats.read(days).withColumn("cache_date", F.col("cache_creation_date").cast("date"))
         daily.replace(scoring.procedure_totals(scoring.eligible_epochs(epochs), ["cache_date"]), days)
         totals = daily.read().groupBy(PROCEDURE_KEY).agg(*sums).join(candidates, PROCEDURE_KEY, "left_semi")
-        replace_stage(store, scoring.top_percent_candidates(scoring.score_totals(totals, weights), percent), SHORTLISTED)
+        scores = scoring.score_totals(totals, weights)
+        replace_stage(store, scoring.top_percent_candidates(scores, percent), SHORTLISTED)
 
     return start_stream(in_database(polls, database), store, "shortlist", save, interval_s=interval_s, drain=drain)

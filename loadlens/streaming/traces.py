@@ -84,9 +84,9 @@ def stream_request_repetition(
 ) -> StreamingQuery:
     """Keep ``request_counts`` current for the distinct ``names``, and list unusable logs in ``malformed_files``.
 
-    A request can repeat one of any age. Its identity, and its place in its file, are therefore looked up in Spark's state
-    store, at a cost that does not grow with the history; a file that comes again adds nothing. The running counts are
-    state too, so a batch that is run again stores the same numbers.
+    A request can repeat one of any age. Its identity, and its place in its file, are therefore looked up in Spark's
+    state store, at a cost that does not grow with the history; a file that comes again adds nothing. The running counts
+    are state too, so a batch that is run again stores the same numbers.
     """
     counts = store["request_counts"]
     matches = match_requests(extract_requests(logs), NameFinder(names), "file_name", "request_no")

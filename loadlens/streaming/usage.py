@@ -72,7 +72,8 @@ def stream_usage_with_late_polls(
             return
         first_day = day_of_micros(span[0]).isoformat()
         days = [] if span[0] > newest else [day for day in arrivals.partitions() if day >= first_day]
-        arrived, rivals = poll_arrivals(batch), arrivals.read(days).where(F.col("poll_ts") >= from_micros(F.lit(span[0])))
+        arrived = poll_arrivals(batch)
+        rivals = arrivals.read(days).where(F.col("poll_ts") >= from_micros(F.lit(span[0])))
         late = materialize(late_polls(arrived.union(rivals).distinct()))
         if not late.isEmpty():
             store["late_index_snapshots"].append_new(batch.join(late, "poll_ts", "left_semi").distinct())

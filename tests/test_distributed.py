@@ -80,7 +80,8 @@ def test_both_ways_of_finding_names_are_exact(spark, limit):
 
 
 def test_a_stream_can_be_searched_for_more_names_than_are_broadcast(spark, tmp_path):
-    frame(spark, "text string", [("usp_Orders_GetByKeys usp_Orders_GetByKey",), ("none",)]).write.parquet(f"{tmp_path}/in")
+    texts = frame(spark, "text string", [("usp_Orders_GetByKeys usp_Orders_GetByKey",), ("none",)])
+    texts.write.parquet(f"{tmp_path}/in")
     finder = NameFinder(frame(spark, "name string", [("Get",), ("usp_Orders_GetByKey",), ("usp_Orders_Put",)]), 0)
     matches = finder.each_match(spark.readStream.schema("text string").parquet(f"{tmp_path}/in"), "text")
     writer = matches.writeStream.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True)
@@ -93,7 +94,8 @@ def test_overlap_join_finds_each_overlapping_pair_once(spark):
     starts = [rng.randrange(-300, 300) for _ in range(160)]
     spans = [(start, start + rng.choice([-1, 0, 1, 2, 4, 5, 16, 17, 60, 900])) for start in starts]
     left, right = spans[:80], spans[80:]
-    result = overlap_join(frame(spark, "a long, b long", left), ("a", "b"), frame(spark, "c long, d long", right), ("c", "d"))
+    lefts, rights = frame(spark, "a long, b long", left), frame(spark, "c long, d long", right)
+    result = overlap_join(lefts, ("a", "b"), rights, ("c", "d"))
     pairs = [(a, b, c, d, min(b, d) - max(a, c)) for a, b in left for c, d in right]
     assert_rows(result, [pair for pair in pairs if pair[-1] > 0])
 

@@ -94,7 +94,8 @@ def test_users_of_hubs_count_once_for_each_table(spark):
 
 def test_only_two_names_outside_comments_and_strings_are_a_mention(spark):
     names = ["p", "a", "b c", "é#1", "hidden", "it's--", "unfiled"]
-    objects = frame(spark, "catalog_objects", [(n, "dbo", name, "P" if n % 6 == 0 else "U") for n, name in enumerate(names)])
+    catalog = [(n, "dbo", name, "P" if n % 6 == 0 else "U") for n, name in enumerate(names)]
+    objects = frame(spark, "catalog_objects", catalog)
     body = """dbo.p dbo.a,[dbo].[a] dbo.[b c] -- dbo.hidden\rdbo.é#1 /* dbo.hidden\n' */ 'dbo.hidden''--' dbo.[it's--]
               x.dbo.hidden dbo.hidden.x dbo. hidden DBO.hidden @dbo.hidden dbo.hidden2 dbo.a. /* dbo.hidden"""
     sources = frame(spark, "base_name string, body string", [("dbo.p", body), ("p", "dbo.a 'dbo.hidden")])

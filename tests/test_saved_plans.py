@@ -115,12 +115,15 @@ def test_shape_changes_of_an_export(spark, each_export, plans):
 def test_every_attribute_on_or_inside_a_leaf_is_listed(spark):
     leaf = "<RelOp Cost='1.2E-06' xmlns:x='v'><Scan><x:RelOp x:Note=' a&amp;b '/></Scan><Out Col='c'/></RelOp>"
     # The second plan is cut off for the test.
-    files = plan_files(spark, f"<RelOp Id='0'><Early A='1'/><Loop>{leaf}<RelOp/></Loop><Late A='2'/></RelOp>", leaf + "<")
-    expected = [(1, "RelOp", "Cost", "1.2E-06"), (3, "RelOp/Scan/RelOp", "{v}Note", " a&b "), (4, "RelOp/Out", "Col", "c")]
+    tree = f"<RelOp Id='0'><Early A='1'/><Loop>{leaf}<RelOp/></Loop><Late A='2'/></RelOp>"
+    files = plan_files(spark, tree, leaf + "<")
+    expected = [(1, "RelOp", "Cost", "1.2E-06"), (3, "RelOp/Scan/RelOp", "{v}Note", " a&b ")]
+    expected += [(4, "RelOp/Out", "Col", "c")]
     assert_rows(plan_leaf_attributes(files), [("p0", 2, *row) for row in expected])
 
 
 def test_leaf_attributes_of_an_export(spark, each_export, plans):
     leaves = [(plan["file_name"], op) for plan in plans for op in plan["operators"] if not op["children"] and op["op"]]
     own = documents.plan_leaf_attributes(spark, each_export).where("element_no = 1 AND attribute_name = 'PhysicalOp'")
-    assert_rows(own.select("file_name", "operator_no", "attribute_value"), [(f, op["no"], op["op"]) for f, op in leaves])
+    expected = [(file, leaf["no"], leaf["op"]) for file, leaf in leaves]
+    assert_rows(own.select("file_name", "operator_no", "attribute_value"), expected)

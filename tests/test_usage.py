@@ -116,7 +116,7 @@ def test_slices_of_a_table_fold_to_the_rows_of_one_long_fold(spark):
     """Action times tie, go back and lie ahead across the borders, and the first polls come as a stored history."""
     rng, totals, expected = random.Random(4), [], []
     for table in map(str, range(40)):
-        actions = [None if rng.random() < 0.1 else 10 * rng.randint(poll // 10 - 2, poll // 10 + 1) for poll in range(80)]
+        actions = [None if rng.random() < 0.1 else 10 * (poll // 10 + rng.randint(-2, 1)) for poll in range(80)]
         polls = {poll: (actions[poll], rng.randint(1, 6) + poll % 50 // 4) for poll in range(0, 80, 2)}
         for poll, action, total, deltas in deltas_from_the_whole_history(polls):
             totals.append((table, at(second=poll), None if action is None else at(second=action), total))
