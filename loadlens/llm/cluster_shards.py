@@ -46,7 +46,7 @@ def fit_centres(sample: np.ndarray, wanted: int, radius: float) -> np.ndarray:
 
 
 def nearby_centres(vectors: np.ndarray, centres: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a vector and a centre. Of two vectors ``radius`` apart, one is within half of it of any border between."""
+    """Pairs of a vector and a centre. Of two vectors ``radius`` apart, one is within half of it of their border."""
     closeness = vectors @ centres.T
     nearest = np.argsort(-closeness, axis=1)[:, :OVERLAP]
     closeness = np.take_along_axis(closeness, nearest, 1)
@@ -82,7 +82,8 @@ def _split(members: DataFrame, radius: float, shard_rows: int, sample_rows: int)
     centres = centres.withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
     both = members.withColumn("task", F.pmod(F.xxhash64(draw), tasks)).unionByName(centres, allowMissingColumns=True)
     assigned = per_group(both, ["group", "task"], assign, both.schema.simpleString())
-    return assigned.select("node", "draw", "vector", F.xxhash64("group", "centre").alias("group"), F.col("size").alias("parent"))
+    part = F.xxhash64("group", "centre")
+    return assigned.select("node", "draw", "vector", part.alias("group"), F.col("size").alias("parent"))
 
 
 @keeps_only_result

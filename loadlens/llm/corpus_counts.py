@@ -112,7 +112,8 @@ def sum_over_keys(docs: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
             values = values.union(materialize(lookup.fallback(unknown)).select("key", "value"))
         # Decimal sums do not depend on the order in which the rows arrive.
         exact_sum = F.sum(F.col("value").cast("decimal(18,14)")).cast("double")
-        rest = occurrences.join(values, "key").groupBy("_row").agg(F.count("*").alias("_found"), exact_sum.alias("_rest"))
+        per_text = occurrences.join(values, "key").groupBy("_row")
+        rest = per_text.agg(F.count("*").alias("_found"), exact_sum.alias("_rest"))
         totals = F.struct(
             F.col(keys).alias("keys"),
             (F.col(keys) - F.col(rare) + F.coalesce("_found", F.lit(0))).alias("found"),

@@ -117,7 +117,8 @@ def audited_recall(nodes: DataFrame, threshold: float, audited_nodes: int) -> fl
         links, probe_groups = 0, probes.value["group"].to_numpy()
         for rows in (batch[start : start + 2048] for batch in batches for start in range(0, len(batch), 2048)):
             for group in np.intersect1d(probe_groups, rows["group"].to_numpy()):
-                asking, others = probes.value.filter(probe_groups == group), rows.filter(rows["group"].to_numpy() == group)
+                asking = probes.value.filter(probe_groups == group)
+                others = rows.filter(rows["group"].to_numpy() == group)
                 close = directions(asking["vector"]) @ directions(others["vector"]).T >= threshold
                 close &= asking["node"].to_numpy()[:, None] != others["node"].to_numpy()
                 links += int(close.sum(axis=0) @ others["copies"].to_numpy())

@@ -52,8 +52,8 @@ def _last_bytes(gram: str, count: Column) -> Column:
 class PpmModel:
     """The context trie as a table with a row per edge, which can be stored and used on other texts.
 
-    A row has the ``depth`` of its context, the ``gram``, its ``count``, its ``log_p`` in that context, and the context's
-    ``log_escape``: the cost of leaving it, less what excluding its bytes from the next shorter context saves.
+    A row has the ``depth`` of its context, the ``gram``, its ``count``, its ``log_p`` in that context, and the
+    context's ``log_escape``: the cost of leaving it, less what excluding its bytes from the next shorter context saves.
     """
 
     order: int
@@ -135,11 +135,11 @@ def score_texts(
     broadcast_grams: int = BROADCAST_GRAMS,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
-    """The ``keep`` columns of every row with the log10 probability of its text: ``score`` by PPM, ``base_score`` by words.
+    """Each row's ``keep`` columns and the log10 probability of its text: ``score`` by PPM, ``base_score`` by words.
 
     Both models see a text as its words, with A-Z in lower case, followed by an end. ``bits_per_byte`` is PPM's code
-    length, which compares texts of different sizes. ``n_tokens`` counts the words and the end, ``n_known`` those of them
-    that were seen in training, and ``train_tokens`` the tokens of the training texts.
+    length, which compares texts of different sizes. ``n_tokens`` counts the words and the end, ``n_known`` those of
+    them that were seen in training, and ``train_tokens`` the tokens of the training texts.
 
     A null text is an empty one, which is just an end. Repeated rows are scored alike, and count each time in training.
     Ids play no part. A model that was trained on nothing finds all bytes equally likely.

@@ -211,7 +211,8 @@ def plan_mix(
     )
     rows = materialize(rows.withColumn("pattern", F.to_json("sources")))
     patterns = materialize(rows.groupBy("pattern", "sources").agg(F.sum("size").alias("size")))
-    sizes = patterns.withColumn("source", F.explode("sources")).groupBy("source").agg(F.sum("size").alias("source_size"))
+    per_source = patterns.withColumn("source", F.explode("sources")).groupBy("source")
+    sizes = per_source.agg(F.sum("size").alias("source_size"))
     corpus_size = patterns.agg(F.sum("size")).first()[0] or 0
     targets = _with_targets(materialize(weigh(sizes)), volume * corpus_size, max_repeats)
     flows = _flows(patterns, targets, max_repeats)

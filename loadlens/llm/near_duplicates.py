@@ -1,7 +1,7 @@
 """Classes of documents that share nearly all their word shingles.
 
 1. Every text gets a signature, and exact copies become one node.
-2. Half keys that no other node has are dropped. The others are paired into table keys, whose buckets hold the candidates.
+2. Half keys that no other node has are dropped. The others are paired into table keys, whose buckets hold candidates.
 3. Overlapping buckets are gathered into groups, so that a pair is verified once and not once per table.
 4. Each group is verified on the full shingle sets, in tiles of bounded size. A tile returns only as many links as
    connect its members, so no list of pairs is ever made.
@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm.batches import list_array, offsets_of, with_text_columns
@@ -29,14 +29,15 @@ MISS_RATE = 1e-4
 BLOCK_DOCUMENTS = 1024
 # In a block, a document with more shingles than this takes the room of several.
 _USUAL_SHINGLES = 1024
+_MEMBER = ("node", "centrality", "n_shingles", "halves", "shingles")
 
 
-def _similar(common, size, other_size, threshold: Fraction):
-    """Whether the Jaccard similarity reaches the threshold, in whole numbers. For columns and for arrays."""
+def _similar[N: (Column, np.ndarray)](common: N, size: N, other_size: N, threshold: Fraction) -> N:
+    """Whether the Jaccard similarity reaches the threshold, decided in whole numbers."""
     return common * threshold.denominator >= (size + other_size - common) * threshold.numerator
 
 
-def _digest():
+def _digest() -> Column:
     return F.unhex(F.md5(or_empty("text")))
 
 
@@ -50,6 +51,7 @@ def _candidate_groups(nodes: DataFrame, banding: Banding) -> DataFrame:
     halves = nodes.select("node", F.posexplode("halves").alias("place", "half"))
     shared = materialize(halves.groupBy("half").count().where("count > 1"))
     left = F.col("place") < banding.width
+    # The high bits tell how common a node's half keys are, and the low ones break ties.
     centrality = F.shiftleft(F.floor(F.log2(F.sum("count")) * 1024), 46) + F.pmod(F.xxhash64("node"), F.lit(1 << 46))
     sides = (F.collect_list(F.when(side, F.col("half"))) for side in (left, ~left))
     paired = halves.join(shared, "half").groupBy("node").agg(centrality, *sides).toDF("node", "centrality", "a", "b")
@@ -137,7 +139,7 @@ def _verified_links(members: DataFrame, banding: Banding, threshold: Fraction, b
     large = materialize(groups.where(F.col("room") > block).drop("room"))
 
     def links_of(tiled: DataFrame) -> DataFrame:
-        tiled = tiled.select("group", "block", "partners", "node", "centrality", "n_shingles", "halves", "shingles")
+        tiled = tiled.select("group", "block", "partners", *_MEMBER)
         return per_tile(
             tiled, F.col("partners"), lambda tile: _spanning_links(tile, banding, threshold), "node long, other long"
         )
@@ -178,7 +180,8 @@ def near_duplicate_classes(
         return [np.diff(offsets), list_array(halves.ravel(), np.arange(len(offsets)) * halves.shape[1])]
 
     signed = materialize(with_text_columns(texts, signature, "n_shingles long, halves array<long>").drop("text"))
-    nodes = signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "halves").agg(F.min("doc_id").alias("first_id"))
+    copies = signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "halves")
+    nodes = copies.agg(F.min("doc_id").alias("first_id"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     # Storing every set would take more room than the corpus, so those of the candidates are made a second time.
@@ -189,7 +192,7 @@ def near_duplicate_classes(
     candidates = with_text_columns(
         candidates, lambda batch: [list_array(*shingle_sets(batch, shingle_words))], "shingles array<long>"
     )
-    members = candidates.select(F.explode("groups").alias("group"), "node", "centrality", "n_shingles", "halves", "shingles")
+    members = candidates.select(F.explode("groups").alias("group"), *_MEMBER)
     links = _verified_links(members, banding, exact_threshold, block_documents)
 
     classes = with_component_ids(nodes.select("node", "digest", "first_id"), links).select("digest", "component_id")

@@ -106,7 +106,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def production_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus's words, with the sources weighing 3, 1, 2 in turn and nothing more than twice."""
+    """150% of the corpus's words, with the sources weighing 3, 1, 2 in turn and nothing taken more than twice."""
     return plan_mix(docs, F.array("source"), word_count("text"), cyclic_weights([3, 1, 2]), volume=1.5, max_repeats=2)
 
 

@@ -22,5 +22,6 @@ def take_rows(docs: DataFrame, identity: Column, wanted: DataFrame) -> DataFrame
     shared = wanted.where("rows > 1")
     if not shared.isEmpty():
         alike = rows.join(materialize(shared), "identity").groupBy(F.struct("identity", "copies").alias("key"))
-        taken = taken.union(alike.agg(F.min_by("row", F.col("row").cast("string")).alias("row")).select("key.copies", "row"))
+        first = F.min_by("row", F.col("row").cast("string")).alias("row")
+        taken = taken.union(alike.agg(first).select("key.copies", "row"))
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -155,8 +155,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int, keep_table: bool =
 
     ``prefix_tokens`` holds the number of tokens of the first 1, 2, ... characters, each prefix encoded by itself. Store
     it to answer :func:`tokens_in_prefix`, :func:`longest_prefix` and :func:`truncated` later without a tokenizer.
-    ``n_tokens`` is its last entry, ``over_limit`` tells whether that exceeds ``limit``, and ``chars_within_limit`` is the
-    longest prefix that does not. ``n_bytes`` is the size in UTF-8.
+    ``n_tokens`` is its last entry, ``over_limit`` tells whether that exceeds ``limit``, and ``chars_within_limit`` is
+    the longest prefix that does not. ``n_bytes`` is the size in UTF-8.
 
     Special tokens inside a text count as one token, and none is added. A null text counts as an empty one. Every row
     is kept, whatever its id. The time is linear in the text, except that a word is counted again for each accent in it

@@ -133,7 +133,8 @@ def top_inner_products(
     searched = vectors.select("*", one_of(segments).alias("segment"), each_of(batches).alias("batch"))
     asking = queries.select("*", each_of(segments).alias("segment"), one_of(batches).alias("batch"))
     tiles = searched.withColumn("is_query", F.lit(False)).union(asking.withColumn("is_query", F.lit(True)))
-    found = per_group(tiles, ["segment", "batch"], lambda tile: _search_tile(tile, k), "query_id long, vec_id long, score long")
+    schema = "query_id long, vec_id long, score long"
+    found = per_group(tiles, ["segment", "batch"], lambda tile: _search_tile(tile, k), schema)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

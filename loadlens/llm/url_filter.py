@@ -65,9 +65,10 @@ def _apply(pages: DataFrame, rules: DataFrame) -> DataFrame:
     def outcome(key: Column, verdict: Column) -> Column:
         return F.struct(_precedence(key).alias("rule"), verdict.alias("verdict"))
 
-    matches = F.transform(
-        F.filter(keys, listed.contains), lambda key: outcome(key, F.when(blocking.contains(key), BLOCK).otherwise(ALLOW))
-    )
+    def decision(key: Column) -> Column:
+        return outcome(key, F.when(blocking.contains(key), BLOCK).otherwise(ALLOW))
+
+    matches = F.transform(F.filter(keys, listed.contains), decision)
     best = F.array_max(F.concat(matches, F.array(outcome(F.col("rule"), F.col("verdict")))))
     decided = {"rule": F.col("rule")["rule"]["key"], "verdict": F.col("rule")["verdict"]}
     return pages.withColumn("rule", best).withColumns(decided)

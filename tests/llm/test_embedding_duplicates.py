@@ -51,7 +51,8 @@ def test_a_query_from_outside_finds_its_partner_from_the_medoid():
 
 def test_odd_rows(spark):
     nan, infinity = float("nan"), float("inf")
-    alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, infinity]] * 2 + [[1.0, 0.0, 0.0], [0.97, 0.25], [-1.0, 0.0]]
+    alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, infinity]] * 2
+    alone += [[1.0, 0.0, 0.0], [0.97, 0.25], [-1.0, 0.0]]
     rows = [(100 + n, vector, 1) for n, vector in enumerate(alone)] + [(90, [1.0, 0.0], None), (91, [1.0, 0.0], None)]
     rows += [(92, [1.0, 0.0], 2), (None, [0.0, 1.0], 1)]
     together = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (7, [1e300, 0.0]), (6, [1e-300, 0.0]), (None, [2.0, -0.1])]

@@ -30,8 +30,9 @@ def test_each_source_of_a_corpus_meets_its_target(spark, sample_export):
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     targets = production_targets(sizes)
-    assert len({row.doc_id for row in rows}) == len(rows) == queries.read_table(spark, sample_export, "documents").count()
-    assert all(row.source_size == sizes[row.source] and row.target == pytest.approx(targets[row.source]) for row in rows)
+    assert_rows(queries.read_table(spark, sample_export, "documents").select("doc_id"), [row[:1] for row in rows])
+    assert all(row.source_size == sizes[row.source] for row in rows)
+    assert all(row.target == pytest.approx(targets[row.source]) for row in rows)
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
     assert dict(taken) == pytest.approx(targets, rel=0.03)
 
@@ -55,7 +56,8 @@ def test_an_empty_table_mixes_to_nothing(spark):
 
 def test_shared_documents_serve_the_source_that_needs_them_and_only_the_seed_decides(spark, several_partitions):
     patterns = [["web"]] * 60 + [["code", "web", "code"]] * 30 + [["code"]] * 10 + [None, []]
-    docs = frame(spark, "doc_id long, text string, tags array<string>", [(n, "", tags) for n, tags in enumerate(patterns)])
+    tagged = [(n, "", tags) for n, tags in enumerate(patterns)]
+    docs = frame(spark, "doc_id long, text string, tags array<string>", tagged)
 
     def plan(rows, seed):
         return plan_mix(rows, F.col("tags"), F.lit(8), fixed_weights({"web": 1, "code": 1}), 100 / 102, seed=seed)
@@ -70,7 +72,9 @@ def test_shared_documents_serve_the_source_that_needs_them_and_only_the_seed_dec
 
 
 @settings(database=None, deadline=None, max_examples=150)
-@given(st.lists(st.sets(st.sampled_from("abc"), min_size=1), min_size=1, max_size=3), st.tuples(*[st.integers(0, 9)] * 3))
+@given(
+    st.lists(st.sets(st.sampled_from("abc"), min_size=1), min_size=1, max_size=3), st.tuples(*[st.integers(0, 9)] * 3)
+)
 def test_the_flow_is_the_greatest_and_cheapest_of_all(memberships, amounts):
     quotas, members = dict(zip("abc", amounts)), dict(enumerate(map(sorted, memberships)))
     flow = cheapest_flow(dict.fromkeys(members, COST_STEPS), members, quotas, max_repeats=1)
@@ -79,7 +83,8 @@ def test_the_flow_is_the_greatest_and_cheapest_of_all(memberships, amounts):
 
     def can_be_routed(draws):
         groups = (group for size in (1, 2, 3) for group in itertools.combinations(members, size))
-        return all(sum(draws[p] for p in g) <= sum(quotas[s] for s in {s for p in g for s in members[p]}) for g in groups)
+        served = {group: {source for pattern in group for source in members[pattern]} for group in groups}
+        return all(sum(draws[p] for p in group) <= sum(map(quotas.get, served[group])) for group in served)
 
     def merit(draws):
         return sum(draws), -sum(words**2 for words in draws)

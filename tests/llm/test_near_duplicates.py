@@ -60,13 +60,15 @@ def test_the_classes_of_a_corpus(spark, sample_export):
 
 
 def test_odd_rows(spark):
-    assert_rows(near_duplicate_classes(odd_documents(spark)).drop("digest"), by_comparing_all_pairs(ODD_DOCUMENTS, "0.8"))
+    classes = near_duplicate_classes(odd_documents(spark))
+    assert_rows(classes.drop("digest"), by_comparing_all_pairs(ODD_DOCUMENTS, "0.8"))
 
 
 def test_one_row_of_each_class_stays_unchanged(spark):
     kept = drop_near_duplicates(odd_documents(spark))
     assert kept.columns == odd_documents(spark).columns
-    assert_rows(kept.select("doc_id", "text", "source"), [doc for n, doc in enumerate(ODD_DOCUMENTS) if n not in (4, 5, 7)])
+    expected = [doc for n, doc in enumerate(ODD_DOCUMENTS) if n not in (4, 5, 7)]
+    assert_rows(kept.select("doc_id", "text", "source"), expected)
 
 
 def test_an_empty_table_has_no_classes(spark):

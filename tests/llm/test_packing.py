@@ -67,7 +67,8 @@ def test_an_empty_table_has_no_sequences(spark, tokenizer):
 
 def test_documents_on_one_topic_become_neighbours(spark, tokenizer):
     rng = random.Random(1)
-    topics = ["cat dog horse sheep goat", "stock bond price market bank", "rain snow wind cloud storm", "red blue green pink"]
+    topics = ["cat dog horse sheep goat", "stock bond price market bank", "rain snow wind cloud storm"]
+    topics += ["red blue green pink"]
     docs = [(n, " ".join(rng.choices(topics[n % 4].split(), k=80))) for n in range(200)]
     pieces = pack_documents(frame(spark, DOCUMENTS, docs), tokenizer, 256, 1).pieces.where("start = 0")
     order = [doc_id % 4 for *_, doc_id in rows_of(pieces, "sequence_id", "offset", "doc_id")]

@@ -22,7 +22,8 @@ def assert_gapless(places):
 
 
 def loads(slot_map, slot_bytes):
-    return [sum(b for b, owner in zip(slot_bytes, slot_map.owners) if owner == shard) for shard in range(slot_map.shards)]
+    owned = list(zip(slot_bytes, slot_map.owners))
+    return [sum(size for size, owner in owned if owner == shard) for shard in range(slot_map.shards)]
 
 
 def test_the_shards_of_a_corpus_are_even_and_need_no_python(spark, sample_export, capsys):
@@ -54,7 +55,7 @@ def test_an_empty_table_has_no_rows(spark, maps):
 def test_a_new_version_is_stored_only_for_an_edit_and_copies_of_a_text_spread(spark, maps):
     docs = frame(spark, DOCUMENTS, [(n, "one text") for n in range(3_000)])
     for shards in (4, 4, 5):
-        counts = [count for (count,) in rows_of(shard_documents(docs, maps, shards, 512).groupBy("shard").count(), "count")]
+        counts = Counter(rows_of(shard_documents(docs, maps, shards, slots=512), "shard")).values()
         assert max(counts) - min(counts) <= 10
     latest = maps.latest()
     assert latest.version == 2

@@ -16,7 +16,8 @@ def by_scoring_all(asking, vectors, k):
 
 
 def test_the_nearest_vectors_of_a_corpus_match_sql(spark, large_export):
-    assert_rows(queries.nearest_vectors(spark, large_export), rows_of(run_sql(large_export, queries_sql.NEAREST_VECTORS)))
+    expected = run_sql(large_export, queries_sql.NEAREST_VECTORS)
+    assert_rows(queries.nearest_vectors(spark, large_export), rows_of(expected))
 
 
 @pytest.mark.parametrize("largest", [2, 10**5, 10**8], ids=["many_ties", "beyond_floats", "beyond_doubles"])

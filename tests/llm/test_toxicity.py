@@ -34,7 +34,8 @@ def docs(spark):
 def model(spark, docs):
     """One toxic text has thirty copies, whose harmless words must not become cues."""
     copies = [(1_000 + n, "zebra quartz idiot walnut moron piano") for n in range(30)]
-    labels = [(n, toxic) for n, _, toxic in labelled_texts()] + [(n, 1) for n, _ in copies] + [(None, 1), (1, None), (5, 0)]
+    labels = [(n, toxic) for n, _, toxic in labelled_texts()] + [(n, 1) for n, _ in copies]
+    labels += [(None, 1), (1, None), (5, 0)]
     return train_toxicity(docs.union(frame(spark, DOCUMENTS, copies)), frame(spark, LABELS, labels), max_examples=350)
 
 

@@ -60,12 +60,14 @@ def test_the_longest_of_many_rules_wins(spark, rules_per_pass):
     rng = random.Random(1)
 
     def place():
-        return ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, 4))), "".join(rng.choices(["/", "/x", "/yy"], k=rng.randint(0, 3)))
+        host = ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, 4)))
+        return host, "".join(rng.choices(["/", "/x", "/yy"], k=rng.randint(0, 3)))
 
     rules = [(*place(), rng.choice(["allow", "block"])) for _ in range(70)]
     expected = []
     for host, path in (place() for _ in range(400)):
-        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [(h, p, verdict) for h, p, verdict in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [(len(h + p), len(h), verdict, h + p) for h, p, verdict in fitting]
         *_, verdict, rule = max(fitting, default=("allow", None))
         expected.append((f"x://{host}{path}", host, path, rule, verdict))
     pages = frame(spark, PAGES, [(1, row[0]) for row in expected])
