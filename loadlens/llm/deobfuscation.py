@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,11 @@ STRETCH_COST = 1.0
 # Many honest words have a doubled letter, and few have a digit or sign between their letters.
 DOUBLING_COST = 7.0
 SIGN_IN_WORD_COST = 4.0
+# For a character that is written once, twice or more: how often it may be meant, and at what cost.
+_REPEATS = [(1, 0.0)], [(2, 0.0), (1, DOUBLING_COST)], [(3, 0.0), (2, STRETCH_COST), (1, STRETCH_COST)]
+
+# The search follows at most so many contexts. Only strings that are mostly digits and signs have more.
+BEAM = 16
 
 CONTEXT = 4
 TABLE_BITS = 21
@@ -61,10 +67,11 @@ _CACHED_GRAMS = 1 << 19
 _LETTER = r"\p{L}\p{M}"
 _ENCLOSING_SIGNS = "()\"'.,;:!?"
 _IS_LETTER = regex.compile(rf"[{_LETTER}]")
+_LAST_LETTER = regex.compile(rf"(?r)[{_LETTER}]")
 _PLAIN_WORD = regex.compile(rf"((?:([{_LETTER}])(?!\2))+)[.,;:?]?")
 # Letters without a repeat, a run of one letter or look-alike, or a run of anything else.
 _SIGNS = regex.escape("".join(LOOK_ALIKES))
-_STRETCH = regex.compile(rf"(?P<plain>(?:([{_LETTER}])(?!\2))+)|(?P<run>[{_LETTER}{_SIGNS}])\3*|[^{_LETTER}{_SIGNS}]+")
+_STRETCH = regex.compile(rf"((?:([{_LETTER}])(?!\2))+)|([{_LETTER}{_SIGNS}])\3*|[^{_LETTER}{_SIGNS}]+")
 
 type Readings = list[tuple[str, float]]
 
@@ -111,24 +118,27 @@ def character_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
+def _readings_of(stretch: tuple[str, bool]) -> Readings:
+    """The readings of a run, given by its first three characters and by whether a letter follows in its chunk."""
+    (symbol, *repeated), before_letter = stretch
+    repeats = _REPEATS[len(repeated)]
+    if _IS_LETTER.match(symbol):
+        return [(symbol * times, cost) for times, cost in repeats]
+    if symbol not in LOOK_ALIKES:
+        return [(" ", 0.0), ("", JOIN_COST)]
+    swaps = [(letter * times, cost + LOOK_ALIKE_COST) for letter in LOOK_ALIKES[symbol] for times, cost in repeats]
+    return [(" ", SIGN_IN_WORD_COST * (before_letter or symbol.isdigit())), ("", SIGN_IN_WORD_COST + JOIN_COST), *swaps]
+
+
+_READINGS = Memo(_readings_of, 1 << 12)
+
+
 def lattice(chunk: str) -> Iterator[Readings]:
     """For each stretch of a chunk in turn, what it may stand for and at what cost. A space is a word break."""
-    letters = [match.start() for match in _IS_LETTER.finditer(chunk)]
+    last_letter = _LAST_LETTER.search(chunk).start()
     for stretch in _STRETCH.finditer(chunk):
-        seen, symbol = stretch[0], stretch["run"]
-        if stretch["plain"]:
-            yield [(seen, 0.0)]
-        elif not symbol:
-            yield [(" ", 0.0), ("", JOIN_COST)]
-        else:
-            repeats = {1: [(1, 0.0)], 2: [(2, 0.0), (1, DOUBLING_COST)]}
-            repeats = repeats.get(len(seen), [(3, 0.0), (2, STRETCH_COST), (1, STRETCH_COST)])
-            if symbol not in LOOK_ALIKES:
-                yield [(symbol * times, cost) for times, cost in repeats]
-                continue
-            out_of_place = symbol.isdigit() or stretch.start() < letters[-1]
-            swaps = [(letter * times, cost + LOOK_ALIKE_COST) for letter in LOOK_ALIKES[symbol] for times, cost in repeats]
-            yield [(" ", SIGN_IN_WORD_COST * out_of_place), ("", SIGN_IN_WORD_COST + JOIN_COST), *swaps]
+        seen, plain = stretch.group(0, 1)
+        yield [(plain, 0.0)] if plain else _READINGS[seen[:3], stretch.start() < last_letter]
     yield [(" ", 0.0)]
 
 
@@ -138,28 +148,34 @@ class Restorer:
     def __init__(self, counts: np.ndarray) -> None:
         self._counts = counts
 
-    def _gram_cost(self, gram: str) -> float:
-        """The cost of a gram's last character. Each longer context corrects the estimate of the one before."""
-        counts, shift = self._counts, 64 - TABLE_BITS
+    def _step(self, gram: str) -> tuple[str, float]:
+        """The context after a gram's last character, and that character's cost.
+
+        Each longer context corrects the estimate of the one before. The new context is only as long as the corpus has
+        seen it, so the paths through an unheard-of string, such as a hash, merge instead of multiplying.
+        """
+        if gram == "  ":
+            return " ", 0.0
+        count_at, shift, known = self._counts.item, 64 - TABLE_BITS, 1
         code, context, probability = _extend(0, ord(gram[-1])), GOLDEN, 1 / 64
-        for earlier in reversed(" " + gram[:-1]):
-            total = counts.item(context >> shift)
-            probability = (min(counts.item(code >> shift), total) + _SMOOTHING * probability) / (total + _SMOOTHING)
-            code, context = _extend(code, ord(earlier)), _extend(context, ord(earlier))
-        return -math.log(probability)
+        for length, earlier in enumerate(map(ord, reversed(" " + gram[:-1])), 1):
+            total, count = count_at(context >> shift), count_at(code >> shift)
+            probability = (min(count, total) + _SMOOTHING * probability) / (total + _SMOOTHING)
+            known += count > 0 and length == known + 1
+            code, context = _extend(code, earlier), _extend(context, earlier)
+        return " " if gram[-1] == " " else intern(gram[-min(known, CONTEXT) :]), -math.log(probability)
 
     @cached_property
-    def _cost(self) -> Callable[[str], float]:
-        return Memo(self._gram_cost, _CACHED_GRAMS).__getitem__
+    def _steps(self) -> Memo:
+        return Memo(self._step, _CACHED_GRAMS)
 
     def spell(self, context: str, text: str) -> tuple[str, float]:
         """The context after ``text``, and the cost of writing it after ``context``."""
-        cost, gram_cost = 0.0, self._cost
+        total, steps = 0.0, self._steps
         for symbol in text:
-            if context != " " or symbol != " ":
-                cost += gram_cost(gram := context + symbol)
-                context = " " if symbol == " " else gram[-CONTEXT:]
-        return context, cost
+            context, cost = steps[context + symbol]
+            total += cost
+        return context, total
 
     def decode(self, chunk: str) -> str:
         """The cheapest reading of a chunk. One without any letter, like a number, stands for nothing."""
@@ -171,6 +187,8 @@ class Restorer:
         paths: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}
         for readings in lattice(chunk):
             earlier, paths = paths, {}
+            if len(earlier) > BEAM:
+                earlier = dict(sorted(earlier.items(), key=lambda entry: entry[1][0])[:BEAM])
             for context, (so_far, path) in earlier.items():
                 for text, disguise in readings:
                     after, cost = self.spell(context, text)

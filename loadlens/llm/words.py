@@ -10,10 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loadlens.llm.batches import offsets_of
+from loadlens.llm.batches import flat_bytes, offsets_of
 
-REMEMBERED_WORDS = 1 << 19
-LONGEST_REMEMBERED = 32
+REMEMBERED_BYTES = 48 << 20
 
 
 @dataclass(frozen=True)
@@ -61,23 +60,43 @@ class Memo(dict):
 class WordMemo:
     """Applies a function from a word to bytes to an array of words, and remembers a bounded number of its results.
 
-    When full, it forgets the latest arrivals: frequent words are among the first to be met. New words are computed in
-    alphabetical order, so that the function can carry on from what it found for the word before.
+    When full, it forgets the words that it has not met for longest. New words are computed in alphabetical order, so
+    that the function can carry on from what it found for the word before.
     """
 
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        self._compute = compute
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, distinct: pa.Array) -> pa.Array:
-        words, known = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(), self._known
-        results = list(map(known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for _ in range(min(len(known), len(known) + len(missing) - REMEMBERED_WORDS)):
-            known.popitem()
-        for place in sorted(missing, key=words.__getitem__):
-            word = words[place]
-            results[place] = self._compute(word.decode(errors="replace"))
-            if len(word) <= LONGEST_REMEMBERED:
-                known[word] = results[place]
-        return pa.array(results, pa.large_binary())
+    def __init__(self, compute: Callable[[str], bytes], capacity: int = REMEMBERED_BYTES) -> None:
+        self._compute, self._capacity = compute, capacity
+        self._words = self._results = pa.array([], pa.large_binary())
+        self._idle_calls = np.empty(0, np.int32)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        # The known words are looked up among the given ones, because the smaller hash table stays in the CPU's cache.
+        words = words.cast(pa.large_binary())
+        places = pc.index_in(self._words, words)
+        met = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+        entries = np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = met
+        self._idle_calls += 1
+        self._idle_calls[met] = 0
+
+        missing = np.flatnonzero(entries < 0)
+        missing = missing[pc.sort_indices(words.take(missing)).to_numpy()]
+        entries[missing] = len(self._words) + np.arange(len(missing))
+        self._learn(words.take(missing))
+        results = self._results.take(entries)
+        if self._words.nbytes + self._results.nbytes > self._capacity:
+            self._forget_idle_words()
+        return results
+
+    def _learn(self, words: pa.Array) -> None:
+        results = [self._compute(word.decode(errors="replace")) for word in words.to_numpy(zero_copy_only=False)]
+        self._words = pa.concat_arrays([self._words, words])
+        self._results = pa.concat_arrays([self._results, pa.array(results, pa.large_binary())])
+        self._idle_calls = np.pad(self._idle_calls, (0, len(words)))
+
+    def _forget_idle_words(self) -> None:
+        sizes = np.diff(flat_bytes(self._words)[1] + flat_bytes(self._results)[1]) + 16
+        order = np.argsort(self._idle_calls, kind="stable")
+        kept = order[np.cumsum(sizes[order]) <= 0.8 * self._capacity]
+        self._words, self._results = self._words.take(kept), self._results.take(kept)
+        self._idle_calls = self._idle_calls[kept]

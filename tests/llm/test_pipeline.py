@@ -9,16 +9,16 @@ from tests.llm.support import odd_documents, words_of
 from tests.support import frame, rows_of
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_export):
-    tables = [read_table(spark, sample_export, "documents")]
+def test_each_stage_acts_on_what_the_one_before_kept(spark, large_export):
+    tables = [read_table(spark, large_export, "documents")]
     for _, stage in corpus_pipeline.STAGES:
-        tables.append(materialize(stage(spark, tables[-1], sample_export)))
+        tables.append(materialize(stage(spark, tables[-1], large_export)))
     *documents, pieces = tables
     assert all(table.dtypes == documents[0].dtypes for table in documents)
     raw, clean, unique, mixed = (rows_of(table, "doc_id", "text") for table in documents)
     assert set(raw) > set(clean) > set(unique) >= set(mixed)
 
-    labels = dict(rows_of(read_table(spark, sample_export, "labels"), "doc_id", "toxic"))
+    labels = dict(rows_of(read_table(spark, large_export, "labels"), "doc_id", "toxic"))
     dropped = Counter(labels.get(doc_id) for doc_id, _ in set(raw) - set(clean))
     assert dropped[1] > 0.9 * sum(labels.values())
     assert dropped[0] <= 1

@@ -8,13 +8,15 @@ from tokenizers import Tokenizer
 from loadlens.llm import queries
 from loadlens.llm.token_counts import count_tokens, longest_prefix, tokens_in_prefix, truncated
 from loadlens.llm.tokenizer import BpeFile, tokenizer_path
+from loadlens.llm.words import WordMemo
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, odd_documents
 from tests.support import assert_rows, frame, rows_of
 
 # Parts that change the tokens before them, or are changed by normalizing.
-TRICKY = ["a", "the", "Hello", "ing", "aaaa", "'", "re", "ll", "'s", "'VE", "1", "23", ".", "!", "=", "明", "😀", "Привет"]
-TRICKY += [" ", "  ", "\r\n", "\t", "\xa0", "　", "\x1c", "\x00", "<|endoftext|>", "<|", "|>"]
-TRICKY += ["é", "é", "̕", "̸", "İ", "Σ", "ß", "ᄀ", "ᅡ", "ᆨ"]
+TRICKY = "a the Hello ing aaaa ' re ll 's 'VE 1 23 . ! = 明 😀 Привет é İ Σ ß".split()
+TRICKY += [" ", "  ", "\r\n", "\t", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\x1c", "\x00", "<|endoftext|>", "<|", "|>"]
+TRICKY += "\N{COMBINING ACUTE ACCENT}\N{COMBINING COMMA ABOVE RIGHT}\N{COMBINING LONG SOLIDUS OVERLAY}"
+TRICKY += "\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}\N{HANGUL JONGSEONG KIYEOK}"
 
 
 def counter(name):
@@ -54,6 +56,14 @@ def test_a_slice_of_only_empty_texts():
     assert (ids.tolist(), offsets.tolist()) == ([], [0, 0, 0])
 
 
+def test_a_full_memo_keeps_its_frequent_words_and_still_answers_all():
+    computed = []
+    memo = WordMemo(lambda word: computed.append(word) or word.upper().encode(), capacity=400)
+    for words in ([f"rare{n}", "the", "", "x" * n] for n in range(1, 600, 7)):
+        assert memo(pa.array(words)).to_pylist() == [word.upper().encode() for word in words]
+    assert computed.count("the") == 1
+
+
 def test_a_tokenizer_that_cannot_be_applied_word_by_word_is_refused(tmp_path):
     spec = json.loads(BpeFile(tokenizer_path("byte_bpe_50k.json")).content)
     spec["pre_tokenizer"]["add_prefix_space"] = True
