@@ -77,7 +77,8 @@ def with_text_columns(
     def over_batch(texts: pa.Array) -> pa.Array:
         parts = []
         for part in slices(texts):
-            columns = [pa.array(values).cast(field.type) for values, field in zip(compute(texts[part]), fields)]
+            computed = compute(texts[part].cast(pa.string()))
+            columns = [pa.array(values).cast(field.type) for values, field in zip(computed, fields)]
             parts.append(pa.StructArray.from_arrays(columns, fields=fields))
         return pa.concat_arrays(parts)
 

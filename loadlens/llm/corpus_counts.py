@@ -38,7 +38,7 @@ def partial_counts(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterat
     parts: list[pa.Table] = []
     for batch in batches:
         for part in slices(batch["text"]):
-            keys = keys_of(batch["text"][part])
+            keys = keys_of(batch["text"][part].cast(pa.string()))
             parts.append(pa.table({"key": keys.distinct, "count": keys.counts()}))
             if sum(map(len, parts)) > 2 * PENDING_KEYS:
                 parts = [_merged(parts)]

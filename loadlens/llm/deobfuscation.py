@@ -111,7 +111,8 @@ def character_counts(docs: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
-    partial = docs.select(or_empty("text").alias("text")).mapInArrow(tally, "cell long, count long")
+    texts = docs.select(F.make_valid_utf8(or_empty("text")).alias("text"))
+    partial = texts.mapInArrow(tally, "cell long, count long")
     cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(1 << TABLE_BITS, np.float32)
     counts[cells["cell"].to_numpy()] = cells["count"].to_numpy()

@@ -75,7 +75,7 @@ def _examples(docs: DataFrame, labels: DataFrame, restorer: Broadcast[Restorer],
 def _promising_cues(examples: DataFrame) -> list[str]:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
-            cues, numbers, offsets = _cues_in(batch["text"])
+            cues, numbers, offsets = _cues_in(batch["text"].cast(pa.string()))
             weights, toxic = (np.asarray(batch[name])[owners(offsets)] for name in ("weight", "toxic"))
             sums = (np.bincount(numbers, values, len(cues)).astype(float) for values in (weights, weights * toxic))
             yield pa.record_batch([cues, *sums], names=["cue", "texts", "toxic"])
