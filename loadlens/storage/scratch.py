@@ -17,8 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadlens.storage.location import Location, OwnLocation
 
+# The folders that the library writes are complete when a call returns, so they need no file that says so.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # Small row groups keep a writer's buffer small and let the next step split a file of wide rows over tasks.
-_PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "8"}
+_PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "8", **NO_MARKER}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list[OwnLocation] | None] = ContextVar("scratch_scope", default=None)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from loadlens.functions.clock import HOUR, period_from_number, period_number, to_micros
 from loadlens.storage.file_sizes import split_by_row_size
 from loadlens.storage.location import Location, OwnLocation
-from loadlens.storage.scratch import materialize, scratch_scope
+from loadlens.storage.scratch import NO_MARKER, materialize, scratch_scope
 from loadlens.storage.versions import WHOLE, Version, VersionedFolder, Writes
 
 
@@ -140,9 +140,9 @@ class StoredRows(ABC):
         """Rebalancing gives a large date many files and a small one few."""
         partition = self.layout.partition
         if partition is None:
-            return rows.write
+            return rows.write.options(**NO_MARKER)
         balanced = rows.withColumn(partition, self._partition_value()).hint("rebalance", partition)
-        return balanced.write.partitionBy(partition)
+        return balanced.write.options(**NO_MARKER).partitionBy(partition)
 
 
 def _move_files(source: Location, target: Location) -> None:
