@@ -28,15 +28,23 @@ REQUEST_LOG_NAMES = r"(?i)\.(bece|rml)\z"
 # What a name list is called if the path given for it is a folder.
 NAME_LIST_FILE = "names.txt"
 
+# Any name but that of the checksums which Hadoop keeps beside the files that it has written.
+_NOT_A_CHECKSUM = r"\A(?!\..+\.crc\z)"
 
-def scan_folder(spark: SparkSession, folder: str, name_pattern: str = "") -> DataFrame:
-    """``file_name`` and decoded ``text`` of every file directly in ``folder`` whose name the pattern finds."""
-    require(folder=folder)
+
+def read_texts(listing: DataFrame) -> DataFrame:
+    """``file_name`` and decoded ``text`` of each listed file."""
 
     def read(file: dict) -> Iterator[dict]:
         yield {"file_name": file["file_name"], "text": "".join(text_chunks(file["folder_uri"], file["file_name"]))}
 
-    return expand_rows(list_files(spark, folder, name_pattern), read, schema_of(file_name=STRING, text=STRING))
+    return expand_rows(listing, read, schema_of(file_name=STRING, text=STRING))
+
+
+def scan_folder(spark: SparkSession, folder: str, name_pattern: str = "") -> DataFrame:
+    """:func:`read_texts` for every file directly in ``folder`` whose name the pattern finds."""
+    require(folder=folder)
+    return read_texts(list_files(spark, folder, name_pattern))
 
 
 def scan_procedure_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +77,7 @@ def scan_name_list(spark: SparkSession, path: str) -> DataFrame:
         if rest or line_ends.decode("", final=True):
             yield {"line_text": rest}
 
-    return expand_rows(list_files(spark, path), read, schema_of(line_text=STRING))
+    return expand_rows(list_files(spark, path, _NOT_A_CHECKSUM), read, schema_of(line_text=STRING))
 
 
 def scan_stage_lists(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadlens.functions.clock import to_micros
 from loadlens.operators.polls import poll_arrivals
 from loadlens.schemas import INPUTS
+from loadlens.sources.folders import read_texts
 from loadlens.sources.landed import follow_table
 from loadlens.storage.scratch import materialize, scratch_folder
 from loadlens.streaming.runner import await_streams
@@ -67,7 +68,9 @@ class Replay:
 
     @classmethod
     def request_logs(cls, documents: DataFrame, deliveries: int = DELIVERIES) -> Replay:
-        """Whole request logs in no particular order."""
+        """Whole request logs in no particular order, from their texts or from a listing of their files."""
+        if "xml_text" not in documents.columns:
+            documents = read_texts(documents).toDF("file_name", "xml_text")
         return cls(documents, "request_files", F.hash("file_name"), deliveries)
 
     def deliver(self, number: int) -> None:

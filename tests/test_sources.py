@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadlens.jobs.ingest import ingest_telemetry, track_page_life
-from loadlens.queries import documents, funnel
+from loadlens.queries import documents, funnel, streams
 from loadlens.sources import files as raw_files
 from loadlens.sources.folders import (
     check_xml_folders,
@@ -81,6 +81,7 @@ def test_an_export_may_hold_raw_files_instead_of_tables(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     assert_rows(funnel.screen_read_only_procedures(spark, str(tmp_path)), [("usp_Get.sql", "usp_Get")])
     assert_rows(documents.catalog_request_repetition(spark, str(tmp_path)), [("usp_Get", 1, 1)])
+    assert_rows(streams.stream_request_repetition(spark, str(tmp_path)), [("usp_Get", 1, 1)])
     assert rows_of(documents.plan_leaf_operators(spark, str(tmp_path)), "node_id") == [(7,)]
 
 
@@ -117,6 +118,11 @@ def test_name_lists_are_read_whatever_their_names_and_encodings(spark, tmp_path)
     assert_rows(scan_stage_lists(spark, str(tmp_path)).groupBy("stage").agg(F.count("line_text")), [(1, 12), (2, 0)])
 
 
+def test_a_name_list_may_be_a_folder_that_spark_wrote(spark, tmp_path):
+    frame(spark, "name string", [("a",)]).write.text(str(tmp_path / "list"))
+    assert_rows(scan_name_list(spark, str(tmp_path / "list")), [("a",)])
+
+
 def test_a_folder_is_listed_once_in_pages_and_spread_by_bytes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(raw_files, "PAGE_FILES", 7)
     sizes = {f"file-{n}": 2_000_000 if n % 5 == 0 else n for n in range(20)}
