@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +20,27 @@ def _check_known(what: str, name: str, known: Collection[str]) -> None:
         raise ValueError(f"unknown {what} {name!r}; expected one of {', '.join(known)}")
 
 
+def _stored_columns(spark: SparkSession, file_uri: str) -> set[str]:
+    """The columns in a Parquet file's footer and in its folders' names. Inferring a schema would take a Spark job."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file_uri))
+    file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+    names = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    return {name.lower() for name in (*names, *re.findall("/([^/=]+)=", file_uri))}
+
+
 def scan_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one of the :data:`~loadlens.schemas.INPUTS`. A missing column fails, where Spark would give nulls."""
     _check_known("table", name, INPUTS)
-    present = {column.lower() for column in spark.read.parquet(path).columns}
+    rows = spark.read.schema(INPUTS[name]).parquet(path)
+    files = rows._jdf.inputFiles()
+    present = _stored_columns(spark, files[0]) if len(files) else set()
     missing = [column for column in INPUTS[name].names if column not in present]
     if missing:
         raise ValueError(f"{path} lacks these columns of {name}: {', '.join(missing)}")
-    return spark.read.schema(INPUTS[name]).parquet(path).select(INPUTS[name].names)
+    return rows.select(INPUTS[name].names)
 
 
 def scan_telemetry(spark: SparkSession, path: str, kind: str, database: str | None = None) -> DataFrame:
