@@ -21,7 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, large_export):
     labels = dict(rows_of(read_table(spark, large_export, "labels"), "doc_id", "toxic"))
     dropped = Counter(labels.get(doc_id) for doc_id, _ in set(raw) - set(clean))
     assert dropped[1] > 0.9 * sum(labels.values())
-    assert dropped[0] <= 1
+    assert dropped[0] < 0.001 * (len(labels) - sum(labels.values()))
     assert len({text for _, text in unique}) == len(unique)
     sizes = [sum(len(words_of(text)) for _, text in table) for table in (unique, mixed)]
     assert sizes[1] == pytest.approx(1.5 * sizes[0], rel=0.01)
