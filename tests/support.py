@@ -100,6 +100,6 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of an export."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
