@@ -58,10 +58,14 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``limit`` bytes, so that working arrays do not grow with Spark's batches."""
+    """Runs of whole texts of about ``limit`` bytes, so that working arrays do not grow with Spark's batches.
+
+    Workers outlive their tasks, so what Arrow's allocator has kept in reserve is given back after the last run.
+    """
     starts = flat_bytes(texts)[1][:-1] + _ROW_BYTES * np.arange(len(texts))
     borders = np.flatnonzero(np.diff(starts // limit)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *borders.tolist(), len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([0, *borders.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def with_text_columns(
