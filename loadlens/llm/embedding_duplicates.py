@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.batches import list_array, offsets_of, share
 from loadlens.llm.cluster_shards import cluster_shards
+from loadlens.llm.crowds import core_links, crowd_cores
 from loadlens.llm.pruned_graph import build_graph, cosines, range_search
-from loadlens.llm.tiles import per_group, per_tile, with_component_ids
+from loadlens.llm.tiles import per_group, per_tile, with_blocks, with_component_ids
 from loadlens.llm.vectors import as_matrix, directions, is_finite
 from loadlens.storage.scratch import keeps_only_result, materialize
 
@@ -80,10 +81,10 @@ def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
     left, right = left[verified], right[verified]
     roots, linked = _smallest_connected(len(tile), left, right), np.union1d(left, right)
 
-    # Two nodes may meet in several shards. Their link is counted in the first.
-    earlier, counted = as_matrix(tile["earlier_groups"]), np.ones(len(left), bool)
-    for group in earlier.T:
-        for other in earlier.T:
+    # Two nodes may meet in several shards. Their link is counted in the first, or with the core that they share.
+    elsewhere, counted = as_matrix(tile["counted_in"]), np.ones(len(left), bool)
+    for group in elsewhere.T:
+        for other in elsewhere.T:
             counted &= (group[left] != other[right]) | (group[left] == 0)
     ends, copies = np.stack([left[counted], right[counted]]), tile["copies"].to_numpy()
     counts = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(tile)).astype(np.int64)
@@ -91,21 +92,39 @@ def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "linked": counts[linked]})
 
 
-def _search(nodes: DataFrame, threshold: float, shard_rows: int) -> DataFrame:
-    """A crowd of near copies that outgrows a shard is cut into blocks at random, and each searches all the others."""
-    radius = math.sqrt(2 - 2 * threshold)
-    shards = cluster_shards(nodes.select("node", "draw", "vector", "group"), radius, shard_rows)
-    shards = shards.withColumn("blocks", F.ceil(F.col("size") / shard_rows))
-    shards = shards.withColumn("block", F.pmod(F.xxhash64("draw", "group"), F.col("blocks")))
+def _cut_crowds(shards: DataFrame, cores: DataFrame, shard_rows: int) -> DataFrame:
+    """Cut oversized shards into blocks that search each other, except those of the shard's largest core."""
+    members = shards.join(cores, "node", "left")
+    crowds = members.where(F.col("size") > shard_rows).groupBy("group")
+    largest = materialize(crowds.agg(F.mode("core", deterministic=True).alias("largest")))
+    settled = F.coalesce(F.col("core") == F.col("largest"), F.lit(False))
+    members = members.join(largest, "group", "left").withColumn("settled", settled)
+    return with_blocks(members, F.lit(1), shard_rows, F.xxhash64("draw", "group")).drop("largest", "settled")
 
-    lists = per_group(shards, ["group", "block"], _adjacency, "node long, neighbours array<long>")
+
+def _search_blocks(blocks: DataFrame, copies: DataFrame, threshold: float) -> DataFrame:
+    lists = per_group(blocks, ["group", "block"], _adjacency, "node long, neighbours array<long>")
     united = F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours")
     graph = lists.groupBy("node").agg(united)
-    homes = shards.groupBy("node").agg(F.collect_list("group").alias("groups"))
-    members = shards.join(graph, "node").join(homes, "node").join(nodes.select("node", "copies"), "node")
-    members = members.withColumn("earlier_groups", F.filter("groups", lambda other: other < F.col("group")))
+    homes = blocks.groupBy("node").agg(F.collect_list("group").alias("groups"))
+    elsewhere = F.filter("groups", lambda other: (other < F.col("group")) | other.eqNullSafe(F.col("core")))
+    members = blocks.join(graph, "node").join(homes, "node").join(copies, "node")
+    members = members.withColumn("counted_in", elsewhere).drop("groups", "core")
     schema = "node long, root long, linked long"
-    return per_tile(members.drop("groups"), F.col("blocks"), lambda tile: _search_tile(tile, threshold), schema)
+    return per_tile(members, F.col("partners"), lambda tile: _search_tile(tile, threshold), schema)
+
+
+def _search(nodes: DataFrame, threshold: float, shard_rows: int) -> DataFrame:
+    """Each linked ``node`` with a ``root`` that it is connected to and some of its ``linked`` rows, each row once."""
+    radius, copies = math.sqrt(2 - 2 * threshold), nodes.select("node", "copies")
+    shards = cluster_shards(nodes.select("node", "draw", "vector", "group"), radius, shard_rows)
+    crowds = shards.where(F.col("size") > shard_rows)
+    if crowds.isEmpty():
+        whole = {"block": F.lit(0), "partners": F.lit(1), "core": F.lit(None).cast("long")}
+        return _search_blocks(shards.withColumns(whole), copies, threshold)
+    cores = crowd_cores(crowds, threshold)
+    searched = _search_blocks(_cut_crowds(shards, cores, shard_rows), copies, threshold)
+    return searched.union(core_links(cores.join(copies, "node")))
 
 
 def audited_recall(nodes: DataFrame, threshold: float, audited_nodes: int) -> float | None:
@@ -146,8 +165,8 @@ def embedding_duplicate_classes(
 
     A row links with nothing if its label is null, or its vector is null, zero or has a null or non-finite component.
     Vectors of different lengths never link. Repeated rows link with each other. A null id never names a class that has
-    another id. Exact copies cost nothing extra; a crowd of near copies takes time in proportion to its links, so to
-    the square of its size, spread over tasks of bounded size.
+    another id. Exact copies cost nothing extra, and a crowd that lies within half the linking angle of its centre takes
+    linear time. Each member further out searches the whole crowd, in tasks of bounded size.
     """
     vector, scope = F.col("embedding").cast("array<double>"), F.col(label).cast("string") if label else F.lit("")
     usable = scope.isNotNull() & is_finite(vector) & F.exists(vector, lambda x: x != 0)

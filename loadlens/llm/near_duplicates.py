@@ -20,7 +20,7 @@ from loadlens.llm.batches import list_array, offsets_of, with_text_columns
 from loadlens.llm.columns import or_empty
 from loadlens.llm.minhash import Banding, shingle_sets
 from loadlens.llm.rows import take_rows
-from loadlens.llm.tiles import per_tile, with_component_ids
+from loadlens.llm.tiles import per_tile, with_blocks, with_component_ids
 from loadlens.storage.scratch import keeps_only_result, materialize
 
 THRESHOLD = 0.8
@@ -119,16 +119,8 @@ def _split_large_groups(members: DataFrame, threshold: Fraction, block: int) ->
         .select(*members.columns, near_centre.alias("settled"))
     )
 
-    settled = F.col("settled")
-    counts = (F.ceil(F.sum(F.when(kind, F.col("room")).otherwise(0)) / block) for kind in (~settled, settled))
-    counts = materialize(members.groupBy("group").agg(*counts).toDF("group", "open_blocks", "settled_blocks"))
-    open_blocks, settled_blocks, draw = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64("group", "node")
-    layout = {
-        "block": F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks)),
-        "partners": F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks),
-    }
-    links = members.where(settled & (F.col("node") != F.col("centre"))).select("node", "centre")
-    return members.join(counts, "group").withColumns(layout), links
+    links = members.where(F.col("settled") & (F.col("node") != F.col("centre"))).select("node", "centre")
+    return with_blocks(members, F.col("room"), block, F.xxhash64("group", "node")), links
 
 
 @keeps_only_result

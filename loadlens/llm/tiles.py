@@ -18,6 +18,22 @@ def per_group(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], pa
     return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(compute, schema)
 
 
+def with_blocks(members: DataFrame, room: Column, capacity: int, draw: Column) -> DataFrame:
+    """Add ``block`` and ``partners`` so that any two members of a ``group`` share a tile, unless both are ``settled``.
+
+    Members are dealt by their random ``draw`` to blocks in which their ``room`` adds up to about ``capacity``.
+    """
+    settled = F.col("settled")
+    counts = (F.ceil(F.sum(F.when(kind, room).otherwise(0)) / capacity) for kind in (~settled, settled))
+    counts = materialize(members.groupBy("group").agg(*counts).toDF("group", "open_blocks", "settled_blocks"))
+    open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
+    layout = {
+        "block": F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks)),
+        "partners": F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks),
+    }
+    return members.join(counts, "group").withColumns(layout).drop("open_blocks", "settled_blocks")
+
+
 def per_tile(members: DataFrame, partners: Column, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Call ``compare`` on tiles: one ``block`` of a ``group`` by itself, or two of its blocks together.
 

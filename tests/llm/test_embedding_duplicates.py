@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
-from loadlens.llm import queries
+from loadlens.llm import embedding_duplicates, queries
 from loadlens.llm.embedding_duplicates import SHARD_ROWS, embedding_duplicate_classes
 from loadlens.llm.pruned_graph import build_graph, range_search
+from loadlens.llm.tiles import per_tile
 from tests.llm.support import classes_of, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
 
@@ -42,6 +43,24 @@ def test_nearly_all_links_are_found_and_none_is_false(spark, shard_rows):
     assert (kept == (ids == components)).all()
 
 
+def test_a_tight_crowd_is_counted_exactly_though_its_blocks_never_meet(spark, monkeypatch):
+    rng, partners = np.random.default_rng(3), []
+    spread = np.repeat([0.002, 0.03, 1.0], [1_500, 40, 30])[:, None]
+    vectors = unit(rng.normal(size=(1, 32))) + spread * rng.normal(size=(len(spread), 32))
+    vectors = np.vstack([vectors, vectors[:20]])
+    linked = unit(vectors) @ unit(vectors).T >= 0.98
+
+    def watched(members, most, *rest):
+        partners.extend(count for (count,) in members.select(most).collect())
+        return per_tile(members, most, *rest)
+
+    monkeypatch.setattr(embedding_duplicates, "per_tile", watched)
+    result = embedding_duplicate_classes(frame(spark, VECTORS, enumerate(vectors.tolist())), 0.98, shard_rows=100)
+    expected = [(n, links, 0 if links else n) for n, links in enumerate((linked.sum(axis=1) - 1).tolist())]
+    assert_rows(result.select("vec_id", "n_links", "component_id"), expected)
+    assert np.mean(partners) < 2
+
+
 def test_a_query_from_outside_finds_its_partner_from_the_medoid():
     rng = np.random.default_rng(2)
     vectors = unit(rng.normal(size=(SHARD_ROWS, 64)))
