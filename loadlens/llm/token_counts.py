@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 from array import array
+from bisect import bisect_left
 from functools import cached_property
 from itertools import accumulate, pairwise
 from operator import sub
@@ -93,25 +94,38 @@ class PrefixCounter:
         self._previous = piece, last, unfinished, finished
         return finished[:-1]
 
+    def _byte_ends(self, text: str, spelled_text: str) -> dict[int, int]:
+        """For each prefix that is spelled as it is within the whole text, its characters and its bytes.
+
+        Normalizing may fuse a letter with its accents. A prefix that parts them is spelled differently.
+        """
+        for split in (list, _GRAPHEME.findall):
+            units = split(text)
+            spelled = list(map(self._file.spelling, units))
+            if "".join(spelled) == spelled_text:
+                return dict(zip(accumulate(map(len, units), initial=0), accumulate(map(len, spelled), initial=0)))
+        return {0: 0}
+
     def _ordinary_counts(self, text: str) -> list[int]:
         pieces, by_byte = self._file.pieces(text), [0]
         for piece in pieces:
             by_byte += map(by_byte[-1].__add__, self._piece_counts(piece))
 
+        byte_ends = self._byte_ends(text, "".join(pieces))
+        counts = [by_byte[byte_ends.get(end, 0)] for end in range(len(text) + 1)]
         anew = [match.end() for match in _SPLIT_ANEW.finditer(text)]
-        spelled = list(map(self._file.spelling, text))
-        if "".join(spelled) == "".join(pieces):
-            counts = [by_byte[end] for end in accumulate(map(len, spelled), initial=0)]
-        else:
-            # Normalizing has fused a letter with its accents. A prefix that parts them is spelled differently.
-            units = _GRAPHEME.findall(text)
-            spelled = list(map(self._file.spelling, units))
-            ends = zip(accumulate(map(len, units)), accumulate(map(len, spelled)))
-            known = dict(ends) if "".join(spelled) == "".join(pieces) else {}
-            counts = [by_byte[known.get(end, 0)] for end in range(len(text) + 1)]
-            anew += (end for end in range(1, len(text) + 1) if end not in known)
+        if len(byte_ends) < len(counts):
+            anew += (end for end in range(len(counts)) if end not in byte_ends)
+        if not anew:
+            return counts
+
+        # A cut can change only the piece that it falls in and the one before, so only those are counted again.
+        chars_at = {size: chars for chars, size in reversed(byte_ends.items())}
+        starts = [chars_at[size] for size in accumulate(map(len, pieces), initial=0) if size in chars_at]
         for end in anew:
-            counts[end] = sum(self._piece_counts(piece)[-1] for piece in self._file.pieces(text[:end]))
+            start = starts[max(bisect_left(starts, end) - 2, 0)]
+            tail = sum(self._piece_counts(piece)[-1] for piece in self._file.pieces(text[start:end]))
+            counts[end] = by_byte[byte_ends[start]] + tail
         return counts
 
     def counts(self, chunk: str) -> list[int]:
@@ -159,8 +173,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int, keep_table: bool =
     the longest prefix that does not. ``n_bytes`` is the size in UTF-8.
 
     Special tokens inside a text count as one token, and none is added. A null text counts as an empty one. Every row
-    is kept, whatever its id. The time is linear in the text, except that a word is counted again for each accent in it
-    that is written apart from its letter.
+    is kept, whatever its id. The time is linear in the text, except that an unbroken run of letters is counted again
+    for each accent in it that is written apart from its letter.
     """
     tables = share(docs.sparkSession, _PrefixTables(BpeFile(tokenizer)))
 

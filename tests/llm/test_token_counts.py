@@ -1,12 +1,13 @@
 import json
 import random
+import unicodedata
 
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from loadlens.llm import queries
-from loadlens.llm.token_counts import count_tokens, longest_prefix, tokens_in_prefix, truncated
+from loadlens.llm.token_counts import PrefixCounter, count_tokens, longest_prefix, tokens_in_prefix, truncated
 from loadlens.llm.tokenizer import BpeFile, tokenizer_path
 from loadlens.llm.words import WordMemo
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, odd_documents
@@ -37,6 +38,15 @@ def test_every_prefix_has_the_count_that_encoding_it_gives(spark, name):
     assert_rows(result.toDF(*"abcdefg"), expected)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_text_without_spaces_is_counted_exactly_and_read_only_a_few_times(name, monkeypatch):
+    text = unicodedata.normalize("NFD", "これがぼくのです。\N{IDEOGRAPHIC SPACE}\N{IDEOGRAPHIC SPACE}été,we'll") * 40
+    file, count, read = BpeFile(tokenizer_path(name)), counter(name), []
+    monkeypatch.setattr(file, "pieces", lambda part: read.append(len(part)) or BpeFile.pieces(file, part))
+    assert PrefixCounter(file).counts(text) == [count(text[:end]) for end in range(len(text) + 1)]
+    assert sum(read) < 5 * len(text)
+
+
 def test_the_counts_of_a_corpus(spark, sample_export):
     count = counter(queries.TOKENIZER)
     texts = rows_of(queries.read_table(spark, sample_export, "documents"), "doc_id", "text")
