@@ -23,7 +23,7 @@ from loadlens.storage.scratch import keeps_only_result, materialize
 
 # The cost of a word rises this many times during one pass over a pattern.
 COST_STEPS = 8
-# After the documents that fit in a row, so many more are tried for the gap that is left.
+# Where a pattern's flow runs out, so many documents on either side are tried for the closest fill.
 GAP_FILLERS = 256
 
 type Weigher = Callable[[DataFrame], DataFrame]
@@ -136,8 +136,11 @@ def _flows(patterns: DataFrame, sources: DataFrame, max_repeats: int) -> DataFra
     return arcs.groupBy("component").applyInArrow(solve, schema)
 
 
-def _first_fit(candidates: Column, gap: Column) -> Column:
-    """The places of those candidates that, taken in turn, still fit into the gap."""
+def _closest_fill(candidates: Column, room: Column, cut: Column) -> Column:
+    """The places of those candidates that, taken in turn, still fit into the room.
+
+    The document at ``cut`` is the first that does not. It goes ahead of the others if that leaves less room unused.
+    """
 
     def state(left: Column, places: Column) -> Column:
         return F.struct(left.alias("left"), places.alias("places"))
@@ -146,7 +149,11 @@ def _first_fit(candidates: Column, gap: Column) -> Column:
         taken = state(now["left"] - doc["size"], F.array_append(now["places"], doc["place"]))
         return F.when(doc["size"] <= now["left"], taken).otherwise(now)
 
-    return F.aggregate(candidates, state(gap, F.array().cast("array<long>")), offer)["places"]
+    crossing = F.filter(candidates, lambda doc: doc["place"] == cut)
+    others = F.filter(candidates, lambda doc: doc["place"] != cut)
+    empty = state(room, F.array().cast("array<long>"))
+    in_turn, ahead = (F.aggregate(order, empty, offer) for order in (candidates, F.concat(crossing, others)))
+    return F.when(ahead["left"] < in_turn["left"], ahead["places"]).otherwise(in_turn["places"])
 
 
 @keeps_only_result
@@ -164,15 +171,17 @@ def _choices(rows: DataFrame, flows: DataFrame, seed: int) -> DataFrame:
     planned, fits = placed.join(plans, "pattern", "left"), F.col("before") + F.col("size") <= F.col("end")
 
     cuts = materialize(planned.where(~fits).groupBy("pattern").agg(F.min("place").alias("cut")))
+    planned = planned.join(cuts, "pattern", "left")
+    near_cut = F.abs(F.col("place") - F.col("cut")) <= GAP_FILLERS
+    chosen = _closest_fill(F.col("candidates"), F.col("room"), F.col("cut"))
     fillers = materialize(
-        planned.join(cuts, "pattern")
-        .where((F.col("place") - F.col("cut")).between(0, GAP_FILLERS))
-        .groupBy("pattern")
+        planned.where(near_cut)
+        .groupBy("pattern", "cut")
         .agg(F.sort_array(F.collect_list(F.struct("place", "size"))), F.max(F.col("end") - F.col("before")))
-        .toDF("pattern", "candidates", "gap")
-        .select(F.explode(_first_fit(F.col("candidates"), F.col("gap"))).alias("place"), F.lit(True).alias("fills"))
+        .toDF("pattern", "cut", "candidates", "room")
+        .select(F.explode(chosen).alias("place"), F.lit(True).alias("fills"))
     )
-    copies = F.col("passes") + (fits | F.col("fills").isNotNull()).cast("long")
+    copies = F.col("passes") + F.when(near_cut, F.col("fills").isNotNull()).otherwise(fits).cast("long")
     return planned.join(fillers, "place", "left").select(
         "doc_id", "text_hash", "sources", "size", F.when(F.col("size") > 0, copies).otherwise(0).alias("copies")
     )

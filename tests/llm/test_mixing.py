@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loadlens.llm import queries
-from loadlens.llm.mixing import COST_STEPS, apply_mix, cheapest_flow, fixed_weights, plan_mix
+from loadlens.llm.mixing import COST_STEPS, apply_mix, cheapest_flow, cyclic_weights, fixed_weights, plan_mix
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, odd_documents, words_of
 from tests.support import assert_rows, frame, rows_of
 
@@ -37,6 +37,15 @@ def test_each_source_of_a_corpus_meets_its_target(spark, sample_export):
     assert dict(taken) == pytest.approx(targets, rel=0.03)
 
 
+def test_a_large_document_is_taken_wherever_it_falls_in_the_seeded_order(spark):
+    sizes = [1] * 20 + [80]
+    rows = [(100 * source + n, "", str(source), size) for source in range(8) for n, size in enumerate(sizes)]
+    docs = frame(spark, f"{DOCUMENTS}, words long", rows)
+    mix = plan_mix(docs, F.array("source"), F.col("words"), cyclic_weights([1]), volume=0.82)
+    taken = mix.choices.groupBy("sources").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
+    assert rows_of(taken, "taken") == [(82,)] * 8
+
+
 def test_odd_rows_are_planned_and_taken(spark):
     docs, sizes = odd_documents(spark), Counter()
     for _, text, source in ODD_DOCUMENTS:
