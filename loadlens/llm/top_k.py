@@ -55,11 +55,17 @@ class BlockIndex:
         self.real = np.arange(order.size).reshape(order.shape) < len(ids)
         self.highest, self.lowest = self.forward.max(axis=1), self.forward.min(axis=1)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each query its best ``k`` ids, their scores, and the number of blocks that it had to score."""
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, to_beat: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each query its best ``k`` ids, their scores, and the number of blocks that it had to score.
+
+        Only scores above a query's ``to_beat`` are sought. The places that they leave over hold that value.
+        """
         bounds = (np.maximum(queries, 0) @ self.highest.T + np.minimum(queries, 0) @ self.lowest.T).astype(np.int64)
         visits = np.argsort(-bounds, axis=1)
-        best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
+        best = np.full((len(queries), k), np.reshape(to_beat, (-1, 1)))
+        best_ids = np.zeros_like(best)
         active, scored = np.arange(len(queries)), np.zeros(len(queries), np.int64)
         for step in range(0, visits.shape[1], _BLOCKS_PER_STEP):
             # A block whose bound equals the k-th score may still hold a tie with a smaller id.
@@ -83,7 +89,7 @@ class BlockIndex:
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     is_query, ids, vectors = tile["is_query"].to_numpy(), tile["vec_id"].to_numpy(), as_matrix(tile["weights"])
-    found = [np.empty((3, 0), np.int64)]
+    to_beat, found = tile["to_beat"].fill_null(_NO_SCORE).to_numpy(), [np.empty((3, 0), np.int64)]
     if not pc.all(tile["is_query"]).as_py():
         # Floating-point products are much faster, and exact as long as no sum can exceed the mantissa.
         reach = (np.abs(vectors[is_query]).astype(float) @ np.abs(vectors[~is_query]).max(axis=0)).max(initial=0)
@@ -91,8 +97,9 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
         index, queries = BlockIndex(ids[~is_query], vectors[~is_query]), np.flatnonzero(is_query)
         per_query = max(_BLOCKS_PER_STEP * BLOCK_ROWS * vectors.shape[1], len(index.ids))
         for rows in np.array_split(queries, 1 + len(queries) * per_query // _GATHERED_COMPONENTS):
-            best_ids, best, _ = index.search(ids[rows], vectors[rows], k)
-            found.append(np.stack([np.broadcast_to(ids[rows, None], best.shape), best_ids, best])[:, best > _NO_SCORE])
+            best_ids, best, _ = index.search(ids[rows], vectors[rows], k, to_beat[rows])
+            places = np.stack([np.broadcast_to(ids[rows, None], best.shape), best_ids, best])
+            found.append(places[:, best > to_beat[rows, None]])
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
@@ -106,6 +113,28 @@ def _usable(rows: DataFrame, part_size: int) -> tuple[DataFrame, int]:
     return rows, max(1, math.ceil(count * (width or 1) / part_size))
 
 
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "weights"), F.lit(parts)).cast("int")
+
+
+def _search_segments(queries: DataFrame, vectors: DataFrame, batches: range, segments: range, k: int) -> DataFrame:
+    """In each of these ``segments``, each query's ``k`` best scores above its ``to_beat``."""
+
+    def each_of(parts: range) -> Column:
+        return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
+
+    searched = vectors.where(F.col("segment").between(segments[0], segments[-1]))
+    searched = searched.withColumn("batch", each_of(batches)).withColumn("is_query", F.lit(False))
+    asking = queries.withColumn("segment", each_of(segments)).withColumn("is_query", F.lit(True))
+    tiles, schema = searched.unionByName(asking, allowMissingColumns=True), "query_id long, vec_id long, score long"
+    return per_group(tiles, ["segment", "batch"], lambda tile: _search_tile(tile, k), schema)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 @keeps_only_result
 def top_inner_products(
     queries: DataFrame, vectors: DataFrame, k: int, segment_size: int = SEGMENT_SIZE, batch_size: int = BATCH_SIZE
@@ -114,7 +143,8 @@ def top_inner_products(
 
     Both inputs have ``vec_id`` and integer ``weights``; see :func:`quantized`. Ties go to the smaller id, and a vector
     with the query's own id is no candidate. Every batch of queries meets every segment of vectors in a task of bounded
-    size, and hands on only its ``k`` best. Pruning saves most on sparse or clustered vectors, and none on random ones.
+    size. The square root of the segments goes first, and a query's k-th score there is the bar for the others, which
+    thus skip more blocks and hand on few rows. Skipping saves most on sparse or clustered vectors, none on random ones.
 
     Rows take no part if their id, their weights or one weight is null, or if they are too long (2 ** 29) for 64-bit
     scores. A shorter vector counts as filled with zeros. Repeated rows count once; different vectors with one id are
@@ -123,18 +153,15 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     (vectors, segments), (queries, batches) = _usable(vectors, segment_size), _usable(queries, batch_size)
-
-    def one_of(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "weights"), F.lit(parts)).cast("int")
-
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    searched = vectors.select("*", one_of(segments).alias("segment"), each_of(batches).alias("batch"))
-    asking = queries.select("*", each_of(segments).alias("segment"), one_of(batches).alias("batch"))
-    tiles = searched.withColumn("is_query", F.lit(False)).union(asking.withColumn("is_query", F.lit(True)))
-    schema = "query_id long, vec_id long, score long"
-    found = per_group(tiles, ["segment", "batch"], lambda tile: _search_tile(tile, k), schema)
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    vectors, queries = vectors.withColumn("segment", _part(segments)), queries.withColumn("batch", _part(batches))
+    pilots = math.isqrt(segments)
+    unbarred = queries.withColumn("to_beat", F.lit(_NO_SCORE))
+    best = _best(_search_segments(unbarred, vectors, range(batches), range(pilots), k), k)
+    if pilots == segments:
+        return best
+
+    # A score that only equals the k-th may still win its tie.
+    best = materialize(best)
+    bars = best.where(F.col("rank") == k).select("query_id", F.col("score") - 1).toDF("vec_id", "to_beat")
+    rest = _search_segments(queries.join(bars, "vec_id", "left"), vectors, range(batches), range(pilots, segments), k)
+    return _best(rest.unionByName(best.drop("rank")), k)

@@ -50,3 +50,14 @@ def test_no_queries_or_no_vectors(spark):
     some, none = frame(spark, WEIGHTS, [(1, [1])]), frame(spark, WEIGHTS)
     for asking, vectors in [(some, none), (none, some), (some, some)]:
         assert top_inner_products(asking, vectors, 5).isEmpty()
+
+
+def test_a_bar_from_other_segments_skips_more_blocks_and_loses_nothing_above_it():
+    rng = np.random.default_rng(3)
+    vectors = 100 * np.eye(16, dtype=np.int64)[rng.integers(16, size=4_000)] + rng.integers(-9, 10, (4_000, 16))
+    index, asking = BlockIndex(np.arange(len(vectors)), vectors), np.arange(50)
+    ids, scores, scored = index.search(asking, vectors[asking], 200)
+    to_beat = scores[:, 0] - 1
+    barred_ids, barred_scores, barred_scored = index.search(asking, vectors[asking], 200, to_beat)
+    assert barred_ids[barred_scores > to_beat[:, None]].tolist() == ids[scores > to_beat[:, None]].tolist()
+    assert barred_scored.sum() < scored.sum()
