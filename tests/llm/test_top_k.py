@@ -28,6 +28,14 @@ def test_segments_and_batches_give_the_exact_top(spark, largest):
     assert_rows(result, by_scoring_all(asking, vectors, 5))
 
 
+@pytest.mark.parametrize("segment_size", [3, 60], ids=["too_few_for_a_bar", "ties_with_the_bar"])
+def test_many_small_segments_give_the_exact_top(spark, segment_size):
+    vectors = list(enumerate(np.random.default_rng(4).integers(-2, 2, (200, 3)).tolist(), -100))
+    asking = vectors[::20]
+    result = top_inner_products(frame(spark, WEIGHTS, asking), frame(spark, WEIGHTS, vectors), 25, segment_size)
+    assert_rows(result, by_scoring_all(asking, vectors, 25))
+
+
 def test_most_blocks_of_clustered_vectors_are_never_scored():
     rng = np.random.default_rng(2)
     vectors = rng.integers(-200, 200, (32, 16))[np.arange(4_096) % 32] + rng.integers(-5, 5, (4_096, 16))
