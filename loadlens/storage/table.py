@@ -22,13 +22,14 @@ class Layout:
     """A table's columns, key and division into folders.
 
     ``partition`` names a column of whole numbers or dates that is never null. With ``date_of``, it is not part of the
-    schema but derived as the date of that time column.
+    schema but derived as the date of that time column, or, if ``hourly``, as the number of its hour.
     """
 
     schema: T.StructType
     key: tuple[str, ...]
     partition: str | None = None
     date_of: str | None = None
+    hourly: bool = False
     max_file_bytes: int | None = None
     append_only: bool = False
 
@@ -57,7 +58,7 @@ class StoredRows(ABC):
         return not self.partitions()
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
-        """The partitions that ``rows`` belong in: one value per date or stage. None if the table is not divided."""
+        """The partitions that ``rows`` belong in: one per date, hour or stage. None for an undivided table."""
         if self.layout.partition is None:
             return None
         return rows.agg(F.collect_set(self._partition_value()).cast("array<string>")).first()[0]
@@ -109,6 +110,8 @@ class StoredRows(ABC):
         return rows.join(others, list(self.layout.key), "left_anti")
 
     def _partition_value(self) -> Column:
+        if self.layout.hourly:
+            return period_number(self.layout.date_of, HOUR)
         return F.col(self.layout.date_of).cast("date") if self.layout.date_of else F.col(self.layout.partition)
 
     def _partition_folders(self, folder: Location) -> list[str]:

@@ -145,8 +145,9 @@ LAYOUTS = {
     "call_windows": Layout(
         schema_of(object_id=LONG, window_start=TIME, calls=LONG, total_duration_us=LONG, max_duration_us=LONG),
         key=("object_id", "window_start"),
-        partition="window_date",
+        partition="window_hour",
         date_of="window_start",
+        hourly=True,
     ),
     "daily_call_sketches": Layout(
         schema_of(object_id=LONG, call_date=DATE, calls=LONG, sketch=BINARY),

@@ -56,7 +56,7 @@ def stream_call_windows(
     """Keep one row per procedure and five minutes in ``call_windows``.
 
     The windows that a batch touches are counted afresh from ``counted_calls``, which corrects them for late events and
-    gives the same rows if the batch is run again.
+    gives the same rows if the batch is run again. Only the hours that hold those windows are rewritten.
     """
     counted = store["counted_calls"]
     window = period_start("event_ts", CALL_WINDOW_S).alias("window_start")

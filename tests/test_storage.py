@@ -175,3 +175,15 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
+def test_a_change_to_one_hour_of_call_windows_rewrites_no_other(spark, store):
+    windows = store["call_windows"]
+    early, late = (1, at(1, 55), 1, 1, 1), (1, at(2), 1, 1, 1)
+    windows.upsert(spark.createDataFrame([early, late], windows.layout.schema))
+    first_hour = windows.partitions()[:1]
+    files = windows.read(first_hour).inputFiles()
+    corrected = (1, at(2), 2, 5, 4)
+    windows.upsert(spark.createDataFrame([corrected], windows.layout.schema))
+    assert windows.read(first_hour).inputFiles() == files
+    assert_rows(windows.read(), [early, corrected])
