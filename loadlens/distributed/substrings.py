@@ -81,7 +81,7 @@ class NameFinder:
             names, encoded = shared.value, texts.dictionary_encode()
             found = [
                 sorted({name for _, name in names.iter(text)}) if len(names) else []
-                for text in encoded.dictionary.to_pylist()
+                for text in encoded.dictionary.to_numpy(zero_copy_only=False)
             ]
             return pa.array(found, pa.list_(pa.string())).take(encoded.indices)
 

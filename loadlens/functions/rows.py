@@ -24,7 +24,9 @@ def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schem
         for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
             for result in expand(row):
                 pending.append(result)
-                size += _ROW_CHARACTERS + sum(len(result.get(name) or "") for name in texts)
+                size += _ROW_CHARACTERS
+                for name in texts:
+                    size += len(result.get(name) or "")
                 if size >= BATCH_CHARACTERS:
                     yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                     pending, size = [], 0

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
 from functools import partial
 from sys import maxsize
 from xml.parsers import expat
@@ -27,14 +26,6 @@ _LOG_REQUEST = '<REQUEST event_id="%d" session_id="%d"><CMD>%s</CMD></REQUEST>\n
 _LOG_END = "</CAPTURE>\n"
 
 
-@dataclass(slots=True)
-class _OpenElement:
-    attributes: dict[str, str]
-    first_text_node: int
-    own_command: dict | None = None
-    commands: list[dict] = field(default_factory=list)
-
-
 def _least_parent_depth(chunks: Iterable[str]) -> int:
     """Check a whole document, and return the depth of its outermost element with a command. The root's is 1."""
     parser, depth, least = new_parser(), 0, maxsize
@@ -54,46 +45,53 @@ def _least_parent_depth(chunks: Iterable[str]) -> int:
     return least
 
 
-def _parents(chunks: Iterable[str], attributes: Sequence[str], least_depth: int = 0) -> Iterator[dict]:
+def _parents(log: dict, attributes: Sequence[str], least_depth: int = 0) -> Iterator[dict]:
     """Each element with commands, as soon as it ends. Text is kept only inside elements at ``least_depth`` or below.
 
-    Text nodes of only white space are indentation and do not count.
+    Text nodes of only white space are indentation and do not count. The handlers run for every tag and take most of
+    the time, so an open element is a plain tuple.
     """
-    finished, text_nodes, characters, count = [], [], [], 0
-    # The document itself is the parent of its root.
-    open_elements = [_OpenElement({}, 0)]
+    file_name, finished, text_nodes, characters, count = log["file_name"], [], [], [], 0
+    # Own command, commands of the children, first text node and attributes. The document is the parent of its root.
+    open_elements = [(None, [], 0, {})]
 
-    def end_text_node(*_markup: str) -> None:
+    def end_text_node() -> None:
         node = "".join(characters)
         characters.clear()
-        if node.strip(XML_SPACE) and len(open_elements) > least_depth:
+        if node.lstrip(XML_SPACE) and len(open_elements) > least_depth:
             text_nodes.append(node)
-            if (command := open_elements[-1].own_command) is not None:
+            command, _, _, _ = open_elements[-1]
+            if command:
                 command.setdefault("command_text", node)
 
     def start(name: str, own_attributes: dict[str, str]) -> None:
         nonlocal count
-        end_text_node()
-        element = _OpenElement(own_attributes, len(text_nodes))
+        if characters:
+            end_text_node()
+        command = None
         if name == COMMAND_ELEMENT:
             count += 1
-            element.own_command = {"request_no": count}
-            open_elements[-1].commands.append(element.own_command)
-        open_elements.append(element)
+            command = {"request_no": count}
+            _, siblings, _, _ = open_elements[-1]
+            siblings.append(command)
+        open_elements.append((command, [], len(text_nodes), own_attributes))
 
     def end(_name: str | None = None) -> None:
-        end_text_node()
-        element = open_elements.pop()
-        if element.commands:
-            request = {"commands": element.commands, "request_text": "".join(text_nodes[element.first_text_node :])}
-            finished.append(request | {name: element.attributes.get(name) for name in attributes})
+        if characters:
+            end_text_node()
+        _, commands, first_node, own_attributes = open_elements.pop()
+        if commands:
+            request = {"file_name": file_name, "commands": commands, "request_text": "".join(text_nodes[first_node:])}
+            for name in attributes:
+                request[name] = own_attributes.get(name)
+            finished.append(request)
         if len(open_elements) <= least_depth:
             text_nodes.clear()
 
     parser = new_parser()
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, characters.append
-    parser.CommentHandler = parser.ProcessingInstructionHandler = end_text_node
-    for chunk in chunks:
+    parser.CommentHandler = parser.ProcessingInstructionHandler = lambda *_markup: end_text_node()
+    for chunk in markup.chunks_of(log):
         parser.Parse(chunk, False)
         yield from finished
         finished.clear()
@@ -102,17 +100,14 @@ def _parents(chunks: Iterable[str], attributes: Sequence[str], least_depth: int
     yield from finished
 
 
-def _read_log(log: dict, attributes: Sequence[str]) -> Iterator[dict]:
+def _read_log(log: dict, attributes: Sequence[str]) -> Iterable[dict]:
     """A malformed log must give no requests. A small one is read to its end first, and a large one checked first."""
-    name = {"file_name": log["file_name"]}
     try:
         if markup.is_large(log):
-            parents = _parents(markup.chunks_of(log), attributes, _least_parent_depth(markup.chunks_of(log)))
-        else:
-            parents = list(_parents(markup.chunks_of(log), attributes))
+            return _parents(log, attributes, _least_parent_depth(markup.chunks_of(log)))
+        return list(_parents(log, attributes))
     except expat.ExpatError as error:
-        parents = [{"xml_error": markup.reported(log["file_name"], error)}]
-    return (name | parent for parent in parents)
+        return [{"file_name": log["file_name"], "xml_error": markup.reported(log["file_name"], error)}]
 
 
 def parse_request_logs(documents: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:

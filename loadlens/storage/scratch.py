@@ -60,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def materialize_in(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but the result belongs to ``spark`` and is worked on with that session's settings."""
+    folder = scratch_folder(spark, "rows")
+    _write_and_read(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what this thread materializes within the block at its end, so that a stream's batches leave nothing."""

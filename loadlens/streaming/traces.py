@@ -19,7 +19,7 @@ from loadlens.operators.request_logs import extract_requests
 from loadlens.operators.traces import filter_trace_events, finalist_finder, replayable_events
 from loadlens.sources.folders import REQUEST_LOG_NAMES
 from loadlens.sources.landed import in_database
-from loadlens.storage.scratch import materialize
+from loadlens.storage.scratch import materialize, materialize_in
 from loadlens.storage.tracking import TrackingStore
 from loadlens.streaming.runner import start_stream
 
@@ -90,7 +90,7 @@ def stream_request_repetition(
     """
     counts = store["request_counts"]
     matches = match_requests(extract_requests(logs), NameFinder(names), "file_name", "request_no")
-    place = F.format_string("%d %s", "request_no", "file_name").cast("binary")
+    place = F.concat_ws(" ", F.col("request_no").cast("string"), "file_name").cast("binary")
     sightings = matches.select("procedure_name", F.stack(F.lit(2), F.lit("total"), place, F.lit("unique"), "identity"))
     new = sightings.toDF("procedure_name", "adds_to", "key").dropDuplicates().drop("key")
     checked = describe_documents(logs.where(F.col("file_name").rlike(REQUEST_LOG_NAMES)))
@@ -101,11 +101,12 @@ def stream_request_repetition(
     )
 
     def save(batch: DataFrame) -> None:
-        changed = materialize(batch)
-        malformed = changed.where(F.isnotnull("xml_error")).dropDuplicates(["file_name"])
+        # A stateful stream's session has adaptive execution off, and would use every shuffle partition for a few rows.
+        changed = materialize_in(store.spark, batch)
+        malformed = changed.where(F.isnotnull("xml_error")).select("file_name", "xml_error")
         if not malformed.isEmpty():
-            store["malformed_files"].append_new(malformed)
-        counts.upsert(changed.where(F.isnull("xml_error")).select(counts.layout.schema.names))
+            store["malformed_files"].append_new(malformed.dropDuplicates(["file_name"]))
+        counts.upsert(changed.where(F.isnull("xml_error")).select(counts.layout.schema.names).hint("rebalance"))
 
     counts.append_new(for_every_name(names, counts.read()))
     pace = {"interval_s": interval_s, "drain": drain}

@@ -193,6 +193,28 @@ def test_a_request_seen_in_an_earlier_log_is_not_new(store, candidates):
     assert rows_of(store["malformed_files"].read(), "file_name") == [("cut.rml",)]
 
 
+def test_odd_logs_count_each_place_of_a_file_once(store, candidates):
+    # The damaged logs are made up for the test.
+    short, grown = "<R><CMD>p 1</CMD></R>", "<L><R><CMD>p 1</CMD></R><R><CMD/><CMD> <?x y?>p<!---->q</CMD></R></L>"
+    first = [("a.rml", short), ("a.rml", short), (None, short), ("null.rml", None), ("cut.rml", "<"), ("cut.rml", "")]
+    second = [("a.rml", grown), ("cut.rml", "<R>"), ("idle.rml", "<R/>"), ("b.txt", short)]
+    landing = Landing(store, "request_files")
+    landing.run(traces.stream_request_repetition, [first, second], candidates.select("procedure_name"))
+    assert_rows(store["request_counts"].read(), [("p", 2, 2), ("q", 0, 0)])
+    assert rows_of(store["malformed_files"].read(), "file_name") == [("cut.rml",), ("null.rml",)]
+
+
+def test_a_few_changed_counts_are_not_stored_by_a_task_per_shuffle_partition(spark, store):
+    # The cut-off logs are made up for the test.
+    names, landing = [f"p{n}_" for n in range(20)], Landing(store, "request_files")
+    landing.land([log for name in names for log in [(f"{name}.rml", f"<CMD>{name}</CMD>"), (f"{name}.bece", "<")]])
+    finalists = frame(spark, "procedure_name string", zip(names))
+    await_streams(traces.stream_request_repetition(store, landing.stream, finalists, drain=True))
+    assert_rows(store["request_counts"].read(), [(name, 1, 1) for name in names])
+    assert len(store["request_counts"].read().inputFiles()) <= 2
+    assert len(store["malformed_files"].read().inputFiles()) == 1
+
+
 def test_the_stream_sees_the_same_files_of_a_folder_as_the_batch(spark, store, candidates, tmp_path):
     folder, names = tmp_path / "logs", candidates.select("procedure_name")
     folder.mkdir()
