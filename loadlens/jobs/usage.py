@@ -48,7 +48,7 @@ class DeltaLog(ABC):
         return totals
 
     def add(self, snapshots: DataFrame, indexes: DataFrame) -> None:
-        """Work in the polls of one database for the watched ``indexes``."""
+        """Work in the polls of one database for the watched ``indexes``. Those that give no total change nothing."""
         totals = self.totals(usage.resolve_index_usage(snapshots, indexes))
         with scratch_scope():
             if not self._streaming:
@@ -56,7 +56,8 @@ class DeltaLog(ABC):
                 if self._polls.is_empty():
                     self._append(totals)
                     return
-            if span := self.history.time_span(snapshots):
+            totals = materialize(totals)
+            if span := self.history.time_span(totals):
                 self._newest = self._polls.newest_time() if self._newest is None else self._newest
                 if span[0] > self._newest:
                     self._append(totals)
@@ -141,7 +142,6 @@ class DependentWriteLog(DeltaLog):
         if self._polls.is_empty():
             self._polls.append(totals)
             return self._polls.read()
-        totals = materialize(totals)
         (self._polls.append if all_new else self._polls.append_new)(totals)
         return totals
 

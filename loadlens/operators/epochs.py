@@ -53,9 +53,9 @@ def latest_per_epoch(sightings: DataFrame) -> DataFrame:
 
 
 def collect_procedure_stats(
-    snapshots: DataFrame, objects: DataFrame, candidates: DataFrame, peak_hours: PeakHours
+    snapshots: DataFrame, objects: DataFrame, candidates: DataFrame | None, peak_hours: PeakHours
 ) -> DataFrame:
-    """The epochs of the candidates over all polls."""
+    """The epochs of the candidates, or with None of all ``objects``, over all polls."""
     totals = procedure_snapshot_totals(resolve_procedures(snapshots, objects, candidates))
     return latest_per_epoch(flag_peak_hours(totals, peak_hours))
 

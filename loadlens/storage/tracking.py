@@ -71,6 +71,7 @@ LAYOUTS = {
         partition="cache_date",
     ),
     "funnel_progress": Layout(schema_of(last_polled_day=DATE, is_selected=BOOLEAN), key=()),
+    "pending_shortlists": Layout(schema_of(_PROCEDURE, watched_from=TIME), key=(*PROCEDURE_KEY, "watched_from")),
     "watch_starts": Layout(schema_of(table_name=STRING, watched_from=TIME), key=("table_name",), append_only=True),
     "dependent_tables": Layout(
         schema_of(_PROCEDURE, table_name=STRING, total_writes=LONG), key=(*PROCEDURE_KEY, "table_name")

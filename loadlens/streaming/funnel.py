@@ -14,6 +14,7 @@ from loadlens.jobs.usage import DependentWriteLog
 from loadlens.operators.catalog import dependent_tables
 from loadlens.operators.epochs import collect_procedure_stats
 from loadlens.operators.usage import POLL_INTERVAL_S, watched_indexes
+from loadlens.schemas import PROCEDURE_KEY
 from loadlens.settings import MEASURED, SHORTLISTED, PeakHours, require
 from loadlens.sources.export import Export
 from loadlens.sources.landed import in_database
@@ -26,6 +27,8 @@ class _LiveFunnel:
     """``funnel_progress`` holds the last day with procedure polls, and whether its selection has been made.
 
     A selection is recorded before any later poll is stored. One that is cut short thus runs again on the same polls.
+    Its choices wait in ``pending_shortlists`` until the batch's writes are due, so that the catalog is searched once
+    however many midnights a batch spans, and no choice is lost in a stop.
     """
 
     def __init__(
@@ -41,31 +44,50 @@ class _LiveFunnel:
         self._day, self._is_selected = day, is_selected
 
     def _select(self) -> None:
-        store, watch_list = self._store, self._store["dependent_tables"]
+        store, start = self._store, midnight(self._day + timedelta(days=1))
         replace_shortlist(store, measured_stats(store))
-        catalog = self._catalog.dependencies, self._catalog.objects
-        tables = materialize(dependent_tables(*catalog, store.stage(SHORTLISTED)))
-        joining = tables.select("table_name").distinct().join(watch_list.read(), "table_name", "left_anti")
-        store["watch_starts"].append_new(joining.withColumn("watched_from", midnight(self._day + timedelta(days=1))))
+        store["pending_shortlists"].append(store.stage(SHORTLISTED).withColumn("watched_from", start))
+
+    def _collect(self, procedure_polls: DataFrame) -> None:
+        """Store the epochs day by day, with a selection at each midnight between."""
+        days = sorted(row.poll_date for row in procedure_polls.select("poll_date").distinct().collect())
+        if not days:
+            return
+        names = self._store.stage(MEASURED).withColumnRenamed("procedure_name", "object_name")
+        measured = materialize(self._catalog.objects.join(names, ["schema_name", "object_name"], "left_semi"))
+        for today in days:
+            if today > self._day:
+                if not self._is_selected:
+                    self._select()
+                self._record(today, is_selected=False)
+            seen = in_database(procedure_polls, self._database).where(F.col("poll_date") == today)
+            store_epochs(self._store, collect_procedure_stats(seen, measured, candidates=None, peak_hours=self._peak))
+
+    def _extend_watch_list(self) -> None:
+        """Add the tables of the pending shortlists. A new name counts from the first midnight that chose it."""
+        store, watch_list = self._store, self._store["dependent_tables"]
+        chosen = store["pending_shortlists"].read()
+        tables = materialize(dependent_tables(self._catalog.dependencies, self._catalog.objects, chosen))
+        joining = tables.join(watch_list.read(), "table_name", "left_anti").join(chosen, PROCEDURE_KEY)
+        store["watch_starts"].append_new(joining.groupBy("table_name").agg(F.min("watched_from").alias("watched_from")))
         watch_list.append_new(tables)
-        self._record(self._day, is_selected=True)
+        store["pending_shortlists"].clear()
 
     def __call__(self, batch: DataFrame) -> None:
-        store, objects = self._store, self._catalog.objects
-        polls, day, is_procedure = materialize(batch), F.col("poll_ts").cast("date"), F.col("is_procedure")
-        own = in_database(polls, self._database)
-        for today, has_procedures in sorted(polls.groupBy(day).agg(F.bool_or(is_procedure)).collect()):
-            if today > self._day and not self._is_selected:
-                self._select()
-            if has_procedures:
-                if today > self._day:
-                    self._record(today, is_selected=False)
-                seen = own.where(is_procedure & (day == today))
-                store_epochs(store, collect_procedure_stats(seen, objects, store.stage(MEASURED), self._peak))
-
-        watch_list = store["dependent_tables"].read()
-        indexes = watched_indexes(objects, self._catalog.partitions, watch_list, user_tables_only=False)
-        self._writes.add(own.where(~is_procedure), indexes.join(store["watch_starts"].read(), "table_name", "left"))
+        store, catalog, is_procedure = self._store, self._catalog, F.col("is_procedure")
+        # Spark skips Parquet pages by a date but not by a time without a zone. With the date, a day reads only its own.
+        polls = materialize(batch.withColumn("poll_date", F.col("poll_ts").cast("date")))
+        self._collect(polls.where(is_procedure))
+        if not self._is_selected and not polls.where(F.col("poll_date") > self._day).isEmpty():
+            self._select()
+            self._record(self._day, is_selected=True)
+        if not store["pending_shortlists"].is_empty():
+            self._extend_watch_list()
+
+        watch_list, starts = store["dependent_tables"].read(), store["watch_starts"].read()
+        indexes = watched_indexes(catalog.objects, catalog.partitions, watch_list, user_tables_only=False)
+        index_polls = in_database(polls.where(~is_procedure), self._database)
+        self._writes.add(index_polls, indexes.join(starts, "table_name", "left"))
 
 
 def stream_live_funnel(

@@ -2,8 +2,10 @@
 
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from loadlens.jobs.usage import UsageLog
 from loadlens.operators.candidates import parse_candidates
@@ -142,6 +144,44 @@ def test_the_live_funnel_watches_a_table_from_its_midnight_or_from_an_edit(spark
     assert_rows(store["watch_starts"].read(), [("t", at(24))])
 
 
+def test_a_backlog_of_nights_searches_the_catalog_once_and_loses_no_choice_in_a_stop(
+    spark, store, tmp_path, monkeypatch
+):
+    """``p`` is chosen at the first midnight and ``q`` at the second, which only another database's poll tells of."""
+    catalog = write_export(
+        tmp_path / "export",
+        catalog_objects=[(1, "dbo", "p", "P"), (2, "dbo", "q", "P"), (3, "dbo", "t", "U"), (4, "dbo", "u", "U")] * 2,
+        catalog_dependencies=[(1, 3), (1, 3), (1, None), (2, 3), (2, 4)],
+        catalog_partitions=[(1, 3, 1), (2, 4, 1)],
+    )
+    replace_stage(store, parse_candidates(frame(spark, "line_text string", [("p",), ("q",), (None,)]), 1), 1)
+    procedure_polls, index_polls = Landing(store, "procedure_snapshots"), Landing(store, "index_snapshots")
+    cheap, dear = plan_poll(1, 1, at(9), at(8), 9), plan_poll(2, 2, at(33), at(32), 900, execution_count=1)
+    procedure_polls.land([cheap, cheap, dear, plan_poll(None, 3, at(33), at(32), None)])
+    index_polls.land([index_poll(table, at(hour), hour) for table in (3, 4, None) for hour in (10, 30, 30)])
+    index_polls.land([index_poll(3, at(49), 49, database_name="other")])
+    inputs = procedure_polls.stream, index_polls.stream, Export(spark, catalog)
+
+    def drain():
+        await_streams(funnel.stream_live_funnel(store, *inputs, database="app", peak_hours=OFFICE_HOURS, drain=True))
+
+    search = Mock(wraps=funnel.dependent_tables, side_effect=OSError("stopped"))
+    monkeypatch.setattr(funnel, "dependent_tables", search)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        drain()
+    search.reset_mock(side_effect=True)
+    drain()
+    assert_rows(store["watch_starts"].read(), [("t", at(24)), ("u", at(48))])
+    index_polls.land([index_poll(3, at(50), None), index_poll(4, at(50), 50)])
+    drain()
+
+    watched = rows_of(store["dependent_tables"].read(), "procedure_name", "table_name")
+    assert watched == [("p", "t"), ("q", "t"), ("q", "u")]
+    deltas = rows_of(store["table_usage_stats"].read(), "table_name", "poll_ts", "delta_rows_affected")
+    assert deltas == [("t", at(30), 30), ("u", at(50), 50)]
+    assert search.call_count == 1
+
+
 def test_tied_baselines_survive_a_restart(store, indexes):
     steps = [(11, at(second=5), 10), (22, at(second=5), 25), (33, None, 40)]
     polls = [index_poll(1, at(second=poll), total, last_user_update=action) for poll, action, total in steps]
