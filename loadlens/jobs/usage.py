backfill_late_polls: shuffle only what the repair needs

Symptom: backfill_late_polls wrote 215 MB and read 248 MB of shuffle for 1.1 million snapshots.
Evidence: Building the history and repairing it each summed every poll (97 MB apiece), with idle indexes in the join and the totals shuffled twice. Old and new rows were then compared three times (16 MB).
Fix: Given the late polls, backfill_usage sums only those and takes the other totals from the stored history. Idle indexes drop out before the join, and the totals and the difference are each computed once. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 422 -> 336 s, shuffle 1.62 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.52 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1271 -> 867 s, shuffle 13.60 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 508 MB; with hot keys, at 1 GB of input CPU 392 -> 344 s, shuffle 1.42 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.50 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -54,7 +54,7 @@ class DeltaLog(ABC):
             if not self._streaming:
                 self._baselines.clear()
                 if self._polls.is_empty():
-                    self._append(totals)
+                    self._start(totals)
                     return
             totals = materialize(totals)
             if span := self.history.time_span(totals):
@@ -65,6 +65,9 @@ class DeltaLog(ABC):
                     self._merge(totals, since=day_of_micros(span[0]))
                 self._newest = max(self._newest, span[1])
 
+    def _start(self, totals: DataFrame) -> None:
+        self._append(totals)
+
     def _append(self, totals: DataFrame) -> None:
         if not self._baselines.is_empty():
             earlier = self._baselines.read()
@@ -78,29 +81,36 @@ class DeltaLog(ABC):
         self.history.append(deltas)
         self._baselines.replace(self._condensed(deltas.select(earlier.columns).union(earlier) if earlier else deltas))
 
+    def known_totals(self, since: date) -> DataFrame:
+        """The stored totals of the polls from a day on."""
+        return self._polls.read([day for day in self._polls.partitions() if day >= since.isoformat()])
+
     def _merge(self, totals: DataFrame, since: date) -> None:
         """A poll that is offered again with more of its indexes replaces what was known of it."""
-        known = self._polls.read([day for day in self._polls.partitions() if day >= since.isoformat()])
+        known = self.known_totals(since)
         both = self._recorded(totals, all_new=False).union(known.select(totals.columns))
         reading = ["total_rows_affected", "last_action_time"]
         fullest = both.groupBy(both.drop(*reading).columns).agg(F.max(F.struct(*reading)).alias("reading"))
         self.rewrite(fullest.select("*", "reading.*").drop("reading"), since)
 
     def rewrite(self, totals: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
-        """Make the history from ``since`` on that of ``totals``, and return that part as it was and as it is."""
+        """Make the history from ``since`` on that of ``totals``, and return the rows that went and that came."""
         days = self.history.partitions()
         before = [day for day in days if day < since.isoformat()]
         earlier = self._condensed(self.history.read(before)) if before else None
         old = self.history.read(days[len(before) :])
         new = materialize(self._deltas(totals, earlier).select(old.columns))
+        both = old.withColumn("change", F.lit(-1)).union(new.withColumn("change", F.lit(1)))
+        changed = materialize(both.groupBy(old.columns).agg(F.sum("change").alias("change")).where("change != 0"))
+        removed, added = changed.where("change < 0").drop("change"), changed.where("change > 0").drop("change")
 
         self._baselines.clear()
-        outdated = self.history.partitions_of(old.exceptAll(new))
+        outdated = self.history.partitions_of(removed)
         is_outdated = F.col("poll_ts").cast("date").isin(outdated)
         if outdated:
             self.history.replace(new.where(is_outdated), outdated)
-        self.history.append(new.where(~is_outdated).exceptAll(old))
-        return old, new
+        self.history.append(added.where(~is_outdated))
+        return removed, added
 
 
 class UsageLog(DeltaLog):
@@ -121,6 +131,10 @@ class UsageLog(DeltaLog):
     def _condensed(self, history: DataFrame) -> DataFrame:
         return usage.highest_totals(history)
 
+    def _start(self, totals: DataFrame) -> None:
+        """The running marks read the totals twice, and no table of this log holds them all."""
+        super()._start(materialize(totals))
+
 
 class DependentWriteLog(DeltaLog):
     """``table_usage_stats``. A late poll can lower a baseline here, so the totals of all polls are stored as well."""
@@ -174,15 +188,24 @@ def backfill_usage(
     database: str,
     interval_s: float,
     since: date = date.min,
+    late: DataFrame | None = None,
 ) -> DataFrame:
     """Make ``usage_stats`` what it would be had no poll been late, and return the changes.
 
     ``snapshots`` must hold every poll from ``since`` on, which should be the day of the earliest late one. Earlier days
     only supply baselines, and only the days that change are rewritten.
+
+    If the history lacks nothing but certain polls, give their ``poll_ts`` as ``late``. Only those are then summed, and
+    the history stands for the others: a total that passed no mark before cannot pass one with more polls.
     """
     log = UsageLog(store, interval_s)
     polls = in_database(snapshots, database).where(F.col("poll_ts") >= midnight(since))
-    return usage.history_changes(*log.rewrite(log.totals(usage.resolve_index_usage(polls, indexes)), since))
+    if late is not None:
+        polls = polls.join(late, "poll_ts", "left_semi")
+    totals = materialize(log.totals(usage.resolve_index_usage(polls, indexes)))
+    if late is not None:
+        totals = totals.union(log.known_totals(since).join(late, "poll_ts", "left_anti").select(totals.columns))
+    return usage.history_changes(*log.rewrite(totals, since))
 
 
 def track_dependent_writes(

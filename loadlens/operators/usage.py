@@ -8,6 +8,8 @@ reports the whole counter, and after a restart nothing appears until the old mar
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ POLL_INTERVAL_S = 5
 INDEX_KEY = ["object_id", "index_id"]
 USAGE_KEY = ["table_name", "action_type"]
 
+# Each action's counters, and the time that tells whether it is recent. For reads, only seeks tell.
+_ACTION_COUNTERS = {READ: INDEX_READ_COUNTERS, WRITE: ("user_updates",)}
+_ACTION_TIME = {READ: "last_user_seek", WRITE: "last_user_update"}
+
 
 def watched_indexes(
     objects: DataFrame, partitions: DataFrame, watch_list: DataFrame, user_tables_only: bool = True
@@ -75,21 +81,21 @@ def sum_over_indexes(activity: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _activity(action: int) -> Column:
-    """An index's counter for an action, and the time that tells whether it is recent. For reads, only seeks tell."""
-    counters, time = {
-        READ: (INDEX_READ_COUNTERS, "last_user_seek"),
-        WRITE: (["user_updates"], "last_user_update"),
-    }[action]
+    """An index's counter for an action, and the time that tells whether it is recent."""
     return F.struct(
         F.lit(action).alias("action_type"),
-        F.col(time).alias("last_action_time"),
-        sum(map(or_zero, counters)).alias("operations"),
+        F.col(_ACTION_TIME[action]).alias("last_action_time"),
+        sum(map(or_zero, _ACTION_COUNTERS[action])).alias("operations"),
     )
 
 
 def usage_totals(resolved: DataFrame, interval_s: float, actions: Sequence[int] = (READ, WRITE)) -> DataFrame:
-    """Per table, action and poll: the total and the latest action of its recently active indexes, in one scan."""
-    activity = resolved.select("*", F.inline(F.array(*map(_activity, actions))))
+    """Per table, action and poll: the total and the latest action of its recently active indexes, in one scan.
+
+    Idle indexes are dropped by a filter of their own, which Spark can apply before it shuffles snapshots for a join.
+    """
+    active = resolved.where(reduce(or_, (is_recent(_ACTION_TIME[action], interval_s) for action in actions)))
+    activity = active.select("*", F.inline(F.array(*map(_activity, actions))))
     return sum_over_indexes(activity.where(is_recent("last_action_time", interval_s)), USAGE_KEY)
 
 

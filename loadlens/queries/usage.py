@@ -54,7 +54,9 @@ def backfill_late_polls(spark: SparkSession, folder: str, scope: Scope = DEFAULT
     polls = work.index_snapshots
     late = materialize(late_polls(poll_arrivals(polls)))
     _capture(work, store, polls.join(late, "poll_ts", "left_anti"))
-    return jobs.backfill_usage(store, polls, work.tracked_indexes, database=scope.database, interval_s=scope.interval_s)
+    return jobs.backfill_usage(
+        store, polls, work.tracked_indexes, database=scope.database, interval_s=scope.interval_s, late=late
+    )
 
 
 def track_dependent_writes(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

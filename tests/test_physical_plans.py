@@ -60,6 +60,11 @@ def test_filters_and_columns_reach_the_scan_of_the_trace(plan_of):
     assert "text_data" not in plan
 
 
+def test_idle_indexes_are_dropped_before_the_join_with_the_catalog(plan_of):
+    plan = plan_of(steps.usage_history)
+    assert re.search(r"Condition : .*database_name.*last_user_seek.* OR .*last_user_update", plan)
+
+
 def test_call_texts_are_read_and_hashed_once(plan_of):
     assert len(re.findall("ReadSchema: .*text_data", plan_of(traces.cache_lifetime_hit_rates))) == 1
 

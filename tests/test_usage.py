@@ -86,6 +86,26 @@ def test_a_backfill_repairs_the_stored_days_that_change(spark, store, indexes):
     assert_rows(jobs.backfill_usage(store, polls_of(spark, punctual | late), indexes, **PARAMETERS), [])
 
 
+def test_a_backfill_from_the_late_polls_alone_ends_like_a_whole_one(spark, store, indexes):
+    """Counters fall, tie and are null, rows come twice, and the last late poll only adds to its day."""
+    punctual, late = {1: 10, 2: None, 26: 8, 30: 20, 31: 20, 50: 30, 80: 40}, {0: 0, 25: 20, 27: None, 49: 26, 81: 45}
+    odd = [index_poll(None, at(25), 99), index_poll(1, None, 99)]
+    odd.append(index_poll(1, at(49), 3, index_id=2, last_user_seek=None))
+    polls = polls_of(spark, punctual | late).union(frame(spark, "index_snapshots", odd))
+    polls, late_times = polls.union(polls), polls_of(spark, late).select("poll_ts")
+    jobs.capture_table_usage(store, polls.join(late_times, "poll_ts", "left_anti"), indexes, **PARAMETERS)
+
+    late_only = polls.join(late_times, "poll_ts", "left_semi")
+    changes = jobs.backfill_usage(store, late_only, indexes, late=late_times.union(late_times), **PARAMETERS)
+    both = [(at(25), "inserted", None, 10), (at(30), "deleted", 10, None), (at(81), "inserted", None, 5)]
+    reads = [*both, (at(49), "inserted", None, 6), (at(50), "updated", 10, 4)]
+    writes = [*both, (at(49), "inserted", None, 9), (at(50), "updated", 10, 1)]
+    assert_rows(changes, [("t", READ, *row) for row in reads] + [("t", WRITE, *row) for row in writes])
+    assert_rows(store["usage_stats"].read(), rows_of(usage.usage_history(usage.resolve_index_usage(polls, indexes), 5)))
+    for known_late in (late_times, None):
+        assert_rows(jobs.backfill_usage(store, polls, indexes, late=known_late, **PARAMETERS), [])
+
+
 def test_tied_action_times_give_one_row_per_baseline(spark, store, indexes):
     steps = [(11, 5, 10), (22, 5, 25), (33, 30, 40)]
     polls = [index_poll(1, at(second=poll), total, last_user_update=at(second=action)) for poll, action, total in steps]
